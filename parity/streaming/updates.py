@@ -1,0 +1,61 @@
+"""An exactly-once log of per-key state updates written by a streaming query.
+
+A streaming aggregation in update mode emits, per trigger, the new value of
+every key that changed.  :func:`update_writer` appends each trigger's rows as
+one Parquet folder named after the batch id plus a unique attempt id; a
+trigger replayed after a restart writes the same rows again, and readers
+keep one complete attempt per batch id, so nothing is lost or counted twice.
+:func:`current_state` then keeps, per key, the row of the latest batch.
+Spark's own checkpoint (offsets and state store) lives beside the log.
+"""
+
+from __future__ import annotations
+
+import os
+import uuid
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+BATCH_COL = "__batch_id"
+
+
+def update_writer(log_dir: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function appending each trigger's rows to ``log_dir``."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        path = os.path.join(log_dir, f"batch-{batch_id:012d}-{uuid.uuid4().hex[:8]}")
+        batch.withColumn(BATCH_COL, F.lit(batch_id).cast("bigint")).write.mode("errorifexists").parquet(path)
+
+    return write
+
+
+def _complete_batches(spark: SparkSession, log_dir: str) -> list[str]:
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(log_dir)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    chosen: dict[str, str] = {}
+    for st in fs.listStatus(root):
+        name = st.getPath().getName()
+        if not (st.isDirectory() and name.startswith("batch-")):
+            continue
+        if not fs.exists(st.getPath().suffix("/_SUCCESS")):
+            continue
+        batch = name.split("-")[1]
+        chosen.setdefault(batch, st.getPath().toString())
+    return [chosen[b] for b in sorted(chosen)]
+
+
+def current_state(
+    spark: SparkSession, log_dir: str, grouping: Sequence[str], values: Sequence[str], schema: str
+) -> DataFrame:
+    """Per key (``grouping``), the ``values`` of the latest batch that updated it."""
+    paths = _complete_batches(spark, log_dir)
+    if not paths:
+        return spark.createDataFrame([], schema)
+    log = spark.read.parquet(*paths)
+    latest: Column = F.max_by(F.struct(*values), F.col(BATCH_COL))
+    return log.groupBy(*grouping).agg(latest.alias("__v")).select(*grouping, *[f"__v.{v}" for v in values])
