@@ -51,21 +51,31 @@ def _placeholder(dtype: T.DataType) -> Column:
     raise TypeError(f"unsupported key type {dtype.simpleString()}")
 
 
+def _grouping_exprs(df: DataFrame, key: KeyLike) -> list[Column]:
+    cols = key_columns(key)
+    types = {f.name: f.dataType for f in df.schema.fields}
+    is_null = F.lit(False)
+    for c in cols:
+        is_null = is_null | F.col(c).isNull()
+    return [is_null] + [F.when(is_null, _placeholder(types[c])).otherwise(F.col(c)) for c in cols]
+
+
 def key_grouping(df: DataFrame, key: KeyLike) -> list[Column]:
     """Grouping columns under which all NULL key values form one group.
 
     The flag and the parts are never NULL, so plain equi-joins on them match
     NULL keys too while keeping the hash partitioning of an aggregate.
     """
-    cols = key_columns(key)
-    types = {f.name: f.dataType for f in df.schema.fields}
-    is_null = F.lit(False)
-    for c in cols:
-        is_null = is_null | F.col(c).isNull()
-    parts = [
-        F.when(is_null, _placeholder(types[c])).otherwise(F.col(c)).alias(_part(i)) for i, c in enumerate(cols)
-    ]
-    return [is_null.alias(_NULL_FLAG), *parts]
+    return [e.alias(n) for e, n in zip(_grouping_exprs(df, key), grouping_names(key))]
+
+
+def key_partitioning(df: DataFrame, key: KeyLike) -> list[Column]:
+    """The expressions :func:`key_profile` groups on, for hash-partitioning a table in advance.
+
+    A table repartitioned on these feeds key profiles, and the joins between
+    them, without another shuffle.
+    """
+    return _grouping_exprs(df, key)
 
 
 def _restore_key(key: KeyLike) -> list[Column]:

@@ -18,7 +18,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parity.operators.keys import OK, KeyLike, key_columns, key_profile, pair_profiles
+from parity.operators.keys import OK, KeyLike, key_columns, key_partitioning, key_profile, pair_profiles
 
 
 def paired_rows(
@@ -97,18 +97,22 @@ def co_partition(
 ) -> Iterator[tuple[DataFrame, DataFrame]]:
     """Both tables hash-partitioned by key into ``n`` parts and kept for the block.
 
-    Later joins and aggregations on the key then reuse the partitioning
-    instead of shuffling again.  Kept data spills to disk when memory is
+    The partitioning expressions are those of the key profiles, so later
+    profiles, and the joins between them, reuse it instead of shuffling
+    again.  Kept data spills to disk when memory is
     short and is released when the block ends, also after an error.  With
     ``n == 0`` both tables are yielded unchanged and nothing is kept.
     """
     if n <= 0:
         yield source, target
         return
-    cols = key_columns(key)
-    s = source.repartition(n, *cols).persist(StorageLevel.MEMORY_AND_DISK)
-    t = target.repartition(n, *cols).persist(StorageLevel.MEMORY_AND_DISK)
+    s = source.repartition(n, *key_partitioning(source, key)).persist(StorageLevel.MEMORY_AND_DISK)
+    t = target.repartition(n, *key_partitioning(target, key)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        # Fill both caches first: only a materialised cache tells the planner
+        # its partitioning, which later plans then reuse without a shuffle.
+        s.count()
+        t.count()
         yield s, t
     finally:
         s.unpersist()

@@ -273,7 +273,8 @@ def export_account_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every account violation as Parquet partitioned by stage and read the run back."""
     src, tgt = _pair(spark, data_dir)
     out = job_folder(spark, "account_violations", data_dir)
-    return write_violations(account_violations(src, tgt), out, partition_by="stage")
+    written = write_violations(account_violations(src, tgt), out, partition_by="stage")
+    return written.select(KEY, "stage", "detail")
 
 
 def probe_account_rule_expressions(spark: SparkSession, data_dir: str) -> DataFrame:

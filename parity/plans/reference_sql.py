@@ -1,7 +1,545 @@
-"""DuckDB SQL stating what some jobs return, used to test them over the same tables.
+"""DuckDB SQL stating what the migration-folder jobs return, to test them on the same tables.
 
-Each constant computes one job's result from the flat tables with plain SQL
-(joins and grouping, unnested arrays), independently of the Spark code.
+Each constant computes one job's result with plain SQL over the tables
+registered as views under their names (``legacy_accounts``,
+``migrated_accounts``, ``legacy_positions``, ``migrated_positions``,
+``lineitem``).  They are written independently of the Spark code: keys by
+grouping and joins, multisets by sorting lists, records rebuilt field by
+field in a fixed order.  Estimates, free-text renderings and schema reports
+have no entry.
 """
 
-QUERIES: dict[str, str] = {}
+from __future__ import annotations
+
+# Shared columns compared per pair, with the SQL that makes one side's value
+# comparable (records rebuilt by field name, lists sorted).
+POSITION_COLUMNS = ["ACCT_ID", "line_no", "instrument", "quantity", "market_value", "currency", "as_of", "status", "memo"]
+ACCOUNT_COLUMNS = ["name", "segment", "balance", "opened_on", "tags", "profile", "HOUSING"]
+_ASSET_FIELDS = [
+    "assets_amount",
+    "assets_channel_name",
+    "assets_last_modified_source_system",
+    "assets_reported_utc_timestamp",
+    "assets_source",
+    "assets_strategy_name",
+    "untaxed_income_amount",
+]
+# Asset field -> income field it is derived from.
+_INCOME_OF = {
+    "assets_source": "INCM_SOURCE",
+    "assets_channel_name": "INCOME_CHANNEL_NAME",
+    "assets_strategy_name": "STRATEGY_NAME",
+    "assets_last_modified_source_system": "INCOME_LAST_MODIFIED_SOURCE_SYSTEM",
+    "assets_reported_utc_timestamp": "INCOME_REPORTED_TS",
+    "assets_amount": "ASSETS_AMOUNT",
+    "untaxed_income_amount": "UNTAXED_INCOME_AMOUNT",
+}
+_QUALIFIES = "(x.ASSETS_AMOUNT IS NOT NULL OR x.UNTAXED_INCOME_AMOUNT IS NOT NULL) AND x.INCM_SOURCE = 'CUSTOMER_PROVIDED'"
+
+
+def _record(var: str, fields: list[str], source_of: dict[str, str] | None = None) -> str:
+    source_of = source_of or {}
+    body = ", ".join(f"'{f}': {var}.{source_of.get(f, f)}" for f in fields)
+    return f"CASE WHEN {var} IS NULL THEN NULL ELSE {{{body}}} END"
+
+
+def _account_value(col: str, side: str) -> str:
+    c = f"{side}.{col}"
+    if col == "tags":
+        return f"list_sort({c})"
+    if col == "profile":
+        return f"CASE WHEN {c} IS NULL THEN NULL ELSE {{'city': {c}.city, 'since': {c}.since}} END"
+    if col == "HOUSING":
+        return f"list_sort(list_transform({c}, lambda x: {_record('x', ['cost', 'kind'])}))"
+    return c
+
+
+def _same(col: str, value) -> str:
+    return f"({value(col, 's')} IS NOT DISTINCT FROM {value(col, 't')})"
+
+
+def _position_value(col: str, side: str) -> str:
+    return f"{side}.{col}"
+
+
+def _once(table: str, key: str) -> str:
+    return f"(SELECT * FROM {table} WHERE {key} IN (SELECT {key} FROM {table} GROUP BY {key} HAVING count(*) = 1))"
+
+
+def _paired(source: str, target: str, key: str) -> str:
+    return f"{_once(source, key)} s JOIN {_once(target, key)} t ON s.{key} = t.{key}"
+
+
+def _reconcile(source: str, target: str, keys: list[str]) -> str:
+    null_any = " OR ".join(f"{k} IS NULL" for k in keys)
+    norm = ", ".join(f"CASE WHEN {null_any} THEN NULL ELSE {k} END AS {k}" for k in keys)
+    klist = ", ".join(keys)
+
+    def on(a: str, b: str) -> str:
+        return " AND ".join(f"{a}.{k} IS NOT DISTINCT FROM {b}.{k}" for k in keys)
+
+    return f"""
+WITH s AS (SELECT {klist}, count(*) AS n FROM (SELECT {norm} FROM {source}) GROUP BY ALL),
+t AS (SELECT {klist}, count(*) AS n FROM (SELECT {norm} FROM {target}) GROUP BY ALL),
+k AS (SELECT {klist} FROM s UNION SELECT {klist} FROM t)
+SELECT {", ".join(f"k.{x}" for x in keys)},
+  CASE WHEN k.{keys[0]} IS NULL THEN 'null_key'
+       WHEN coalesce(s.n, 0) > 1 OR coalesce(t.n, 0) > 1 THEN 'duplicate'
+       WHEN t.n IS NULL THEN 'missing' WHEN s.n IS NULL THEN 'extra' ELSE 'ok' END AS status,
+  CAST(coalesce(s.n, 0) AS BIGINT) AS n_source, CAST(coalesce(t.n, 0) AS BIGINT) AS n_target
+FROM k LEFT JOIN s ON {on('k', 's')} LEFT JOIN t ON {on('k', 't')}
+"""
+
+
+RECONCILE_ACCOUNT_KEYS_SQL = _reconcile("legacy_accounts", "migrated_accounts", ["ACCT_ID"])
+RECONCILE_POSITION_KEYS_SQL = _reconcile("legacy_positions", "migrated_positions", ["position_id"])
+RECONCILE_LINE_KEYS_SQL = _reconcile("legacy_positions", "migrated_positions", ["ACCT_ID", "line_no"])
+
+ACCOUNT_KEY_VIOLATIONS_SQL = f"SELECT ACCT_ID, status FROM ({RECONCILE_ACCOUNT_KEYS_SQL}) WHERE status <> 'ok'"
+
+FIRST_ACCOUNT_KEY_VIOLATION_SQL = (
+    f"SELECT * FROM ({RECONCILE_ACCOUNT_KEYS_SQL}) WHERE status <> 'ok' ORDER BY ACCT_ID NULLS LAST LIMIT 1"
+)
+
+
+def _status_counts(pair: str, reconcile: str) -> str:
+    return f"""
+SELECT '{pair}' AS pair, st.status, CAST(count(r.status) AS BIGINT) AS n_keys,
+  CAST(coalesce(sum(r.n_source), 0) AS BIGINT) AS n_source_rows,
+  CAST(coalesce(sum(r.n_target), 0) AS BIGINT) AS n_target_rows
+FROM (VALUES ('null_key'), ('duplicate'), ('missing'), ('extra'), ('ok')) st(status)
+LEFT JOIN ({reconcile}) r ON r.status = st.status
+GROUP BY st.status
+"""
+
+
+KEY_STATUS_COUNTS_SQL = (
+    _status_counts("accounts", RECONCILE_ACCOUNT_KEYS_SQL)
+    + " UNION ALL "
+    + _status_counts("positions", RECONCILE_POSITION_KEYS_SQL)
+)
+
+DUPLICATE_LINE_ITEM_KEYS_SQL = """
+SELECT l_orderkey, l_linenumber, count(*) AS n_rows FROM lineitem
+WHERE l_orderkey IS NOT NULL AND l_linenumber IS NOT NULL
+GROUP BY l_orderkey, l_linenumber HAVING count(*) > 1
+"""
+
+
+def _side_stats(source: str, target: str, key: str) -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{side}' AS side, CAST(count(*) AS BIGINT) AS n_rows, "
+        f"CAST(count(*) - count({key}) AS BIGINT) AS n_null_keys, "
+        f"CAST(count(DISTINCT {key}) AS BIGINT) AS n_distinct_keys FROM {table}"
+        for side, table in (("source", source), ("target", target))
+    )
+
+
+ACCOUNT_SIDE_STATS_SQL = _side_stats("legacy_accounts", "migrated_accounts", "ACCT_ID")
+POSITION_SIDE_STATS_SQL = _side_stats("legacy_positions", "migrated_positions", "position_id")
+
+PAIR_POSITION_VALUES_SQL = """
+SELECT s.position_id, s.quantity AS source_quantity, t.quantity AS target_quantity,
+       s.market_value AS source_market_value, t.market_value AS target_market_value, t.loaded_at
+FROM legacy_positions s JOIN migrated_positions t ON s.position_id = t.position_id
+"""
+
+SAMPLE_POSITION_PAIRS_SQL = f"""
+SELECT s.position_id, s.quantity AS source_quantity, t.quantity AS target_quantity,
+       s.market_value AS source_market_value, t.market_value AS target_market_value
+FROM {_paired("legacy_positions", "migrated_positions", "position_id")}
+ORDER BY s.position_id LIMIT 100
+"""
+
+MATCH_POSITION_COLUMNS_SQL = (
+    "SELECT s.position_id, "
+    + ", ".join(f"{_same(c, _position_value)} AS {c}_match" for c in POSITION_COLUMNS)
+    + f" FROM {_paired('legacy_positions', 'migrated_positions', 'position_id')}"
+)
+
+LEGACY_POSITION_COLUMN_VERDICTS_SQL = (
+    "SELECT s.position_id, "
+    + ", ".join(f"coalesce(s.{c} = t.{c}, true) AS {c}_pass" for c in POSITION_COLUMNS)
+    + f" FROM {_paired('legacy_positions', 'migrated_positions', 'position_id')}"
+)
+
+
+def _differing(columns: list[str], value) -> str:
+    ordered = sorted(columns)
+    parts = ", ".join(f"CASE WHEN NOT {_same(c, value)} THEN '{c}' END" for c in ordered)
+    return f"concat_ws(',', {parts})"
+
+
+POSITION_ROW_MISMATCHES_SQL = f"""
+SELECT position_id, columns FROM (
+  SELECT s.position_id, {_differing(POSITION_COLUMNS, _position_value)} AS columns
+  FROM {_paired("legacy_positions", "migrated_positions", "position_id")}
+) WHERE columns <> ''
+"""
+
+FIRST_POSITION_MISMATCH_SQL = f"SELECT * FROM ({POSITION_ROW_MISMATCHES_SQL}) ORDER BY position_id LIMIT 1"
+
+POSITION_MISMATCHES_BY_LOAD_BATCH_SQL = f"""
+SELECT t.load_batch, count(*) AS n_checked, count(*) FILTER (WHERE {_differing(POSITION_COLUMNS, _position_value)} <> '') AS n_mismatched
+FROM {_paired("legacy_positions", "migrated_positions", "position_id")}
+GROUP BY t.load_batch
+"""
+
+ACCOUNT_ROW_MISMATCHES_SQL = f"""
+SELECT ACCT_ID, columns FROM (
+  SELECT s.ACCT_ID, {_differing(ACCOUNT_COLUMNS, _account_value)} AS columns
+  FROM {_paired("legacy_accounts", "migrated_accounts", "ACCT_ID")}
+) WHERE columns <> ''
+"""
+
+MATCH_ACCOUNT_SCALARS_SQL = (
+    "SELECT s.ACCT_ID, "
+    + ", ".join(f"{_same(c, _account_value)} AS {c}_match" for c in ["name", "segment", "balance", "opened_on"])
+    + f" FROM {_paired('legacy_accounts', 'migrated_accounts', 'ACCT_ID')}"
+)
+MATCH_ACCOUNT_TAGS_SQL = (
+    f"SELECT s.ACCT_ID, {_same('tags', _account_value)} AS tags_match "
+    f"FROM {_paired('legacy_accounts', 'migrated_accounts', 'ACCT_ID')}"
+)
+MATCH_ACCOUNT_PROFILES_SQL = (
+    f"SELECT s.ACCT_ID, {_same('profile', _account_value)} AS profile_match "
+    f"FROM {_paired('legacy_accounts', 'migrated_accounts', 'ACCT_ID')}"
+)
+MATCH_ACCOUNT_HOUSING_SQL = (
+    f"SELECT s.ACCT_ID, {_same('HOUSING', _account_value)} AS housing_match "
+    f"FROM {_paired('legacy_accounts', 'migrated_accounts', 'ACCT_ID')}"
+)
+LEGACY_TAGS_VERDICTS_SQL = f"""
+SELECT s.ACCT_ID, coalesce(list_sort(s.tags) = list_sort(t.tags), true) AS tags_pass
+FROM {_paired("legacy_accounts", "migrated_accounts", "ACCT_ID")}
+"""
+LEGACY_PROFILE_VERDICTS_SQL = f"""
+SELECT s.ACCT_ID,
+  (s.profile.city IS NOT DISTINCT FROM t.profile.city)
+  AND (date_trunc('millisecond', s.profile.since) IS NOT DISTINCT FROM date_trunc('millisecond', t.profile.since))
+  AS profile_pass
+FROM {_paired("legacy_accounts", "migrated_accounts", "ACCT_ID")}
+"""
+LEGACY_HOUSING_VERDICTS_SQL = f"""
+SELECT s.ACCT_ID,
+  CASE WHEN s.HOUSING IS NULL OR t.HOUSING IS NULL THEN true ELSE
+    list_sort(list_transform(s.HOUSING, lambda x: {{'cost': x.cost, 'kind': x.kind}}))
+    IS NOT DISTINCT FROM list_sort(list_transform(t.HOUSING, lambda x: {{'cost': x.cost, 'kind': x.kind}}))
+  END AS housing_pass
+FROM {_paired("legacy_accounts", "migrated_accounts", "ACCT_ID")}
+"""
+
+
+def _column_counts(pair: str, columns: list[str], value, source: str, target: str, key: str) -> str:
+    aggs = ", ".join(f"count(*) FILTER (WHERE NOT {_same(c, value)}) AS m_{i}" for i, c in enumerate(columns))
+    rows = " UNION ALL ".join(
+        f"SELECT '{pair}' AS pair, '{c}' AS column_name, n AS n_checked, m_{i} AS n_mismatched FROM a"
+        for i, c in enumerate(columns)
+    )
+    return f"(WITH a AS (SELECT count(*) AS n, {aggs} FROM {_paired(source, target, key)}) {rows})"
+
+
+COLUMN_MISMATCH_COUNTS_SQL = (
+    _column_counts("accounts", ACCOUNT_COLUMNS, _account_value, "legacy_accounts", "migrated_accounts", "ACCT_ID")
+    + " UNION ALL "
+    + _column_counts(
+        "positions", POSITION_COLUMNS, _position_value, "legacy_positions", "migrated_positions", "position_id"
+    )
+)
+
+
+def _null_swaps(pair: str, columns: list[str], source: str, target: str, key: str) -> str:
+    aggs = ", ".join(
+        f"count(*) FILTER (WHERE s.{c} IS NOT NULL AND t.{c} IS NULL) AS l_{i}, "
+        f"count(*) FILTER (WHERE s.{c} IS NULL AND t.{c} IS NOT NULL) AS g_{i}"
+        for i, c in enumerate(columns)
+    )
+    rows = " UNION ALL ".join(
+        f"SELECT '{pair}' AS pair, '{c}' AS column_name, l_{i} AS n_lost, g_{i} AS n_gained FROM a"
+        for i, c in enumerate(columns)
+    )
+    return f"(WITH a AS (SELECT {aggs} FROM {_paired(source, target, key)}) {rows})"
+
+
+ONE_SIDED_NULL_COUNTS_SQL = (
+    _null_swaps("accounts", ACCOUNT_COLUMNS, "legacy_accounts", "migrated_accounts", "ACCT_ID")
+    + " UNION ALL "
+    + _null_swaps("positions", POSITION_COLUMNS, "legacy_positions", "migrated_positions", "position_id")
+)
+
+ACCOUNT_ARRAY_NULL_SWAPS_SQL = f"""
+WITH p AS (SELECT s.tags AS st, t.tags AS tt, s.HOUSING AS sh, t.HOUSING AS th
+           FROM {_paired("legacy_accounts", "migrated_accounts", "ACCT_ID")})
+SELECT 'tags' AS column_name, count(*) FILTER (WHERE st IS NULL AND len(tt) = 0) AS n_null_to_empty,
+       count(*) FILTER (WHERE len(st) = 0 AND tt IS NULL) AS n_empty_to_null FROM p
+UNION ALL
+SELECT 'HOUSING', count(*) FILTER (WHERE sh IS NULL AND len(th) = 0),
+       count(*) FILTER (WHERE len(sh) = 0 AND th IS NULL) FROM p
+"""
+
+# Income-to-assets rule ------------------------------------------------------------------
+
+_CASE = f"""CASE WHEN coalesce(len(assets) > 0, false) THEN 'carry'
+     WHEN coalesce(list_bool_or(list_transform(INCOME, lambda x: coalesce({_QUALIFIES}, false))), false) THEN 'derive'
+     ELSE 'empty' END"""
+
+ACCOUNT_HAS_ASSETS_SQL = "SELECT ACCT_ID, coalesce(len(assets) > 0, false) AS has_assets FROM legacy_accounts"
+
+ACCOUNT_HAS_QUALIFYING_SQL = f"""
+SELECT ACCT_ID, coalesce(list_bool_or(list_transform(INCOME, lambda x: coalesce({_QUALIFIES}, false))), false)
+  AS has_qualifying FROM legacy_accounts
+"""
+
+ACCOUNT_RULE_CASES_SQL = f"SELECT ACCT_ID, {_CASE} AS rule_case FROM legacy_accounts"
+
+QUALIFYING_INCOME_COUNTS_SQL = f"""
+SELECT ACCT_ID, CAST(len(INCOME) AS INTEGER) AS n_income,
+  CAST(coalesce(len(list_filter(INCOME, lambda x: coalesce({_QUALIFIES}, false))), 0) AS INTEGER) AS n_qualifying
+FROM legacy_accounts
+"""
+
+QUALIFYING_INCOME_RECORDS_SQL = f"""
+SELECT ACCT_ID, r.INCM_SOURCE, r.INCOME_CHANNEL_NAME, r.STRATEGY_NAME, r.INCOME_LAST_MODIFIED_SOURCE_SYSTEM,
+       r.INCOME_REPORTED_TS, r.ASSETS_AMOUNT, r.UNTAXED_INCOME_AMOUNT
+FROM (SELECT ACCT_ID, unnest(INCOME) AS r FROM legacy_accounts)
+WHERE (r.ASSETS_AMOUNT IS NOT NULL OR r.UNTAXED_INCOME_AMOUNT IS NOT NULL) AND r.INCM_SOURCE = 'CUSTOMER_PROVIDED'
+"""
+
+INCOME_AS_ASSET_RECORDS_SQL = (
+    "SELECT ACCT_ID, "
+    + ", ".join(f"r.{_INCOME_OF[f]} AS {f}" for f in _INCOME_OF)
+    + " FROM (SELECT ACCT_ID, unnest(INCOME) AS r FROM legacy_accounts) WHERE r IS NOT NULL"
+)
+
+RULE_INPUT_ROWS_SQL = """
+SELECT 'source' AS side, ACCT_ID, CAST(len(INCOME) AS INTEGER) AS n_income, CAST(len(assets) AS INTEGER) AS n_assets
+FROM legacy_accounts
+UNION ALL
+SELECT 'target', ACCT_ID, CAST(NULL AS INTEGER), CAST(len(assets) AS INTEGER) FROM migrated_accounts
+"""
+
+_EXPECTED_DERIVED = (
+    "list_sort(list_transform(list_filter(s.INCOME, lambda x: coalesce("
+    + _QUALIFIES
+    + ", false)), lambda x: "
+    + _record("x", _ASSET_FIELDS, _INCOME_OF)
+    + "))"
+)
+_CARRIED = f"list_sort(list_transform(s.assets, lambda x: {_record('x', _ASSET_FIELDS)}))"
+_TARGET_ASSETS = f"list_sort(list_transform(t.assets, lambda x: {_record('x', _ASSET_FIELDS)}))"
+_CASE_S = _CASE.replace("len(assets)", "len(s.assets)").replace("(INCOME,", "(s.INCOME,")
+
+CHECK_ACCOUNT_MIGRATION_SQL = f"""
+SELECT ACCT_ID, rule_case,
+  CASE rule_case
+    WHEN 'carry' THEN t_assets IS NOT NULL AND carried IS NOT DISTINCT FROM target_assets
+    WHEN 'derive' THEN t_assets IS NOT NULL AND derived IS NOT DISTINCT FROM target_assets
+    ELSE coalesce(len(t_assets) = 0, true) END AS ok
+FROM (
+  SELECT s.ACCT_ID, {_CASE_S} AS rule_case, t.assets AS t_assets,
+         {_CARRIED} AS carried, {_EXPECTED_DERIVED} AS derived, {_TARGET_ASSETS} AS target_assets
+  FROM {_paired("legacy_accounts", "migrated_accounts", "ACCT_ID")}
+)
+"""
+
+CHECK_CARRIED_ASSETS_SQL = f"SELECT ACCT_ID, ok FROM ({CHECK_ACCOUNT_MIGRATION_SQL}) WHERE rule_case = 'carry'"
+CHECK_DERIVED_ASSETS_SQL = f"SELECT ACCT_ID, ok FROM ({CHECK_ACCOUNT_MIGRATION_SQL}) WHERE rule_case = 'derive'"
+CHECK_EMPTY_ASSETS_SQL = f"SELECT ACCT_ID, ok FROM ({CHECK_ACCOUNT_MIGRATION_SQL}) WHERE rule_case = 'empty'"
+
+ACCOUNT_RULE_VERDICTS_SQL = f"""
+SELECT c.rule_case, count(m.ACCT_ID) AS n_checked, count(*) FILTER (WHERE NOT m.ok) AS n_failed,
+       count(*) FILTER (WHERE NOT m.ok) = 0 AS passed
+FROM (VALUES ('carry'), ('derive'), ('empty')) c(rule_case)
+LEFT JOIN ({CHECK_ACCOUNT_MIGRATION_SQL}) m ON m.rule_case = c.rule_case
+GROUP BY c.rule_case
+"""
+
+FIRST_RULE_VIOLATION_SQL = (
+    f"SELECT ACCT_ID, rule_case FROM ({CHECK_ACCOUNT_MIGRATION_SQL}) WHERE NOT ok ORDER BY ACCT_ID LIMIT 1"
+)
+
+RULE_FAILURES_BY_LOAD_BATCH_SQL = f"""
+SELECT t.load_batch, m.rule_case, count(*) AS n_checked, count(*) FILTER (WHERE NOT m.ok) AS n_failed
+FROM ({CHECK_ACCOUNT_MIGRATION_SQL}) m JOIN {_once("migrated_accounts", "ACCT_ID")} t ON m.ACCT_ID = t.ACCT_ID
+GROUP BY t.load_batch, m.rule_case
+"""
+
+UNKNOWN_QUALIFICATION_ROWS_SQL = f"""
+SELECT s.ACCT_ID, coalesce(len(t.assets) > 0, false) AS target_has_assets
+FROM {_paired("legacy_accounts", "migrated_accounts", "ACCT_ID")}
+WHERE coalesce(len(s.assets), 0) = 0
+  AND (s.INCOME IS NULL OR (
+        NOT coalesce(list_bool_or(list_transform(s.INCOME, lambda x: coalesce({_QUALIFIES}, false))), false)
+        AND coalesce(list_bool_or(list_transform(s.INCOME, lambda x:
+              x IS NOT NULL AND (x.ASSETS_AMOUNT IS NOT NULL OR x.UNTAXED_INCOME_AMOUNT IS NOT NULL)
+              AND x.INCM_SOURCE IS NULL)), false)))
+"""
+
+ASSETS_RECORD_DIFF_SQL = f"""
+WITH m AS (
+  SELECT s.ACCT_ID, {_CASE_S} AS rule_case, t.assets AS t_assets,
+         {_CARRIED} AS carried, {_EXPECTED_DERIVED} AS derived, {_TARGET_ASSETS} AS target_assets
+  FROM {_paired("legacy_accounts", "migrated_accounts", "ACCT_ID")}
+),
+f AS (
+  SELECT ACCT_ID, rule_case,
+    CASE rule_case WHEN 'carry' THEN carried WHEN 'derive' THEN derived ELSE [] END AS expected,
+    coalesce(target_assets, []) AS held
+  FROM m
+  WHERE NOT CASE rule_case
+    WHEN 'carry' THEN t_assets IS NOT NULL AND carried IS NOT DISTINCT FROM target_assets
+    WHEN 'derive' THEN t_assets IS NOT NULL AND derived IS NOT DISTINCT FROM target_assets
+    ELSE coalesce(len(t_assets) = 0, true) END
+),
+e AS (SELECT ACCT_ID, rule_case, unnest(expected) AS rec, 1 AS ce, 0 AS ct FROM f
+      UNION ALL SELECT ACCT_ID, rule_case, unnest(held) AS rec, 0, 1 FROM f),
+g AS (SELECT ACCT_ID, rule_case, rec, sum(ce) AS ce, sum(ct) AS ct FROM e GROUP BY ALL)
+SELECT f.ACCT_ID, f.rule_case,
+  CAST(coalesce(sum(greatest(g.ce - g.ct, 0)), 0) AS BIGINT) AS n_missing,
+  CAST(coalesce(sum(greatest(g.ct - g.ce, 0)), 0) AS BIGINT) AS n_unexpected
+FROM f LEFT JOIN g ON f.ACCT_ID = g.ACCT_ID
+GROUP BY f.ACCT_ID, f.rule_case
+"""
+
+# Whole checks ---------------------------------------------------------------------------
+
+
+def _stages(reconcile: str, mismatches: str, rules: str | None) -> str:
+    rule_row = ""
+    if rules:
+        rule_row = f"""
+UNION ALL
+SELECT 'rules', CASE WHEN n_failed = 0 THEN 'passed' ELSE 'failed' END, n_checked, n_failed FROM (
+  SELECT count(*) AS n_checked, count(*) FILTER (WHERE NOT ok) AS n_failed FROM ({rules}))"""
+    return f"""
+SELECT 'keys' AS stage, CASE WHEN n_failed = 0 THEN 'passed' ELSE 'failed' END AS status, n_checked, n_failed FROM (
+  SELECT count(*) AS n_checked, count(*) FILTER (WHERE status <> 'ok') AS n_failed FROM ({reconcile}))
+UNION ALL
+SELECT 'content', CASE WHEN n_failed = 0 THEN 'passed' ELSE 'failed' END, n_checked, n_failed FROM (
+  SELECT (SELECT count(*) FROM ({reconcile}) WHERE status = 'ok') AS n_checked,
+         (SELECT count(*) FROM ({mismatches})) AS n_failed){rule_row}
+"""
+
+
+VALIDATE_ACCOUNTS_ALL_STAGES_SQL = _stages(
+    RECONCILE_ACCOUNT_KEYS_SQL, ACCOUNT_ROW_MISMATCHES_SQL, CHECK_ACCOUNT_MIGRATION_SQL
+)
+VALIDATE_POSITIONS_SQL = _stages(RECONCILE_POSITION_KEYS_SQL, POSITION_ROW_MISMATCHES_SQL, None)
+
+_LINE_COLUMNS = ["position_id", "instrument", "quantity", "market_value", "currency", "as_of", "status", "memo"]
+_LINE_PAIRED = (
+    "(SELECT * FROM legacy_positions WHERE (ACCT_ID, line_no) IN (SELECT (ACCT_ID, line_no) FROM legacy_positions "
+    "WHERE ACCT_ID IS NOT NULL AND line_no IS NOT NULL GROUP BY ALL HAVING count(*) = 1)) s "
+    "JOIN (SELECT * FROM migrated_positions WHERE (ACCT_ID, line_no) IN (SELECT (ACCT_ID, line_no) FROM "
+    "migrated_positions WHERE ACCT_ID IS NOT NULL AND line_no IS NOT NULL GROUP BY ALL HAVING count(*) = 1)) t "
+    "ON s.ACCT_ID = t.ACCT_ID AND s.line_no = t.line_no"
+)
+LINE_KEY_MISMATCHES_SQL = f"""
+SELECT * FROM (SELECT s.ACCT_ID, s.line_no, {_differing(_LINE_COLUMNS, _position_value)} AS columns FROM {_LINE_PAIRED})
+WHERE columns <> ''
+"""
+VALIDATE_POSITIONS_BY_LINE_KEY_SQL = _stages(RECONCILE_LINE_KEYS_SQL, LINE_KEY_MISMATCHES_SQL, None)
+
+VALIDATE_ACCOUNTS_SQL = f"""
+WITH a AS ({VALIDATE_ACCOUNTS_ALL_STAGES_SQL}),
+k AS (SELECT status FROM a WHERE stage = 'keys'),
+c AS (SELECT status FROM a WHERE stage = 'content')
+SELECT stage,
+  CASE WHEN stage = 'content' AND (SELECT status FROM k) = 'failed' THEN 'skipped'
+       WHEN stage = 'rules' AND ((SELECT status FROM k) = 'failed' OR (SELECT status FROM c) = 'failed') THEN 'skipped'
+       ELSE status END AS status,
+  CASE WHEN stage = 'content' AND (SELECT status FROM k) = 'failed' THEN NULL
+       WHEN stage = 'rules' AND ((SELECT status FROM k) = 'failed' OR (SELECT status FROM c) = 'failed') THEN NULL
+       ELSE n_checked END AS n_checked,
+  CASE WHEN stage = 'content' AND (SELECT status FROM k) = 'failed' THEN NULL
+       WHEN stage = 'rules' AND ((SELECT status FROM k) = 'failed' OR (SELECT status FROM c) = 'failed') THEN NULL
+       ELSE n_failed END AS n_failed
+FROM a
+"""
+
+VALIDATE_TABLE_PAIRS_SQL = (
+    f"SELECT 'accounts' AS pair, * FROM ({VALIDATE_ACCOUNTS_ALL_STAGES_SQL}) "
+    f"UNION ALL SELECT 'positions', * FROM ({VALIDATE_POSITIONS_SQL})"
+)
+
+LEGACY_POSITION_VERDICTS_SQL = f"""
+WITH k AS (
+  SELECT (SELECT count(*) FROM legacy_positions WHERE position_id IS NULL) = 0
+     AND (SELECT count(*) FROM migrated_positions WHERE position_id IS NULL) = 0
+     AND NOT EXISTS (SELECT 1 FROM legacy_positions s WHERE position_id IS NOT NULL
+                     AND position_id NOT IN (SELECT position_id FROM migrated_positions WHERE position_id IS NOT NULL))
+     AND NOT EXISTS (SELECT 1 FROM migrated_positions t WHERE position_id IS NOT NULL
+                     AND position_id NOT IN (SELECT position_id FROM legacy_positions WHERE position_id IS NOT NULL))
+     AS keys_passed),
+c AS (
+  SELECT NOT EXISTS (
+    SELECT 1 FROM legacy_positions s JOIN migrated_positions t ON s.position_id = t.position_id
+    WHERE {" OR ".join(f"(s.{c} <> t.{c})" for c in POSITION_COLUMNS)}) AS all_same)
+SELECT keys_passed, CASE WHEN keys_passed THEN all_same END AS content_passed,
+       keys_passed AND coalesce(all_same, false) AS overall_passed
+FROM k, c
+"""
+
+ACCOUNT_VIOLATIONS_SQL = f"""
+SELECT ACCT_ID, 'keys' AS stage, status AS detail FROM ({RECONCILE_ACCOUNT_KEYS_SQL}) WHERE status <> 'ok'
+UNION ALL
+SELECT ACCT_ID, 'content', columns FROM ({ACCOUNT_ROW_MISMATCHES_SQL})
+UNION ALL
+SELECT ACCT_ID, 'rules', rule_case FROM ({CHECK_ACCOUNT_MIGRATION_SQL}) WHERE NOT ok
+"""
+
+# Job name -> SQL stating its result.
+QUERIES: dict[str, str] = {
+    "load_pair": ACCOUNT_SIDE_STATS_SQL,
+    "co_partition": POSITION_SIDE_STATS_SQL,
+    "rule_input_rows": RULE_INPUT_ROWS_SQL,
+    "reconcile_keys": RECONCILE_ACCOUNT_KEYS_SQL,
+    "reconcile_position_keys": RECONCILE_POSITION_KEYS_SQL,
+    "reconcile_line_keys": RECONCILE_LINE_KEYS_SQL,
+    "key_violations": ACCOUNT_KEY_VIOLATIONS_SQL,
+    "key_status_counts": KEY_STATUS_COUNTS_SQL,
+    "first_key_violation": FIRST_ACCOUNT_KEY_VIOLATION_SQL,
+    "lineitem_duplicate_keys": DUPLICATE_LINE_ITEM_KEYS_SQL,
+    "pair_rows": PAIR_POSITION_VALUES_SQL,
+    "sample_pairs": SAMPLE_POSITION_PAIRS_SQL,
+    "match_scalar": MATCH_POSITION_COLUMNS_SQL,
+    "match_scalar_compat": LEGACY_POSITION_COLUMN_VERDICTS_SQL,
+    "match_account_scalars": MATCH_ACCOUNT_SCALARS_SQL,
+    "match_array": MATCH_ACCOUNT_TAGS_SQL,
+    "match_struct": MATCH_ACCOUNT_PROFILES_SQL,
+    "match_struct_array": MATCH_ACCOUNT_HOUSING_SQL,
+    "match_array_compat": LEGACY_TAGS_VERDICTS_SQL,
+    "match_struct_compat": LEGACY_PROFILE_VERDICTS_SQL,
+    "match_struct_array_compat": LEGACY_HOUSING_VERDICTS_SQL,
+    "row_mismatches": ACCOUNT_ROW_MISMATCHES_SQL,
+    "position_row_mismatches": POSITION_ROW_MISMATCHES_SQL,
+    "column_mismatch_counts": COLUMN_MISMATCH_COUNTS_SQL,
+    "one_sided_null_counts": ONE_SIDED_NULL_COUNTS_SQL,
+    "empty_vs_null_arrays": ACCOUNT_ARRAY_NULL_SWAPS_SQL,
+    "first_content_violation": FIRST_POSITION_MISMATCH_SQL,
+    "content_mismatches_by_batch": POSITION_MISMATCHES_BY_LOAD_BATCH_SQL,
+    "has_items": ACCOUNT_HAS_ASSETS_SQL,
+    "has_qualifying": ACCOUNT_HAS_QUALIFYING_SQL,
+    "classify_rows": ACCOUNT_RULE_CASES_SQL,
+    "qualifying_element_counts": QUALIFYING_INCOME_COUNTS_SQL,
+    "filter_qualifying": QUALIFYING_INCOME_RECORDS_SQL,
+    "remap_elements": INCOME_AS_ASSET_RECORDS_SQL,
+    "check_migration": CHECK_ACCOUNT_MIGRATION_SQL,
+    "check_carried": CHECK_CARRIED_ASSETS_SQL,
+    "check_derived": CHECK_DERIVED_ASSETS_SQL,
+    "check_empty": CHECK_EMPTY_ASSETS_SQL,
+    "rule_verdicts": ACCOUNT_RULE_VERDICTS_SQL,
+    "first_violation": FIRST_RULE_VIOLATION_SQL,
+    "rule_failures_by_batch": RULE_FAILURES_BY_LOAD_BATCH_SQL,
+    "unchecked_rule_rows": UNKNOWN_QUALIFICATION_ROWS_SQL,
+    "assets_diff": ASSETS_RECORD_DIFF_SQL,
+    "validate_account_migration": VALIDATE_ACCOUNTS_SQL,
+    "validate_account_migration_all_stages": VALIDATE_ACCOUNTS_ALL_STAGES_SQL,
+    "validate_position_migration": VALIDATE_POSITIONS_SQL,
+    "validate_positions_by_line_key": VALIDATE_POSITIONS_BY_LINE_KEY_SQL,
+    "validate_table_pairs": VALIDATE_TABLE_PAIRS_SQL,
+    "validate_position_migration_compat": LEGACY_POSITION_VERDICTS_SQL,
+    "export_account_violations": ACCOUNT_VIOLATIONS_SQL,
+    "stream_position_key_reconcile": RECONCILE_POSITION_KEYS_SQL,
+    "stream_account_rule_verdicts": ACCOUNT_RULE_VERDICTS_SQL,
+}
