@@ -78,6 +78,11 @@ def key_partitioning(df: DataFrame, key: KeyLike) -> list[Column]:
     return _grouping_exprs(df, key)
 
 
+def restore_key(key: KeyLike) -> list[Column]:
+    """The key columns, NULL for the NULL key, from the grouping columns."""
+    return _restore_key(key)
+
+
 def _restore_key(key: KeyLike) -> list[Column]:
     return [
         F.when(F.col(_NULL_FLAG), F.lit(None)).otherwise(F.col(_part(i))).alias(c)
@@ -119,12 +124,15 @@ def combine_profiles(
     key: KeyLike,
     source_row: str | None = None,
     target_row: str | None = None,
+    keep_grouping: bool = False,
 ) -> DataFrame:
     """Full outer join of two key profiles into key, counts, status and rows.
 
     The profiles must have the grouping columns of :func:`key_profile` and a
     count ``n``; ``source_row`` / ``target_row`` name their row structs, kept
-    as ``source`` and ``target``.
+    as ``source`` and ``target``.  With ``keep_grouping`` the grouping
+    columns stay too, so a later aggregation by key can group on them and
+    reuse the join's partitioning instead of shuffling again.
     """
     grouping = grouping_names(key)
     s = source_profile.withColumnRenamed("n", "__n_source")
@@ -133,10 +141,14 @@ def combine_profiles(
         s = s.withColumnRenamed(source_row, _SRC_ROW)
     if target_row and target_row != _TGT_ROW:
         t = t.withColumnRenamed(target_row, _TGT_ROW)
-    joined = s.join(t, on=grouping, how="full")
+    # Both profiles are already hash-partitioned and sorted on the grouping
+    # columns, so a sort-merge join costs no further shuffle; the hint keeps
+    # the planner from broadcasting a profile on a size estimate.
+    joined = s.hint("shuffle_merge").join(t, on=grouping, how="full")
     n_s = F.coalesce(F.col("__n_source"), F.lit(0))
     n_t = F.coalesce(F.col("__n_target"), F.lit(0))
     out = [
+        *(grouping if keep_grouping else []),
         *_restore_key(key),
         n_s.alias("n_source"),
         n_t.alias("n_target"),
@@ -155,6 +167,7 @@ def pair_profiles(
     key: KeyLike,
     source_columns: Sequence[str] = (),
     target_columns: Sequence[str] = (),
+    keep_grouping: bool = False,
 ) -> DataFrame:
     """Key values of both sides with counts, status and, when asked, each side's row.
 
@@ -165,10 +178,36 @@ def pair_profiles(
     s = key_profile(source, key, source_columns, _SRC_ROW)
     t = key_profile(target, key, target_columns, _TGT_ROW)
     return combine_profiles(
-        s, t, key, _SRC_ROW if source_columns else None, _TGT_ROW if target_columns else None
+        s, t, key, _SRC_ROW if source_columns else None, _TGT_ROW if target_columns else None, keep_grouping
     )
 
 
+def once_pairs(
+    source: DataFrame,
+    target: DataFrame,
+    key: KeyLike,
+    source_columns: Sequence[str],
+    target_columns: Sequence[str],
+    keep_grouping: bool = False,
+) -> DataFrame:
+    """Keys held by exactly one row on each side, with structs ``source`` and ``target``.
+
+    Each profile is filtered to single-row, non-NULL keys before an inner
+    join, so the join reads fewer rows than the full reconciliation and its
+    output keeps the hash partitioning on the grouping columns (which
+    ``keep_grouping`` exposes for later aggregations by key).
+    """
+    grouping = grouping_names(key)
+
+    def single(df: DataFrame, cols: Sequence[str], row: str) -> DataFrame:
+        prof = key_profile(df, key, cols, row)
+        return prof.filter((F.col("n") == 1) & ~F.col(_NULL_FLAG)).drop("n")
+
+    left = single(source, source_columns, _SRC_ROW).hint("shuffle_merge")
+    joined = left.join(single(target, target_columns, _TGT_ROW), grouping, "inner")
+    return joined.select(*(grouping if keep_grouping else []), *_restore_key(key), _SRC_ROW, _TGT_ROW)
+
+
 def reconcile_keys(source: DataFrame, target: DataFrame, key: KeyLike) -> DataFrame:
     """Every key value over both sides with its status and row count on each side.
 

@@ -18,7 +18,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parity.operators.keys import OK, KeyLike, key_columns, key_partitioning, key_profile, pair_profiles
+from parity.operators.keys import OK, KeyLike, key_columns, key_partitioning, key_profile, once_pairs, pair_profiles
 
 
 def paired_rows(
@@ -29,9 +29,7 @@ def paired_rows(
     target_columns: Sequence[str],
 ) -> DataFrame:
     """Keys present exactly once on each side, with structs ``source`` and ``target``."""
-    cols = key_columns(key)
-    prof = pair_profiles(source, target, key, source_columns, target_columns)
-    return prof.filter(F.col("status") == OK).select(*cols, "source", "target")
+    return once_pairs(source, target, key, source_columns, target_columns)
 
 
 def pair_rows(

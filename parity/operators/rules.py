@@ -40,7 +40,7 @@ from parity.functions.collections import (
 )
 from parity.functions.normalize import canonical, canonical_type
 from parity.functions.types import SchemaMismatch, comparison_type
-from parity.operators.keys import KeyLike, key_columns
+from parity.operators.keys import KeyLike, grouping_names, key_columns, once_pairs, restore_key
 from parity.operators.pairs import paired_rows
 
 
@@ -252,25 +252,30 @@ def assets_diff(source: DataFrame, target: DataFrame, key: KeyLike, rule: Migrat
     Both arrays are exploded into one stream of (key, record, +expected,
     +held) and counted per distinct record, then per key; a record matches at
     most one record on the other side.  Only failing keys are exploded, and
-    a large array spreads over tasks by record.
+    both aggregations group on the key's grouping columns, so they reuse the
+    partitioning of the pairing join instead of shuffling again (one key's
+    records come from one row on each side, so a key's group stays small).
     """
     cols = key_columns(key)
-    check, pairs = rule_pairs(source, target, key, rule)
-    cased = pairs.select(*cols, check.case().alias("rule_case"), "source", "target")
+    check = RuleCheck.of(rule, source.schema, target.schema)
+    grouping = grouping_names(key)
+    pairs = once_pairs(source, target, key, check.source_columns, check.target_columns, keep_grouping=True)
+    cased = pairs.select(*grouping, check.case().alias("rule_case"), "source", "target")
     failing = cased.filter(~check.ok(F.col("rule_case")))
     case = F.col("rule_case")
     tagged = F.concat(
         F.transform(check.expected_canonical(case), lambda r: F.struct(r.alias("rec"), F.lit(1).alias("e"), F.lit(0).alias("t"))),
         F.transform(check.target_canonical(case), lambda r: F.struct(r.alias("rec"), F.lit(0).alias("e"), F.lit(1).alias("t"))),
     )
-    exploded = failing.select(*cols, "rule_case", F.explode_outer(tagged).alias("__x"))
-    per_record = exploded.groupBy(*cols, "rule_case", F.col("__x.rec").alias("__rec")).agg(
+    exploded = failing.select(*grouping, "rule_case", F.explode_outer(tagged).alias("__x"))
+    per_record = exploded.groupBy(*grouping, "rule_case", F.col("__x.rec").alias("__rec")).agg(
         F.coalesce(F.sum("__x.e"), F.lit(0)).alias("__e"), F.coalesce(F.sum("__x.t"), F.lit(0)).alias("__t")
     )
-    return per_record.groupBy(*cols, "rule_case").agg(
+    per_key = per_record.groupBy(*grouping, "rule_case").agg(
         F.sum(F.greatest(F.col("__e") - F.col("__t"), F.lit(0))).cast("bigint").alias("n_missing"),
         F.sum(F.greatest(F.col("__t") - F.col("__e"), F.lit(0))).cast("bigint").alias("n_unexpected"),
     )
+    return per_key.select(*restore_key(key), "rule_case", "n_missing", "n_unexpected").select(*cols, "rule_case", "n_missing", "n_unexpected")
 
 
 def unchecked_rule_rows(source: DataFrame, target: DataFrame, key: KeyLike, rule: MigrationRule) -> DataFrame:

@@ -32,7 +32,7 @@ from pyspark.sql import types as T
 
 from parity.functions.collections import MigrationRule
 from parity.operators.content import ContentCheck
-from parity.operators.keys import OK, KeyLike, key_columns, pair_profiles
+from parity.operators.keys import OK, KeyLike, key_columns, once_pairs, pair_profiles
 from parity.operators.pairs import co_partition
 from parity.operators.rules import RuleCheck
 from parity.operators.schema import SOURCE_ONLY, TARGET_ONLY, align_schemas
@@ -156,9 +156,8 @@ def _run_fail_fast(plan: Plan, source: DataFrame, target: DataFrame) -> list[Sta
     if keys.status != PASSED:
         later = [StageResult.skipped("content")] + ([StageResult.skipped("rules")] if plan.rules else [])
         return [keys, *later]
-    prof = pair_profiles(source, target, list(plan.key), plan.source_columns, plan.target_columns)
-    paired = prof.filter(F.col("status") == OK).select("source", "target")
-    paired = paired.persist(StorageLevel.MEMORY_AND_DISK)
+    paired = once_pairs(source, target, list(plan.key), plan.source_columns, plan.target_columns)
+    paired = paired.select("source", "target").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         row = paired.agg(F.count(F.lit(1)).alias("n"), F.count_if(plan.content.differs()).alias("bad")).first()
         content = StageResult.of("content", row["n"], row["bad"])
