@@ -138,7 +138,7 @@ def legacy_summary(
     grouping = s.columns[: len(cols) + 1]
     s = s.select(*grouping, *[F.col(c).alias(f"s_{c}") for c in s.columns[len(grouping):]])
     t = t.select(*grouping, *[F.col(c).alias(f"t_{c}") for c in t.columns[len(grouping):]])
-    j = s.join(t, on=grouping, how="full")
+    j = s.hint("shuffle_merge").join(t, on=grouping, how="full")
     is_null = F.col(grouping[0])
     key_val = F.when(is_null, F.lit(None)).otherwise(F.col(grouping[1])) if len(cols) == 1 else F.struct(
         *[F.col(g) for g in grouping[1:]]
@@ -155,6 +155,8 @@ def legacy_summary(
         bad = (F.col(f"s_c{i}") > 0) & (F.col(f"t_c{i}") > 0) & ~F.coalesce(one_value(i), F.lit(False))
         content_fail = content_fail | bad
     outs = [
+        F.count(F.lit(1)).alias("n_keys"),
+        F.count_if(paired).alias("n_paired"),
         F.count_if(is_null | F.col("s_n").isNull() | F.col("t_n").isNull()).alias("bad_keys"),
         F.count_if(paired & content_fail).alias("content_failures"),
     ]
@@ -171,6 +173,7 @@ def legacy_summary(
         fail_2 = paired & (F.col("s_n2") > 0) & mismatch("e2", "t2") if forms.carry else F.lit(False)
         key_order = F.col(grouping[1]) if len(cols) == 1 else key_val
         outs += [
+            F.count_if(fail_1a | fail_1b | fail_2).alias("rule_failures"),
             F.min(F.when(fail_1a, key_order)).alias("first_1a"),
             F.min(F.when(fail_1b, key_order)).alias("first_1b"),
             F.min(F.when(fail_2, key_order)).alias("first_2"),
@@ -179,10 +182,10 @@ def legacy_summary(
 
 
 def legacy_verdicts(
-    source: DataFrame, target: DataFrame, key: KeyLike, rules: Sequence[MigrationRule] = ()
+    source: DataFrame, target: DataFrame, key: KeyLike, rules: Sequence[MigrationRule] = (), row=None
 ) -> dict[str, bool | None]:
     """The legacy check's stage verdicts; a stage after a failed one is None (not reached)."""
-    row = legacy_summary(source, target, key, rules).first()
+    row = row if row is not None else legacy_summary(source, target, key, rules).first()
     out: dict[str, bool | None] = {"keys": row["bad_keys"] == 0, "content": None, "rules": None,
                                    "case1a": None, "case1b": None, "case2": None}
     if out["keys"]:

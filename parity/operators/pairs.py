@@ -73,6 +73,15 @@ def sample_pairs(
     return s.join(t, on=cols, how="inner")
 
 
+def first_violation(violations: DataFrame, key: KeyLike, n: int = 1) -> DataFrame:
+    """The ``n`` violations with the smallest keys (NULL keys last), as a counterexample.
+
+    Planned as a top-n per partition merged on one task, never a global sort.
+    """
+    cols = key_columns(key)
+    return violations.orderBy(*[F.col(c).asc_nulls_last() for c in cols]).limit(n)
+
+
 def side_stats(df: DataFrame, key: KeyLike, side: str) -> DataFrame:
     """One row: ``side``, all rows, rows with a NULL key, distinct non-NULL keys.
 

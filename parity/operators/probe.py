@@ -91,4 +91,16 @@ def probe_checks(
     return spark.createDataFrame(rows, "check_name string, status string, error_class string")
 
 
-__all__ = ["OK", "ProbeCheck", "income_rule_checks", "probe_checks", "probe_sample"]
+def dry_run(
+    spark: SparkSession,
+    source: DataFrame,
+    target: DataFrame,
+    key: KeyLike,
+    checks: dict[str, str],
+    n: int = 100,
+) -> DataFrame:
+    """Evaluate named SQL expressions on ``n`` paired rows; see :func:`probe_checks`."""
+    return probe_checks(spark, source, target, key, [ProbeCheck(k, v) for k, v in checks.items()], n)
+
+
+__all__ = ["OK", "ProbeCheck", "dry_run", "income_rule_checks", "probe_checks", "probe_sample"]

@@ -206,6 +206,21 @@ def check_case(source: DataFrame, target: DataFrame, key: KeyLike, rule: Migrati
     return check_migration(source, target, key, rule).filter(F.col("rule_case") == case).select(*cols, "ok")
 
 
+def check_carried(source: DataFrame, target: DataFrame, key: KeyLike, rule: MigrationRule) -> DataFrame:
+    """Keys in the carry case: the target holds the source's records as a multiset; NULL fails."""
+    return check_case(source, target, key, rule, CARRY)
+
+
+def check_derived(source: DataFrame, target: DataFrame, key: KeyLike, rule: MigrationRule) -> DataFrame:
+    """Keys in the derive case: the target holds exactly the qualifying records, renamed."""
+    return check_case(source, target, key, rule, DERIVE)
+
+
+def check_empty(source: DataFrame, target: DataFrame, key: KeyLike, rule: MigrationRule) -> DataFrame:
+    """Keys in the empty case: the target is NULL or has no elements."""
+    return check_case(source, target, key, rule, EMPTY)
+
+
 def rule_verdicts(checked: DataFrame) -> DataFrame:
     """One verdict per case from :func:`check_migration` rows; a case with no keys passes.
 

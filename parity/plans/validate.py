@@ -40,6 +40,8 @@ from parity.operators.schema import SOURCE_ONLY, TARGET_ONLY, align_schemas
 log = logging.getLogger(__name__)
 
 PASSED, FAILED, SKIPPED = "passed", "failed", "skipped"
+# Policies: strict semantics, or the legacy check's verdicts with its blind spots.
+STRICT, COMPAT = "strict", "compat"
 STAGES = ("keys", "content", "rules")
 
 SUMMARY_SCHEMA = T.StructType(
@@ -190,6 +192,26 @@ def _run_all(plan: Plan, source: DataFrame, target: DataFrame) -> list[StageResu
     return stages
 
 
+def _run_compat(plan: Plan, source: DataFrame, target: DataFrame, rules: Sequence[MigrationRule]) -> list[StageResult]:
+    from parity.operators.legacy import legacy_summary, legacy_verdicts
+
+    row = legacy_summary(source, target, list(plan.key), rules).first()
+    verdicts = legacy_verdicts(source, target, list(plan.key), rules, row=row)
+    counts = {
+        "keys": (row["n_keys"], row["bad_keys"]),
+        "content": (row["n_paired"], row["content_failures"]),
+        "rules": (row["n_paired"], row["rule_failures"] if rules else 0),
+    }
+    stages = []
+    for stage in ("keys", "content", "rules") if rules else ("keys", "content"):
+        if verdicts[stage] is None:
+            stages.append(StageResult.skipped(stage))
+        else:
+            n_checked, n_failed = counts[stage]
+            stages.append(StageResult(stage, PASSED if verdicts[stage] else FAILED, int(n_checked), int(n_failed)))
+    return stages
+
+
 def validate(
     source: DataFrame,
     target: DataFrame,
@@ -198,19 +220,33 @@ def validate(
     exclude: Sequence[str] = (),
     fail_fast: bool = True,
     num_partitions: int = 0,
+    policy: str = STRICT,
 ) -> Report:
     """Check that ``target`` carries ``source`` faithfully; see the module text.
 
     ``num_partitions > 0`` hash-partitions and keeps both tables by key for
     the run (useful when the inputs are expensive to recompute); it never
-    changes a verdict.
+    changes a verdict.  ``policy=COMPAT`` gives the legacy check's verdicts
+    instead (repeated keys unnoticed, a NULL on one side passing, rows of a
+    repeated key compared pair by pair), stopping at the first failed stage
+    as it did; its counts are keys (all, then paired) and failing keys.
     """
     start = time.monotonic()
     plan = Plan.of(source, target, key, rules, exclude)
     with co_partition(source, target, list(plan.key), num_partitions) as (s, t):
-        stages = _run_fail_fast(plan, s, t) if fail_fast else _run_all(plan, s, t)
+        if policy == COMPAT:
+            stages = _run_compat(plan, s, t, rules)
+        elif fail_fast:
+            stages = _run_fail_fast(plan, s, t)
+        else:
+            stages = _run_all(plan, s, t)
     report = Report(stages, time.monotonic() - start, plan.ignored)
-    log.info("validation finished in %.1fs: %s", report.elapsed_seconds, [(x.stage, x.status) for x in stages])
+    log.info(
+        "validation finished in %.1fs: %s; not compared: %s",
+        report.elapsed_seconds,
+        [(x.stage, x.status) for x in stages],
+        report.ignored_columns,
+    )
     return report
 
 
@@ -225,6 +261,7 @@ class TablePair:
     rules: tuple[MigrationRule, ...] = ()
     exclude: tuple[str, ...] = ()
     fail_fast: bool = False
+    policy: str = STRICT
 
 
 def validate_pairs(spark: SparkSession, pairs: Sequence[TablePair], num_partitions: int = 0) -> DataFrame:
@@ -235,7 +272,7 @@ def validate_pairs(spark: SparkSession, pairs: Sequence[TablePair], num_partitio
     """
     rows = []
     for p in pairs:
-        report = validate(p.source, p.target, p.key, p.rules, p.exclude, p.fail_fast, num_partitions)
+        report = validate(p.source, p.target, p.key, p.rules, p.exclude, p.fail_fast, num_partitions, p.policy)
         rows += [(p.name, s.stage, s.status, s.n_checked, s.n_failed) for s in report.stages]
     schema = T.StructType([T.StructField("pair", T.StringType()), *SUMMARY_SCHEMA.fields])
     return spark.createDataFrame(rows, schema)

@@ -281,3 +281,15 @@ def test_schema_field_order_does_not_matter_for_types():
     assert comparable(a, b)
     assert not comparable(T.StringType(), T.IntegerType())
     assert not comparable(T.LongType(), T.DoubleType())
+
+
+def test_compat_policy_reports_legacy_verdicts(spark):
+    s = _df(spark, "ACCT_ID bigint, v string", [(1, "a"), (2, "b")])
+    t = _df(spark, "ACCT_ID bigint, v string", [(1, None), (2, "b"), (2, "b")])
+    strict = validate(s, t, KEY, fail_fast=False)
+    compat = validate(s, t, KEY, policy="compat")
+    assert [x.status for x in strict.stages] == ["failed", "failed"]
+    assert [(x.stage, x.status, x.n_checked, x.n_failed) for x in compat.stages] == [
+        ("keys", "passed", 2, 0),
+        ("content", "passed", 2, 0),
+    ]
