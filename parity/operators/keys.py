@@ -263,6 +263,38 @@ def key_status_counts(source: DataFrame, target: DataFrame, key: KeyLike) -> Dat
     )
 
 
+def target_status_by_group(source: DataFrame, target: DataFrame, key: KeyLike, group_col: str) -> DataFrame:
+    """Target rows per value of a target column (such as a load batch) and key status.
+
+    Shows which loads delivered repeated, unexpected or NULL keys.  Target
+    rows are first counted per (key, group) with map-side combining, so a hot
+    key becomes one row per group before it is joined with the key statuses.
+    """
+    grouping = grouping_names(key)
+    statuses = pair_profiles(source, target, key, keep_grouping=True).select(*grouping, "status")
+    per_group = target.groupBy(*key_grouping(target, key), F.col(group_col)).agg(F.count(F.lit(1)).alias("__n"))
+    joined = per_group.join(statuses, grouping, "inner")
+    return joined.groupBy(group_col, "status").agg(F.sum("__n").cast("bigint").alias("n_rows"))
+
+
+def latest_rows(df: DataFrame, key: KeyLike, order_col: str) -> DataFrame:
+    """Each non-NULL key's latest row by ``order_col``; rows with a NULL key are kept as they are.
+
+    The latest row is the maximum of (``order_col``, row), so ties resolve
+    the same way on every run.  It is an aggregation combined on the map
+    side, so a key with many deliveries never lands whole in one task.
+    """
+    cols = df.columns
+    is_null = F.lit(False)
+    for c in key_columns(key):
+        is_null = is_null | F.col(c).isNull()
+    keyed = df.filter(~is_null)
+    latest = keyed.groupBy(*key_grouping(keyed, key)).agg(
+        F.max(F.struct(F.col(order_col).alias("__order"), F.struct(*cols).alias("__row"))).alias("__m")
+    )
+    return latest.select("__m.__row.*").unionByName(df.filter(is_null))
+
+
 def duplicate_keys(df: DataFrame, key: KeyLike) -> DataFrame:
     """Non-NULL key values held by more than one row, with ``n_rows``.
 

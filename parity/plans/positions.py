@@ -115,3 +115,19 @@ def legacy_position_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def estimate_position_mismatch_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated number and share of changed positions from a hash sample of keys."""
     return estimate.estimate_row_mismatch_rate(*_pair(spark, data_dir), KEY)
+
+
+def key_status_by_load_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Migrated position rows per load batch and key status: which loads repeated or added keys."""
+    return keys.target_status_by_group(*_pair(spark, data_dir), KEY, "load_batch")
+
+
+def validate_positions_latest_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys and content of the position pair, judging each key by its latest migrated delivery.
+
+    Re-deliveries that corrected a position replace the earlier load instead
+    of counting as repeated keys, so the content stage judges final values.
+    """
+    src, tgt = _pair(spark, data_dir)
+    latest = keys.latest_rows(tgt, KEY, "loaded_at")
+    return validate(src, latest, KEY, fail_fast=False).summary(spark)

@@ -488,6 +488,30 @@ UNION ALL
 SELECT ACCT_ID, 'rules', rule_case FROM ({CHECK_ACCOUNT_MIGRATION_SQL}) WHERE NOT ok
 """
 
+KEY_STATUS_BY_LOAD_BATCH_SQL = f"""
+SELECT t.load_batch, r.status, CAST(count(*) AS BIGINT) AS n_rows
+FROM migrated_positions t JOIN ({RECONCILE_POSITION_KEYS_SQL}) r ON t.position_id IS NOT DISTINCT FROM r.position_id
+GROUP BY t.load_batch, r.status
+"""
+
+_LATEST_POSITIONS = (
+    "(SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY position_id ORDER BY loaded_at DESC NULLS LAST, "
+    + ", ".join(f"{c} DESC NULLS LAST" for c in [*POSITION_COLUMNS, "load_batch"])
+    + ") AS rn FROM migrated_positions WHERE position_id IS NOT NULL) WHERE rn = 1 "
+    "UNION ALL SELECT * FROM migrated_positions WHERE position_id IS NULL)"
+)
+VALIDATE_POSITIONS_LATEST_DELIVERY_SQL = _stages(
+    _reconcile("legacy_positions", _LATEST_POSITIONS, ["position_id"]),
+    f"""
+SELECT position_id, columns FROM (
+  SELECT s.position_id, {_differing(POSITION_COLUMNS, _position_value)} AS columns
+  FROM {_once("legacy_positions", "position_id")} s JOIN {_once(_LATEST_POSITIONS, "position_id")} t
+  ON s.position_id = t.position_id
+) WHERE columns <> ''
+""",
+    None,
+)
+
 # Job name -> SQL stating its result.
 QUERIES: dict[str, str] = {
     "load_pair": ACCOUNT_SIDE_STATS_SQL,
@@ -542,4 +566,6 @@ QUERIES: dict[str, str] = {
     "export_account_violations": ACCOUNT_VIOLATIONS_SQL,
     "stream_position_key_reconcile": RECONCILE_POSITION_KEYS_SQL,
     "stream_account_rule_verdicts": ACCOUNT_RULE_VERDICTS_SQL,
+    "key_status_by_load_batch": KEY_STATUS_BY_LOAD_BATCH_SQL,
+    "validate_positions_latest_delivery": VALIDATE_POSITIONS_LATEST_DELIVERY_SQL,
 }

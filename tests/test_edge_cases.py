@@ -293,3 +293,51 @@ def test_compat_policy_reports_legacy_verdicts(spark):
         ("keys", "passed", 2, 0),
         ("content", "passed", 2, 0),
     ]
+
+
+def test_canonical_json_text(spark):
+    from pyspark.sql import functions as F
+
+    from parity.functions.normalize import canonical_json
+
+    typ = "array<struct<kind:string,cost:bigint>>"
+    df = _df(
+        spark,
+        f"ACCT_ID bigint, HOUSING {typ}",
+        [(1, [("RENT", 120000), ("OWNED", None), None, ("OWNED", None)]), (2, []), (3, None)],
+    )
+    dtype = df.schema["HOUSING"].dataType
+    got = {r.ACCT_ID: r.t for r in df.select(KEY, canonical_json(F.col("HOUSING"), dtype).alias("t")).collect()}
+    assert got == {
+        1: '[null,{"cost":120000,"kind":"RENT"},{"kind":"OWNED"},{"kind":"OWNED"}]',
+        2: "[]",
+        3: None,
+    }
+
+
+def test_load_pair_accepts_paths_frames_and_transformations(spark, small_dir):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from parity import load_pair
+
+    path = os.path.join(small_dir, "orders.parquet")
+    src, tgt = load_pair(spark, path, lambda df: df.withColumn("o_totalprice", F.col("o_totalprice") + 1))
+    assert src.count() == tgt.count()
+    assert [r.columns for r in content.row_mismatches(src, tgt, "o_orderkey").limit(1).collect()] == ["o_totalprice"]
+    same_src, same_tgt = load_pair(spark, src, path)
+    assert same_tgt.columns == src.columns
+
+
+def test_align_and_narrow(spark):
+    from parity.operators.schema import align_columns, narrow_pair
+
+    s = _df(spark, "ACCT_ID bigint, a string, b int, only_s int", [(1, "x", 1, 0)])
+    t = _df(spark, "ACCT_ID bigint, B bigint, a string, only_t int", [(1, 1, "x", 0)])
+    s2, t2 = align_columns(s, t, KEY, exclude=["a"])
+    assert s2.columns == ["ACCT_ID", "b"] and t2.columns == ["ACCT_ID", "B"]
+    s3, t3 = narrow_pair(s, t, KEY, ["a", "missing_ok"], ["only_t"], optional=["missing_ok"])
+    assert s3.columns == ["ACCT_ID", "a"] and t3.columns == ["ACCT_ID", "only_t"]
+    with pytest.raises(SchemaMismatch):
+        narrow_pair(s, t, KEY, ["nope"], [])

@@ -58,6 +58,8 @@ CASES = [
     ("validate_table_pairs", overview.validate_table_pairs),
     ("validate_position_migration_compat", positions.legacy_position_verdicts),
     ("export_account_violations", accounts.export_account_violations),
+    ("key_status_by_load_batch", positions.key_status_by_load_batch),
+    ("validate_positions_latest_delivery", positions.validate_positions_latest_delivery),
 ]
 
 
