@@ -15,6 +15,8 @@ from parity.plans import accounts, positions
 from parity.sources.storage import job_folder
 from parity.sources.tables import MigrationFolder
 from parity.streaming.reconcile import (
+    compact_key_counts,
+    compact_rule_state,
     key_status_view,
     rule_verdict_view,
     start_key_counts,
@@ -32,6 +34,7 @@ def stream_position_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     work = job_folder(spark, "stream_position_keys", path)
     query = start_key_counts(table_stream(spark, path, schema), positions.KEY, work)
     query.awaitTermination()
+    compact_key_counts(spark, source, positions.KEY, work)
     return key_status_view(spark, source, positions.KEY, work)
 
 
@@ -44,4 +47,5 @@ def stream_account_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFram
     work = job_folder(spark, "stream_account_rules", path)
     query = start_rule_state(table_stream(spark, path, schema), accounts.KEY, [accounts.RULE.target_col], work)
     query.awaitTermination()
+    compact_rule_state(spark, source, schema, accounts.KEY, accounts.RULE, work)
     return rule_verdict_view(spark, source, schema, accounts.KEY, accounts.RULE, work)

@@ -28,7 +28,7 @@ from parity.functions.collections import MigrationRule
 from parity.operators.keys import KeyLike, combine_profiles, grouping_names, key_grouping, key_profile
 from parity.operators.keys import OK
 from parity.operators.rules import RuleCheck, rule_verdicts
-from parity.streaming.updates import current_state, update_writer
+from parity.streaming.updates import compact, current_state, update_writer
 
 
 def table_stream(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -76,6 +76,24 @@ def start_key_counts(
     return _start(agg, work_dir, "target_key_counts", available_now, processing_time)
 
 
+def _count_schema(source: DataFrame, key: KeyLike) -> T.StructType:
+    from parity.operators.keys import key_columns
+
+    grouping = grouping_names(key)
+    return T.StructType(
+        [T.StructField(grouping[0], T.BooleanType())]
+        + [T.StructField(g, source.schema[c].dataType) for g, c in zip(grouping[1:], key_columns(key))]
+        + [T.StructField("n", T.LongType())]
+    )
+
+
+def compact_key_counts(spark: SparkSession, source: DataFrame, key: KeyLike, work_dir: str, min_batches: int = 16) -> bool:
+    """Snapshot the target key counts so later reads skip the batches before it."""
+    return compact(
+        spark, os.path.join(work_dir, "updates"), grouping_names(key), ["n"], _count_schema(source, key), min_batches
+    )
+
+
 def key_status_view(spark: SparkSession, source: DataFrame, key: KeyLike, work_dir: str) -> DataFrame:
     """Every key value over the static source and the target seen so far, with status and counts."""
     from parity.operators.keys import key_columns
@@ -83,12 +101,7 @@ def key_status_view(spark: SparkSession, source: DataFrame, key: KeyLike, work_d
     cols = key_columns(key)
     grouping = grouping_names(key)
     s = key_profile(source, key)
-    schema = T.StructType(
-        [T.StructField(grouping[0], T.BooleanType())]
-        + [T.StructField(g, source.schema[c].dataType) for g, c in zip(grouping[1:], cols)]
-        + [T.StructField("n", T.LongType())]
-    )
-    t = current_state(spark, os.path.join(work_dir, "updates"), grouping, ["n"], schema)
+    t = current_state(spark, os.path.join(work_dir, "updates"), grouping, ["n"], _count_schema(source, key))
     return combine_profiles(s, t, key).select(*cols, "status", "n_source", "n_target")
 
 
@@ -107,6 +120,26 @@ def start_rule_state(
     return _start(agg, work_dir, "target_rule_state", available_now, processing_time)
 
 
+def _rule_schema(source: DataFrame, target_schema: T.StructType, key: KeyLike, check: RuleCheck) -> T.StructType:
+    row_type = T.StructType([T.StructField(c, target_schema[c].dataType) for c in check.target_columns])
+    return T.StructType([*_count_schema(source, key).fields, T.StructField("row", row_type)])
+
+
+def compact_rule_state(
+    spark: SparkSession,
+    source: DataFrame,
+    target_schema: T.StructType,
+    key: KeyLike,
+    rule: MigrationRule,
+    work_dir: str,
+    min_batches: int = 16,
+) -> bool:
+    """Snapshot the target rule state so later reads skip the batches before it."""
+    check = RuleCheck.of(rule, source.schema, target_schema)
+    schema = _rule_schema(source, target_schema, key, check)
+    return compact(spark, os.path.join(work_dir, "updates"), grouping_names(key), ["n", "row"], schema, min_batches)
+
+
 def rule_verdict_view(
     spark: SparkSession,
     source: DataFrame,
@@ -121,12 +154,7 @@ def rule_verdict_view(
     cols = key_columns(key)
     check = RuleCheck.of(rule, source.schema, target_schema)
     grouping = grouping_names(key)
-    row_type = T.StructType([T.StructField(c, target_schema[c].dataType) for c in check.target_columns])
-    schema = T.StructType(
-        [T.StructField(grouping[0], T.BooleanType())]
-        + [T.StructField(g, source.schema[c].dataType) for g, c in zip(grouping[1:], cols)]
-        + [T.StructField("n", T.LongType()), T.StructField("row", row_type)]
-    )
+    schema = _rule_schema(source, target_schema, key, check)
     t = current_state(spark, os.path.join(work_dir, "updates"), grouping, ["n", "row"], schema)
     s = key_profile(source, key, check.source_columns, "row")
     paired = combine_profiles(s, t, key, "row", "row").filter(F.col("status") == OK)

@@ -6,7 +6,10 @@ one Parquet folder named after the batch id plus a unique attempt id; a
 trigger replayed after a restart writes the same rows again, and readers
 keep one complete attempt per batch id, so nothing is lost or counted twice.
 :func:`current_state` then keeps, per key, the row of the latest batch.
-Spark's own checkpoint (offsets and state store) lives beside the log.
+:func:`compact` writes the current state as a snapshot; readers start from
+the newest complete snapshot and read only the batches after it, so reading
+stays bounded however long the stream runs.  Spark's own checkpoint
+(offsets and state store) lives beside the log.
 """
 
 from __future__ import annotations
@@ -31,31 +34,64 @@ def update_writer(log_dir: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def _complete_batches(spark: SparkSession, log_dir: str) -> list[str]:
+def _log_entries(spark: SparkSession, log_dir: str) -> tuple[tuple[int, str] | None, list[tuple[int, str]]]:
+    """The newest complete snapshot and every complete batch folder, as (batch id, path)."""
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(log_dir)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(root):
-        return []
-    chosen: dict[str, str] = {}
+        return None, []
+    batches: dict[int, str] = {}
+    snapshot: tuple[int, str] | None = None
     for st in fs.listStatus(root):
         name = st.getPath().getName()
-        if not (st.isDirectory() and name.startswith("batch-")):
+        kind, _, rest = name.partition("-")
+        if not st.isDirectory() or kind not in ("batch", "snapshot") or not rest:
             continue
         if not fs.exists(st.getPath().suffix("/_SUCCESS")):
             continue
-        batch = name.split("-")[1]
-        chosen.setdefault(batch, st.getPath().toString())
-    return [chosen[b] for b in sorted(chosen)]
+        batch = int(rest.split("-")[0])
+        if kind == "batch":
+            batches.setdefault(batch, st.getPath().toString())
+        elif snapshot is None or batch > snapshot[0]:
+            snapshot = (batch, st.getPath().toString())
+    return snapshot, sorted(batches.items())
 
 
 def current_state(
     spark: SparkSession, log_dir: str, grouping: Sequence[str], values: Sequence[str], schema: str
 ) -> DataFrame:
     """Per key (``grouping``), the ``values`` of the latest batch that updated it."""
-    paths = _complete_batches(spark, log_dir)
+    snapshot, batches = _log_entries(spark, log_dir)
+    after = snapshot[0] if snapshot else -1
+    paths = ([snapshot[1]] if snapshot else []) + [p for b, p in batches if b > after]
     if not paths:
         return spark.createDataFrame([], schema)
     log = spark.read.parquet(*paths)
     latest: Column = F.max_by(F.struct(*values), F.col(BATCH_COL))
     return log.groupBy(*grouping).agg(latest.alias("__v")).select(*grouping, *[f"__v.{v}" for v in values])
+
+
+def compact(
+    spark: SparkSession,
+    log_dir: str,
+    grouping: Sequence[str],
+    values: Sequence[str],
+    schema: str,
+    min_batches: int = 16,
+) -> bool:
+    """Write the current state as a snapshot when ``min_batches`` batches follow the last one.
+
+    Earlier folders are left in place (they belong to earlier runs); they are
+    simply no longer read.  Returns whether a snapshot was written.
+    """
+    snapshot, batches = _log_entries(spark, log_dir)
+    after = snapshot[0] if snapshot else -1
+    newer = [b for b, _ in batches if b > after]
+    if len(newer) < min_batches:
+        return False
+    upto = max(newer)
+    state = current_state(spark, log_dir, grouping, values, schema)
+    path = os.path.join(log_dir, f"snapshot-{upto:012d}-{uuid.uuid4().hex[:8]}")
+    state.withColumn(BATCH_COL, F.lit(upto).cast("bigint")).write.mode("errorifexists").parquet(path)
+    return True

@@ -126,3 +126,28 @@ def test_validate_releases_kept_data_after_an_error(spark, small_dir):
     with pytest.raises(Exception):
         validate(once, target, "position_id", fail_fast=True)
     assert spark.sparkContext._jsc.sc().getPersistentRDDs().size() == 0
+
+
+def _scans(df) -> list[str]:
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [line for line in plan.splitlines() if "FileScan parquet" in line or "Scan parquet" in line]
+
+
+def test_key_jobs_read_only_key_columns(spark, small_dir):
+    scans = _scans(positions.reconcile_position_keys(spark, small_dir))
+    assert len(scans) == 2
+    assert all("ReadSchema: struct<position_id:bigint>" in s for s in scans)
+    line_scans = _scans(positions.reconcile_line_keys(spark, small_dir))
+    assert all("ReadSchema: struct<ACCT_ID:bigint,line_no:int>" in s for s in line_scans)
+
+
+def test_content_jobs_read_only_compared_columns(spark, small_dir):
+    scans = _scans(accounts.account_row_mismatches(spark, small_dir))
+    assert scans and all("INCOME" not in s and "legacy_branch" not in s and "load_batch" not in s for s in scans)
+
+
+def test_duplicate_check_pushes_null_filter_to_the_scan(spark, small_dir):
+    from parity.plans import duplicates
+
+    scans = _scans(duplicates.duplicate_line_item_keys(spark, small_dir))
+    assert len(scans) == 1 and "IsNotNull(l_orderkey)" in scans[0] and "IsNotNull(l_linenumber)" in scans[0]

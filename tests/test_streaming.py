@@ -11,6 +11,8 @@ from parity import INCOME_TO_ASSETS
 from parity.operators.keys import reconcile_keys
 from parity.operators.rules import check_migration, rule_verdicts
 from parity.streaming.reconcile import (
+    compact_key_counts,
+    compact_rule_state,
     key_status_view,
     rule_verdict_view,
     start_key_counts,
@@ -71,6 +73,9 @@ def test_position_keys_stream_matches_batch_with_restart(spark, small_dir):
         # A run with nothing new changes nothing and counts nothing twice.
         start_key_counts(table_stream(spark, inbox, target.schema, 1), "position_id", work).awaitTermination()
         assert _rows(key_status_view(spark, source, "position_id", work)) == expected
+        # A snapshot of the state reads the same.
+        assert compact_key_counts(spark, source, "position_id", work, min_batches=1)
+        assert _rows(key_status_view(spark, source, "position_id", work)) == expected
 
 
 def test_rule_verdict_stream_matches_batch(spark, odd_dir):
@@ -86,3 +91,5 @@ def test_rule_verdict_stream_matches_batch(spark, odd_dir):
         start_rule_state(table_stream(spark, inbox, target.schema, 1), "ACCT_ID", ["assets"], work).awaitTermination()
     got = _rows(rule_verdict_view(spark, source, target.schema, "ACCT_ID", INCOME_TO_ASSETS, work))
     assert got == expected
+    assert compact_rule_state(spark, source, target.schema, "ACCT_ID", INCOME_TO_ASSETS, work, min_batches=1)
+    assert _rows(rule_verdict_view(spark, source, target.schema, "ACCT_ID", INCOME_TO_ASSETS, work)) == expected
