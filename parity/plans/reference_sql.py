@@ -512,6 +512,71 @@ SELECT position_id, columns FROM (
     None,
 )
 
+_INCOME_FIELDS = [
+    "INCM_SOURCE",
+    "INCOME_CHANNEL_NAME",
+    "STRATEGY_NAME",
+    "INCOME_LAST_MODIFIED_SOURCE_SYSTEM",
+    "INCOME_REPORTED_TS",
+    "ASSETS_AMOUNT",
+    "UNTAXED_INCOME_AMOUNT",
+]
+
+
+def _versions(table: str, key: str, forms: list[str]) -> str:
+    return f"""
+SELECT '{table}' AS table_name, {key} AS key_value, CAST(sum(n) AS BIGINT) AS n_rows, count(*) AS n_versions,
+  CASE WHEN count(*) = 1 THEN 'copies' ELSE 'conflicting' END AS kind
+FROM (SELECT {key}, {", ".join(forms)}, count(*) AS n FROM {table} WHERE {key} IS NOT NULL GROUP BY ALL)
+GROUP BY {key} HAVING sum(n) > 1
+"""
+
+
+def _account_forms(with_income: bool, with_branch: bool) -> list[str]:
+    forms = [
+        "name",
+        "segment",
+        "balance",
+        "opened_on",
+        "list_sort(tags) AS tags",
+        "CASE WHEN profile IS NULL THEN NULL ELSE {'city': profile.city, 'since': profile.since} END AS profile",
+        f"list_sort(list_transform(HOUSING, lambda x: {_record('x', ['cost', 'kind'])})) AS housing",
+        f"list_sort(list_transform(assets, lambda x: {_record('x', _ASSET_FIELDS)})) AS assets",
+    ]
+    if with_income:
+        forms.append(f"list_sort(list_transform(INCOME, lambda x: {_record('x', _INCOME_FIELDS)})) AS income")
+    if with_branch:
+        forms += ["legacy_branch", "extracted_at"]
+    else:
+        forms += ["migrated_at", "load_batch"]
+    return forms
+
+
+DUPLICATE_KEY_KINDS_SQL = " UNION ALL ".join(
+    [
+        _versions("legacy_accounts", "ACCT_ID", _account_forms(True, True)),
+        _versions("migrated_accounts", "ACCT_ID", _account_forms(False, False)),
+        _versions("legacy_positions", "position_id", POSITION_COLUMNS),
+        _versions("migrated_positions", "position_id", [*POSITION_COLUMNS, "loaded_at", "load_batch"]),
+    ]
+)
+
+
+def _housing_text(table: str, side: str) -> str:
+    record = (
+        "CASE WHEN x IS NULL THEN 'null' ELSE '{' || concat_ws(',', "
+        "CASE WHEN x.cost IS NOT NULL THEN '\"cost\":' || CAST(x.cost AS VARCHAR) END, "
+        "CASE WHEN x.kind IS NOT NULL THEN '\"kind\":' || CAST(to_json(x.kind) AS VARCHAR) END) || '}' END"
+    )
+    return (
+        f"SELECT '{side}' AS side, ACCT_ID, CASE WHEN HOUSING IS NULL THEN NULL ELSE "
+        f"'[' || array_to_string(list_sort(list_transform(HOUSING, lambda x: {record})), ',') || ']' END AS housing_text "
+        f"FROM {table} WHERE ACCT_ID IS NOT NULL"
+    )
+
+
+HOUSING_TEXTS_SQL = _housing_text("legacy_accounts", "source") + " UNION ALL " + _housing_text("migrated_accounts", "target")
+
 # Job name -> SQL stating its result.
 QUERIES: dict[str, str] = {
     "load_pair": ACCOUNT_SIDE_STATS_SQL,
@@ -567,5 +632,7 @@ QUERIES: dict[str, str] = {
     "stream_position_key_reconcile": RECONCILE_POSITION_KEYS_SQL,
     "stream_account_rule_verdicts": ACCOUNT_RULE_VERDICTS_SQL,
     "key_status_by_load_batch": KEY_STATUS_BY_LOAD_BATCH_SQL,
+    "duplicate_key_kinds": DUPLICATE_KEY_KINDS_SQL,
+    "canonical_json": HOUSING_TEXTS_SQL,
     "validate_positions_latest_delivery": VALIDATE_POSITIONS_LATEST_DELIVERY_SQL,
 }

@@ -59,6 +59,8 @@ CASES = [
     ("validate_position_migration_compat", positions.legacy_position_verdicts),
     ("export_account_violations", accounts.export_account_violations),
     ("key_status_by_load_batch", positions.key_status_by_load_batch),
+    ("duplicate_key_kinds", overview.duplicate_key_kinds),
+    ("canonical_json", accounts.housing_texts),
     ("validate_positions_latest_delivery", positions.validate_positions_latest_delivery),
 ]
 
