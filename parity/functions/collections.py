@@ -50,17 +50,6 @@ class MigrationRule:
     origin_value: str = "CUSTOMER_PROVIDED"
     name: str = field(default="income_to_assets", compare=False)
 
-    def source_columns(self, source_schema: T.StructType) -> list[str]:
-        """Source columns the rule reads; the carry column may be absent."""
-        names = {f.name for f in source_schema.fields}
-        cols = [self.source_col]
-        if self.carry_col and self.carry_col in names:
-            cols.append(self.carry_col)
-        return cols
-
-    def target_columns(self) -> list[str]:
-        return [self.target_col]
-
 
 INCOME_TO_ASSETS = MigrationRule()
 
@@ -113,7 +102,7 @@ def has_qualifying(col: Column, rule: MigrationRule, fields: dict[str, T.DataTyp
 
 def count_qualifying(col: Column, rule: MigrationRule, fields: dict[str, T.DataType]) -> Column:
     """How many records qualify, repeats counted; 0 for a NULL or empty array."""
-    return F.coalesce(F.size(filter_qualifying(col, rule, fields)), F.lit(0))
+    return F.when(col.isNull(), F.lit(0)).otherwise(F.size(filter_qualifying(col, rule, fields)))
 
 
 def remapped_type(rule: MigrationRule, fields: dict[str, T.DataType], target_fields: dict[str, T.DataType]) -> T.StructType:

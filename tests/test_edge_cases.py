@@ -341,3 +341,19 @@ def test_align_and_narrow(spark):
     assert s3.columns == ["ACCT_ID", "a"] and t3.columns == ["ACCT_ID", "only_t"]
     with pytest.raises(SchemaMismatch):
         narrow_pair(s, t, KEY, ["nope"], [])
+
+
+def test_null_arrays_without_ansi_mode(spark):
+    """With ANSI mode off, size(NULL) is -1; counts and flags must not change."""
+    s = _df(spark, f"ACCT_ID bigint, INCOME {INCOME}, assets {ASSETS}", [(1, None, None), (2, [Q], [])])
+    previous = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        counts = {r.ACCT_ID: (r.n_income, r.n_qualifying) for r in rules.qualifying_counts(s, KEY, INCOME_TO_ASSETS).collect()}
+        flags = {r.ACCT_ID: r.has_assets for r in rules.has_items_rows(s, KEY, "assets", "has_assets").collect()}
+        cases = {r.ACCT_ID: r.rule_case for r in rules.classify_rows(s, KEY, INCOME_TO_ASSETS).collect()}
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", previous)
+    assert counts == {1: (None, 0), 2: (1, 1)}
+    assert flags == {1: False, 2: False}
+    assert cases == {1: "empty", 2: "derive"}
