@@ -201,6 +201,8 @@ def once_pairs(
 
     def single(df: DataFrame, cols: Sequence[str], row: str) -> DataFrame:
         prof = key_profile(df, key, cols, row)
+        if not cols:
+            prof = prof.withColumn(row, F.struct())
         return prof.filter((F.col("n") == 1) & ~F.col(_NULL_FLAG)).drop("n")
 
     left = single(source, source_columns, _SRC_ROW).hint("shuffle_merge")

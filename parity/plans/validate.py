@@ -13,7 +13,9 @@ Then:
   failures of all stages.
 
 The rule stage is present only when rules are given.  Each stage reports
-``passed``, ``failed`` or ``skipped`` with the number of
+``passed``, ``failed`` or ``skipped`` (or ``incomplete`` for a rule stage
+whose expressions fail at run time, which leaves the other stages
+reported) with the number of
 keys checked and failed.  Content and rules look only at keys present
 exactly once on each side, so repeated or NULL keys never multiply rows.
 """
@@ -25,7 +27,9 @@ import time
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
 from pyspark import StorageLevel
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,7 +43,7 @@ from parity.operators.schema import SOURCE_ONLY, TARGET_ONLY, align_schemas
 
 log = logging.getLogger(__name__)
 
-PASSED, FAILED, SKIPPED = "passed", "failed", "skipped"
+PASSED, FAILED, SKIPPED, INCOMPLETE = "passed", "failed", "skipped", "incomplete"
 # Policies: strict semantics, or the legacy check's verdicts with its blind spots.
 STRICT, COMPAT = "strict", "compat"
 STAGES = ("keys", "content", "rules")
@@ -69,6 +73,10 @@ class StageResult:
     def skipped(cls, stage: str) -> "StageResult":
         return cls(stage, SKIPPED, None, None)
 
+    @classmethod
+    def incomplete(cls, stage: str) -> "StageResult":
+        return cls(stage, INCOMPLETE, None, None)
+
 
 @dataclass
 class Report:
@@ -153,6 +161,11 @@ def _key_stage(source: DataFrame, target: DataFrame, key: KeyLike) -> StageResul
     return StageResult.of("keys", row["n"], row["bad"])
 
 
+def _content_stage(paired: DataFrame, plan: Plan) -> StageResult:
+    row = paired.agg(F.count(F.lit(1)).alias("n"), F.count_if(plan.content.differs()).alias("bad")).first()
+    return StageResult.of("content", row["n"], row["bad"])
+
+
 def _run_fail_fast(plan: Plan, source: DataFrame, target: DataFrame) -> list[StageResult]:
     keys = _key_stage(source, target, list(plan.key))
     if keys.status != PASSED:
@@ -161,34 +174,61 @@ def _run_fail_fast(plan: Plan, source: DataFrame, target: DataFrame) -> list[Sta
     paired = once_pairs(source, target, list(plan.key), plan.source_columns, plan.target_columns)
     paired = paired.select("source", "target").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        row = paired.agg(F.count(F.lit(1)).alias("n"), F.count_if(plan.content.differs()).alias("bad")).first()
-        content = StageResult.of("content", row["n"], row["bad"])
+        try:
+            content = _content_stage(paired, plan)
+        except (PySparkException, Py4JJavaError) as err:
+            if not plan.rules:
+                raise
+            # The rule's columns may be what fails; check content without them.
+            log.warning("rule columns could not be read: %s", err)
+            alone = once_pairs(source, target, list(plan.key), plan.content.source_columns, plan.content.target_columns)
+            content = _content_stage(alone, plan)
+            later = StageResult.incomplete("rules") if content.status == PASSED else StageResult.skipped("rules")
+            return [keys, content, later]
         if content.status != PASSED:
-            return [keys, content, StageResult.skipped("rules")]
+            return [keys, content] + ([StageResult.skipped("rules")] if plan.rules else [])
         if not plan.rules:
             return [keys, content]
-        row = paired.agg(F.count(F.lit(1)).alias("n"), F.count_if(plan.rule_failed()).alias("bad")).first()
+        try:
+            row = paired.agg(F.count(F.lit(1)).alias("n"), F.count_if(plan.rule_failed()).alias("bad")).first()
+        except (PySparkException, Py4JJavaError) as err:
+            log.warning("rule stage could not be evaluated: %s", err)
+            return [keys, content, StageResult.incomplete("rules")]
         return [keys, content, StageResult.of("rules", row["n"], row["bad"])]
     finally:
         paired.unpersist()
 
 
 def _run_all(plan: Plan, source: DataFrame, target: DataFrame) -> list[StageResult]:
-    prof = pair_profiles(source, target, list(plan.key), plan.source_columns, plan.target_columns)
     ok = F.col("status") == OK
-    row = prof.agg(
-        F.count(F.lit(1)).alias("keys_n"),
-        F.count_if(~ok).alias("keys_bad"),
-        F.count_if(ok).alias("pairs_n"),
-        F.count_if(ok & plan.content.differs()).alias("content_bad"),
-        F.count_if(ok & plan.rule_failed()).alias("rules_bad"),
-    ).first()
+
+    def counts(prof: DataFrame) -> list:
+        return [
+            F.count(F.lit(1)).alias("keys_n"),
+            F.count_if(~ok).alias("keys_bad"),
+            F.count_if(ok).alias("pairs_n"),
+            F.count_if(ok & plan.content.differs()).alias("content_bad"),
+        ]
+
+    prof = pair_profiles(source, target, list(plan.key), plan.source_columns, plan.target_columns)
+    rules = StageResult.skipped("rules")
+    try:
+        row = prof.agg(*counts(prof), F.count_if(ok & plan.rule_failed()).alias("rules_bad")).first()
+        rules = StageResult.of("rules", row["pairs_n"], row["rules_bad"])
+    except (PySparkException, Py4JJavaError) as err:
+        if not plan.rules:
+            raise
+        # A rule that fails to evaluate must not hide the other stages: rerun them without it.
+        log.warning("rule stage could not be evaluated: %s", err)
+        alone = pair_profiles(source, target, list(plan.key), plan.content.source_columns, plan.content.target_columns)
+        row = alone.agg(*counts(alone)).first()
+        rules = StageResult.incomplete("rules")
     stages = [
         StageResult.of("keys", row["keys_n"], row["keys_bad"]),
         StageResult.of("content", row["pairs_n"], row["content_bad"]),
     ]
     if plan.rules:
-        stages.append(StageResult.of("rules", row["pairs_n"], row["rules_bad"]))
+        stages.append(rules)
     return stages
 
 

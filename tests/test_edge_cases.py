@@ -6,6 +6,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from parity import INCOME_TO_ASSETS, SchemaMismatch, validate
@@ -357,3 +358,22 @@ def test_null_arrays_without_ansi_mode(spark):
     assert counts == {1: (None, 0), 2: (1, 1)}
     assert flags == {1: False, 2: False}
     assert cases == {1: "empty", 2: "derive"}
+
+
+def test_rule_error_leaves_other_stages_reported(spark):
+    # The income amounts are made up for the test; one is planted to fail at run time.
+    s, t = _rule_pair(spark, [Q], [], [M_Q])
+    bad = s.withColumn(
+        "INCOME",
+        F.expr("transform(INCOME, x -> named_struct('INCM_SOURCE', x.INCM_SOURCE, 'INCOME_CHANNEL_NAME', "
+               "x.INCOME_CHANNEL_NAME, 'STRATEGY_NAME', x.STRATEGY_NAME, 'INCOME_LAST_MODIFIED_SOURCE_SYSTEM', "
+               "x.INCOME_LAST_MODIFIED_SOURCE_SYSTEM, 'INCOME_REPORTED_TS', x.INCOME_REPORTED_TS, 'ASSETS_AMOUNT', "
+               "CAST(raise_error('bad amount') AS BIGINT), 'UNTAXED_INCOME_AMOUNT', x.UNTAXED_INCOME_AMOUNT))"),
+    )
+    for fail_fast in (False, True):
+        report = validate(bad, t, KEY, rules=[INCOME_TO_ASSETS], fail_fast=fail_fast)
+        assert [(x.stage, x.status) for x in report.stages] == [
+            ("keys", "passed"),
+            ("content", "passed"),
+            ("rules", "incomplete"),
+        ]

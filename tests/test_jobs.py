@@ -151,3 +151,17 @@ def test_duplicate_check_pushes_null_filter_to_the_scan(spark, small_dir):
 
     scans = _scans(duplicates.duplicate_line_item_keys(spark, small_dir))
     assert len(scans) == 1 and "IsNotNull(l_orderkey)" in scans[0] and "IsNotNull(l_linenumber)" in scans[0]
+
+
+@pytest.mark.parametrize("folder", ["small", "odd"])
+def test_mismatch_values_name_the_differing_columns_and_tell_values_apart(spark, small_dir, odd_dir, folder):
+    from parity.plans import reference_sql
+    from tests.compare import duckdb_rows
+
+    d = small_dir if folder == "small" else odd_dir
+    rows = positions.position_mismatch_values(spark, d).collect()
+    got = sorted((r.position_id, r.column_name) for r in rows)
+    _, expected = duckdb_rows(d, reference_sql.POSITION_ROW_MISMATCHES_SQL)
+    want = sorted((pid, c) for pid, cols in expected for c in cols.split(","))
+    assert got == want
+    assert all(r.source_value != r.target_value for r in rows)
