@@ -15,7 +15,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from parity.operators.keys import OK, KeyLike, key_columns, key_partitioning, key_profile, once_pairs, pair_profiles
@@ -50,6 +50,50 @@ def pair_rows(
     return s.join(t, on=cols, how="inner")
 
 
+def _not_null(cols: Sequence[str]):
+    cond = F.lit(True)
+    for c in cols:
+        cond = cond & F.col(c).isNotNull()
+    return cond
+
+
+def smallest_keys(
+    source: DataFrame, target: DataFrame, key: KeyLike, n: int, once: bool, candidates: int = 4
+) -> list[Row]:
+    """The ``n`` smallest non-NULL keys held on both sides (exactly once each when ``once``).
+
+    First tries the ``candidates * n`` smallest source keys, found with a
+    top-k (at most that many rows per partition reach one task, no shuffle
+    of all keys), and counts only those on both sides through a broadcast of
+    at most ``candidates * n`` keys.  Every source key up to the largest
+    candidate is a candidate, so when ``n`` keys qualify they are the ``n``
+    smallest overall.  Otherwise the keys of both tables are reconciled in
+    full, which is exact in every case.
+    """
+    cols = key_columns(key)
+    spark = source.sparkSession
+    k = n * candidates
+    taken = source.select(*cols).filter(_not_null(cols)).orderBy(*cols).limit(k).collect()
+    keys = spark.createDataFrame(list({tuple(r) for r in taken}), source.select(*cols).schema)
+
+    def counts(df: DataFrame, name: str) -> DataFrame:
+        hit = df.select(*cols).join(F.broadcast(keys), cols, "left_semi")
+        return hit.groupBy(*cols).agg(F.count(F.lit(1)).alias(name))
+
+    both = counts(source, "n_s").join(counts(target, "n_t"), cols, "inner")
+    if once:
+        both = both.filter((F.col("n_s") == 1) & (F.col("n_t") == 1))
+    chosen = both.select(*cols).orderBy(*cols).limit(n).collect()
+    if len(chosen) == n or len(taken) < k:
+        return chosen
+    prof = pair_profiles(source, target, key).filter(F.col(cols[0]).isNotNull())
+    if once:
+        prof = prof.filter(F.col("status") == OK)
+    else:
+        prof = prof.filter((F.col("n_source") > 0) & (F.col("n_target") > 0))
+    return prof.select(*cols).orderBy(*cols).limit(n).collect()
+
+
 def sample_pairs(
     source: DataFrame,
     target: DataFrame,
@@ -60,14 +104,12 @@ def sample_pairs(
 ) -> DataFrame:
     """The ``n`` smallest keys present once on each side, paired, for a cheap trial.
 
-    The keys are chosen from the key profiles (key columns only) with a
-    top-n, and the at most ``n`` keys are broadcast to pick the rows, so no
-    full-width row is shuffled.
+    The keys come from :func:`smallest_keys`; at most ``n`` of them are
+    broadcast to pick the rows, so no full-width row is shuffled.
     """
     cols = key_columns(key)
-    prof = pair_profiles(source, target, key).filter(F.col("status") == OK)
-    chosen = prof.select(*cols).orderBy(*cols).limit(n)
-    keys = F.broadcast(chosen)
+    chosen = smallest_keys(source, target, key, n, once=True)
+    keys = F.broadcast(source.sparkSession.createDataFrame(chosen, source.select(*cols).schema))
     s = source.select(*cols, *[F.col(c).alias(f"source_{c}") for c in source_columns]).join(keys, cols, "left_semi")
     t = target.select(*cols, *[F.col(c).alias(f"target_{c}") for c in target_columns]).join(keys, cols, "left_semi")
     return s.join(t, on=cols, how="inner")

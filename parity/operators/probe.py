@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from py4j.protocol import Py4JJavaError
 
-from parity.operators.keys import OK, KeyLike, key_columns, pair_profiles
+from parity.operators.keys import OK, KeyLike, key_columns
+from parity.operators.pairs import smallest_keys
 
 
 @dataclass(frozen=True)
@@ -46,16 +47,15 @@ def income_rule_checks() -> list[ProbeCheck]:
 def probe_sample(source: DataFrame, target: DataFrame, key: KeyLike, n: int = 100) -> DataFrame:
     """Up to ``n`` paired rows (equal non-NULL key), as structs ``source`` and ``target``.
 
-    The smallest ``n`` keys held on both sides are picked from the key
-    profiles and broadcast (at most ``n`` keys), so only those rows are read
-    into the join.
+    The smallest ``n`` keys held on both sides are chosen with
+    :func:`parity.operators.pairs.smallest_keys` and broadcast (at most
+    ``n`` keys), so only those rows are read into the join.
     """
     cols = key_columns(key)
-    prof = pair_profiles(source, target, key)
-    keys = prof.filter((F.col("n_source") > 0) & (F.col("n_target") > 0) & F.col(cols[0]).isNotNull())
-    chosen = F.broadcast(keys.select(*cols).orderBy(*cols).limit(n))
-    s = source.join(chosen, cols, "left_semi").select(*cols, F.struct(*source.columns).alias("source"))
-    t = target.join(chosen, cols, "left_semi").select(*cols, F.struct(*target.columns).alias("target"))
+    chosen = smallest_keys(source, target, key, n, once=False)
+    keys = F.broadcast(source.sparkSession.createDataFrame(chosen, source.select(*cols).schema))
+    s = source.join(keys, cols, "left_semi").select(*cols, F.struct(*source.columns).alias("source"))
+    t = target.join(keys, cols, "left_semi").select(*cols, F.struct(*target.columns).alias("target"))
     return s.join(t, cols, "inner").limit(n)
 
 

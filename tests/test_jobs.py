@@ -165,3 +165,15 @@ def test_mismatch_values_name_the_differing_columns_and_tell_values_apart(spark,
     want = sorted((pid, c) for pid, cols in expected for c in cols.split(","))
     assert got == want
     assert all(r.source_value != r.target_value for r in rows)
+
+
+def test_smallest_keys_falls_back_when_candidates_do_not_suffice(spark):
+    from parity.operators.pairs import smallest_keys
+
+    # Source keys 0..99; the target holds only keys 60..99 once, and 0..59 twice.
+    src = spark.range(100).withColumnRenamed("id", "k")
+    tgt = spark.range(60, 100).unionByName(spark.range(0, 60)).unionByName(spark.range(0, 60)).withColumnRenamed("id", "k")
+    got = [r.k for r in smallest_keys(src, tgt, "k", 5, once=True, candidates=2)]
+    assert got == [60, 61, 62, 63, 64]
+    got_any = [r.k for r in smallest_keys(src, tgt, "k", 5, once=False, candidates=2)]
+    assert got_any == [0, 1, 2, 3, 4]
