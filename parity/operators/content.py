@@ -231,6 +231,62 @@ def mismatches_by_target_column(
     )
 
 
+# Kinds of change between two strings, in the order they are decided.
+DRIFT_KINDS = ("lost", "gained", "unicode_form", "blanks", "case", "cosmetic", "other")
+_BLANKS = "[ \t\n\r]+"
+
+
+def _blanks_normalised(c: Column) -> Column:
+    return F.trim(F.regexp_replace(c, _BLANKS, " "))
+
+
+def _canonically_equal(a: Column, b: Column) -> Column:
+    """Equal as Unicode text: the same characters in any normalisation form (ICU collation)."""
+    return F.collate(a, "UNICODE") == F.collate(b, "UNICODE")
+
+
+def drift_kind(a: Column, b: Column) -> Column:
+    """How two different strings differ: lost or gained (NULL on one side), unicode_form
+    (the same text in another normalisation form), blanks (only spacing), case (only
+    letter case), cosmetic (a mix of these) or other.  NULL when the values are equal.
+    """
+    na, nb = _blanks_normalised(a), _blanks_normalised(b)
+    return (
+        F.when(a.eqNullSafe(b), F.lit(None).cast("string"))
+        .when(b.isNull(), F.lit("lost"))
+        .when(a.isNull(), F.lit("gained"))
+        .when(_canonically_equal(a, b), F.lit("unicode_form"))
+        .when(na == nb, F.lit("blanks"))
+        .when(F.lower(a) == F.lower(b), F.lit("case"))
+        .when(_canonically_equal(F.lower(na), F.lower(nb)), F.lit("cosmetic"))
+        .otherwise(F.lit("other"))
+    )
+
+
+def string_drift_kinds(
+    source: DataFrame, target: DataFrame, key: KeyLike, exclude: Sequence[str] = ()
+) -> DataFrame:
+    """Per shared string column and kind of change, how many paired keys changed that way.
+
+    Tells cosmetic drift (spacing, letter case, Unicode normalisation form)
+    from values that really changed.  All in the JVM: Unicode equivalence
+    uses Spark's ICU collation.
+    """
+    check = ContentCheck.of(source, target, key, exclude)
+    strings = [p for p in check.columns if isinstance(p.source.dataType, T.StringType)]
+    sub = ContentCheck(check.key, tuple(strings))
+    pairs = sub.pairs(source, target)
+    kinds = F.array(
+        *[F.struct(F.lit(p.name).alias("column_name"), drift_kind(*sub.values(p)).alias("drift_kind")) for p in strings]
+    )
+    exploded = pairs.select(F.explode(kinds).alias("__d")).select("__d.column_name", "__d.drift_kind")
+    return (
+        exploded.filter(F.col("drift_kind").isNotNull())
+        .groupBy("column_name", "drift_kind")
+        .agg(F.count(F.lit(1)).alias("n_keys"))
+    )
+
+
 MATCHING, CHANGED = "matching", "changed"
 
 

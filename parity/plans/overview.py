@@ -48,6 +48,11 @@ def one_sided_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _per_pair(spark, data_dir, content.one_sided_null_counts)
 
 
+def string_drift_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per shared string column of both pairs, changed keys by kind of change (cosmetic or real)."""
+    return _per_pair(spark, data_dir, content.string_drift_kinds)
+
+
 def approx_key_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct keys per side and shared keys, for both pairs."""
     return _per_pair(spark, data_dir, lambda s, t, k, _: estimate.approx_key_overlap(s, t, k))

@@ -577,6 +577,32 @@ def _housing_text(table: str, side: str) -> str:
 
 HOUSING_TEXTS_SQL = _housing_text("legacy_accounts", "source") + " UNION ALL " + _housing_text("migrated_accounts", "target")
 
+def _drift(pair: str, columns: list[str], source: str, target: str, key: str) -> str:
+    def blanks(x: str) -> str:
+        return f"trim(regexp_replace({x}, '[ \\t\\n\\r]+', ' ', 'g'))"
+
+    parts = []
+    for c in columns:
+        a, b = f"s.{c}", f"t.{c}"
+        kind = f"""CASE WHEN {a} IS NOT DISTINCT FROM {b} THEN NULL
+      WHEN {b} IS NULL THEN 'lost' WHEN {a} IS NULL THEN 'gained'
+      WHEN nfc_normalize({a}) = nfc_normalize({b}) THEN 'unicode_form'
+      WHEN {blanks(a)} = {blanks(b)} THEN 'blanks'
+      WHEN lower({a}) = lower({b}) THEN 'case'
+      WHEN nfc_normalize(lower({blanks(a)})) = nfc_normalize(lower({blanks(b)})) THEN 'cosmetic'
+      ELSE 'other' END"""
+        parts.append(f"SELECT '{c}' AS column_name, {kind} AS drift_kind FROM {_paired(source, target, key)}")
+    body = " UNION ALL ".join(parts)
+    return f"""SELECT '{pair}' AS pair, column_name, drift_kind, count(*) AS n_keys
+FROM ({body}) WHERE drift_kind IS NOT NULL GROUP BY column_name, drift_kind"""
+
+
+STRING_DRIFT_KINDS_SQL = (
+    _drift("accounts", ["name", "segment"], "legacy_accounts", "migrated_accounts", "ACCT_ID")
+    + " UNION ALL "
+    + _drift("positions", ["currency", "instrument", "memo", "status"], "legacy_positions", "migrated_positions", "position_id")
+)
+
 # Job name -> SQL stating its result.
 QUERIES: dict[str, str] = {
     "load_pair": ACCOUNT_SIDE_STATS_SQL,
@@ -634,5 +660,6 @@ QUERIES: dict[str, str] = {
     "key_status_by_load_batch": KEY_STATUS_BY_LOAD_BATCH_SQL,
     "duplicate_key_kinds": DUPLICATE_KEY_KINDS_SQL,
     "canonical_json": HOUSING_TEXTS_SQL,
+    "string_drift_kinds": STRING_DRIFT_KINDS_SQL,
     "validate_positions_latest_delivery": VALIDATE_POSITIONS_LATEST_DELIVERY_SQL,
 }

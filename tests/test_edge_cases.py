@@ -377,3 +377,16 @@ def test_rule_error_leaves_other_stages_reported(spark):
             ("content", "passed"),
             ("rules", "incomplete"),
         ]
+
+
+def test_string_drift_kinds(spark):
+    import unicodedata
+
+    nfc = unicodedata.normalize("NFC", "Zoë")
+    nfd = unicodedata.normalize("NFD", "Zoë")
+    rows_s = [(1, "Ann"), (2, nfc), (3, "Ann  Lee"), (4, "ann"), (5, " Ann  LEE"), (6, "Ann"), (7, None), (8, "x")]
+    rows_t = [(1, None), (2, nfd), (3, "Ann Lee"), (4, "ANN"), (5, "ann lee"), (6, "Bob"), (7, "y"), (8, "x")]
+    s = _df(spark, "ACCT_ID bigint, name string", rows_s)
+    t = _df(spark, "ACCT_ID bigint, name string", rows_t)
+    got = {r.drift_kind: r.n_keys for r in content.string_drift_kinds(s, t, KEY).collect()}
+    assert got == {"lost": 1, "unicode_form": 1, "blanks": 1, "case": 1, "cosmetic": 1, "other": 1, "gained": 1}

@@ -61,6 +61,7 @@ CASES = [
     ("key_status_by_load_batch", positions.key_status_by_load_batch),
     ("duplicate_key_kinds", overview.duplicate_key_kinds),
     ("canonical_json", accounts.housing_texts),
+    ("string_drift_kinds", overview.string_drift_kinds),
     ("validate_positions_latest_delivery", positions.validate_positions_latest_delivery),
 ]
 
