@@ -1,13 +1,17 @@
 """Key reconciliation: does every key occur exactly once on each side?
 
-Every operator here starts from :func:`key_profile`, which aggregates a table
-to one row per key value with its row count.  The aggregation is combined on
-the map side, so a key holding a third of all rows costs one small row per
-map task in the shuffle, not a third of the data in one task.  NULL key
-values (any NULL part of a composite key) form a single value.
-
-Both profiles come out hash-partitioned on the same grouping columns, so the
-full outer join in :func:`pair_profiles` needs no further shuffle.
+Every operator here starts from :func:`key_profile`, which aggregates the
+rows with a non-NULL key to one row per key value with its row count.  The
+aggregation is combined on the map side, so a key holding a third of all
+rows costs one small row per map task in the shuffle, not a third of the
+data in one task.  Both profiles come out hash-partitioned on the key
+columns themselves, so the join in :func:`pair_profiles` needs no further
+shuffle, whatever the nullability of the key columns on either side.
+
+Rows whose key has a NULL part take a separate branch: they are only
+counted (the NULL filter reaches the Parquet scan, whose statistics skip
+row groups without NULLs), and all NULL keys form a single ``null_key``
+value.
 """
 
 from __future__ import annotations
@@ -18,13 +22,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from parity.functions.types import SchemaMismatch, widen
+
 OK, MISSING, EXTRA, DUPLICATE, NULL_KEY = "ok", "missing", "extra", "duplicate", "null_key"
 # Statuses in the order they are decided.
 KEY_STATUSES = (NULL_KEY, DUPLICATE, MISSING, EXTRA, OK)
 
 KeyLike = str | Sequence[str]
 
-_NULL_FLAG = "__key_is_null"
 _SRC_ROW, _TGT_ROW = "source", "target"
 
 
@@ -32,81 +37,94 @@ def key_columns(key: KeyLike) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
 
 
-def _part(i: int) -> str:
-    return f"__key_{i}"
+def all_not_null(cols: Sequence[str]) -> Column:
+    """True when no key part is NULL."""
+    cond = F.lit(True)
+    for c in cols:
+        cond = cond & F.col(c).isNotNull()
+    return cond
 
 
-def _placeholder(dtype: T.DataType) -> Column:
-    """A non-NULL value of ``dtype`` that stands in for a NULL key part."""
-    if isinstance(dtype, (T.NumericType, T.BooleanType)):
-        return F.lit(0).cast(dtype)
-    if isinstance(dtype, T.StringType):
-        return F.lit("")
-    if isinstance(dtype, T.BinaryType):
-        return F.lit(bytearray())
-    if isinstance(dtype, T.DateType):
-        return F.lit("1970-01-01").cast(dtype)
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        return F.lit("1970-01-01 00:00:00").cast(dtype)
-    raise TypeError(f"unsupported key type {dtype.simpleString()}")
+def any_null(cols: Sequence[str]) -> Column:
+    """True when some key part is NULL: the row belongs to the single NULL key."""
+    return ~all_not_null(cols)
 
 
-def _grouping_exprs(df: DataFrame, key: KeyLike) -> list[Column]:
-    cols = key_columns(key)
-    types = {f.name: f.dataType for f in df.schema.fields}
-    is_null = F.lit(False)
-    for c in cols:
-        is_null = is_null | F.col(c).isNull()
-    return [is_null] + [F.when(is_null, _placeholder(types[c])).otherwise(F.col(c)) for c in cols]
+def key_types(key: KeyLike, *frames: DataFrame) -> dict[str, T.DataType]:
+    """The type each key column is compared in: the common type over all frames.
 
-
-def key_grouping(df: DataFrame, key: KeyLike) -> list[Column]:
-    """Grouping columns under which all NULL key values form one group.
-
-    The flag and the parts are never NULL, so plain equi-joins on them match
-    NULL keys too while keeping the hash partitioning of an aggregate.
+    Both sides then hash the same values the same way, which keeps their
+    aggregations co-partitioned for the join.
     """
-    return [e.alias(n) for e, n in zip(_grouping_exprs(df, key), grouping_names(key))]
+    out: dict[str, T.DataType] = {}
+    for c in key_columns(key):
+        common = None
+        for df in frames:
+            dtype = df.schema[c].dataType
+            common = dtype if common is None else widen(common, dtype)
+            if common is None:
+                raise SchemaMismatch(f"key column {c} has incomparable types")
+        out[c] = common
+    return out
+
+
+def key_exprs(df: DataFrame, key: KeyLike, types: dict[str, T.DataType] | None) -> list[Column]:
+    exprs = []
+    for c in key_columns(key):
+        col = F.col(c)
+        if types and df.schema[c].dataType != types[c]:
+            col = col.cast(types[c])
+        exprs.append(col.alias(c))
+    return exprs
 
 
 def key_partitioning(df: DataFrame, key: KeyLike) -> list[Column]:
-    """The expressions :func:`key_profile` groups on, for hash-partitioning a table in advance.
+    """The columns :func:`key_profile` groups on, for hash-partitioning a table in advance.
 
     A table repartitioned on these feeds key profiles, and the joins between
     them, without another shuffle.
     """
-    return _grouping_exprs(df, key)
-
+    return [F.col(c) for c in key_columns(key)]
 
-def restore_key(key: KeyLike) -> list[Column]:
-    """The key columns, NULL for the NULL key, from the grouping columns."""
-    return _restore_key(key)
 
-
-def _restore_key(key: KeyLike) -> list[Column]:
-    return [
-        F.when(F.col(_NULL_FLAG), F.lit(None)).otherwise(F.col(_part(i))).alias(c)
-        for i, c in enumerate(key_columns(key))
-    ]
-
-
-def key_profile(df: DataFrame, key: KeyLike, columns: Sequence[str] = (), row_name: str = "row") -> DataFrame:
-    """One row per key value: the grouping columns, ``n`` rows, and the first row's ``columns``.
+def key_profile(
+    df: DataFrame,
+    key: KeyLike,
+    columns: Sequence[str] = (),
+    row_name: str = "row",
+    types: dict[str, T.DataType] | None = None,
+) -> DataFrame:
+    """One row per non-NULL key value: the key columns, ``n`` rows, and the first row's ``columns``.
 
     For a key held by one row, ``row_name`` is that row (as a struct of
     ``columns``); for repeated keys it is one of them, used by nobody.
     """
+    cols = key_columns(key)
     aggs = [F.count(F.lit(1)).alias("n")]
     if columns:
         aggs.append(F.first(F.struct(*[F.col(c) for c in columns])).alias(row_name))
-    return df.groupBy(*key_grouping(df, key)).agg(*aggs)
+    keyed = df.filter(all_not_null(cols))
+    return keyed.groupBy(*key_exprs(keyed, key, types)).agg(*aggs)
+
+
+def null_key_counts(source: DataFrame, target: DataFrame, key: KeyLike) -> DataFrame:
+    """One row with the number of NULL-key rows on each side, or no row when there are none.
+
+    Only the key columns are read, through a NULL filter the scan can use.
+    """
+    cols = key_columns(key)
+    s = source.filter(any_null(cols)).select(F.lit(1).alias("__s"), F.lit(0).alias("__t"))
+    t = target.filter(any_null(cols)).select(F.lit(0).alias("__s"), F.lit(1).alias("__t"))
+    counts = s.unionByName(t).agg(
+        F.sum("__s").cast("bigint").alias("n_source"), F.sum("__t").cast("bigint").alias("n_target")
+    )
+    return counts.filter(F.col("n_source").isNotNull())
 
 
 def key_status(n_source: Column, n_target: Column) -> Column:
-    """The status of a key value from its row counts; NULL keys are decided beforehand."""
+    """The status of a non-NULL key value from its row counts."""
     return (
-        F.when(F.col(_NULL_FLAG), F.lit(NULL_KEY))
-        .when((n_source > 1) | (n_target > 1), F.lit(DUPLICATE))
+        F.when((n_source > 1) | (n_target > 1), F.lit(DUPLICATE))
         .when(n_target == 0, F.lit(MISSING))
         .when(n_source == 0, F.lit(EXTRA))
         .otherwise(F.lit(OK))
@@ -114,8 +132,13 @@ def key_status(n_source: Column, n_target: Column) -> Column:
 
 
 def grouping_names(key: KeyLike) -> list[str]:
-    """Names of the grouping columns :func:`key_profile` produces for ``key``."""
-    return [_NULL_FLAG] + [_part(i) for i in range(len(key_columns(key)))]
+    """Names of the columns :func:`key_profile` groups on (the key columns)."""
+    return key_columns(key)
+
+
+def restore_key(key: KeyLike) -> list[Column]:
+    """The key columns of a profile."""
+    return [F.col(c) for c in key_columns(key)]
 
 
 def combine_profiles(
@@ -124,36 +147,27 @@ def combine_profiles(
     key: KeyLike,
     source_row: str | None = None,
     target_row: str | None = None,
-    keep_grouping: bool = False,
 ) -> DataFrame:
     """Full outer join of two key profiles into key, counts, status and rows.
 
-    The profiles must have the grouping columns of :func:`key_profile` and a
-    count ``n``; ``source_row`` / ``target_row`` name their row structs, kept
-    as ``source`` and ``target``.  With ``keep_grouping`` the grouping
-    columns stay too, so a later aggregation by key can group on them and
-    reuse the join's partitioning instead of shuffling again.
+    The profiles must have the key columns and a count ``n``;
+    ``source_row`` / ``target_row`` name their row structs, kept as
+    ``source`` and ``target``.
     """
-    grouping = grouping_names(key)
+    cols = key_columns(key)
     s = source_profile.withColumnRenamed("n", "__n_source")
     t = target_profile.withColumnRenamed("n", "__n_target")
     if source_row and source_row != _SRC_ROW:
         s = s.withColumnRenamed(source_row, _SRC_ROW)
     if target_row and target_row != _TGT_ROW:
         t = t.withColumnRenamed(target_row, _TGT_ROW)
-    # Both profiles are already hash-partitioned and sorted on the grouping
+    # Both profiles are already hash-partitioned and sorted on the key
     # columns, so a sort-merge join costs no further shuffle; the hint keeps
     # the planner from broadcasting a profile on a size estimate.
-    joined = s.hint("shuffle_merge").join(t, on=grouping, how="full")
+    joined = s.hint("shuffle_merge").join(t, on=cols, how="full")
     n_s = F.coalesce(F.col("__n_source"), F.lit(0))
     n_t = F.coalesce(F.col("__n_target"), F.lit(0))
-    out = [
-        *(grouping if keep_grouping else []),
-        *_restore_key(key),
-        n_s.alias("n_source"),
-        n_t.alias("n_target"),
-        key_status(n_s, n_t).alias("status"),
-    ]
+    out = [*cols, n_s.alias("n_source"), n_t.alias("n_target"), key_status(n_s, n_t).alias("status")]
     if source_row:
         out.append(F.col(_SRC_ROW))
     if target_row:
@@ -161,25 +175,44 @@ def combine_profiles(
     return joined.select(*out)
 
 
+def with_null_key(main: DataFrame, nulls: DataFrame, key: KeyLike) -> DataFrame:
+    """``main`` plus the single NULL-key row built from :func:`null_key_counts`."""
+    types = {f.name: f.dataType for f in main.schema.fields}
+    cols = key_columns(key)
+    extra = [
+        F.lit(None).cast(types[name]).alias(name)
+        for name in main.columns
+        if name not in cols and name not in ("n_source", "n_target", "status")
+    ]
+    row = nulls.select(
+        *[F.lit(None).cast(types[c]).alias(c) for c in cols],
+        "n_source",
+        "n_target",
+        F.lit(NULL_KEY).alias("status"),
+        *extra,
+    )
+    return main.unionByName(row)
+
+
 def pair_profiles(
     source: DataFrame,
     target: DataFrame,
     key: KeyLike,
     source_columns: Sequence[str] = (),
     target_columns: Sequence[str] = (),
-    keep_grouping: bool = False,
 ) -> DataFrame:
     """Key values of both sides with counts, status and, when asked, each side's row.
 
     Columns: the key columns, ``n_source``, ``n_target``, ``status`` and the
     structs ``source`` / ``target`` holding the requested columns (meaningful
-    for ``ok`` keys, where each side has exactly one row).
+    for ``ok`` keys, where each side has exactly one row).  NULL keys form
+    one ``null_key`` row, present only when some row has a NULL key.
     """
-    s = key_profile(source, key, source_columns, _SRC_ROW)
-    t = key_profile(target, key, target_columns, _TGT_ROW)
-    return combine_profiles(
-        s, t, key, _SRC_ROW if source_columns else None, _TGT_ROW if target_columns else None, keep_grouping
-    )
+    types = key_types(key, source, target)
+    s = key_profile(source, key, source_columns, _SRC_ROW, types)
+    t = key_profile(target, key, target_columns, _TGT_ROW, types)
+    main = combine_profiles(s, t, key, _SRC_ROW if source_columns else None, _TGT_ROW if target_columns else None)
+    return with_null_key(main, null_key_counts(source, target, key), key)
 
 
 def once_pairs(
@@ -188,26 +221,24 @@ def once_pairs(
     key: KeyLike,
     source_columns: Sequence[str],
     target_columns: Sequence[str],
-    keep_grouping: bool = False,
 ) -> DataFrame:
     """Keys held by exactly one row on each side, with structs ``source`` and ``target``.
 
-    Each profile is filtered to single-row, non-NULL keys before an inner
-    join, so the join reads fewer rows than the full reconciliation and its
-    output keeps the hash partitioning on the grouping columns (which
-    ``keep_grouping`` exposes for later aggregations by key).
+    Each profile is filtered to single-row keys before an inner join, so the
+    join reads fewer rows than the full reconciliation, and its output keeps
+    the hash partitioning on the key columns for later aggregations by key.
     """
-    grouping = grouping_names(key)
+    types = key_types(key, source, target)
 
     def single(df: DataFrame, cols: Sequence[str], row: str) -> DataFrame:
-        prof = key_profile(df, key, cols, row)
+        prof = key_profile(df, key, cols, row, types)
         if not cols:
             prof = prof.withColumn(row, F.struct())
-        return prof.filter((F.col("n") == 1) & ~F.col(_NULL_FLAG)).drop("n")
+        return prof.filter(F.col("n") == 1).drop("n")
 
     left = single(source, source_columns, _SRC_ROW).hint("shuffle_merge")
-    joined = left.join(single(target, target_columns, _TGT_ROW), grouping, "inner")
-    return joined.select(*(grouping if keep_grouping else []), *_restore_key(key), _SRC_ROW, _TGT_ROW)
+    joined = left.join(single(target, target_columns, _TGT_ROW), key_columns(key), "inner")
+    return joined.select(*key_columns(key), _SRC_ROW, _TGT_ROW)
 
 
 def reconcile_keys(source: DataFrame, target: DataFrame, key: KeyLike) -> DataFrame:
@@ -272,10 +303,15 @@ def target_status_by_group(source: DataFrame, target: DataFrame, key: KeyLike, g
     rows are first counted per (key, group) with map-side combining, so a hot
     key becomes one row per group before it is joined with the key statuses.
     """
-    grouping = grouping_names(key)
-    statuses = pair_profiles(source, target, key, keep_grouping=True).select(*grouping, "status")
-    per_group = target.groupBy(*key_grouping(target, key), F.col(group_col)).agg(F.count(F.lit(1)).alias("__n"))
-    joined = per_group.join(statuses, grouping, "inner")
+    cols = key_columns(key)
+    statuses = reconcile_keys(source, target, key).select(*[F.col(c).alias(f"__s_{c}") for c in cols], "status")
+    per_group = target.groupBy(*cols, F.col(group_col)).agg(F.count(F.lit(1)).alias("__n"))
+    # A NULL key part makes the row part of the one NULL key, which matches the null_key status row.
+    cond = None
+    for c in cols:
+        part = F.when(any_null(cols), F.lit(None)).otherwise(F.col(c)).eqNullSafe(F.col(f"__s_{c}"))
+        cond = part if cond is None else cond & part
+    joined = per_group.join(statuses, cond, "inner")
     return joined.groupBy(group_col, "status").agg(F.sum("__n").cast("bigint").alias("n_rows"))
 
 
@@ -287,14 +323,11 @@ def latest_rows(df: DataFrame, key: KeyLike, order_col: str) -> DataFrame:
     side, so a key with many deliveries never lands whole in one task.
     """
     cols = df.columns
-    is_null = F.lit(False)
-    for c in key_columns(key):
-        is_null = is_null | F.col(c).isNull()
-    keyed = df.filter(~is_null)
-    latest = keyed.groupBy(*key_grouping(keyed, key)).agg(
+    keys = key_columns(key)
+    latest = df.filter(all_not_null(keys)).groupBy(*keys).agg(
         F.max(F.struct(F.col(order_col).alias("__order"), F.struct(*cols).alias("__row"))).alias("__m")
     )
-    return latest.select("__m.__row.*").unionByName(df.filter(is_null))
+    return latest.select("__m.__row.*").unionByName(df.filter(any_null(keys)))
 
 
 def duplicate_keys(df: DataFrame, key: KeyLike) -> DataFrame:
@@ -304,11 +337,8 @@ def duplicate_keys(df: DataFrame, key: KeyLike) -> DataFrame:
     Parquet scan); rows count whether or not they are identical.
     """
     cols = key_columns(key)
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & F.col(c).isNotNull()
     return (
-        df.filter(cond)
+        df.filter(all_not_null(cols))
         .groupBy(*cols)
         .agg(F.count(F.lit(1)).alias("n_rows"))
         .filter(F.col("n_rows") > 1)
@@ -328,7 +358,7 @@ def duplicate_key_kinds(df: DataFrame, key: KeyLike, table_name: str) -> DataFra
 
     cols = key_columns(key)
     rest = [f for f in df.schema.fields if f.name not in cols]
-    versioned = df.filter(F.lit(True) if not cols else _all_not_null(cols)).select(
+    versioned = df.filter(all_not_null(cols)).select(
         *cols, F.struct(*[canonical(F.col(f.name), f.dataType).alias(f.name) for f in rest]).alias("__row")
     )
     per_version = versioned.groupBy(*cols, "__row").agg(F.count(F.lit(1)).alias("__n"))
@@ -344,10 +374,3 @@ def duplicate_key_kinds(df: DataFrame, key: KeyLike, table_name: str) -> DataFra
             F.when(F.col("n_versions") == 1, F.lit("copies")).otherwise(F.lit("conflicting")).alias("kind"),
         )
     )
-
-
-def _all_not_null(cols: Sequence[str]) -> Column:
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & F.col(c).isNotNull()
-    return cond

@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 
 from parity.functions.collections import MigrationRule, element_fields, qualifies
 from parity.functions.compat import compat_form, source_fields
-from parity.operators.keys import KeyLike, key_columns, key_grouping
+from parity.operators.keys import KeyLike, any_null, key_columns, key_exprs, key_types
 
 # Legacy case names and the strict case each corresponds to.
 LEGACY_CASES = (("case1a", "derive"), ("case1b", "empty"), ("case2", "carry"))
@@ -133,17 +133,18 @@ def legacy_summary(
         if "t2" in tp:
             t_aggs += [F.min(tp["t2"]).alias("t2_lo"), F.max(tp["t2"]).alias("t2_hi")]
 
-    s = source.groupBy(*key_grouping(source, cols)).agg(*s_aggs)
-    t = target.groupBy(*key_grouping(target, cols)).agg(*t_aggs)
-    grouping = s.columns[: len(cols) + 1]
-    s = s.select(*grouping, *[F.col(c).alias(f"s_{c}") for c in s.columns[len(grouping):]])
-    t = t.select(*grouping, *[F.col(c).alias(f"t_{c}") for c in t.columns[len(grouping):]])
-    j = s.hint("shuffle_merge").join(t, on=grouping, how="full")
-    is_null = F.col(grouping[0])
-    key_val = F.when(is_null, F.lit(None)).otherwise(F.col(grouping[1])) if len(cols) == 1 else F.struct(
-        *[F.col(g) for g in grouping[1:]]
-    )
+    types = key_types(cols, source, target)
+    s = source.groupBy(*key_exprs(source, cols, types)).agg(*s_aggs)
+    t = target.groupBy(*key_exprs(target, cols, types)).agg(*t_aggs)
+    s = s.select(*cols, *[F.col(c).alias(f"s_{c}") for c in s.columns[len(cols):]])
+    t = t.select(*cols, *[F.col(c).alias(f"t_{c}") for c in t.columns[len(cols):]])
+    # NULL keys never match in the join, as in the legacy check: each side's
+    # NULL-key group stays a row of its own and fails the key stage.
+    j = s.hint("shuffle_merge").join(t, on=cols, how="full")
+    is_null = any_null(cols)
+    key_val = F.col(cols[0]) if len(cols) == 1 else F.struct(*[F.col(c) for c in cols])
     paired = ~is_null & F.col("s_n").isNotNull() & F.col("t_n").isNotNull()
+    has_null = F.coalesce(F.max(F.when(is_null, F.lit(1))), F.lit(0))
 
     def one_value(i: int) -> Column:
         return (F.col(f"s_lo{i}") == F.col(f"s_hi{i}")) & (F.col(f"t_lo{i}") == F.col(f"t_hi{i}")) & (
@@ -155,9 +156,9 @@ def legacy_summary(
         bad = (F.col(f"s_c{i}") > 0) & (F.col(f"t_c{i}") > 0) & ~F.coalesce(one_value(i), F.lit(False))
         content_fail = content_fail | bad
     outs = [
-        F.count(F.lit(1)).alias("n_keys"),
+        (F.count_if(~is_null) + has_null).alias("n_keys"),
         F.count_if(paired).alias("n_paired"),
-        F.count_if(is_null | F.col("s_n").isNull() | F.col("t_n").isNull()).alias("bad_keys"),
+        (F.count_if(~is_null & (F.col("s_n").isNull() | F.col("t_n").isNull())) + has_null).alias("bad_keys"),
         F.count_if(paired & content_fail).alias("content_failures"),
     ]
     if forms is not None:
@@ -171,7 +172,7 @@ def legacy_summary(
         fail_1a = paired & (F.col("s_n1a") > 0) & mismatch("e1a", "t1a")
         fail_1b = paired & (F.col("s_n1b") > 0) & (F.col("t_t_items") > 0)
         fail_2 = paired & (F.col("s_n2") > 0) & mismatch("e2", "t2") if forms.carry else F.lit(False)
-        key_order = F.col(grouping[1]) if len(cols) == 1 else key_val
+        key_order = key_val
         outs += [
             F.count_if(fail_1a | fail_1b | fail_2).alias("rule_failures"),
             F.min(F.when(fail_1a, key_order)).alias("first_1a"),

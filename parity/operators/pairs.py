@@ -18,7 +18,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from parity.operators.keys import OK, KeyLike, key_columns, key_partitioning, key_profile, once_pairs, pair_profiles
+from parity.operators.keys import OK, KeyLike, any_null, key_columns, key_partitioning, key_profile, once_pairs, pair_profiles
 
 
 def paired_rows(
@@ -128,15 +128,18 @@ def side_stats(df: DataFrame, key: KeyLike, side: str) -> DataFrame:
     """One row: ``side``, all rows, rows with a NULL key, distinct non-NULL keys.
 
     Distinct keys come from a map-side combined count per key, not from a
-    global distinct over raw rows.
+    global distinct over raw rows; NULL-key rows are only counted.
     """
-    prof = key_profile(df, key)
-    flag = prof.columns[0]
-    return prof.agg(
+    cols = key_columns(key)
+    keyed = key_profile(df, key).select(
+        F.col("n").alias("__rows"), F.lit(0).alias("__nulls"), F.lit(1).alias("__keys")
+    )
+    nulls = df.filter(any_null(cols)).select(F.lit(1).alias("__rows"), F.lit(1).alias("__nulls"), F.lit(0).alias("__keys"))
+    return keyed.unionByName(nulls).agg(
         F.lit(side).alias("side"),
-        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_rows"),
-        F.coalesce(F.sum(F.when(F.col(flag), F.col("n"))), F.lit(0)).cast("bigint").alias("n_null_keys"),
-        F.count_if(~F.col(flag)).cast("bigint").alias("n_distinct_keys"),
+        F.coalesce(F.sum("__rows"), F.lit(0)).cast("bigint").alias("n_rows"),
+        F.coalesce(F.sum("__nulls"), F.lit(0)).cast("bigint").alias("n_null_keys"),
+        F.coalesce(F.sum("__keys"), F.lit(0)).cast("bigint").alias("n_distinct_keys"),
     )
 
 

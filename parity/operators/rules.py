@@ -40,7 +40,7 @@ from parity.functions.collections import (
 )
 from parity.functions.normalize import canonical, canonical_type
 from parity.functions.types import SchemaMismatch, comparison_type
-from parity.operators.keys import KeyLike, grouping_names, key_columns, once_pairs, restore_key
+from parity.operators.keys import KeyLike, key_columns, once_pairs
 from parity.operators.pairs import paired_rows
 
 
@@ -267,14 +267,14 @@ def assets_diff(source: DataFrame, target: DataFrame, key: KeyLike, rule: Migrat
     Both arrays are exploded into one stream of (key, record, +expected,
     +held) and counted per distinct record, then per key; a record matches at
     most one record on the other side.  Only failing keys are exploded, and
-    both aggregations group on the key's grouping columns, so they reuse the
+    both aggregations group on the key columns, so they reuse the
     partitioning of the pairing join instead of shuffling again (one key's
     records come from one row on each side, so a key's group stays small).
     """
     cols = key_columns(key)
     check = RuleCheck.of(rule, source.schema, target.schema)
-    grouping = grouping_names(key)
-    pairs = once_pairs(source, target, key, check.source_columns, check.target_columns, keep_grouping=True)
+    grouping = key_columns(key)
+    pairs = once_pairs(source, target, key, check.source_columns, check.target_columns)
     cased = pairs.select(*grouping, check.case().alias("rule_case"), "source", "target")
     failing = cased.filter(~check.ok(F.col("rule_case")))
     case = F.col("rule_case")
@@ -290,7 +290,7 @@ def assets_diff(source: DataFrame, target: DataFrame, key: KeyLike, rule: Migrat
         F.sum(F.greatest(F.col("__e") - F.col("__t"), F.lit(0))).cast("bigint").alias("n_missing"),
         F.sum(F.greatest(F.col("__t") - F.col("__e"), F.lit(0))).cast("bigint").alias("n_unexpected"),
     )
-    return per_key.select(*restore_key(key), "rule_case", "n_missing", "n_unexpected").select(*cols, "rule_case", "n_missing", "n_unexpected")
+    return per_key.select(*cols, "rule_case", "n_missing", "n_unexpected")
 
 
 def unchecked_rule_rows(source: DataFrame, target: DataFrame, key: KeyLike, rule: MigrationRule) -> DataFrame:

@@ -34,8 +34,8 @@ def stream_position_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     work = job_folder(spark, "stream_position_keys", path)
     query = start_key_counts(table_stream(spark, path, schema), positions.KEY, work)
     query.awaitTermination()
-    compact_key_counts(spark, source, positions.KEY, work)
-    return key_status_view(spark, source, positions.KEY, work)
+    compact_key_counts(spark, schema, positions.KEY, work)
+    return key_status_view(spark, source, schema, positions.KEY, work)
 
 
 def stream_account_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

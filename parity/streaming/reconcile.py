@@ -25,8 +25,17 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from parity.functions.collections import MigrationRule
-from parity.operators.keys import KeyLike, combine_profiles, grouping_names, key_grouping, key_profile
-from parity.operators.keys import OK
+from parity.operators.keys import (
+    OK,
+    KeyLike,
+    all_not_null,
+    any_null,
+    combine_profiles,
+    key_columns,
+    key_profile,
+    key_types,
+    with_null_key,
+)
 from parity.operators.rules import RuleCheck, rule_verdicts
 from parity.streaming.updates import compact, current_state, update_writer
 
@@ -71,38 +80,41 @@ def start_key_counts(
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Start counting target rows per key from a streaming ``target``."""
-    agg = target.groupBy(*key_grouping(target, key)).agg(F.count(F.lit(1)).alias("n"))
+    """Start counting target rows per key from a streaming ``target`` (NULL keys included)."""
+    agg = target.groupBy(*key_columns(key)).agg(F.count(F.lit(1)).alias("n"))
     return _start(agg, work_dir, "target_key_counts", available_now, processing_time)
 
 
-def _count_schema(source: DataFrame, key: KeyLike) -> T.StructType:
-    from parity.operators.keys import key_columns
-
-    grouping = grouping_names(key)
+def _count_schema(target_schema: T.StructType, key: KeyLike) -> T.StructType:
     return T.StructType(
-        [T.StructField(grouping[0], T.BooleanType())]
-        + [T.StructField(g, source.schema[c].dataType) for g, c in zip(grouping[1:], key_columns(key))]
-        + [T.StructField("n", T.LongType())]
+        [T.StructField(c, target_schema[c].dataType) for c in key_columns(key)] + [T.StructField("n", T.LongType())]
     )
 
 
-def compact_key_counts(spark: SparkSession, source: DataFrame, key: KeyLike, work_dir: str, min_batches: int = 16) -> bool:
+def compact_key_counts(
+    spark: SparkSession, target_schema: T.StructType, key: KeyLike, work_dir: str, min_batches: int = 16
+) -> bool:
     """Snapshot the target key counts so later reads skip the batches before it."""
     return compact(
-        spark, os.path.join(work_dir, "updates"), grouping_names(key), ["n"], _count_schema(source, key), min_batches
+        spark, os.path.join(work_dir, "updates"), key_columns(key), ["n"], _count_schema(target_schema, key), min_batches
     )
 
 
-def key_status_view(spark: SparkSession, source: DataFrame, key: KeyLike, work_dir: str) -> DataFrame:
+def key_status_view(
+    spark: SparkSession, source: DataFrame, target_schema: T.StructType, key: KeyLike, work_dir: str
+) -> DataFrame:
     """Every key value over the static source and the target seen so far, with status and counts."""
-    from parity.operators.keys import key_columns
-
     cols = key_columns(key)
-    grouping = grouping_names(key)
-    s = key_profile(source, key)
-    t = current_state(spark, os.path.join(work_dir, "updates"), grouping, ["n"], _count_schema(source, key))
-    return combine_profiles(s, t, key).select(*cols, "status", "n_source", "n_target")
+    state = current_state(spark, os.path.join(work_dir, "updates"), cols, ["n"], _count_schema(target_schema, key))
+    s = key_profile(source, key, types=key_types(key, source, state))
+    main = combine_profiles(s, state.filter(all_not_null(cols)), key)
+    src_nulls = source.filter(any_null(cols)).select(F.lit(1).cast("bigint").alias("__s"), F.lit(0).cast("bigint").alias("__t"))
+    tgt_nulls = state.filter(any_null(cols)).select(F.lit(0).cast("bigint").alias("__s"), F.col("n").alias("__t"))
+    nulls = src_nulls.unionByName(tgt_nulls).agg(
+        F.sum("__s").cast("bigint").alias("n_source"), F.sum("__t").cast("bigint").alias("n_target")
+    )
+    rows = with_null_key(main, nulls.filter(F.col("n_source").isNotNull()), key)
+    return rows.select(*cols, "status", "n_source", "n_target")
 
 
 def start_rule_state(
@@ -114,15 +126,15 @@ def start_rule_state(
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Start keeping, per target key, its row count and (for single-row keys) its row."""
-    agg = target.groupBy(*key_grouping(target, key)).agg(
+    agg = target.groupBy(*key_columns(key)).agg(
         F.count(F.lit(1)).alias("n"), F.max(F.struct(*[F.col(c) for c in columns])).alias("row")
     )
     return _start(agg, work_dir, "target_rule_state", available_now, processing_time)
 
 
-def _rule_schema(source: DataFrame, target_schema: T.StructType, key: KeyLike, check: RuleCheck) -> T.StructType:
+def _rule_schema(target_schema: T.StructType, key: KeyLike, check: RuleCheck) -> T.StructType:
     row_type = T.StructType([T.StructField(c, target_schema[c].dataType) for c in check.target_columns])
-    return T.StructType([*_count_schema(source, key).fields, T.StructField("row", row_type)])
+    return T.StructType([*_count_schema(target_schema, key).fields, T.StructField("row", row_type)])
 
 
 def compact_rule_state(
@@ -136,8 +148,8 @@ def compact_rule_state(
 ) -> bool:
     """Snapshot the target rule state so later reads skip the batches before it."""
     check = RuleCheck.of(rule, source.schema, target_schema)
-    schema = _rule_schema(source, target_schema, key, check)
-    return compact(spark, os.path.join(work_dir, "updates"), grouping_names(key), ["n", "row"], schema, min_batches)
+    schema = _rule_schema(target_schema, key, check)
+    return compact(spark, os.path.join(work_dir, "updates"), key_columns(key), ["n", "row"], schema, min_batches)
 
 
 def rule_verdict_view(
@@ -149,14 +161,14 @@ def rule_verdict_view(
     work_dir: str,
 ) -> DataFrame:
     """Rule verdicts per case over keys present once in the source and once in the target so far."""
-    from parity.operators.keys import key_columns
-
     cols = key_columns(key)
     check = RuleCheck.of(rule, source.schema, target_schema)
-    grouping = grouping_names(key)
-    schema = _rule_schema(source, target_schema, key, check)
-    t = current_state(spark, os.path.join(work_dir, "updates"), grouping, ["n", "row"], schema)
-    s = key_profile(source, key, check.source_columns, "row")
+    state = current_state(
+        spark, os.path.join(work_dir, "updates"), cols, ["n", "row"], _rule_schema(target_schema, key, check)
+    )
+    types = key_types(key, source, state)
+    s = key_profile(source, key, check.source_columns, "row", types)
+    t = state.filter(all_not_null(cols))
     paired = combine_profiles(s, t, key, "row", "row").filter(F.col("status") == OK)
     cased = paired.select(*cols, check.case().alias("rule_case"), "source", "target")
     checked = cased.select(*cols, "rule_case", check.ok(F.col("rule_case")).alias("ok"))

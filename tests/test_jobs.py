@@ -106,6 +106,17 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_pairing_shuffles_each_side_once_whatever_the_key_nullability(spark):
+    from parity.operators.keys import once_pairs, pair_profiles
+
+    not_null = spark.range(100).select(F.col("id").alias("k"), F.col("id").alias("v"))
+    nullable = spark.range(100).select(F.when(F.col("id") > -1, F.col("id")).alias("k"), F.col("id").alias("v"))
+    filtered = nullable.filter("k IS NOT NULL")
+    for a, b in [(not_null, not_null), (nullable, not_null), (not_null, nullable), (filtered, nullable)]:
+        for df in (pair_profiles(a, b, "k", ["v"], ["v"]), once_pairs(a, b, "k", ["v"], ["v"])):
+            assert _plan(df).count("Exchange hashpartitioning") == 2
+
+
 def test_full_check_shuffles_each_side_once(spark, small_dir):
     src, tgt = accounts._pair(spark, small_dir)
     from parity.plans.validate import Plan
@@ -135,8 +146,11 @@ def _scans(df) -> list[str]:
 
 def test_key_jobs_read_only_key_columns(spark, small_dir):
     scans = _scans(positions.reconcile_position_keys(spark, small_dir))
-    assert len(scans) == 2
+    # Per side: the key profile, and the NULL-key count whose filter reaches the scan.
+    assert len(scans) == 4
     assert all("ReadSchema: struct<position_id:bigint>" in s for s in scans)
+    assert sum("PushedFilters: [IsNull(position_id)]" in s for s in scans) == 2
+    assert sum("PushedFilters: [IsNotNull(position_id)]" in s for s in scans) == 2
     line_scans = _scans(positions.reconcile_line_keys(spark, small_dir))
     assert all("ReadSchema: struct<ACCT_ID:bigint,line_no:int>" in s for s in line_scans)
 
@@ -177,3 +191,25 @@ def test_smallest_keys_falls_back_when_candidates_do_not_suffice(spark):
     assert got == [60, 61, 62, 63, 64]
     got_any = [r.k for r in smallest_keys(src, tgt, "k", 5, once=False, candidates=2)]
     assert got_any == [0, 1, 2, 3, 4]
+
+
+def test_hot_key_is_combined_before_the_shuffle(spark):
+    # One key holds a third of the rows on both sides (every third id, plus id 7 itself).
+    src = spark.range(3000).select(F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id")).alias("k"), F.col("id").alias("v"))
+    tgt = src.select("k", (F.col("v") + 1).alias("v"))
+    plan = _plan(keys.pair_profiles(src, tgt, "k", ["v"], ["v"]))
+    lines = plan.splitlines()
+    exchanges = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line]
+    assert len(exchanges) == 2
+    for i in exchanges:
+        below = "\n".join(lines[i + 1 : i + 4])
+        assert "partial_count" in below and "partial_first" in below
+    hot = keys.reconcile_keys(src, tgt, "k").filter("k = 7").collect()[0]
+    assert (hot.status, hot.n_source, hot.n_target) == ("duplicate", 1001, 1001)
+
+
+def test_line_key_results_do_not_depend_on_partitioning(spark, small_dir):
+    src, tgt = positions._pair(spark, small_dir)
+    a = keys.reconcile_keys(src.repartition(3, "ACCT_ID"), tgt.repartition(5, "ACCT_ID"), ["ACCT_ID", "line_no"])
+    b = keys.reconcile_keys(src.repartition(11), tgt.repartition(2), ["ACCT_ID", "line_no"])
+    assert sorted(map(tuple, a.collect()), key=repr) == sorted(map(tuple, b.collect()), key=repr)

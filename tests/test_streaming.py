@@ -64,18 +64,18 @@ def test_position_keys_stream_matches_batch_with_restart(spark, small_dir):
         paths = _split_into_files(spark, target, "loaded_at", 4, staged, descending)
         _arrive(paths, inbox, 2)
         start_key_counts(table_stream(spark, inbox, target.schema, 1), "position_id", work).awaitTermination()
-        partial = key_status_view(spark, source, "position_id", work)
+        partial = key_status_view(spark, source, target.schema, "position_id", work)
         assert partial.filter("status = 'extra'").count() <= len(expected)
         # Restart on the same work folder after the rest of the target has arrived.
         _arrive(paths, inbox, 4)
         start_key_counts(table_stream(spark, inbox, target.schema, 1), "position_id", work).awaitTermination()
-        assert _rows(key_status_view(spark, source, "position_id", work)) == expected
+        assert _rows(key_status_view(spark, source, target.schema, "position_id", work)) == expected
         # A run with nothing new changes nothing and counts nothing twice.
         start_key_counts(table_stream(spark, inbox, target.schema, 1), "position_id", work).awaitTermination()
-        assert _rows(key_status_view(spark, source, "position_id", work)) == expected
+        assert _rows(key_status_view(spark, source, target.schema, "position_id", work)) == expected
         # A snapshot of the state reads the same.
-        assert compact_key_counts(spark, source, "position_id", work, min_batches=1)
-        assert _rows(key_status_view(spark, source, "position_id", work)) == expected
+        assert compact_key_counts(spark, target.schema, "position_id", work, min_batches=1)
+        assert _rows(key_status_view(spark, source, target.schema, "position_id", work)) == expected
 
 
 def test_rule_verdict_stream_matches_batch(spark, odd_dir):
