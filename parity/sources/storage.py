@@ -29,7 +29,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+# Layout of the state kept under job folders; a new layout starts from fresh
+# folders instead of resuming state written in an older one.
+STATE_LAYOUT = "2"
+
+
 def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
     """A folder for one job over given inputs, stable across restarts of that job."""
-    digest = hashlib.sha1("\x00".join(inputs).encode()).hexdigest()[:16]
+    digest = hashlib.sha1("\x00".join([STATE_LAYOUT, *inputs]).encode()).hexdigest()[:16]
     return os.path.join(checkpoint_root(spark), job, digest)
