@@ -16,31 +16,30 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from parity.operators.content import ContentCheck
-from parity.operators.keys import KeyLike, key_columns
+from parity.operators.keys import KeyLike, all_not_null, key_columns
 
 _BUCKETS = 1 << 30
 
 
-def _key_value(cols: Sequence[str]) -> Column:
-    if len(cols) == 1:
+def _key_value(df: DataFrame, cols: Sequence[str]) -> Column:
+    """The value the sketch counts: the key itself when it can take it, else a 64-bit hash."""
+    if len(cols) == 1 and isinstance(df.schema[cols[0]].dataType, (T.IntegerType, T.LongType, T.StringType)):
         return F.col(cols[0])
     return F.xxhash64(*[F.col(c) for c in cols])
 
 
-def _not_null(cols: Sequence[str]) -> Column:
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & F.col(c).isNotNull()
-    return cond
-
-
 def approx_key_overlap(source: DataFrame, target: DataFrame, key: KeyLike, lg_k: int = 18) -> DataFrame:
     """One row: estimated distinct non-NULL keys per side and keys on both sides."""
     cols = key_columns(key)
-    s = source.filter(_not_null(cols)).select(_key_value(cols).alias("k"), F.lit(0).alias("side"))
-    t = target.filter(_not_null(cols)).select(_key_value(cols).alias("k"), F.lit(1).alias("side"))
+    if len(cols) == 1 and source.schema[cols[0]].dataType != target.schema[cols[0]].dataType:
+        value_s, value_t = F.xxhash64(F.col(cols[0]).cast("string")), F.xxhash64(F.col(cols[0]).cast("string"))
+    else:
+        value_s, value_t = _key_value(source, cols), _key_value(target, cols)
+    s = source.filter(all_not_null(cols)).select(value_s.alias("k"), F.lit(0).alias("side"))
+    t = target.filter(all_not_null(cols)).select(value_t.alias("k"), F.lit(1).alias("side"))
     sk = s.unionByName(t).agg(
         F.hll_sketch_agg(F.when(F.col("side") == 0, F.col("k")), lg_k).alias("s"),
         F.hll_sketch_agg(F.when(F.col("side") == 1, F.col("k")), lg_k).alias("t"),

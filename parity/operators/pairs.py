@@ -18,7 +18,17 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from parity.operators.keys import OK, KeyLike, any_null, key_columns, key_partitioning, key_profile, once_pairs, pair_profiles
+from parity.operators.keys import (
+    OK,
+    KeyLike,
+    all_not_null,
+    any_null,
+    key_columns,
+    key_partitioning,
+    key_profile,
+    once_pairs,
+    pair_profiles,
+)
 
 
 def paired_rows(
@@ -50,13 +60,6 @@ def pair_rows(
     return s.join(t, on=cols, how="inner")
 
 
-def _not_null(cols: Sequence[str]):
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & F.col(c).isNotNull()
-    return cond
-
-
 def smallest_keys(
     source: DataFrame, target: DataFrame, key: KeyLike, n: int, once: bool, candidates: int = 4
 ) -> list[Row]:
@@ -73,7 +76,7 @@ def smallest_keys(
     cols = key_columns(key)
     spark = source.sparkSession
     k = n * candidates
-    taken = source.select(*cols).filter(_not_null(cols)).orderBy(*cols).limit(k).collect()
+    taken = source.select(*cols).filter(all_not_null(cols)).orderBy(*cols).limit(k).collect()
     keys = spark.createDataFrame(list({tuple(r) for r in taken}), source.select(*cols).schema)
 
     def counts(df: DataFrame, name: str) -> DataFrame:

@@ -382,6 +382,7 @@ def test_rule_error_leaves_other_stages_reported(spark):
 def test_string_drift_kinds(spark):
     import unicodedata
 
+    # Names are made up for the test.
     nfc = unicodedata.normalize("NFC", "Zoë")
     nfd = unicodedata.normalize("NFD", "Zoë")
     rows_s = [(1, "Ann"), (2, nfc), (3, "Ann  Lee"), (4, "ann"), (5, " Ann  LEE"), (6, "Ann"), (7, None), (8, "x")]

@@ -213,3 +213,18 @@ def test_line_key_results_do_not_depend_on_partitioning(spark, small_dir):
     a = keys.reconcile_keys(src.repartition(3, "ACCT_ID"), tgt.repartition(5, "ACCT_ID"), ["ACCT_ID", "line_no"])
     b = keys.reconcile_keys(src.repartition(11), tgt.repartition(2), ["ACCT_ID", "line_no"])
     assert sorted(map(tuple, a.collect()), key=repr) == sorted(map(tuple, b.collect()), key=repr)
+
+
+def test_key_overlap_on_composite_and_date_keys(spark):
+    import datetime as dt
+
+    from parity.operators.estimate import approx_key_overlap
+
+    days = [dt.date(2026, 1, 1) + dt.timedelta(days=i) for i in range(50)]
+    rows = [(d, i % 3) for i, d in enumerate(days)]
+    s = spark.createDataFrame(rows, "d date, n int")
+    t = spark.createDataFrame(rows[10:], "d date, n int")
+    single = approx_key_overlap(s, t, "d").collect()[0]
+    assert (single.source_keys, single.target_keys, single.shared_keys) == (50.0, 40.0, 40.0)
+    both = approx_key_overlap(s, t, ["d", "n"]).collect()[0]
+    assert (both.source_keys, both.shared_keys) == (50.0, 40.0)
