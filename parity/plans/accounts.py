@@ -15,7 +15,7 @@ from parity.functions.collections import INCOME_TO_ASSETS
 from parity.functions.normalize import canonical_json
 from parity.operators import content, keys, legacy, probe, rules, schema
 from parity.operators.pairs import side_stats
-from parity.plans.validate import validate
+from parity.plans.validate import validate, violations
 from parity.sources.export import write_violations
 from parity.sources.storage import job_folder
 from parity.sources.tables import MigrationFolder, load_pair
@@ -242,31 +242,9 @@ def account_violations(source: DataFrame, target: DataFrame) -> DataFrame:
 
     ``keys``: keys not present once on each side, detail the status;
     ``content``: paired keys whose columns differ, detail the column names;
-    ``rules``: paired keys failing the rule, detail the case.  All three come
-    from one pass: one aggregation per side and one join.
+    ``rules``: paired keys failing the rule, detail the case.
     """
-    check = content.ContentCheck.of(source, target, KEY, RULE_COLUMNS)
-    rcheck = rules.RuleCheck.of(RULE, source.schema, target.schema)
-    prof = keys.pair_profiles(
-        source,
-        target,
-        KEY,
-        check.source_columns + rcheck.source_columns,
-        check.target_columns + rcheck.target_columns,
-    )
-    ok = F.col("status") == keys.OK
-    differing = check.differing()
-    case = rcheck.case()
-
-    def entry(stage: str, detail) -> F.Column:
-        return F.struct(F.lit(stage).alias("stage"), detail.alias("detail"))
-
-    entries = F.array(
-        F.when(~ok, entry("keys", F.col("status"))),
-        F.when(ok & (F.size(differing) > 0), entry("content", F.array_join(differing, ","))),
-        F.when(ok & ~rcheck.ok(case), entry("rules", case)),
-    )
-    return prof.select(KEY, F.explode(F.array_compact(entries)).alias("__v")).select(KEY, "__v.stage", "__v.detail")
+    return violations(source, target, KEY, [RULE])
 
 
 def export_account_violations(spark: SparkSession, data_dir: str) -> DataFrame:

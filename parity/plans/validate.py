@@ -290,6 +290,40 @@ def validate(
     return report
 
 
+def violations(
+    source: DataFrame,
+    target: DataFrame,
+    key: KeyLike,
+    rules: Sequence[MigrationRule] = (),
+    exclude: Sequence[str] = (),
+) -> DataFrame:
+    """Every violation of the check: one row per failing key and stage, with a detail.
+
+    ``keys``: key values not present once on each side, detail the status;
+    ``content``: paired keys whose columns differ, detail the differing
+    column names; ``rules``: paired keys failing a rule, detail the case.
+    All stages come from one pass: one aggregation per side and one join.
+    """
+    plan = Plan.of(source, target, key, rules, exclude)
+    cols = list(plan.key)
+    prof = pair_profiles(source, target, cols, plan.source_columns, plan.target_columns)
+    ok = F.col("status") == OK
+
+    def entry(stage: str, detail: F.Column) -> F.Column:
+        return F.struct(F.lit(stage).alias("stage"), detail.alias("detail"))
+
+    differing = plan.content.differing()
+    entries = [
+        F.when(~ok, entry("keys", F.col("status"))),
+        F.when(ok & (F.size(differing) > 0), entry("content", F.array_join(differing, ","))),
+    ]
+    for r in plan.rules:
+        case = r.case()
+        entries.append(F.when(ok & ~r.ok(case), entry("rules", case)))
+    exploded = prof.select(*cols, F.explode(F.array_compact(F.array(*entries))).alias("__v"))
+    return exploded.select(*cols, "__v.stage", "__v.detail")
+
+
 @dataclass(frozen=True)
 class TablePair:
     """One source/target pair for :func:`validate_pairs`."""

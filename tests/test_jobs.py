@@ -228,3 +228,18 @@ def test_key_overlap_on_composite_and_date_keys(spark):
     assert (single.source_keys, single.target_keys, single.shared_keys) == (50.0, 40.0, 40.0)
     both = approx_key_overlap(s, t, ["d", "n"]).collect()[0]
     assert (both.source_keys, both.shared_keys) == (50.0, 40.0)
+
+
+def test_command_line_validates_and_writes_violations(spark, small_dir, capsys):
+    from parity.__main__ import main
+
+    out = tempfile.mkdtemp(prefix="cli-test-")
+    code = main([
+        "validate",
+        os.path.join(small_dir, "legacy_accounts.parquet"),
+        os.path.join(small_dir, "migrated_accounts.parquet"),
+        "--key", "ACCT_ID", "--rule", "income_to_assets", "--all-stages", "--violations", out,
+    ])
+    printed = capsys.readouterr().out
+    assert code == 1 and printed.startswith("keys") and "rules" in printed
+    assert read_violations(spark, out).count() == accounts.account_violations(*accounts._pair(spark, small_dir)).count()
