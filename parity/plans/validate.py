@@ -85,6 +85,8 @@ class Report:
     stages: list[StageResult]
     elapsed_seconds: float
     ignored_columns: dict[str, list[str]] = field(default_factory=dict)
+    # Lazy: every failing key and stage (see :func:`violations`), computed only when read.
+    violations: DataFrame | None = None
 
     @property
     def passed(self) -> bool:
@@ -280,7 +282,8 @@ def validate(
             stages = _run_fail_fast(plan, s, t)
         else:
             stages = _run_all(plan, s, t)
-    report = Report(stages, time.monotonic() - start, plan.ignored)
+    found = violations(source, target, key, rules, exclude) if policy == STRICT else None
+    report = Report(stages, time.monotonic() - start, plan.ignored, found)
     log.info(
         "validation finished in %.1fs: %s; not compared: %s",
         report.elapsed_seconds,

@@ -391,3 +391,11 @@ def test_string_drift_kinds(spark):
     t = _df(spark, "ACCT_ID bigint, name string", rows_t)
     got = {r.drift_kind: r.n_keys for r in content.string_drift_kinds(s, t, KEY).collect()}
     assert got == {"lost": 1, "unicode_form": 1, "blanks": 1, "case": 1, "cosmetic": 1, "other": 1, "gained": 1}
+
+
+def test_report_keeps_lazy_violations(spark):
+    s = _df(spark, "ACCT_ID bigint, v string", [(1, "a"), (2, "b"), (3, "c")])
+    t = _df(spark, "ACCT_ID bigint, v string", [(1, "a"), (2, "x"), (4, "d")])
+    report = validate(s, t, KEY)
+    got = sorted((r.ACCT_ID, r.stage, r.detail) for r in report.violations.collect())
+    assert got == [(2, "content", "v"), (3, "keys", "missing"), (4, "keys", "extra")]
