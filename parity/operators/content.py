@@ -287,6 +287,55 @@ def string_drift_kinds(
     )
 
 
+# Kinds of change between two numbers, in the order they are decided.
+NUMERIC_DRIFT_KINDS = ("lost", "gained", "nan", "rounding", "within_0.01", "within_1", "larger")
+
+
+def numeric_drift_kind(a: Column, b: Column) -> Column:
+    """How two different numbers differ: lost or gained (NULL on one side), nan (NaN on
+    one side), rounding (relative difference up to 1e-12), within_0.01, within_1 or
+    larger (absolute difference).  NULL when the values match (NaN = NaN, 0.0 = -0.0).
+    """
+    da, db = a.cast("double"), b.cast("double")
+    diff = F.abs(da - db)
+    scale = F.greatest(F.abs(da), F.abs(db))
+    return (
+        F.when(a.eqNullSafe(b), F.lit(None).cast("string"))
+        .when(b.isNull(), F.lit("lost"))
+        .when(a.isNull(), F.lit("gained"))
+        .when(F.isnan(da) | F.isnan(db), F.lit("nan"))
+        .when(diff <= scale * F.lit(1e-12), F.lit("rounding"))
+        .when(diff <= F.lit(0.01), F.lit("within_0.01"))
+        .when(diff <= F.lit(1.0), F.lit("within_1"))
+        .otherwise(F.lit("larger"))
+    )
+
+
+def numeric_drift_kinds(
+    source: DataFrame, target: DataFrame, key: KeyLike, exclude: Sequence[str] = ()
+) -> DataFrame:
+    """Per shared numeric column (key excluded) and kind of change, how many paired keys changed that way.
+
+    Separates rounding noise and cent-level drift from real changes.
+    """
+    check = ContentCheck.of(source, target, key, exclude)
+    numbers = [p for p in check.columns if isinstance(p.source.dataType, T.NumericType)]
+    sub = ContentCheck(check.key, tuple(numbers))
+    pairs = sub.pairs(source, target)
+    kinds = F.array(
+        *[
+            F.struct(F.lit(p.name).alias("column_name"), numeric_drift_kind(*sub.values(p)).alias("drift_kind"))
+            for p in numbers
+        ]
+    )
+    exploded = pairs.select(F.explode(kinds).alias("__d")).select("__d.column_name", "__d.drift_kind")
+    return (
+        exploded.filter(F.col("drift_kind").isNotNull())
+        .groupBy("column_name", "drift_kind")
+        .agg(F.count(F.lit(1)).alias("n_keys"))
+    )
+
+
 MATCHING, CHANGED = "matching", "changed"
 
 

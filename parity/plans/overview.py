@@ -53,6 +53,11 @@ def string_drift_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
     return _per_pair(spark, data_dir, content.string_drift_kinds)
 
 
+def numeric_drift_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per shared numeric column of both pairs, changed keys by size of the change."""
+    return _per_pair(spark, data_dir, content.numeric_drift_kinds)
+
+
 def approx_key_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct keys per side and shared keys, for both pairs."""
     return _per_pair(spark, data_dir, lambda s, t, k, _: estimate.approx_key_overlap(s, t, k))

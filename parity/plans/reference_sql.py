@@ -603,6 +603,31 @@ STRING_DRIFT_KINDS_SQL = (
     + _drift("positions", ["currency", "instrument", "memo", "status"], "legacy_positions", "migrated_positions", "position_id")
 )
 
+def _numeric_drift(pair: str, columns: list[str], source: str, target: str, key: str) -> str:
+    parts = []
+    for c in columns:
+        a, b = f"CAST(s.{c} AS DOUBLE)", f"CAST(t.{c} AS DOUBLE)"
+        kind = f"""CASE WHEN s.{c} IS NOT DISTINCT FROM t.{c} THEN NULL
+      WHEN t.{c} IS NULL THEN 'lost' WHEN s.{c} IS NULL THEN 'gained'
+      WHEN isnan({a}) OR isnan({b}) THEN 'nan'
+      WHEN abs({a} - {b}) <= greatest(abs({a}), abs({b})) * 1e-12 THEN 'rounding'
+      WHEN abs({a} - {b}) <= 0.01 THEN 'within_0.01'
+      WHEN abs({a} - {b}) <= 1.0 THEN 'within_1'
+      ELSE 'larger' END"""
+        parts.append(f"SELECT '{c}' AS column_name, {kind} AS drift_kind FROM {_paired(source, target, key)}")
+    body = " UNION ALL ".join(parts)
+    return f"""SELECT '{pair}' AS pair, column_name, drift_kind, count(*) AS n_keys
+FROM ({body}) WHERE drift_kind IS NOT NULL GROUP BY column_name, drift_kind"""
+
+
+NUMERIC_DRIFT_KINDS_SQL = (
+    _numeric_drift("accounts", ["balance"], "legacy_accounts", "migrated_accounts", "ACCT_ID")
+    + " UNION ALL "
+    + _numeric_drift(
+        "positions", ["ACCT_ID", "line_no", "market_value", "quantity"], "legacy_positions", "migrated_positions", "position_id"
+    )
+)
+
 # Job name -> SQL stating its result.
 QUERIES: dict[str, str] = {
     "load_pair": ACCOUNT_SIDE_STATS_SQL,
@@ -661,5 +686,6 @@ QUERIES: dict[str, str] = {
     "duplicate_key_kinds": DUPLICATE_KEY_KINDS_SQL,
     "canonical_json": HOUSING_TEXTS_SQL,
     "string_drift_kinds": STRING_DRIFT_KINDS_SQL,
+    "numeric_drift_kinds": NUMERIC_DRIFT_KINDS_SQL,
     "validate_positions_latest_delivery": VALIDATE_POSITIONS_LATEST_DELIVERY_SQL,
 }

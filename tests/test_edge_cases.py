@@ -399,3 +399,12 @@ def test_report_keeps_lazy_violations(spark):
     report = validate(s, t, KEY)
     got = sorted((r.ACCT_ID, r.stage, r.detail) for r in report.violations.collect())
     assert got == [(2, "content", "v"), (3, "keys", "missing"), (4, "keys", "extra")]
+
+
+def test_numeric_drift_kinds(spark):
+    rows_s = [(1, 1.0), (2, 0.0), (3, float("nan")), (4, 100.0), (5, 100.0), (6, 100.0), (7, None), (8, 1e6), (9, 5.0)]
+    rows_t = [(1, None), (2, -0.0), (3, 1.0), (4, 100.005), (5, 100.5), (6, 102.0), (7, 2.0), (8, 1e6 * (1 + 1e-15)), (9, 5.0)]
+    s = _df(spark, "ACCT_ID bigint, v double", rows_s)
+    t = _df(spark, "ACCT_ID bigint, v double", rows_t)
+    got = {r.drift_kind: r.n_keys for r in content.numeric_drift_kinds(s, t, KEY).collect()}
+    assert got == {"lost": 1, "nan": 1, "within_0.01": 1, "within_1": 1, "larger": 1, "gained": 1, "rounding": 1}

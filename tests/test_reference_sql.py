@@ -62,6 +62,7 @@ CASES = [
     ("duplicate_key_kinds", overview.duplicate_key_kinds),
     ("canonical_json", accounts.housing_texts),
     ("string_drift_kinds", overview.string_drift_kinds),
+    ("numeric_drift_kinds", overview.numeric_drift_kinds),
     ("validate_positions_latest_delivery", positions.validate_positions_latest_delivery),
 ]
 
