@@ -408,3 +408,18 @@ def test_numeric_drift_kinds(spark):
     t = _df(spark, "ACCT_ID bigint, v double", rows_t)
     got = {r.drift_kind: r.n_keys for r in content.numeric_drift_kinds(s, t, KEY).collect()}
     assert got == {"lost": 1, "nan": 1, "within_0.01": 1, "within_1": 1, "larger": 1, "gained": 1, "rounding": 1}
+
+
+def test_pairs_are_validated_independently(spark):
+    from parity import TablePair, validate_pairs
+
+    good = _df(spark, "ACCT_ID bigint, v string", [(1, "a"), (2, "b")])
+    bad = _df(spark, "ACCT_ID bigint, v string", [(1, "a"), (1, "a"), (3, "z")])
+    rows = validate_pairs(spark, [TablePair("first", good, bad, KEY, fail_fast=True), TablePair("second", good, good, KEY)])
+    got = {(r.pair, r.stage): (r.status, r.n_checked, r.n_failed) for r in rows.collect()}
+    assert got == {
+        ("first", "keys"): ("failed", 3, 3),
+        ("first", "content"): ("skipped", None, None),
+        ("second", "keys"): ("passed", 2, 0),
+        ("second", "content"): ("passed", 2, 0),
+    }
