@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from py4j.protocol import Py4JJavaError
 
-from parity.operators.keys import OK, KeyLike, key_columns
+from parity.operators.keys import KeyLike, key_columns
 from parity.operators.pairs import smallest_keys
 
 
@@ -103,4 +103,4 @@ def dry_run(
     return probe_checks(spark, source, target, key, [ProbeCheck(k, v) for k, v in checks.items()], n)
 
 
-__all__ = ["OK", "ProbeCheck", "dry_run", "income_rule_checks", "probe_checks", "probe_sample"]
+__all__ = ["ProbeCheck", "dry_run", "income_rule_checks", "probe_checks", "probe_sample"]

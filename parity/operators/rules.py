@@ -273,20 +273,19 @@ def assets_diff(source: DataFrame, target: DataFrame, key: KeyLike, rule: Migrat
     """
     cols = key_columns(key)
     check = RuleCheck.of(rule, source.schema, target.schema)
-    grouping = key_columns(key)
     pairs = once_pairs(source, target, key, check.source_columns, check.target_columns)
-    cased = pairs.select(*grouping, check.case().alias("rule_case"), "source", "target")
+    cased = pairs.select(*cols, check.case().alias("rule_case"), "source", "target")
     failing = cased.filter(~check.ok(F.col("rule_case")))
     case = F.col("rule_case")
     tagged = F.concat(
         F.transform(check.expected_canonical(case), lambda r: F.struct(r.alias("rec"), F.lit(1).alias("e"), F.lit(0).alias("t"))),
         F.transform(check.target_canonical(case), lambda r: F.struct(r.alias("rec"), F.lit(0).alias("e"), F.lit(1).alias("t"))),
     )
-    exploded = failing.select(*grouping, "rule_case", F.explode_outer(tagged).alias("__x"))
-    per_record = exploded.groupBy(*grouping, "rule_case", F.col("__x.rec").alias("__rec")).agg(
+    exploded = failing.select(*cols, "rule_case", F.explode_outer(tagged).alias("__x"))
+    per_record = exploded.groupBy(*cols, "rule_case", F.col("__x.rec").alias("__rec")).agg(
         F.coalesce(F.sum("__x.e"), F.lit(0)).alias("__e"), F.coalesce(F.sum("__x.t"), F.lit(0)).alias("__t")
     )
-    per_key = per_record.groupBy(*grouping, "rule_case").agg(
+    per_key = per_record.groupBy(*cols, "rule_case").agg(
         F.sum(F.greatest(F.col("__e") - F.col("__t"), F.lit(0))).cast("bigint").alias("n_missing"),
         F.sum(F.greatest(F.col("__t") - F.col("__e"), F.lit(0))).cast("bigint").alias("n_unexpected"),
     )
