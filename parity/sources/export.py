@@ -45,13 +45,13 @@ def latest_run(spark: SparkSession, out: str) -> str | None:
 
 
 def write_violations(df: DataFrame, out: str, partition_by: str | None = "stage") -> DataFrame:
-    """Write ``df`` as a new run under ``out`` (Parquet, partitioned) and return the run as read back."""
+    """Write ``df`` as a new run under ``out`` (Parquet, partitioned) and return this run as read back."""
     path = new_run_path(out)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
-    return read_violations(df.sparkSession, out)
+    return df.sparkSession.read.parquet(path)
 
 
 def read_violations(spark: SparkSession, out: str) -> DataFrame:
