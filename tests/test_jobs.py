@@ -243,3 +243,10 @@ def test_command_line_validates_and_writes_violations(spark, small_dir, capsys):
     printed = capsys.readouterr().out
     assert code == 1 and printed.startswith("keys") and "rules" in printed
     assert read_violations(spark, out).count() == accounts.account_violations(*accounts._pair(spark, small_dir)).count()
+
+
+def test_export_of_no_violations_reads_back_empty(spark):
+    out = tempfile.mkdtemp(prefix="export-empty-")
+    df = spark.createDataFrame([], "ACCT_ID bigint, stage string, detail string")
+    assert write_violations(df, out).count() == 0
+    assert sorted(read_violations(spark, out).columns) == ["ACCT_ID", "detail", "stage"]
