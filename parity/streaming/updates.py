@@ -20,6 +20,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 BATCH_COL = "__batch_id"
 
@@ -59,15 +60,19 @@ def _log_entries(spark: SparkSession, log_dir: str) -> tuple[tuple[int, str] | N
 
 
 def current_state(
-    spark: SparkSession, log_dir: str, grouping: Sequence[str], values: Sequence[str], schema: str
+    spark: SparkSession, log_dir: str, grouping: Sequence[str], values: Sequence[str], schema: T.StructType
 ) -> DataFrame:
-    """Per key (``grouping``), the ``values`` of the latest batch that updated it."""
+    """Per key (``grouping``), the ``values`` of the latest batch that updated it.
+
+    ``schema`` holds the grouping and value columns; it is also the read
+    schema, so batches that updated nothing read back as empty.
+    """
     snapshot, batches = _log_entries(spark, log_dir)
     after = snapshot[0] if snapshot else -1
     paths = ([snapshot[1]] if snapshot else []) + [p for b, p in batches if b > after]
     if not paths:
         return spark.createDataFrame([], schema)
-    log = spark.read.parquet(*paths)
+    log = spark.read.schema(T.StructType([*schema.fields, T.StructField(BATCH_COL, T.LongType())])).parquet(*paths)
     latest: Column = F.max_by(F.struct(*values), F.col(BATCH_COL))
     return log.groupBy(*grouping).agg(latest.alias("__v")).select(*grouping, *[f"__v.{v}" for v in values])
 
@@ -77,7 +82,7 @@ def compact(
     log_dir: str,
     grouping: Sequence[str],
     values: Sequence[str],
-    schema: str,
+    schema: T.StructType,
     min_batches: int = 16,
 ) -> bool:
     """Write the current state as a snapshot when ``min_batches`` batches follow the last one.
