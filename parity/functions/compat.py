@@ -1,4 +1,4 @@
-"""The legacy verdicts: how the original check compared values, blind spots included.
+"""The legacy verdicts: how the legacy check compared values, blind spots included.
 
 The ``COMPAT`` policy reproduces these so that old sign-offs can be compared
 with strict results.  Values are brought to a text or sorted form per type:
