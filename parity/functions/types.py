@@ -78,6 +78,9 @@ def comparison_type(source: T.DataType, target: T.DataType, path: str = "") -> T
     or two leaves have no lossless common type.
     """
     where = path or "<column>"
+    variant = getattr(T, "VariantType", None)
+    if variant is not None and (isinstance(source, variant) or isinstance(target, variant)):
+        raise SchemaMismatch(f"{where}: variant values have no equality; exclude the column")
     if isinstance(source, T.StructType) and isinstance(target, T.StructType):
         by_name = {f.name.lower(): f for f in target.fields}
         fields = []

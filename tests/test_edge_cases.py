@@ -423,3 +423,10 @@ def test_pairs_are_validated_independently(spark):
         ("second", "keys"): ("passed", 2, 0),
         ("second", "content"): ("passed", 2, 0),
     }
+
+
+def test_variant_columns_must_be_excluded(spark):
+    df = spark.sql("""SELECT 1L AS ACCT_ID, parse_json('{"a": 1}') AS v""")
+    with pytest.raises(SchemaMismatch):
+        validate(df, df, KEY)
+    assert validate(df, df, KEY, exclude=["v"]).passed
