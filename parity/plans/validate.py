@@ -24,7 +24,7 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
@@ -85,8 +85,12 @@ class Report:
     stages: list[StageResult]
     elapsed_seconds: float
     ignored_columns: dict[str, list[str]] = field(default_factory=dict)
-    # Lazy: every failing key and stage (see :func:`violations`), computed only when read.
-    violations: DataFrame | None = None
+    violations_of: Callable[[], DataFrame] | None = None
+
+    @property
+    def violations(self) -> DataFrame | None:
+        """Every failing key and stage (see :func:`violations`), planned only when asked for."""
+        return self.violations_of() if self.violations_of is not None else None
 
     @property
     def passed(self) -> bool:
@@ -282,8 +286,10 @@ def validate(
             stages = _run_fail_fast(plan, s, t)
         else:
             stages = _run_all(plan, s, t)
-    found = violations(source, target, key, rules, exclude) if policy == STRICT else None
-    report = Report(stages, time.monotonic() - start, plan.ignored, found)
+    def found() -> DataFrame:
+        return violations(source, target, key, rules, exclude)
+
+    report = Report(stages, time.monotonic() - start, plan.ignored, found if policy == STRICT else None)
     log.info(
         "validation finished in %.1fs: %s; not compared: %s",
         report.elapsed_seconds,
