@@ -238,10 +238,14 @@ def _run_all(plan: Plan, source: DataFrame, target: DataFrame) -> list[StageResu
     return stages
 
 
-def _run_compat(plan: Plan, source: DataFrame, target: DataFrame, rules: Sequence[MigrationRule]) -> list[StageResult]:
+def _run_compat(
+    plan: Plan, source: DataFrame, target: DataFrame, rules: Sequence[MigrationRule], exclude: Sequence[str]
+) -> list[StageResult]:
     from parity.operators.legacy import legacy_summary, legacy_verdicts
 
-    row = legacy_summary(source, target, list(plan.key), rules).first()
+    rule_cols = [c for r in rules for c in (r.source_col, r.target_col, r.carry_col) if c]
+    excluded = [*exclude, *rule_cols] if (exclude or rule_cols) else ("assets", "INCOME")
+    row = legacy_summary(source, target, list(plan.key), rules, excluded).first()
     verdicts = legacy_verdicts(source, target, list(plan.key), rules, row=row)
     counts = {
         "keys": (row["n_keys"], row["bad_keys"]),
@@ -281,7 +285,7 @@ def validate(
     plan = Plan.of(source, target, key, rules, exclude)
     with co_partition(source, target, list(plan.key), num_partitions) as (s, t):
         if policy == COMPAT:
-            stages = _run_compat(plan, s, t, rules)
+            stages = _run_compat(plan, s, t, rules, exclude)
         elif fail_fast:
             stages = _run_fail_fast(plan, s, t)
         else:
