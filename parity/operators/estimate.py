@@ -1,9 +1,9 @@
 """Cheap estimates to run before an exact reconciliation.
 
-* :func:`approx_key_overlap` sketches the key sets (HyperLogLog, mergeable
-  per task) in one scan of the key columns and no shuffle: distinct keys
-  per side and, by inclusion-exclusion over the merged sketch, the shared
-  keys.  The relative error is about ``1.04 / sqrt(2**lg_k)`` on each count.
+* :func:`approx_key_overlap` sketches the key sets (theta sketches,
+  mergeable per task) in one scan of the key columns and no shuffle:
+  distinct keys per side and, from the sketches' intersection, the shared
+  keys.
 * :func:`estimate_row_mismatch_rate` runs the full content comparison on a
   sample of keys chosen by a seeded hash of the key, so every key has the
   same chance whatever its range, account or load batch, and both rows of a
@@ -31,8 +31,15 @@ def _key_value(df: DataFrame, cols: Sequence[str]) -> Column:
     return F.xxhash64(*[F.col(c) for c in cols])
 
 
-def approx_key_overlap(source: DataFrame, target: DataFrame, key: KeyLike, lg_k: int = 18) -> DataFrame:
-    """One row: estimated distinct non-NULL keys per side and keys on both sides."""
+def approx_key_overlap(source: DataFrame, target: DataFrame, key: KeyLike, lg_k: int = 16) -> DataFrame:
+    """One row: estimated distinct non-NULL keys per side and keys on both sides.
+
+    Each side's keys go into a theta sketch (``2**lg_k`` nominal entries,
+    exact below that many keys, relative error about ``1 / sqrt(2**lg_k)``
+    above); the shared keys are estimated from the sketches' intersection.
+    Sketches merge per task, so this is one scan of the key columns and one
+    global aggregate, with no shuffle of keys.
+    """
     cols = key_columns(key)
     if len(cols) == 1 and source.schema[cols[0]].dataType != target.schema[cols[0]].dataType:
         value_s, value_t = F.xxhash64(F.col(cols[0]).cast("string")), F.xxhash64(F.col(cols[0]).cast("string"))
@@ -41,15 +48,14 @@ def approx_key_overlap(source: DataFrame, target: DataFrame, key: KeyLike, lg_k:
     s = source.filter(all_not_null(cols)).select(value_s.alias("k"), F.lit(0).alias("side"))
     t = target.filter(all_not_null(cols)).select(value_t.alias("k"), F.lit(1).alias("side"))
     sk = s.unionByName(t).agg(
-        F.hll_sketch_agg(F.when(F.col("side") == 0, F.col("k")), lg_k).alias("s"),
-        F.hll_sketch_agg(F.when(F.col("side") == 1, F.col("k")), lg_k).alias("t"),
-        F.hll_sketch_agg("k", lg_k).alias("u"),
+        F.theta_sketch_agg(F.when(F.col("side") == 0, F.col("k")), lg_k).alias("s"),
+        F.theta_sketch_agg(F.when(F.col("side") == 1, F.col("k")), lg_k).alias("t"),
+    )
+    return sk.select(
+        F.theta_sketch_estimate("s").cast("double").alias("source_keys"),
+        F.theta_sketch_estimate("t").cast("double").alias("target_keys"),
+        F.theta_sketch_estimate(F.theta_intersection("s", "t")).cast("double").alias("shared_keys"),
     )
-    est_s = F.hll_sketch_estimate("s").cast("double")
-    est_t = F.hll_sketch_estimate("t").cast("double")
-    est_u = F.hll_sketch_estimate("u").cast("double")
-    shared = F.greatest(F.least(est_s + est_t - est_u, est_s, est_t), F.lit(0.0))
-    return sk.select(est_s.alias("source_keys"), est_t.alias("target_keys"), shared.alias("shared_keys"))
 
 
 def sample_fraction(n_rows: int, sample_keys: int) -> float:
