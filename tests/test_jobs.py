@@ -250,3 +250,13 @@ def test_export_of_no_violations_reads_back_empty(spark):
     df = spark.createDataFrame([], "ACCT_ID bigint, stage string, detail string")
     assert write_violations(df, out).count() == 0
     assert sorted(read_violations(spark, out).columns) == ["ACCT_ID", "detail", "stage"]
+
+
+def test_key_overlap_estimate_above_exact_range(spark):
+    from parity.operators.estimate import approx_key_overlap
+
+    s = spark.range(0, 200_000).withColumnRenamed("id", "k")
+    t = spark.range(50_000, 250_000).withColumnRenamed("id", "k")
+    r = approx_key_overlap(s, t, "k").collect()[0]
+    for got, want in ((r.source_keys, 200_000), (r.target_keys, 200_000), (r.shared_keys, 150_000)):
+        assert abs(got - want) <= 0.05 * want
