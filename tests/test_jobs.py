@@ -260,3 +260,14 @@ def test_key_overlap_estimate_above_exact_range(spark):
     r = approx_key_overlap(s, t, "k").collect()[0]
     for got, want in ((r.source_keys, 200_000), (r.target_keys, 200_000), (r.shared_keys, 150_000)):
         assert abs(got - want) <= 0.05 * want
+
+
+def test_first_violation_and_dry_run(spark, small_dir):
+    from parity.operators.pairs import first_violation
+    from parity.operators.probe import dry_run
+
+    v = spark.createDataFrame([(None, "null_key"), (5, "missing"), (3, "extra")], "k bigint, status string")
+    assert [r.k for r in first_violation(v, "k", n=2).collect()] == [3, 5]
+    src, tgt = accounts._pair(spark, small_dir)
+    got = {r.check_name: r.status for r in dry_run(spark, src, tgt, "ACCT_ID", {"ok": "size(target.assets)", "bad": "source.nope"}).collect()}
+    assert got == {"ok": "ok", "bad": "error"}
