@@ -32,7 +32,8 @@ def plain_words(text: bytes) -> list[bytes]:
 
 _TYPES = {
     "long": T.LongType(), "double": T.DoubleType(), "string": T.StringType(),
-    "boolean": T.BooleanType(), "binary": T.BinaryType(),
+    "boolean": T.BooleanType(), "binary": T.BinaryType(), "longs": T.ArrayType(T.LongType()),
+    "ints": T.ArrayType(T.IntegerType()), "words": T.ArrayType(T.BinaryType()),
 }
 
 
