@@ -9,13 +9,15 @@ held as the bits of one integer, give the fullest way to complete it.
 
 from __future__ import annotations
 
+import json
 import os
-import string
 import zlib
 from functools import lru_cache
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,16 +27,18 @@ CAPACITY = 4096
 END_ID = 1
 GROUP_PIECES = 1 << 16
 CACHED_WORDS = 1 << 19
+_BREAK = b"\xff" * 4  # no id, at any alignment
 
 
 class WordTokenizer:
     """A tokenizer that never joins across white space, with the ids of words it has met.
 
-    White space separates words in such a vocabulary, and letters are kept
-    apart from punctuation, so a text's ids are those of its words in a row,
-    and a word's those of its letters and of the punctuation after them.  The
-    last id of each such part carries the mark ``</w>``.  Both caches are
-    emptied when full.
+    Such a tokenizer cuts a text into runs of letters, digits and punctuation
+    and encodes each by itself, so a text's ids are those of its words in a
+    row, and a word's those of its parts.  New words are cut with the
+    tokenizer's own pattern, and parts that are new too are encoded by it; the
+    last id of each part carries the mark ``</w>``.  Both caches are emptied
+    when full.
     """
 
     def __init__(self, definition: str) -> None:
@@ -42,43 +46,53 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
+        settings = json.loads(definition)
+        pattern = settings["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        self.cut = regex.compile(rf"{pattern}|\n").findall
+        self.special = regex.compile("|".join(regex.escape(t["content"]) for t in settings["added_tokens"]) or "(?!)").search
         self.closes = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.closes[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
         self.words: dict[bytes, bytes] = {}
-        self.parts: dict[str, bytes] = {"": b""}
+        self.parts: dict[str, bytes] = {"\n": _BREAK}
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
         out = []
         for i in range(0, len(texts), 256):
             split = [text.split() for text in texts[i:i + 256]]
-            distinct = set().union(*split)
-            if len(self.words) + len(distinct) > CACHED_WORDS:
-                self.words, self.parts = {}, {"": b""}
-            self._learn(distinct.difference(self.words))
-            out += [b"".join(map(self.words.__getitem__, words)) for words in split]
+            coded = [list(map(self.words.get, words)) for words in split]
+            missing = [(words, ids) for words, ids in zip(split, coded, strict=True) if None in ids]
+            new = {word for words, ids in missing for word, known in zip(words, ids, strict=True) if known is None}
+            if len(self.words) + len(new) > CACHED_WORDS:
+                self.words = {}
+            learned = self._learn(list(new))
+            self.words |= learned
+            for words, ids in missing:
+                ids[:] = [learned[word] if known is None else known for word, known in zip(words, ids, strict=True)]
+            out += map(b"".join, coded)
         return out
 
-    def _learn(self, new: set[bytes]) -> None:
-        plain, other = [], []
-        for word in new:
-            text = word.decode()
-            letters = text.rstrip(string.punctuation)
-            lower = letters.lower()
-            if lower.isalpha() and (lower.isascii() or max(lower) < "\u0250"):
-                plain.append((word, lower, text[len(letters):]))
-            else:
-                other.append((word, text))
-        parts = list({part for _, *both in plain for part in both if part not in self.parts})
-        ids = self._ids([" ".join(parts)])[0]
-        ends = np.flatnonzero(self.closes[ids]) + 1
-        if len(ends) == len(parts):
-            raw, ends = ids.tobytes(), (4 * ends).tolist()
-            self.parts.update((part, raw[a:b]) for part, a, b in zip(parts, [0, *ends], ends))
-        else:
-            self.parts.update(zip(parts, (i.tobytes() for i in self._ids(parts)), strict=True))
-        self.words.update((word, self.parts[a] + self.parts[b]) for word, a, b in plain)
-        self.words.update((w, i.tobytes()) for (w, _), i in zip(other, self._ids([t for _, t in other]), strict=True))
+    def _learn(self, words: list[bytes]) -> dict[bytes, bytes]:
+        if not words:
+            return {}
+        text = b"\n".join(words).decode()
+        # Capital sigma becomes the same small letter everywhere, as in the tokenizer.
+        cut = self.cut(normalize("NFC", text).replace("\u03a3", "\u03c3").lower())
+        if len(self.parts) > CACHED_WORDS:
+            self.parts = {"\n": _BREAK}
+        if new := list({part for part in cut if part not in self.parts}):
+            ids = self._ids([" ".join(new)])[0]
+            ends = np.flatnonzero(self.closes[ids]) + 1
+            if len(ends) == len(new):
+                raw, ends = ids.tobytes(), (4 * ends).tolist()
+                self.parts.update((part, raw[a:b]) for part, a, b in zip(new, [0, *ends], ends))
+            else:  # some part would be cut further
+                self.parts.update(zip(new, (i.tobytes() for i in self._ids(new)), strict=True))
+        ids = dict(zip(words, b"".join(map(self.parts.__getitem__, cut)).split(_BREAK), strict=True))
+        if self.special(text):
+            whole = [word for word in words if self.special(word.decode())]
+            ids.update(zip(whole, (i.tobytes() for i in self._ids([w.decode() for w in whole])), strict=True))
+        return ids
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
