@@ -83,6 +83,7 @@ class FactorisationMachine:
 
     def fit(self, rows: list[np.ndarray], labels: np.ndarray, rate: float = 0.2, decay: float = 1e-4) -> None:
         if not len(rows):
+            self.factors[:] = 0
             return
         share = np.clip(labels.mean(), 0.01, 0.99)
         self.bias = float(np.log(share / (1 - share)))
