@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -288,27 +289,35 @@ def string_drift_kinds(
 
 
 # Kinds of change between two numbers, in the order they are decided.
-NUMERIC_DRIFT_KINDS = ("lost", "gained", "nan", "rounding", "within_0.01", "within_1", "larger")
+NUMERIC_DRIFT_KINDS = ("lost", "gained", "nan", "infinite", "rounding", "within_0.01", "within_1", "larger")
 
 
-def numeric_drift_kind(a: Column, b: Column) -> Column:
-    """How two different numbers differ: lost or gained (NULL on one side), nan (NaN on
-    one side), rounding (relative difference up to 1e-12), within_0.01, within_1 or
-    larger (absolute difference).  NULL when the values match (NaN = NaN, 0.0 = -0.0).
+def numeric_drift_kind(a: Column, a_type: T.DataType, b: Column, b_type: T.DataType) -> Column:
+    """How two different numbers differ.
+
+    lost or gained (NULL on one side), nan or infinite (on one side), rounding
+    (relative difference up to 1e-12, only where a side is floating-point), then
+    within_0.01, within_1 or larger by absolute difference.  Integers and
+    decimals are subtracted exactly.  NULL when the values match (NaN = NaN,
+    0.0 = -0.0).
     """
-    da, db = a.cast("double"), b.cast("double")
-    diff = F.abs(da - db)
-    scale = F.greatest(F.abs(da), F.abs(db))
-    return (
-        F.when(a.eqNullSafe(b), F.lit(None).cast("string"))
-        .when(b.isNull(), F.lit("lost"))
-        .when(a.isNull(), F.lit("gained"))
-        .when(F.isnan(da) | F.isnan(db), F.lit("nan"))
-        .when(diff <= scale * F.lit(1e-12), F.lit("rounding"))
-        .when(diff <= F.lit(0.01), F.lit("within_0.01"))
-        .when(diff <= F.lit(1.0), F.lit("within_1"))
-        .otherwise(F.lit("larger"))
-    )
+    floating = any(isinstance(t, T.FractionalType) and not isinstance(t, T.DecimalType) for t in (a_type, b_type))
+    kind = F.when(a.eqNullSafe(b), F.lit(None).cast("string")).when(b.isNull(), F.lit("lost")).when(a.isNull(), F.lit("gained"))
+    if floating:
+        a, b = a.cast("double"), b.cast("double")
+        size = F.greatest(F.abs(a), F.abs(b))
+        kind = kind.when(F.isnan(a) | F.isnan(b), F.lit("nan")).when(size == float("inf"), F.lit("infinite"))
+        kind = kind.when(F.abs(a - b) <= size * 1e-12, F.lit("rounding"))
+    else:
+        a, b = (c if isinstance(t, T.DecimalType) else c.cast("decimal(20,0)") for c, t in ((a, a_type), (b, b_type)))
+    change = F.abs(a - b)
+    cent = F.lit(0.01) if floating else F.lit(Decimal("0.01"))
+    return kind.when(change <= cent, F.lit("within_0.01")).when(change <= F.lit(1), F.lit("within_1")).otherwise(F.lit("larger"))
+
+
+def _numeric_drift(check: ContentCheck, p: ColumnPair) -> Column:
+    a, b = check.values(p)
+    return numeric_drift_kind(a, p.source.dataType, b, p.target.dataType)
 
 
 def numeric_drift_kinds(
@@ -324,7 +333,7 @@ def numeric_drift_kinds(
     pairs = sub.pairs(source, target)
     kinds = F.array(
         *[
-            F.struct(F.lit(p.name).alias("column_name"), numeric_drift_kind(*sub.values(p)).alias("drift_kind"))
+            F.struct(F.lit(p.name).alias("column_name"), _numeric_drift(sub, p).alias("drift_kind"))
             for p in numbers
         ]
     )

@@ -4,10 +4,8 @@
   mergeable per task) in one scan of the key columns and no shuffle:
   distinct keys per side and, from the sketches' intersection, the shared
   keys.
-* :func:`estimate_row_mismatch_rate` runs the full content comparison on a
-  sample of keys chosen by a seeded hash of the key, so every key has the
-  same chance whatever its range, account or load batch, and both rows of a
-  pair are kept or dropped together.
+* :func:`estimate_row_mismatch_rate` compares one fingerprint per key, which
+  shuffles a few bytes for each key instead of its row.
 """
 
 from __future__ import annotations
@@ -18,17 +16,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from parity.functions.normalize import canonical, value_text
+from parity.functions.types import comparison_type
 from parity.operators.content import ContentCheck
-from parity.operators.keys import KeyLike, all_not_null, key_columns
+from parity.operators.keys import KeyLike, all_not_null, key_columns, key_exprs, key_types, once_pairs
 
-_BUCKETS = 1 << 30
 
-
-def _key_value(df: DataFrame, cols: Sequence[str]) -> Column:
-    """The value the sketch counts: the key itself when it can take it, else a 64-bit hash."""
-    if len(cols) == 1 and isinstance(df.schema[cols[0]].dataType, (T.IntegerType, T.LongType, T.StringType)):
-        return F.col(cols[0])
-    return F.xxhash64(*[F.col(c) for c in cols])
+def _key_value(df: DataFrame, key: KeyLike, types: dict[str, T.DataType]) -> Column:
+    """The value the sketch counts, in the type both sides share: the key itself where it can be, else a hash."""
+    parts = key_exprs(df, key, types)
+    single = len(parts) == 1 and isinstance(next(iter(types.values())), (T.IntegerType, T.LongType, T.StringType))
+    return parts[0] if single else F.xxhash64(*parts)
 
 
 def approx_key_overlap(source: DataFrame, target: DataFrame, key: KeyLike, lg_k: int = 16) -> DataFrame:
@@ -41,10 +39,8 @@ def approx_key_overlap(source: DataFrame, target: DataFrame, key: KeyLike, lg_k:
     global aggregate, with no shuffle of keys.
     """
     cols = key_columns(key)
-    if len(cols) == 1 and source.schema[cols[0]].dataType != target.schema[cols[0]].dataType:
-        value_s, value_t = F.xxhash64(F.col(cols[0]).cast("string")), F.xxhash64(F.col(cols[0]).cast("string"))
-    else:
-        value_s, value_t = _key_value(source, cols), _key_value(target, cols)
+    types = key_types(key, source, target)
+    value_s, value_t = _key_value(source, key, types), _key_value(target, key, types)
     s = source.filter(all_not_null(cols)).select(value_s.alias("k"), F.lit(0).alias("side"))
     t = target.filter(all_not_null(cols)).select(value_t.alias("k"), F.lit(1).alias("side"))
     sk = s.unionByName(t).agg(
@@ -58,43 +54,36 @@ def approx_key_overlap(source: DataFrame, target: DataFrame, key: KeyLike, lg_k:
     )
 
 
-def sample_fraction(n_rows: int, sample_keys: int) -> float:
-    """Fraction of keys to sample so that about ``sample_keys`` keys are checked."""
-    if n_rows <= 0:
-        return 1.0
-    return min(1.0, sample_keys / n_rows)
+def _fingerprinted(df: DataFrame, key: Sequence[str], columns: Sequence[tuple[str, T.DataType, T.DataType]]) -> DataFrame:
+    """The key columns and one 64-bit hash of the compared values, each in its common type.
 
+    Nested values enter as canonical text, and a NULL marker beside each value
+    keeps a NULL from hiding in the hash.
+    """
+    parts: list[Column] = [F.lit(0)]
+    for name, own, common in columns:
+        value = canonical(F.col(name), own, common)
+        parts += [value if isinstance(common, T.AtomicType) else value_text(value, common), F.col(name).isNull()]
+    return df.select(*key, F.xxhash64(*parts).alias("fingerprint"))
 
-def key_sample(df: DataFrame, key: KeyLike, fraction: float, seed: int) -> DataFrame:
-    """Rows whose key falls in the sample; all rows of a key share its fate."""
-    if fraction >= 1.0:
-        return df
-    cols = key_columns(key)
-    bucket = F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in cols]), F.lit(_BUCKETS))
-    return df.filter(bucket < F.lit(int(fraction * _BUCKETS)))
-
-
-def estimate_row_mismatch_rate(
-    source: DataFrame,
-    target: DataFrame,
-    key: KeyLike,
-    exclude: Sequence[str] = (),
-    sample_keys: int = 2_000_000,
-    seed: int = 42,
-) -> DataFrame:
-    """One row: estimated mismatched keys and their share among keys present once on each side.
-
-    The sample size targets ``sample_keys`` keys (all keys when the source is
-    smaller), which bounds the relative error of the rate independently of
-    the table size; the row count comes from the Parquet footers.
+
+def estimate_row_mismatch_rate(source: DataFrame, target: DataFrame, key: KeyLike, exclude: Sequence[str] = ()) -> DataFrame:
+    """One row: mismatched keys and their share among keys present once on each side.
+
+    Each side is reduced to a count and a 64-bit fingerprint of the compared
+    values per key, and only these are joined.  Every key is checked, whatever
+    the table size; two different rows share a fingerprint with a chance of
+    about 1 in 2**64.
     """
-    fraction = sample_fraction(source.count(), sample_keys)
     check = ContentCheck.of(source, target, key, exclude)
-    s = key_sample(source, key, fraction, seed)
-    t = key_sample(target, key, fraction, seed)
-    pairs = check.pairs(s, t)
-    agg = pairs.agg(F.count(F.lit(1)).alias("n"), F.count_if(check.differs()).alias("bad"))
+    common = [comparison_type(p.source.dataType, p.target.dataType) for p in check.columns]
+    s = _fingerprinted(source, check.key, [(p.source_name, p.source.dataType, c) for p, c in zip(check.columns, common)])
+    t = _fingerprinted(target, check.key, [(p.target_name, p.target.dataType, c) for p, c in zip(check.columns, common)])
+    pairs = once_pairs(s, t, list(check.key), ["fingerprint"], ["fingerprint"])
+    agg = pairs.agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("source.fingerprint") != F.col("target.fingerprint")).alias("bad")
+    )
     return agg.select(
-        (F.col("bad") / F.lit(fraction)).cast("double").alias("est_mismatched"),
+        F.col("bad").cast("double").alias("est_mismatched"),
         F.when(F.col("n") > 0, F.col("bad") / F.col("n")).otherwise(F.lit(0.0)).cast("double").alias("est_rate"),
     )

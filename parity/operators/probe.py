@@ -14,49 +14,51 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from py4j.protocol import Py4JJavaError
 
+from parity.functions.collections import has_items
+from parity.functions.normalize import canonical_json
 from parity.operators.keys import KeyLike, key_columns
 from parity.operators.pairs import smallest_keys
 
 
 @dataclass(frozen=True)
 class ProbeCheck:
+    """A named expression over the structs ``source`` and ``target``, as a column or as SQL text."""
+
     name: str
-    expression: str
+    expression: Column | str
 
 
-def income_rule_checks() -> list[ProbeCheck]:
-    """The income-to-assets rule's expressions, plus one that names a field the records lack."""
+def income_rule_checks(source: T.StructType, target: T.StructType) -> list[ProbeCheck]:
+    """What the income-to-assets rule evaluates, plus a field that income records may lack."""
+    held, income, assets = F.col("source.assets"), F.col("source.INCOME"), F.col("target.assets")
+    income_type = source["INCOME"].dataType
+    reported = F.filter(income, lambda record: record["ASSETS_AMOUNT"].isNotNull())
     return [
-        ProbeCheck("case1b", "target.assets IS NULL OR size(target.assets) = 0"),
-        ProbeCheck(
-            "case2",
-            "sort_array(transform(source.assets, x -> to_json(x))) = sort_array(transform(target.assets, x -> to_json(x)))",
-        ),
-        ProbeCheck(
-            "case1a",
-            "sort_array(transform(filter(source.INCOME, x -> x.ASSETS_AMOUNT IS NOT NULL), x -> to_json(x)))",
-        ),
-        ProbeCheck("missing_field", "filter(source.INCOME, x -> x.INCOME_TYPE IS NOT NULL)"),
+        ProbeCheck("case1b", ~has_items(assets)),
+        ProbeCheck("case2", canonical_json(held, source["assets"].dataType) == canonical_json(assets, target["assets"].dataType)),
+        ProbeCheck("case1a", canonical_json(reported, income_type)),
+        ProbeCheck("missing_field", F.filter(income, lambda record: record["INCOME_TYPE"].isNotNull())),
     ]
 
 
 def probe_sample(source: DataFrame, target: DataFrame, key: KeyLike, n: int = 100) -> DataFrame:
     """Up to ``n`` paired rows (equal non-NULL key), as structs ``source`` and ``target``.
 
-    The smallest ``n`` keys held on both sides are chosen with
+    The smallest ``n`` keys held once on each side are chosen with
     :func:`parity.operators.pairs.smallest_keys` and broadcast (at most
-    ``n`` keys), so only those rows are read into the join.
+    ``n`` keys), so the join gives at most one row for each of them.
     """
     cols = key_columns(key)
-    chosen = smallest_keys(source, target, key, n, once=False)
+    chosen = smallest_keys(source, target, key, n, once=True)
     keys = F.broadcast(source.sparkSession.createDataFrame(chosen, source.select(*cols).schema))
     s = source.join(keys, cols, "left_semi").select(*cols, F.struct(*source.columns).alias("source"))
     t = target.join(keys, cols, "left_semi").select(*cols, F.struct(*target.columns).alias("target"))
-    return s.join(t, cols, "inner").limit(n)
+    return s.join(t, cols, "inner")
 
 
 def _error_class(err: Exception) -> str:
@@ -81,7 +83,7 @@ def probe_checks(
     try:
         for check in checks:
             try:
-                value = F.expr(check.expression)
+                value = F.expr(check.expression) if isinstance(check.expression, str) else check.expression
                 sample.agg(F.count(F.xxhash64(value)), F.count(value)).collect()
                 rows.append((check.name, "ok", None))
             except (PySparkException, Py4JJavaError) as err:

@@ -258,5 +258,5 @@ def export_account_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def probe_account_rule_expressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try the rule's expressions on 100 paired account rows and report which fail."""
     src, tgt = _pair(spark, data_dir)
-    return probe.probe_checks(spark, src, tgt, KEY, probe.income_rule_checks(), n=100)
+    return probe.probe_checks(spark, src, tgt, KEY, probe.income_rule_checks(src.schema, tgt.schema), n=100)
 

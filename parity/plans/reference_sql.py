@@ -606,13 +606,14 @@ STRING_DRIFT_KINDS_SQL = (
 def _numeric_drift(pair: str, columns: list[str], source: str, target: str, key: str) -> str:
     parts = []
     for c in columns:
-        a, b = f"CAST(s.{c} AS DOUBLE)", f"CAST(t.{c} AS DOUBLE)"
+        rounding = ""
+        if c == "market_value":  # the only floating-point column
+            rounding = f"""WHEN isnan(s.{c}) OR isnan(t.{c}) THEN 'nan' WHEN isinf(s.{c}) OR isinf(t.{c}) THEN 'infinite'
+      WHEN abs(s.{c} - t.{c}) <= greatest(abs(s.{c}), abs(t.{c})) * 1e-12 THEN 'rounding'"""
         kind = f"""CASE WHEN s.{c} IS NOT DISTINCT FROM t.{c} THEN NULL
-      WHEN t.{c} IS NULL THEN 'lost' WHEN s.{c} IS NULL THEN 'gained'
-      WHEN isnan({a}) OR isnan({b}) THEN 'nan'
-      WHEN abs({a} - {b}) <= greatest(abs({a}), abs({b})) * 1e-12 THEN 'rounding'
-      WHEN abs({a} - {b}) <= 0.01 THEN 'within_0.01'
-      WHEN abs({a} - {b}) <= 1.0 THEN 'within_1'
+      WHEN t.{c} IS NULL THEN 'lost' WHEN s.{c} IS NULL THEN 'gained' {rounding}
+      WHEN abs(s.{c} - t.{c}) <= 0.01 THEN 'within_0.01'
+      WHEN abs(s.{c} - t.{c}) <= 1 THEN 'within_1'
       ELSE 'larger' END"""
         parts.append(f"SELECT '{c}' AS column_name, {kind} AS drift_kind FROM {_paired(source, target, key)}")
     body = " UNION ALL ".join(parts)

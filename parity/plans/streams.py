@@ -4,7 +4,8 @@ Each job starts its streaming query with an available-now trigger (process
 everything that has arrived, then stop), waits for it, and returns the
 current result.  Progress is kept under the session's shared checkpoint
 folder, one work folder per job and input, so running the job again
-resumes from where it stopped instead of counting rows twice.
+resumes from where it stopped instead of counting rows twice.  A table file
+that was rewritten since is a new input and starts afresh.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from parity.plans import accounts, positions
-from parity.sources.storage import job_folder
+from parity.sources.storage import file_version, job_folder
 from parity.sources.tables import MigrationFolder
 from parity.streaming.reconcile import (
     compact_key_counts,
@@ -31,7 +32,7 @@ def stream_position_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     source = folder.read(spark, "legacy_positions")
     path = folder.path("migrated_positions")
     schema = spark.read.parquet(path).schema
-    work = job_folder(spark, "stream_position_keys", path)
+    work = job_folder(spark, "stream_position_keys", path, file_version(spark, path))
     query = start_key_counts(table_stream(spark, path, schema), positions.KEY, work)
     query.awaitTermination()
     compact_key_counts(spark, schema, positions.KEY, work)
@@ -44,7 +45,7 @@ def stream_account_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFram
     source = folder.read(spark, "legacy_accounts")
     path = folder.path("migrated_accounts")
     schema = spark.read.parquet(path).schema
-    work = job_folder(spark, "stream_account_rules", path)
+    work = job_folder(spark, "stream_account_rules", path, file_version(spark, path))
     query = start_rule_state(table_stream(spark, path, schema), accounts.KEY, [accounts.RULE.target_col], work)
     query.awaitTermination()
     compact_rule_state(spark, source, schema, accounts.KEY, accounts.RULE, work)

@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from parity.functions.collections import MigrationRule
+from parity.functions.types import SchemaMismatch
 from parity.operators.content import ContentCheck
 from parity.operators.keys import OK, KeyLike, key_columns, once_pairs, pair_profiles
 from parity.operators.pairs import co_partition
@@ -355,11 +356,16 @@ def validate_pairs(spark: SparkSession, pairs: Sequence[TablePair], num_partitio
     """Validate several pairs in one run; one row per pair and stage.
 
     Pairs run one after another and each releases its kept data before the
-    next starts; an error in one pair's data never changes another's rows.
+    next starts.  A pair that raises an error is logged and has all its stages
+    reported as ``incomplete``; the others keep their rows.
     """
     rows = []
     for p in pairs:
-        report = validate(p.source, p.target, p.key, p.rules, p.exclude, p.fail_fast, num_partitions, p.policy)
-        rows += [(p.name, s.stage, s.status, s.n_checked, s.n_failed) for s in report.stages]
+        try:
+            stages = validate(p.source, p.target, p.key, p.rules, p.exclude, p.fail_fast, num_partitions, p.policy).stages
+        except (PySparkException, Py4JJavaError, SchemaMismatch):
+            log.exception("pair %s could not be validated", p.name)
+            stages = [StageResult.incomplete(stage) for stage in STAGES[: 3 if p.rules else 2]]
+        rows += [(p.name, s.stage, s.status, s.n_checked, s.n_failed) for s in stages]
     schema = T.StructType([T.StructField("pair", T.StringType()), *SUMMARY_SCHEMA.fields])
     return spark.createDataFrame(rows, schema)

@@ -38,3 +38,14 @@ def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
     """A folder for one job over given inputs, stable across restarts of that job."""
     digest = hashlib.sha1("\x00".join([STATE_LAYOUT, *inputs]).encode()).hexdigest()[:16]
     return os.path.join(checkpoint_root(spark), job, digest)
+
+
+def file_version(spark: SparkSession, path: str) -> str:
+    """What tells a rewritten file from the old one: its length and modification time.
+
+    Empty for a folder, which grows while its table is being loaded; there a
+    new load goes to a new folder.
+    """
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    status = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(location)
+    return "" if status.isDirectory() else f"{status.getLen()}-{status.getModificationTime()}"

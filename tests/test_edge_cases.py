@@ -410,6 +410,27 @@ def test_numeric_drift_kinds(spark):
     assert got == {"lost": 1, "nan": 1, "within_0.01": 1, "within_1": 1, "larger": 1, "gained": 1, "rounding": 1}
 
 
+def test_exact_numbers_never_drift_by_rounding(spark):
+    from decimal import Decimal
+
+    schema = "ACCT_ID bigint, account bigint, balance decimal(20,2), value double"
+    s = _df(spark, schema, [(1, 999000000001, Decimal("20000000000.00"), float("inf"))])
+    t = _df(spark, schema, [(1, 999000000002, Decimal("20000000000.01"), 1.0)])
+    got = {r.column_name: r.drift_kind for r in content.numeric_drift_kinds(s, t, KEY).collect()}
+    assert got == {"account": "within_1", "balance": "within_0.01", "value": "infinite"}
+
+
+def test_pair_that_raises_leaves_the_others(spark):
+    from parity import TablePair, validate_pairs
+
+    good = _df(spark, "ACCT_ID bigint, v string", [(1, "a")])
+    other = _df(spark, "ACCT_ID bigint, v int", [(1, 1)])
+    rows = validate_pairs(spark, [TablePair("types", good, other, KEY), TablePair("good", good, good, KEY)]).collect()
+    assert {(r.pair, r.stage, r.status) for r in rows} == {
+        ("types", "keys", "incomplete"), ("types", "content", "incomplete"), ("good", "keys", "passed"), ("good", "content", "passed")
+    }
+
+
 def test_pairs_are_validated_independently(spark):
     from parity import TablePair, validate_pairs
 

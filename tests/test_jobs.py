@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 
 import pytest
@@ -61,18 +62,30 @@ def test_key_overlap_estimate_is_close(spark, small_dir):
         assert abs(r.shared_keys - exact[r.pair].shared) <= 0.05 * exact[r.pair].shared
 
 
-def test_mismatch_rate_estimate_uses_consistent_key_sample(spark, small_dir):
+def test_mismatch_rate_checks_every_key(spark, small_dir):
     src, tgt = positions._pair(spark, small_dir)
-    exact = estimate.estimate_row_mismatch_rate(src, tgt, "position_id").collect()[0]
-    mismatched = positions.position_row_mismatches(spark, small_dir).count()
-    assert exact.est_mismatched == mismatched
-    s = estimate.key_sample(src, "position_id", 0.3, 7).select("position_id")
-    t = estimate.key_sample(tgt, "position_id", 0.3, 7).select("position_id")
-    both = src.select("position_id").join(tgt.select("position_id"), "position_id")
-    sampled_both = both.join(s, "position_id", "left_semi")
-    assert sampled_both.join(t, "position_id", "left_anti").count() == 0
-    frac = s.count() / src.count()
-    assert 0.2 < frac < 0.4
+    got = estimate.estimate_row_mismatch_rate(src, tgt, "position_id").first()
+    assert got.est_mismatched == positions.position_row_mismatches(spark, small_dir).count()
+
+
+def test_mismatch_rate_compares_values_not_types(spark):
+    s = spark.createDataFrame([(1, 0.0, None), (2, float("nan"), "a"), (3, 1.0, None), (4, 1.0, "b")], "k int, v double, w string")
+    t = spark.createDataFrame([(1, -0.0, None), (2, float("nan"), "a"), (3, 1.0, ""), (4, 1.5, "b")], "k bigint, v double, w string")
+    assert tuple(estimate.estimate_row_mismatch_rate(s, t, "k").first()) == (2.0, 0.5)
+    assert tuple(estimate.approx_key_overlap(s, t, "k").first()) == (4.0, 4.0, 4.0)
+    assert tuple(estimate.approx_key_overlap(s, t, ["k", "v"]).first())[2] == 3.0
+
+
+def test_rewritten_table_starts_a_new_stream(spark, small_dir, tmp_path):
+    from parity.plans import streams
+
+    for name in ("legacy_positions", "migrated_positions"):
+        shutil.copy(os.path.join(small_dir, f"{name}.parquet"), tmp_path)
+    rows = lambda job: sorted((tuple(r) for r in job(spark, str(tmp_path)).collect()), key=repr)
+    assert rows(streams.stream_position_keys) == rows(positions.reconcile_position_keys)
+    shorter = spark.read.parquet(os.path.join(small_dir, "migrated_positions.parquet")).limit(100).toPandas()
+    shorter.to_parquet(tmp_path / "migrated_positions.parquet", coerce_timestamps="us")
+    assert rows(streams.stream_position_keys) == rows(positions.reconcile_position_keys)
 
 
 def test_alignment_report_statuses(spark, small_dir):
