@@ -54,9 +54,4 @@ def compat_pass(a: Column, a_type: T.DataType, b: Column, b_type: T.DataType) ->
     """
     names = source_fields(a_type)
     eq = compat_form(a, a_type, names) == compat_form(b, b_type, names)
-    return F.coalesce(eq | (a.isNull() & b.isNull()), F.lit(True))
-
-
-def compat_scalar_pass(a: Column, b: Column) -> Column:
-    """Legacy verdict for a flat column: a NULL on either side passes."""
-    return F.coalesce(a == b, F.lit(True))
+    return F.coalesce(eq, F.lit(True))

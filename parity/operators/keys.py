@@ -131,16 +131,6 @@ def key_status(n_source: Column, n_target: Column) -> Column:
     )
 
 
-def grouping_names(key: KeyLike) -> list[str]:
-    """Names of the columns :func:`key_profile` groups on (the key columns)."""
-    return key_columns(key)
-
-
-def restore_key(key: KeyLike) -> list[Column]:
-    """The key columns of a profile."""
-    return [F.col(c) for c in key_columns(key)]
-
-
 def combine_profiles(
     source_profile: DataFrame,
     target_profile: DataFrame,

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from parity.functions.collections import MigrationRule, element_fields, qualifies
+from parity.functions.collections import MigrationRule, element_fields, has_items, qualifies
 from parity.functions.compat import compat_form, source_fields
 from parity.operators.keys import KeyLike, any_null, key_columns, key_exprs, key_types
 
@@ -64,24 +64,18 @@ class _RuleForms:
         mapped = dict(rule.field_map)
         self.mapped_names = sorted(mapped.values())
         self.from_target = {new: old for old, new in rule.field_map}
-        self.has_amounts = any(a in self.fields for a in rule.amount_fields)
 
     def source_parts(self) -> dict[str, Column]:
         carry = F.col(self.carry) if self.carry else None
-        valid = ~(carry.isNull() | (F.size(carry) == 0)) if carry is not None else F.lit(False)
-        has_qual = F.exists(F.col(self.income), lambda e: qualifies(e, self.rule, self.fields, strict=False))
-        in_1a = ~valid & has_qual if self.has_amounts else F.lit(False)
-        in_1b = ~valid & ~has_qual
-        expected_1a = _json_records(
-            F.filter(F.col(self.income), lambda e: qualifies(e, self.rule, self.fields, strict=False)),
-            self.mapped_names,
-            self.from_target,
-        )
+        carried = has_items(carry)
+        reported = F.filter(F.col(self.income), lambda e: qualifies(e, self.rule, self.fields, strict=False))
+        # True: income is due as assets; false: nothing is; NULL: carried over, or not known.
+        due = F.when(~carried, F.exists(F.col(self.income), lambda e: qualifies(e, self.rule, self.fields, strict=False)))
         parts = {
-            "in_1a": F.coalesce(in_1a, F.lit(False)),
-            "in_1b": F.coalesce(in_1b, F.lit(False)),
-            "in_2": F.coalesce(valid, F.lit(False)),
-            "e1a": expected_1a,
+            "in_1a": due.eqNullSafe(F.lit(True)),
+            "in_1b": due.eqNullSafe(F.lit(False)),
+            "in_2": carried,
+            "e1a": _json_records(reported, self.mapped_names, self.from_target),
         }
         if self.carry:
             parts["e2"] = _json_records(carry, self.carry_fields)
@@ -91,7 +85,7 @@ class _RuleForms:
         t = F.col(self.rule.target_col)
         parts = {
             "t_null": t.isNull(),
-            "t_items": F.coalesce(F.size(t) > 0, F.lit(False)),
+            "t_items": has_items(t),
             "t1a": _json_records(t, self.mapped_names),
         }
         if self.carry:
