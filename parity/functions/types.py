@@ -9,6 +9,10 @@ silently coerced by Spark.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -16,6 +20,21 @@ class SchemaMismatch(ValueError):
     """Raised when two columns cannot be compared value by value."""
 
 
+def column(name: str) -> Column:
+    """The top-level column of this name, which may hold dots and backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
+def named(names: Iterable[str]) -> list[Column]:
+    """The top-level columns of these names; see :func:`column`."""
+    return [column(n) for n in names]
+
+
+def find_field(schema: T.StructType, name: str) -> T.StructField | None:
+    """The field of this name, whatever its case, or None."""
+    return next((f for f in schema.fields if f.name.lower() == name.lower()), None)
+
+
 # Decimal digits needed to hold every value of each integral type.
 _INTEGRAL_DIGITS = {
     T.ByteType: 3,

@@ -21,7 +21,20 @@ from pyspark.sql import types as T
 
 from parity.functions.compat import compat_pass
 from parity.functions.normalize import match, value_text
-from parity.operators.keys import KeyLike, key_columns
+from parity.functions.types import named
+from parity.operators.keys import (
+    DUPLICATE,
+    EXTRA,
+    MISSING,
+    NULL_KEY,
+    OK,
+    SOURCE_ROW,
+    STATUS,
+    TARGET_ROW,
+    KeyLike,
+    key_columns,
+    pair_profiles,
+)
 from parity.operators.pairs import paired_rows
 from parity.operators.schema import ColumnPair, shared_columns
 
@@ -48,7 +61,7 @@ class ContentCheck:
         return [p.target_name for p in self.columns]
 
     def values(self, p: ColumnPair) -> tuple[Column, Column]:
-        return F.col("source").getField(p.source_name), F.col("target").getField(p.target_name)
+        return F.col(SOURCE_ROW).getField(p.source_name), F.col(TARGET_ROW).getField(p.target_name)
 
     def match(self, p: ColumnPair) -> Column:
         """Strict flag: both NULL or equal in canonical form.  Never NULL."""
@@ -81,9 +94,9 @@ def row_mismatches(source: DataFrame, target: DataFrame, key: KeyLike, exclude:
     check = ContentCheck.of(source, target, key, exclude)
     return (
         check.pairs(source, target)
-        .select(*check.key, check.differing().alias("__cols"))
+        .select(*named(check.key), check.differing().alias("__cols"))
         .filter(F.size("__cols") > 0)
-        .select(*check.key, F.array_join("__cols", ",").alias("columns"))
+        .select(*named(check.key), F.array_join("__cols", ",").alias("columns"))
     )
 
 
@@ -92,7 +105,7 @@ def first_content_violation(
 ) -> DataFrame:
     """The smallest paired key whose columns differ (a top-1, not a global sort)."""
     cols = key_columns(key)
-    return row_mismatches(source, target, key, exclude).orderBy(*cols).limit(1)
+    return row_mismatches(source, target, key, exclude).orderBy(*named(cols)).limit(1)
 
 
 def match_flags(
@@ -120,7 +133,7 @@ def match_flags(
         chosen = [by_name[c.lower()] for c in columns]
     sub = ContentCheck(check.key, tuple(chosen))
     flag = sub.compat if compat else sub.match
-    return sub.pairs(source, target).select(*sub.key, *[flag(p).alias(f"{p.name}{suffix}") for p in chosen])
+    return sub.pairs(source, target).select(*named(sub.key), *[flag(p).alias(f"{p.name}{suffix}") for p in chosen])
 
 
 def column_mismatch_counts(
@@ -214,8 +227,8 @@ def mismatch_value_pairs(
         entries.append(F.when(~check.match(p), entry))
     return (
         check.pairs(source, target)
-        .select(*check.key, F.explode(F.array_compact(F.array(*entries))).alias("__d"))
-        .select(*check.key, "__d.column_name", "__d.source_value", "__d.target_value")
+        .select(*named(check.key), F.explode(F.array_compact(F.array(*entries))).alias("__d"))
+        .select(*named(check.key), "__d.column_name", "__d.source_value", "__d.target_value")
     )
 
 
@@ -226,7 +239,7 @@ def mismatches_by_target_column(
     check = ContentCheck.of(source, target, key, [*exclude, group_col])
     pairs = check.pairs(source, target, extra_target=[group_col])
     return (
-        pairs.select(F.col("target").getField(group_col).alias(group_col), check.differs().alias("__d"))
+        pairs.select(F.col(TARGET_ROW).getField(group_col).alias(group_col), check.differs().alias("__d"))
         .groupBy(group_col)
         .agg(F.count(F.lit(1)).alias("n_checked"), F.count_if("__d").alias("n_mismatched"))
     )
@@ -357,18 +370,16 @@ def key_outcomes(source: DataFrame, target: DataFrame, key: KeyLike, exclude: Se
     rows, which appear only when there are such keys.  One pass: one
     aggregation per side, one join, one global aggregate.
     """
-    from parity.operators.keys import DUPLICATE, EXTRA, MISSING, NULL_KEY, OK, pair_profiles
-
     check = ContentCheck.of(source, target, key, exclude)
     prof = pair_profiles(source, target, key, check.source_columns, check.target_columns)
-    ok = F.col("status") == OK
+    ok = F.col(STATUS) == OK
     outcomes = [
         (MATCHING, ok & ~check.differs()),
         (CHANGED, ok & check.differs()),
-        (MISSING, F.col("status") == MISSING),
-        (EXTRA, F.col("status") == EXTRA),
-        (DUPLICATE, F.col("status") == DUPLICATE),
-        (NULL_KEY, F.col("status") == NULL_KEY),
+        (MISSING, F.col(STATUS) == MISSING),
+        (EXTRA, F.col(STATUS) == EXTRA),
+        (DUPLICATE, F.col(STATUS) == DUPLICATE),
+        (NULL_KEY, F.col(STATUS) == NULL_KEY),
     ]
     wide = prof.agg(*[F.count_if(cond).alias(f"__{name}") for name, cond in outcomes])
     arr = F.array(

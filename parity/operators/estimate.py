@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from parity.functions.normalize import canonical, value_text
-from parity.functions.types import comparison_type
+from parity.functions.types import column, comparison_type, named
 from parity.operators.content import ContentCheck
-from parity.operators.keys import KeyLike, all_not_null, key_columns, key_exprs, key_types, once_pairs
+from parity.operators.keys import SOURCE_ROW, TARGET_ROW, KeyLike, all_not_null, key_columns, key_exprs, key_types, once_pairs
 
 
 def _key_value(df: DataFrame, key: KeyLike, types: dict[str, T.DataType]) -> Column:
@@ -62,9 +62,9 @@ def _fingerprinted(df: DataFrame, key: Sequence[str], columns: Sequence[tuple[st
     """
     parts: list[Column] = [F.lit(0)]
     for name, own, common in columns:
-        value = canonical(F.col(name), own, common)
-        parts += [value if isinstance(common, T.AtomicType) else value_text(value, common), F.col(name).isNull()]
-    return df.select(*key, F.xxhash64(*parts).alias("fingerprint"))
+        value = canonical(column(name), own, common)
+        parts += [value if isinstance(common, T.AtomicType) else value_text(value, common), column(name).isNull()]
+    return df.select(*named(key), F.xxhash64(*parts).alias("fingerprint"))
 
 
 def estimate_row_mismatch_rate(source: DataFrame, target: DataFrame, key: KeyLike, exclude: Sequence[str] = ()) -> DataFrame:
@@ -81,7 +81,7 @@ def estimate_row_mismatch_rate(source: DataFrame, target: DataFrame, key: KeyLik
     t = _fingerprinted(target, check.key, [(p.target_name, p.target.dataType, c) for p, c in zip(check.columns, common)])
     pairs = once_pairs(s, t, list(check.key), ["fingerprint"], ["fingerprint"])
     agg = pairs.agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(F.col("source.fingerprint") != F.col("target.fingerprint")).alias("bad")
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col(SOURCE_ROW).fingerprint != F.col(TARGET_ROW).fingerprint).alias("bad")
     )
     return agg.select(
         F.col("bad").cast("double").alias("est_mismatched"),

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from parity.functions.types import SchemaMismatch, widen
+from parity.functions.types import SchemaMismatch, column, find_field, named, widen
 
 OK, MISSING, EXTRA, DUPLICATE, NULL_KEY = "ok", "missing", "extra", "duplicate", "null_key"
 # Statuses in the order they are decided.
@@ -30,7 +30,10 @@ KEY_STATUSES = (NULL_KEY, DUPLICATE, MISSING, EXTRA, OK)
 
 KeyLike = str | Sequence[str]
 
-_SRC_ROW, _TGT_ROW = "source", "target"
+# Columns that stand beside the key columns while both sides are compared; the
+# underscores keep them apart from keys of any ordinary name.
+SOURCE_ROW, TARGET_ROW = "__source", "__target"
+N_ROWS, N_SOURCE, N_TARGET, STATUS = "__n", "__n_source", "__n_target", "__status"
 
 
 def key_columns(key: KeyLike) -> list[str]:
@@ -41,7 +44,7 @@ def all_not_null(cols: Sequence[str]) -> Column:
     """True when no key part is NULL."""
     cond = F.lit(True)
     for c in cols:
-        cond = cond & F.col(c).isNotNull()
+        cond = cond & column(c).isNotNull()
     return cond
 
 
@@ -60,8 +63,10 @@ def key_types(key: KeyLike, *frames: DataFrame) -> dict[str, T.DataType]:
     for c in key_columns(key):
         common = None
         for df in frames:
-            dtype = df.schema[c].dataType
-            common = dtype if common is None else widen(common, dtype)
+            found = find_field(df.schema, c)
+            if found is None:
+                raise SchemaMismatch(f"there is no key column {c}")
+            common = found.dataType if common is None else widen(common, found.dataType)
             if common is None:
                 raise SchemaMismatch(f"key column {c} has incomparable types")
         out[c] = common
@@ -71,8 +76,8 @@ def key_types(key: KeyLike, *frames: DataFrame) -> dict[str, T.DataType]:
 def key_exprs(df: DataFrame, key: KeyLike, types: dict[str, T.DataType] | None) -> list[Column]:
     exprs = []
     for c in key_columns(key):
-        col = F.col(c)
-        if types and df.schema[c].dataType != types[c]:
+        col = column(c)
+        if types and find_field(df.schema, c).dataType != types[c]:
             col = col.cast(types[c])
         exprs.append(col.alias(c))
     return exprs
@@ -84,25 +89,25 @@ def key_partitioning(df: DataFrame, key: KeyLike) -> list[Column]:
     A table repartitioned on these feeds key profiles, and the joins between
     them, without another shuffle.
     """
-    return [F.col(c) for c in key_columns(key)]
+    return named(key_columns(key))
 
 
 def key_profile(
     df: DataFrame,
     key: KeyLike,
     columns: Sequence[str] = (),
-    row_name: str = "row",
+    row_name: str = SOURCE_ROW,
     types: dict[str, T.DataType] | None = None,
 ) -> DataFrame:
-    """One row per non-NULL key value: the key columns, ``n`` rows, and the first row's ``columns``.
+    """One row per non-NULL key value: the key columns, ``N_ROWS``, and the first row's ``columns``.
 
     For a key held by one row, ``row_name`` is that row (as a struct of
     ``columns``); for repeated keys it is one of them, used by nobody.
     """
     cols = key_columns(key)
-    aggs = [F.count(F.lit(1)).alias("n")]
+    aggs = [F.count(F.lit(1)).alias(N_ROWS)]
     if columns:
-        aggs.append(F.first(F.struct(*[F.col(c) for c in columns])).alias(row_name))
+        aggs.append(F.first(F.struct(*named(columns))).alias(row_name))
     keyed = df.filter(all_not_null(cols))
     return keyed.groupBy(*key_exprs(keyed, key, types)).agg(*aggs)
 
@@ -116,9 +121,9 @@ def null_key_counts(source: DataFrame, target: DataFrame, key: KeyLike) -> DataF
     s = source.filter(any_null(cols)).select(F.lit(1).alias("__s"), F.lit(0).alias("__t"))
     t = target.filter(any_null(cols)).select(F.lit(0).alias("__s"), F.lit(1).alias("__t"))
     counts = s.unionByName(t).agg(
-        F.sum("__s").cast("bigint").alias("n_source"), F.sum("__t").cast("bigint").alias("n_target")
+        F.sum("__s").cast("bigint").alias(N_SOURCE), F.sum("__t").cast("bigint").alias(N_TARGET)
     )
-    return counts.filter(F.col("n_source").isNotNull())
+    return counts.filter(F.col(N_SOURCE).isNotNull())
 
 
 def key_status(n_source: Column, n_target: Column) -> Column:
@@ -140,28 +145,28 @@ def combine_profiles(
 ) -> DataFrame:
     """Full outer join of two key profiles into key, counts, status and rows.
 
-    The profiles must have the key columns and a count ``n``;
+    The profiles must have the key columns and a count ``N_ROWS``;
     ``source_row`` / ``target_row`` name their row structs, kept as
-    ``source`` and ``target``.
+    ``SOURCE_ROW`` and ``TARGET_ROW``.
     """
     cols = key_columns(key)
-    s = source_profile.withColumnRenamed("n", "__n_source")
-    t = target_profile.withColumnRenamed("n", "__n_target")
-    if source_row and source_row != _SRC_ROW:
-        s = s.withColumnRenamed(source_row, _SRC_ROW)
-    if target_row and target_row != _TGT_ROW:
-        t = t.withColumnRenamed(target_row, _TGT_ROW)
+    s = source_profile.withColumnRenamed(N_ROWS, N_SOURCE)
+    t = target_profile.withColumnRenamed(N_ROWS, N_TARGET)
+    if source_row and source_row != SOURCE_ROW:
+        s = s.withColumnRenamed(source_row, SOURCE_ROW)
+    if target_row and target_row != TARGET_ROW:
+        t = t.withColumnRenamed(target_row, TARGET_ROW)
     # Both profiles are already hash-partitioned and sorted on the key
     # columns, so a sort-merge join costs no further shuffle; the hint keeps
     # the planner from broadcasting a profile on a size estimate.
     joined = s.hint("shuffle_merge").join(t, on=cols, how="full")
-    n_s = F.coalesce(F.col("__n_source"), F.lit(0))
-    n_t = F.coalesce(F.col("__n_target"), F.lit(0))
-    out = [*cols, n_s.alias("n_source"), n_t.alias("n_target"), key_status(n_s, n_t).alias("status")]
+    n_s = F.coalesce(F.col(N_SOURCE), F.lit(0))
+    n_t = F.coalesce(F.col(N_TARGET), F.lit(0))
+    out = [*named(cols), n_s.alias(N_SOURCE), n_t.alias(N_TARGET), key_status(n_s, n_t).alias(STATUS)]
     if source_row:
-        out.append(F.col(_SRC_ROW))
+        out.append(F.col(SOURCE_ROW))
     if target_row:
-        out.append(F.col(_TGT_ROW))
+        out.append(F.col(TARGET_ROW))
     return joined.select(*out)
 
 
@@ -172,13 +177,13 @@ def with_null_key(main: DataFrame, nulls: DataFrame, key: KeyLike) -> DataFrame:
     extra = [
         F.lit(None).cast(types[name]).alias(name)
         for name in main.columns
-        if name not in cols and name not in ("n_source", "n_target", "status")
+        if name not in cols and name not in (N_SOURCE, N_TARGET, STATUS)
     ]
     row = nulls.select(
         *[F.lit(None).cast(types[c]).alias(c) for c in cols],
-        "n_source",
-        "n_target",
-        F.lit(NULL_KEY).alias("status"),
+        N_SOURCE,
+        N_TARGET,
+        F.lit(NULL_KEY).alias(STATUS),
         *extra,
     )
     return main.unionByName(row)
@@ -193,15 +198,15 @@ def pair_profiles(
 ) -> DataFrame:
     """Key values of both sides with counts, status and, when asked, each side's row.
 
-    Columns: the key columns, ``n_source``, ``n_target``, ``status`` and the
-    structs ``source`` / ``target`` holding the requested columns (meaningful
+    Columns: the key columns, ``N_SOURCE``, ``N_TARGET``, ``STATUS`` and the
+    structs ``SOURCE_ROW`` / ``TARGET_ROW`` holding the requested columns (meaningful
     for ``ok`` keys, where each side has exactly one row).  NULL keys form
     one ``null_key`` row, present only when some row has a NULL key.
     """
     types = key_types(key, source, target)
-    s = key_profile(source, key, source_columns, _SRC_ROW, types)
-    t = key_profile(target, key, target_columns, _TGT_ROW, types)
-    main = combine_profiles(s, t, key, _SRC_ROW if source_columns else None, _TGT_ROW if target_columns else None)
+    s = key_profile(source, key, source_columns, SOURCE_ROW, types)
+    t = key_profile(target, key, target_columns, TARGET_ROW, types)
+    main = combine_profiles(s, t, key, SOURCE_ROW if source_columns else None, TARGET_ROW if target_columns else None)
     return with_null_key(main, null_key_counts(source, target, key), key)
 
 
@@ -212,7 +217,7 @@ def once_pairs(
     source_columns: Sequence[str],
     target_columns: Sequence[str],
 ) -> DataFrame:
-    """Keys held by exactly one row on each side, with structs ``source`` and ``target``.
+    """Keys held by exactly one row on each side, with structs ``SOURCE_ROW`` and ``TARGET_ROW``.
 
     Each profile is filtered to single-row keys before an inner join, so the
     join reads fewer rows than the full reconciliation, and its output keeps
@@ -224,11 +229,11 @@ def once_pairs(
         prof = key_profile(df, key, cols, row, types)
         if not cols:
             prof = prof.withColumn(row, F.struct())
-        return prof.filter(F.col("n") == 1).drop("n")
+        return prof.filter(F.col(N_ROWS) == 1).drop(N_ROWS)
 
-    left = single(source, source_columns, _SRC_ROW).hint("shuffle_merge")
-    joined = left.join(single(target, target_columns, _TGT_ROW), key_columns(key), "inner")
-    return joined.select(*key_columns(key), _SRC_ROW, _TGT_ROW)
+    left = single(source, source_columns, SOURCE_ROW).hint("shuffle_merge")
+    joined = left.join(single(target, target_columns, TARGET_ROW), key_columns(key), "inner")
+    return joined.select(*named(key_columns(key)), SOURCE_ROW, TARGET_ROW)
 
 
 def reconcile_keys(source: DataFrame, target: DataFrame, key: KeyLike) -> DataFrame:
@@ -240,13 +245,16 @@ def reconcile_keys(source: DataFrame, target: DataFrame, key: KeyLike) -> DataFr
     Only key columns are read.
     """
     cols = key_columns(key)
-    return pair_profiles(source, target, key).select(*cols, "status", "n_source", "n_target")
+    return pair_profiles(source, target, key).select(
+        *named(cols), F.col(STATUS).alias("status"), F.col(N_SOURCE).alias("n_source"), F.col(N_TARGET).alias("n_target")
+    )
 
 
 def key_violations(source: DataFrame, target: DataFrame, key: KeyLike) -> DataFrame:
     """Key values that are not ``ok``; the key stage passes when this is empty."""
     cols = key_columns(key)
-    return reconcile_keys(source, target, key).filter(F.col("status") != OK).select(*cols, "status")
+    bad = pair_profiles(source, target, key).filter(F.col(STATUS) != OK)
+    return bad.select(*named(cols), F.col(STATUS).alias("status"))
 
 
 def first_key_violation(source: DataFrame, target: DataFrame, key: KeyLike) -> DataFrame:
@@ -255,8 +263,11 @@ def first_key_violation(source: DataFrame, target: DataFrame, key: KeyLike) -> D
     Planned as a top-1 per partition, not a global sort.
     """
     cols = key_columns(key)
-    bad = reconcile_keys(source, target, key).filter(F.col("status") != OK)
-    return bad.orderBy(*[F.col(c).asc_nulls_last() for c in cols]).limit(1)
+    bad = pair_profiles(source, target, key).filter(F.col(STATUS) != OK)
+    first = bad.orderBy(*[c.asc_nulls_last() for c in named(cols)]).limit(1)
+    return first.select(
+        *named(cols), F.col(STATUS).alias("status"), F.col(N_SOURCE).alias("n_source"), F.col(N_TARGET).alias("n_target")
+    )
 
 
 def key_status_counts(source: DataFrame, target: DataFrame, key: KeyLike) -> DataFrame:
@@ -268,11 +279,11 @@ def key_status_counts(source: DataFrame, target: DataFrame, key: KeyLike) -> Dat
     prof = pair_profiles(source, target, key)
     aggs = []
     for st in KEY_STATUSES:
-        hit = F.col("status") == st
+        hit = F.col(STATUS) == st
         aggs += [
             F.count_if(hit).alias(f"{st}__k"),
-            F.coalesce(F.sum(F.when(hit, F.col("n_source"))), F.lit(0)).alias(f"{st}__s"),
-            F.coalesce(F.sum(F.when(hit, F.col("n_target"))), F.lit(0)).alias(f"{st}__t"),
+            F.coalesce(F.sum(F.when(hit, F.col(N_SOURCE))), F.lit(0)).alias(f"{st}__s"),
+            F.coalesce(F.sum(F.when(hit, F.col(N_TARGET))), F.lit(0)).alias(f"{st}__t"),
         ]
     wide = prof.agg(*aggs)
     stack = ", ".join(f"'{st}', `{st}__k`, `{st}__s`, `{st}__t`" for st in KEY_STATUSES)
@@ -295,7 +306,7 @@ def target_status_by_group(source: DataFrame, target: DataFrame, key: KeyLike, g
     """
     cols = key_columns(key)
     statuses = reconcile_keys(source, target, key).select(*[F.col(c).alias(f"__s_{c}") for c in cols], "status")
-    per_group = target.groupBy(*cols, F.col(group_col)).agg(F.count(F.lit(1)).alias("__n"))
+    per_group = target.groupBy(*named(cols), F.col(group_col)).agg(F.count(F.lit(1)).alias("__n"))
     # A NULL key part makes the row part of the one NULL key, which matches the null_key status row.
     cond = None
     for c in cols:
@@ -314,7 +325,7 @@ def latest_rows(df: DataFrame, key: KeyLike, order_col: str) -> DataFrame:
     """
     cols = df.columns
     keys = key_columns(key)
-    latest = df.filter(all_not_null(keys)).groupBy(*keys).agg(
+    latest = df.filter(all_not_null(keys)).groupBy(*named(keys)).agg(
         F.max(F.struct(F.col(order_col).alias("__order"), F.struct(*cols).alias("__row"))).alias("__m")
     )
     return latest.select("__m.__row.*").unionByName(df.filter(any_null(keys)))
@@ -329,7 +340,7 @@ def duplicate_keys(df: DataFrame, key: KeyLike) -> DataFrame:
     cols = key_columns(key)
     return (
         df.filter(all_not_null(cols))
-        .groupBy(*cols)
+        .groupBy(*named(cols))
         .agg(F.count(F.lit(1)).alias("n_rows"))
         .filter(F.col("n_rows") > 1)
     )
@@ -349,11 +360,11 @@ def duplicate_key_kinds(df: DataFrame, key: KeyLike, table_name: str) -> DataFra
     cols = key_columns(key)
     rest = [f for f in df.schema.fields if f.name not in cols]
     versioned = df.filter(all_not_null(cols)).select(
-        *cols, F.struct(*[canonical(F.col(f.name), f.dataType).alias(f.name) for f in rest]).alias("__row")
+        *named(cols), F.struct(*[canonical(F.col(f.name), f.dataType).alias(f.name) for f in rest]).alias("__row")
     )
-    per_version = versioned.groupBy(*cols, "__row").agg(F.count(F.lit(1)).alias("__n"))
+    per_version = versioned.groupBy(*named(cols), "__row").agg(F.count(F.lit(1)).alias("__n"))
     return (
-        per_version.groupBy(*cols)
+        per_version.groupBy(*named(cols))
         .agg(F.sum("__n").alias("n_rows"), F.count(F.lit(1)).alias("n_versions"))
         .filter(F.col("n_rows") > 1)
         .select(

@@ -18,8 +18,13 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from parity.functions.types import column, named
 from parity.operators.keys import (
+    N_ROWS,
+    N_SOURCE,
+    N_TARGET,
     OK,
+    STATUS,
     KeyLike,
     all_not_null,
     any_null,
@@ -38,7 +43,7 @@ def paired_rows(
     source_columns: Sequence[str],
     target_columns: Sequence[str],
 ) -> DataFrame:
-    """Keys present exactly once on each side, with structs ``source`` and ``target``."""
+    """Keys present exactly once on each side, with structs ``SOURCE_ROW`` and ``TARGET_ROW``."""
     return once_pairs(source, target, key, source_columns, target_columns)
 
 
@@ -55,8 +60,8 @@ def pair_rows(
     Each side is narrowed to the columns asked for before the join.
     """
     cols = key_columns(key)
-    s = source.select(*cols, *[F.col(c).alias(f"source_{c}") for c in source_columns])
-    t = target.select(*cols, *[F.col(c).alias(f"target_{c}") for c in target_columns])
+    s = source.select(*named(cols), *[column(c).alias(f"source_{c}") for c in source_columns])
+    t = target.select(*named(cols), *[column(c).alias(f"target_{c}") for c in target_columns])
     return s.join(t, on=cols, how="inner")
 
 
@@ -76,25 +81,25 @@ def smallest_keys(
     cols = key_columns(key)
     spark = source.sparkSession
     k = n * candidates
-    taken = source.select(*cols).filter(all_not_null(cols)).orderBy(*cols).limit(k).collect()
-    keys = spark.createDataFrame(list({tuple(r) for r in taken}), source.select(*cols).schema)
+    taken = source.select(*named(cols)).filter(all_not_null(cols)).orderBy(*named(cols)).limit(k).collect()
+    keys = spark.createDataFrame(list({tuple(r) for r in taken}), source.select(*named(cols)).schema)
 
     def counts(df: DataFrame, name: str) -> DataFrame:
-        hit = df.select(*cols).join(F.broadcast(keys), cols, "left_semi")
-        return hit.groupBy(*cols).agg(F.count(F.lit(1)).alias(name))
+        hit = df.select(*named(cols)).join(F.broadcast(keys), cols, "left_semi")
+        return hit.groupBy(*named(cols)).agg(F.count(F.lit(1)).alias(name))
 
     both = counts(source, "n_s").join(counts(target, "n_t"), cols, "inner")
     if once:
         both = both.filter((F.col("n_s") == 1) & (F.col("n_t") == 1))
-    chosen = both.select(*cols).orderBy(*cols).limit(n).collect()
+    chosen = both.select(*named(cols)).orderBy(*named(cols)).limit(n).collect()
     if len(chosen) == n or len(taken) < k:
         return chosen
-    prof = pair_profiles(source, target, key).filter(F.col(cols[0]).isNotNull())
+    prof = pair_profiles(source, target, key).filter(column(cols[0]).isNotNull())
     if once:
-        prof = prof.filter(F.col("status") == OK)
+        prof = prof.filter(F.col(STATUS) == OK)
     else:
-        prof = prof.filter((F.col("n_source") > 0) & (F.col("n_target") > 0))
-    return prof.select(*cols).orderBy(*cols).limit(n).collect()
+        prof = prof.filter((F.col(N_SOURCE) > 0) & (F.col(N_TARGET) > 0))
+    return prof.select(*named(cols)).orderBy(*named(cols)).limit(n).collect()
 
 
 def sample_pairs(
@@ -112,9 +117,9 @@ def sample_pairs(
     """
     cols = key_columns(key)
     chosen = smallest_keys(source, target, key, n, once=True)
-    keys = F.broadcast(source.sparkSession.createDataFrame(chosen, source.select(*cols).schema))
-    s = source.select(*cols, *[F.col(c).alias(f"source_{c}") for c in source_columns]).join(keys, cols, "left_semi")
-    t = target.select(*cols, *[F.col(c).alias(f"target_{c}") for c in target_columns]).join(keys, cols, "left_semi")
+    keys = F.broadcast(source.sparkSession.createDataFrame(chosen, source.select(*named(cols)).schema))
+    s = source.select(*named(cols), *[column(c).alias(f"source_{c}") for c in source_columns]).join(keys, cols, "left_semi")
+    t = target.select(*named(cols), *[column(c).alias(f"target_{c}") for c in target_columns]).join(keys, cols, "left_semi")
     return s.join(t, on=cols, how="inner")
 
 
@@ -124,7 +129,7 @@ def first_violation(violations: DataFrame, key: KeyLike, n: int = 1) -> DataFram
     Planned as a top-n per partition merged on one task, never a global sort.
     """
     cols = key_columns(key)
-    return violations.orderBy(*[F.col(c).asc_nulls_last() for c in cols]).limit(n)
+    return violations.orderBy(*[c.asc_nulls_last() for c in named(cols)]).limit(n)
 
 
 def side_stats(df: DataFrame, key: KeyLike, side: str) -> DataFrame:
@@ -135,7 +140,7 @@ def side_stats(df: DataFrame, key: KeyLike, side: str) -> DataFrame:
     """
     cols = key_columns(key)
     keyed = key_profile(df, key).select(
-        F.col("n").alias("__rows"), F.lit(0).alias("__nulls"), F.lit(1).alias("__keys")
+        F.col(N_ROWS).alias("__rows"), F.lit(0).alias("__nulls"), F.lit(1).alias("__keys")
     )
     nulls = df.filter(any_null(cols)).select(F.lit(1).alias("__rows"), F.lit(1).alias("__nulls"), F.lit(0).alias("__keys"))
     return keyed.unionByName(nulls).agg(

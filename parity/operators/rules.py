@@ -39,18 +39,11 @@ from parity.functions.collections import (
     rule_case,
 )
 from parity.functions.normalize import canonical, canonical_type
-from parity.functions.types import SchemaMismatch, comparison_type
-from parity.operators.keys import KeyLike, key_columns, once_pairs
+from parity.functions.types import SchemaMismatch, column, comparison_type, find_field, named
+from parity.operators.keys import SOURCE_ROW, TARGET_ROW, KeyLike, key_columns, once_pairs
 from parity.operators.pairs import paired_rows
 
 
-def _field(schema: T.StructType, name: str) -> T.StructField | None:
-    for f in schema.fields:
-        if f.name.lower() == name.lower():
-            return f
-    return None
-
-
 @dataclass(frozen=True)
 class RuleCheck:
     """A :class:`MigrationRule` resolved against the two schemas.
@@ -70,19 +63,19 @@ class RuleCheck:
 
     @classmethod
     def of(cls, rule: MigrationRule, source: T.StructType, target: T.StructType) -> "RuleCheck":
-        src = _field(source, rule.source_col)
+        src = find_field(source, rule.source_col)
         if src is None:
             raise SchemaMismatch(f"the source has no column {rule.source_col}")
         fields = element_fields(src.dataType)
         if not fields:
             raise SchemaMismatch(f"{rule.source_col} is not an array of records")
-        tgt = _field(target, rule.target_col)
+        tgt = find_field(target, rule.target_col)
         if tgt is None:
             raise SchemaMismatch(f"the target has no column {rule.target_col}")
         tfields = element_fields(tgt.dataType)
         if not tfields:
             raise SchemaMismatch(f"target {rule.target_col} is not an array of records")
-        carry = _field(source, rule.carry_col) if rule.carry_col else None
+        carry = find_field(source, rule.carry_col) if rule.carry_col else None
         derived = T.ArrayType(remapped_type(rule, fields, tfields), True)
         comparison_type(derived, tgt.dataType, rule.target_col)
         if carry is not None:
@@ -106,24 +99,24 @@ class RuleCheck:
     def target_columns(self) -> list[str]:
         return [self.target_col]
 
-    # Columns over a paired frame (structs ``source`` and ``target``) or,
+    # Columns over a paired frame (structs ``SOURCE_ROW`` and ``TARGET_ROW``) or,
     # with ``prefix=None``, over a plain source row.
     def _src(self, name: str, prefix: str | None) -> Column:
-        return F.col(name) if prefix is None else F.col(prefix).getField(name)
+        return column(name) if prefix is None else F.col(prefix).getField(name)
 
-    def income(self, prefix: str | None = "source") -> Column:
+    def income(self, prefix: str | None = SOURCE_ROW) -> Column:
         return self._src(self.source_col, prefix)
 
-    def carried(self, prefix: str | None = "source") -> Column | None:
+    def carried(self, prefix: str | None = SOURCE_ROW) -> Column | None:
         return self._src(self.carry_col, prefix) if self.carry_col else None
 
     def target(self) -> Column:
-        return F.col("target").getField(self.target_col)
+        return F.col(TARGET_ROW).getField(self.target_col)
 
-    def case(self, prefix: str | None = "source") -> Column:
+    def case(self, prefix: str | None = SOURCE_ROW) -> Column:
         return rule_case(self.carried(prefix), self.income(prefix), self.rule, self.source_fields)
 
-    def derived(self, prefix: str | None = "source") -> Column:
+    def derived(self, prefix: str | None = SOURCE_ROW) -> Column:
         """The qualifying source records renamed into target records."""
         tfields = element_fields(self.target_type)
         return remap_elements(
@@ -196,14 +189,14 @@ def check_migration(source: DataFrame, target: DataFrame, key: KeyLike, rule: Mi
     """Every key present once on each side with its case and verdict; ``ok`` is never NULL."""
     cols = key_columns(key)
     check, pairs = rule_pairs(source, target, key, rule)
-    cased = pairs.select(*cols, check.case().alias("rule_case"), "source", "target")
-    return cased.select(*cols, "rule_case", check.ok(F.col("rule_case")).alias("ok"))
+    cased = pairs.select(*named(cols), check.case().alias("rule_case"), SOURCE_ROW, TARGET_ROW)
+    return cased.select(*named(cols), "rule_case", check.ok(F.col("rule_case")).alias("ok"))
 
 
 def check_case(source: DataFrame, target: DataFrame, key: KeyLike, rule: MigrationRule, case: str) -> DataFrame:
     """Keys whose source row is in ``case``, with the verdict of that case's check."""
     cols = key_columns(key)
-    return check_migration(source, target, key, rule).filter(F.col("rule_case") == case).select(*cols, "ok")
+    return check_migration(source, target, key, rule).filter(F.col("rule_case") == case).select(*named(cols), "ok")
 
 
 def check_carried(source: DataFrame, target: DataFrame, key: KeyLike, rule: MigrationRule) -> DataFrame:
@@ -252,7 +245,7 @@ def rule_failures_by_target_column(
     cols = key_columns(key)
     check, pairs = rule_pairs(source, target, key, rule, extra_target=[group_col])
     cased = pairs.select(
-        *cols, F.col("target").getField(group_col).alias(group_col), check.case().alias("rule_case"), "source", "target"
+        *named(cols), F.col(TARGET_ROW).getField(group_col).alias(group_col), check.case().alias("rule_case"), SOURCE_ROW, TARGET_ROW
     )
     return (
         cased.select(group_col, "rule_case", check.ok(F.col("rule_case")).alias("ok"))
@@ -274,22 +267,22 @@ def assets_diff(source: DataFrame, target: DataFrame, key: KeyLike, rule: Migrat
     cols = key_columns(key)
     check = RuleCheck.of(rule, source.schema, target.schema)
     pairs = once_pairs(source, target, key, check.source_columns, check.target_columns)
-    cased = pairs.select(*cols, check.case().alias("rule_case"), "source", "target")
+    cased = pairs.select(*named(cols), check.case().alias("rule_case"), SOURCE_ROW, TARGET_ROW)
     failing = cased.filter(~check.ok(F.col("rule_case")))
     case = F.col("rule_case")
     tagged = F.concat(
         F.transform(check.expected_canonical(case), lambda r: F.struct(r.alias("rec"), F.lit(1).alias("e"), F.lit(0).alias("t"))),
         F.transform(check.target_canonical(case), lambda r: F.struct(r.alias("rec"), F.lit(0).alias("e"), F.lit(1).alias("t"))),
     )
-    exploded = failing.select(*cols, "rule_case", F.explode_outer(tagged).alias("__x"))
-    per_record = exploded.groupBy(*cols, "rule_case", F.col("__x.rec").alias("__rec")).agg(
+    exploded = failing.select(*named(cols), "rule_case", F.explode_outer(tagged).alias("__x"))
+    per_record = exploded.groupBy(*named(cols), "rule_case", F.col("__x.rec").alias("__rec")).agg(
         F.coalesce(F.sum("__x.e"), F.lit(0)).alias("__e"), F.coalesce(F.sum("__x.t"), F.lit(0)).alias("__t")
     )
-    per_key = per_record.groupBy(*cols, "rule_case").agg(
+    per_key = per_record.groupBy(*named(cols), "rule_case").agg(
         F.sum(F.greatest(F.col("__e") - F.col("__t"), F.lit(0))).cast("bigint").alias("n_missing"),
         F.sum(F.greatest(F.col("__t") - F.col("__e"), F.lit(0))).cast("bigint").alias("n_unexpected"),
     )
-    return per_key.select(*cols, "rule_case", "n_missing", "n_unexpected")
+    return per_key.select(*named(cols), "rule_case", "n_missing", "n_unexpected")
 
 
 def unchecked_rule_rows(source: DataFrame, target: DataFrame, key: KeyLike, rule: MigrationRule) -> DataFrame:
@@ -304,7 +297,7 @@ def unchecked_rule_rows(source: DataFrame, target: DataFrame, key: KeyLike, rule
     legacy = F.exists(check.income(), lambda e: qualifies(e, rule, check.source_fields, strict=False))
     no_carry = ~has_items(check.carried())
     return pairs.filter(no_carry & legacy.isNull()).select(
-        *cols, has_items(check.target()).alias("target_has_assets")
+        *named(cols), has_items(check.target()).alias("target_has_assets")
     )
 
 
@@ -312,11 +305,11 @@ def unchecked_rule_rows(source: DataFrame, target: DataFrame, key: KeyLike, rule
 
 
 def _source_check(source: DataFrame, rule: MigrationRule) -> RuleCheck:
-    src = _field(source.schema, rule.source_col)
+    src = find_field(source.schema, rule.source_col)
     if src is None:
         raise SchemaMismatch(f"the source has no column {rule.source_col}")
     fields = element_fields(src.dataType)
-    carry = _field(source.schema, rule.carry_col) if rule.carry_col else None
+    carry = find_field(source.schema, rule.carry_col) if rule.carry_col else None
     tfields = {new: fields.get(old, T.StringType()) for old, new in rule.field_map}
     ttype = T.ArrayType(T.StructType([T.StructField(n, t, True) for n, t in tfields.items()]), True)
     return RuleCheck(
@@ -334,21 +327,21 @@ def _source_check(source: DataFrame, rule: MigrationRule) -> RuleCheck:
 def classify_rows(source: DataFrame, key: KeyLike, rule: MigrationRule) -> DataFrame:
     """Every source row (repeats kept) with the case that decides its target array."""
     check = _source_check(source, rule)
-    return source.select(*key_columns(key), check.case(prefix=None).alias("rule_case"))
+    return source.select(*named(key_columns(key)), check.case(prefix=None).alias("rule_case"))
 
 
 def has_items_rows(source: DataFrame, key: KeyLike, column: str, alias: str) -> DataFrame:
     """Every row with whether ``column`` holds at least one element; never NULL."""
-    present = _field(source.schema, column)
+    present = find_field(source.schema, column)
     col = F.col(present.name) if present is not None else None
-    return source.select(*key_columns(key), has_items(col).alias(alias))
+    return source.select(*named(key_columns(key)), has_items(col).alias(alias))
 
 
 def has_qualifying_rows(source: DataFrame, key: KeyLike, rule: MigrationRule) -> DataFrame:
     """Every row with whether any source record qualifies; never NULL."""
     check = _source_check(source, rule)
     return source.select(
-        *key_columns(key), has_qualifying(check.income(None), rule, check.source_fields).alias("has_qualifying")
+        *named(key_columns(key)), has_qualifying(check.income(None), rule, check.source_fields).alias("has_qualifying")
     )
 
 
@@ -357,7 +350,7 @@ def qualifying_counts(source: DataFrame, key: KeyLike, rule: MigrationRule) -> D
     check = _source_check(source, rule)
     income = check.income(None)
     return source.select(
-        *key_columns(key),
+        *named(key_columns(key)),
         F.when(income.isNull(), F.lit(None).cast("int")).otherwise(F.size(income)).alias("n_income"),
         count_qualifying(income, rule, check.source_fields).cast("int").alias("n_qualifying"),
     )
@@ -367,16 +360,16 @@ def qualifying_records(source: DataFrame, key: KeyLike, rule: MigrationRule) ->
     """One row per qualifying record of every source row, with the record's fields."""
     check = _source_check(source, rule)
     names = list(check.source_fields)
-    recs = source.select(*key_columns(key), F.explode(filter_qualifying(check.income(None), rule, check.source_fields)).alias("__r"))
-    return recs.select(*key_columns(key), *[F.col("__r").getField(n).alias(n) for n in names])
+    recs = source.select(*named(key_columns(key)), F.explode(filter_qualifying(check.income(None), rule, check.source_fields)).alias("__r"))
+    return recs.select(*named(key_columns(key)), *[F.col("__r").getField(n).alias(n) for n in names])
 
 
 def remapped_records(source: DataFrame, key: KeyLike, rule: MigrationRule) -> DataFrame:
     """One row per non-NULL source record, renamed into a target record."""
     check = _source_check(source, rule)
     remapped = remap_elements(check.income(None), rule, check.source_fields)
-    recs = source.select(*key_columns(key), F.explode(remapped).alias("__r")).filter(F.col("__r").isNotNull())
-    return recs.select(*key_columns(key), *[F.col("__r").getField(new).alias(new) for _, new in rule.field_map])
+    recs = source.select(*named(key_columns(key)), F.explode(remapped).alias("__r")).filter(F.col("__r").isNotNull())
+    return recs.select(*named(key_columns(key)), *[F.col("__r").getField(new).alias(new) for _, new in rule.field_map])
 
 
 def rule_input_rows(source: DataFrame, target: DataFrame, key: KeyLike, rule: MigrationRule) -> DataFrame:
@@ -387,13 +380,13 @@ def rule_input_rows(source: DataFrame, target: DataFrame, key: KeyLike, rule: Mi
     cols = key_columns(key)
 
     def count(df: DataFrame, name: str | None) -> Column:
-        f = _field(df.schema, name) if name else None
+        f = find_field(df.schema, name) if name else None
         if f is None:
             return F.lit(None).cast("int")
         return F.when(F.col(f.name).isNull(), F.lit(None).cast("int")).otherwise(F.size(F.col(f.name)))
 
-    s = source.select(F.lit("source").alias("side"), *cols, count(source, rule.source_col).alias("n_income"),
+    s = source.select(F.lit("source").alias("side"), *named(cols), count(source, rule.source_col).alias("n_income"),
                       count(source, rule.carry_col).alias("n_assets"))
-    t = target.select(F.lit("target").alias("side"), *cols, F.lit(None).cast("int").alias("n_income"),
+    t = target.select(F.lit("target").alias("side"), *named(cols), F.lit(None).cast("int").alias("n_income"),
                       count(target, rule.target_col).alias("n_assets"))
     return s.unionByName(t)

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from parity.functions.types import SchemaMismatch, comparable, nested_fields, short_type
+from parity.functions.types import SchemaMismatch, comparable, named, nested_fields, short_type
 from parity.operators.keys import KeyLike, key_columns
 
 KEY, EXCLUDED, SOURCE_ONLY, TARGET_ONLY, SHARED, TYPE_ERROR = (
@@ -102,8 +102,8 @@ def align_columns(
     cols = key_columns(key)
     pairs = shared_columns(source.schema, target.schema, key, exclude)
     return (
-        source.select(*cols, *[p.source_name for p in pairs]),
-        target.select(*cols, *[p.target_name for p in pairs]),
+        source.select(*named([*cols, *[p.source_name for p in pairs]])),
+        target.select(*named([*cols, *[p.target_name for p in pairs]])),
     )
 
 
@@ -130,7 +130,7 @@ def narrow_pair(
                 chosen.append(have[c.lower()])
             elif c not in optional:
                 raise SchemaMismatch(f"{side} has no column {c}")
-        return df.select(*cols, *chosen)
+        return df.select(*named([*cols, *chosen]))
 
     return pick(source, source_columns, "source"), pick(target, target_columns, "target")
 

@@ -15,15 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from parity.plans import accounts, positions
 from parity.sources.storage import file_version, job_folder
 from parity.sources.tables import MigrationFolder
-from parity.streaming.reconcile import (
-    compact_key_counts,
-    compact_rule_state,
-    key_status_view,
-    rule_verdict_view,
-    start_key_counts,
-    start_rule_state,
-    table_stream,
-)
+from parity.streaming.reconcile import key_status_view, rule_verdict_view, start_target_state, table_stream
 
 
 def stream_position_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,10 +25,8 @@ def stream_position_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     path = folder.path("migrated_positions")
     schema = spark.read.parquet(path).schema
     work = job_folder(spark, "stream_position_keys", path, file_version(spark, path))
-    query = start_key_counts(table_stream(spark, path, schema), positions.KEY, work)
-    query.awaitTermination()
-    compact_key_counts(spark, schema, positions.KEY, work)
-    return key_status_view(spark, source, schema, positions.KEY, work)
+    start_target_state(table_stream(spark, path, schema), positions.KEY, work).awaitTermination()
+    return key_status_view(spark, source, positions.KEY, work)
 
 
 def stream_account_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +36,5 @@ def stream_account_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFram
     path = folder.path("migrated_accounts")
     schema = spark.read.parquet(path).schema
     work = job_folder(spark, "stream_account_rules", path, file_version(spark, path))
-    query = start_rule_state(table_stream(spark, path, schema), accounts.KEY, [accounts.RULE.target_col], work)
-    query.awaitTermination()
-    compact_rule_state(spark, source, schema, accounts.KEY, accounts.RULE, work)
+    start_target_state(table_stream(spark, path, schema), accounts.KEY, work, [accounts.RULE.target_col]).awaitTermination()
     return rule_verdict_view(spark, source, schema, accounts.KEY, accounts.RULE, work)

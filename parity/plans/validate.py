@@ -35,9 +35,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from parity.functions.collections import MigrationRule
-from parity.functions.types import SchemaMismatch
+from parity.functions.types import SchemaMismatch, named
 from parity.operators.content import ContentCheck
-from parity.operators.keys import OK, KeyLike, key_columns, once_pairs, pair_profiles
+from parity.operators.keys import OK, SOURCE_ROW, STATUS, TARGET_ROW, KeyLike, key_columns, once_pairs, pair_profiles
 from parity.operators.pairs import co_partition
 from parity.operators.rules import RuleCheck
 from parity.operators.schema import SOURCE_ONLY, TARGET_ONLY, align_schemas
@@ -126,8 +126,6 @@ class Plan:
         have_t = {f.name.lower() for f in target.schema.fields}
         missing = [c for c in cols if c.lower() not in have_s or c.lower() not in have_t]
         if missing:
-            from parity.functions.types import SchemaMismatch
-
             raise SchemaMismatch(f"key columns missing: {', '.join(missing)}")
         checks = tuple(RuleCheck.of(r, source.schema, target.schema) for r in rules)
         rule_cols = [c for r in checks for c in (*r.source_columns, *r.target_columns)]
@@ -164,7 +162,7 @@ class Plan:
 
 def _key_stage(source: DataFrame, target: DataFrame, key: KeyLike) -> StageResult:
     prof = pair_profiles(source, target, key)
-    row = prof.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("status") != OK).alias("bad")).first()
+    row = prof.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col(STATUS) != OK).alias("bad")).first()
     return StageResult.of("keys", row["n"], row["bad"])
 
 
@@ -179,7 +177,7 @@ def _run_fail_fast(plan: Plan, source: DataFrame, target: DataFrame) -> list[Sta
         later = [StageResult.skipped("content")] + ([StageResult.skipped("rules")] if plan.rules else [])
         return [keys, *later]
     paired = once_pairs(source, target, list(plan.key), plan.source_columns, plan.target_columns)
-    paired = paired.select("source", "target").persist(StorageLevel.MEMORY_AND_DISK)
+    paired = paired.select(SOURCE_ROW, TARGET_ROW).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         try:
             content = _content_stage(paired, plan)
@@ -207,7 +205,7 @@ def _run_fail_fast(plan: Plan, source: DataFrame, target: DataFrame) -> list[Sta
 
 
 def _run_all(plan: Plan, source: DataFrame, target: DataFrame) -> list[StageResult]:
-    ok = F.col("status") == OK
+    ok = F.col(STATUS) == OK
 
     def counts(prof: DataFrame) -> list:
         return [
@@ -321,21 +319,21 @@ def violations(
     plan = Plan.of(source, target, key, rules, exclude)
     cols = list(plan.key)
     prof = pair_profiles(source, target, cols, plan.source_columns, plan.target_columns)
-    ok = F.col("status") == OK
+    ok = F.col(STATUS) == OK
 
     def entry(stage: str, detail: F.Column) -> F.Column:
         return F.struct(F.lit(stage).alias("stage"), detail.alias("detail"))
 
     differing = plan.content.differing()
     entries = [
-        F.when(~ok, entry("keys", F.col("status"))),
+        F.when(~ok, entry("keys", F.col(STATUS))),
         F.when(ok & (F.size(differing) > 0), entry("content", F.array_join(differing, ","))),
     ]
     for r in plan.rules:
         case = r.case()
         entries.append(F.when(ok & ~r.ok(case), entry("rules", case)))
-    exploded = prof.select(*cols, F.explode(F.array_compact(F.array(*entries))).alias("__v"))
-    return exploded.select(*cols, "__v.stage", "__v.detail")
+    exploded = prof.select(*named(cols), F.explode(F.array_compact(F.array(*entries))).alias("__v"))
+    return exploded.select(*named(cols), "__v.stage", "__v.detail")
 
 
 @dataclass(frozen=True)

@@ -31,7 +31,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 # Layout of the state kept under job folders; a new layout starts from fresh
 # folders instead of resuming state written in an older one.
-STATE_LAYOUT = "3"
+STATE_LAYOUT = "4"
 
 
 def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:

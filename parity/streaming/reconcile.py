@@ -2,22 +2,21 @@
 
 The source is a static table; the target arrives as a stream of Parquet
 files.  A streaming aggregation keeps, per target key, its row count (and,
-for rule checks, its row) in Spark's fault-tolerant state store, and writes
-each trigger's changed keys to an update log (see
-:mod:`parity.streaming.updates`).  The current result is read at any time by
-joining the static source profile with the latest state of each key, so
-late re-deliveries and repeated rows update statuses as they arrive: a key
-that receives a second target row turns from ``ok`` into ``duplicate``.
-
-Progress lives under one work folder on shared storage: ``checkpoint`` for
-Spark's offsets and state, ``updates`` for the log.  A query restarted on
-the same folder resumes where it stopped, and arrival order and trigger
-sizes do not change the final result.
+for rule checks, its row) in Spark's fault-tolerant state store.  The current
+result is read at any time by joining the static source profile with that
+state, so late re-deliveries and repeated rows update statuses as they
+arrive: a key that receives a second target row turns from ``ok`` into
+``duplicate``.
+
+Progress and state live in one checkpoint folder on shared storage.  A query
+restarted on the same folder resumes where it stopped, and arrival order and
+trigger sizes do not change the final result.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,19 +24,26 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from parity.functions.collections import MigrationRule
+from parity.functions.types import named
 from parity.operators.keys import (
+    N_ROWS,
+    N_SOURCE,
+    N_TARGET,
     OK,
+    SOURCE_ROW,
+    STATUS,
+    TARGET_ROW,
     KeyLike,
     all_not_null,
     any_null,
     combine_profiles,
     key_columns,
+    key_exprs,
     key_profile,
     key_types,
     with_null_key,
 )
 from parity.operators.rules import RuleCheck, rule_verdicts
-from parity.streaming.updates import compact, current_state, update_writer
 
 
 def table_stream(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -62,94 +68,55 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
-def _start(agg: DataFrame, work_dir: str, name: str, available_now: bool, processing_time: str | None) -> StreamingQuery:
-    writer = (
-        agg.writeStream.outputMode("update")
-        .foreachBatch(update_writer(os.path.join(work_dir, "updates")))
-        .option("checkpointLocation", os.path.join(work_dir, "checkpoint"))
-        .queryName(name)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")
-    return writer.start()
-
-
-def start_key_counts(
+def start_target_state(
     target: DataFrame,
     key: KeyLike,
     work_dir: str,
+    columns: Sequence[str] = (),
     available_now: bool = True,
-    processing_time: str | None = None,
+    processing_time: str = "1 minute",
 ) -> StreamingQuery:
-    """Start counting target rows per key from a streaming ``target`` (NULL keys included)."""
-    agg = target.groupBy(*key_columns(key)).agg(F.count(F.lit(1)).alias("n"))
-    return _start(agg, work_dir, "target_key_counts", available_now, processing_time)
+    """Start counting the rows of each key of a streaming ``target`` (NULL keys included).
 
+    With ``columns``, a row of each key is kept too, as rule checks need.
+    """
+    aggs = [F.count(F.lit(1))]
+    if columns:
+        aggs.append(F.max(F.struct(*named(columns))))
+    state = target.groupBy(*named(key_columns(key))).agg(*aggs)
+    writer = state.writeStream.outputMode("update").format("noop").option("checkpointLocation", work_dir)
+    trigger = {"availableNow": True} if available_now else {"processingTime": processing_time}
+    return writer.trigger(**trigger).start()
 
-def _count_schema(target_schema: T.StructType, key: KeyLike) -> T.StructType:
-    return T.StructType(
-        [T.StructField(c, target_schema[c].dataType) for c in key_columns(key)] + [T.StructField("n", T.LongType())]
-    )
 
+def target_state(spark: SparkSession, work_dir: str) -> DataFrame:
+    """Each target key seen so far with ``N_ROWS`` and, where it is kept, ``TARGET_ROW``.
 
-def compact_key_counts(
-    spark: SparkSession, target_schema: T.StructType, key: KeyLike, work_dir: str, min_batches: int = 16
-) -> bool:
-    """Snapshot the target key counts so later reads skip the batches before it."""
-    return compact(
-        spark, os.path.join(work_dir, "updates"), key_columns(key), ["n"], _count_schema(target_schema, key), min_batches
-    )
+    Reads the state store as of the last finished trigger, at least one of
+    which must have run.
+    """
+    state = spark.read.format("statestore").load(work_dir)
+    kept = zip(state.schema["value"].dataType.names, (N_ROWS, TARGET_ROW))
+    return state.select("key.*", *[F.col("value").getField(stored).alias(name) for stored, name in kept])
 
 
-def key_status_view(
-    spark: SparkSession, source: DataFrame, target_schema: T.StructType, key: KeyLike, work_dir: str
-) -> DataFrame:
+def key_status_view(spark: SparkSession, source: DataFrame, key: KeyLike, work_dir: str) -> DataFrame:
     """Every key value over the static source and the target seen so far, with status and counts."""
     cols = key_columns(key)
-    state = current_state(spark, os.path.join(work_dir, "updates"), cols, ["n"], _count_schema(target_schema, key))
-    s = key_profile(source, key, types=key_types(key, source, state))
-    main = combine_profiles(s, state.filter(all_not_null(cols)), key)
-    src_nulls = source.filter(any_null(cols)).select(F.lit(1).cast("bigint").alias("__s"), F.lit(0).cast("bigint").alias("__t"))
-    tgt_nulls = state.filter(any_null(cols)).select(F.lit(0).cast("bigint").alias("__s"), F.col("n").alias("__t"))
-    nulls = src_nulls.unionByName(tgt_nulls).agg(
-        F.sum("__s").cast("bigint").alias("n_source"), F.sum("__t").cast("bigint").alias("n_target")
+    state = target_state(spark, work_dir)
+    types = key_types(key, source, state)
+    seen = state.filter(all_not_null(cols)).select(*key_exprs(state, key, types), N_ROWS)
+    main = combine_profiles(key_profile(source, key, types=types), seen, key)
+    zero, one = F.lit(0).cast("bigint"), F.lit(1).cast("bigint")
+    nulls = (
+        source.filter(any_null(cols)).select(one.alias(N_SOURCE), zero.alias(N_TARGET))
+        .unionByName(state.filter(any_null(cols)).select(zero.alias(N_SOURCE), F.col(N_ROWS).alias(N_TARGET)))
+        .agg(F.sum(N_SOURCE).alias(N_SOURCE), F.sum(N_TARGET).alias(N_TARGET))
     )
-    rows = with_null_key(main, nulls.filter(F.col("n_source").isNotNull()), key)
-    return rows.select(*cols, "status", "n_source", "n_target")
-
-
-def start_rule_state(
-    target: DataFrame,
-    key: KeyLike,
-    columns: list[str],
-    work_dir: str,
-    available_now: bool = True,
-    processing_time: str | None = None,
-) -> StreamingQuery:
-    """Start keeping, per target key, its row count and (for single-row keys) its row."""
-    agg = target.groupBy(*key_columns(key)).agg(
-        F.count(F.lit(1)).alias("n"), F.max(F.struct(*[F.col(c) for c in columns])).alias("row")
+    rows = with_null_key(main, nulls.filter(F.col(N_SOURCE).isNotNull()), key)
+    return rows.select(
+        *named(cols), F.col(STATUS).alias("status"), F.col(N_SOURCE).alias("n_source"), F.col(N_TARGET).alias("n_target")
     )
-    return _start(agg, work_dir, "target_rule_state", available_now, processing_time)
-
-
-def _rule_schema(target_schema: T.StructType, key: KeyLike, check: RuleCheck) -> T.StructType:
-    row_type = T.StructType([T.StructField(c, target_schema[c].dataType) for c in check.target_columns])
-    return T.StructType([*_count_schema(target_schema, key).fields, T.StructField("row", row_type)])
-
-
-def compact_rule_state(
-    spark: SparkSession,
-    source: DataFrame,
-    target_schema: T.StructType,
-    key: KeyLike,
-    rule: MigrationRule,
-    work_dir: str,
-    min_batches: int = 16,
-) -> bool:
-    """Snapshot the target rule state so later reads skip the batches before it."""
-    check = RuleCheck.of(rule, source.schema, target_schema)
-    schema = _rule_schema(target_schema, key, check)
-    return compact(spark, os.path.join(work_dir, "updates"), key_columns(key), ["n", "row"], schema, min_batches)
 
 
 def rule_verdict_view(
@@ -163,13 +130,10 @@ def rule_verdict_view(
     """Rule verdicts per case over keys present once in the source and once in the target so far."""
     cols = key_columns(key)
     check = RuleCheck.of(rule, source.schema, target_schema)
-    state = current_state(
-        spark, os.path.join(work_dir, "updates"), cols, ["n", "row"], _rule_schema(target_schema, key, check)
-    )
+    state = target_state(spark, work_dir)
     types = key_types(key, source, state)
-    s = key_profile(source, key, check.source_columns, "row", types)
-    t = state.filter(all_not_null(cols))
-    paired = combine_profiles(s, t, key, "row", "row").filter(F.col("status") == OK)
-    cased = paired.select(*cols, check.case().alias("rule_case"), "source", "target")
-    checked = cased.select(*cols, "rule_case", check.ok(F.col("rule_case")).alias("ok"))
-    return rule_verdicts(checked)
+    s = key_profile(source, key, check.source_columns, SOURCE_ROW, types)
+    t = state.filter(all_not_null(cols)).select(*key_exprs(state, key, types), N_ROWS, TARGET_ROW)
+    paired = combine_profiles(s, t, key, SOURCE_ROW, TARGET_ROW).filter(F.col(STATUS) == OK)
+    cased = paired.select(check.case().alias("rule_case"), SOURCE_ROW, TARGET_ROW)
+    return rule_verdicts(cased.select("rule_case", check.ok(F.col("rule_case")).alias("ok")))

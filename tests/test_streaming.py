@@ -5,20 +5,14 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from parity import INCOME_TO_ASSETS
 from parity.operators.keys import reconcile_keys
 from parity.operators.rules import check_migration, rule_verdicts
-from parity.streaming.reconcile import (
-    compact_key_counts,
-    compact_rule_state,
-    key_status_view,
-    rule_verdict_view,
-    start_key_counts,
-    start_rule_state,
-    table_stream,
-)
+from parity.plans.streams import stream_position_keys
+from parity.streaming.reconcile import key_status_view, rule_verdict_view, start_target_state, table_stream
 
 
 def _split_into_files(spark, df, order_col, parts, folder, descending=False):
@@ -63,19 +57,16 @@ def test_position_keys_stream_matches_batch_with_restart(spark, small_dir):
         os.makedirs(inbox)
         paths = _split_into_files(spark, target, "loaded_at", 4, staged, descending)
         _arrive(paths, inbox, 2)
-        start_key_counts(table_stream(spark, inbox, target.schema, 1), "position_id", work).awaitTermination()
-        partial = key_status_view(spark, source, target.schema, "position_id", work)
+        start_target_state(table_stream(spark, inbox, target.schema, 1), "position_id", work).awaitTermination()
+        partial = key_status_view(spark, source, "position_id", work)
         assert partial.filter("status = 'extra'").count() <= len(expected)
         # Restart on the same work folder after the rest of the target has arrived.
         _arrive(paths, inbox, 4)
-        start_key_counts(table_stream(spark, inbox, target.schema, 1), "position_id", work).awaitTermination()
-        assert _rows(key_status_view(spark, source, target.schema, "position_id", work)) == expected
+        start_target_state(table_stream(spark, inbox, target.schema, 1), "position_id", work).awaitTermination()
+        assert _rows(key_status_view(spark, source, "position_id", work)) == expected
         # A run with nothing new changes nothing and counts nothing twice.
-        start_key_counts(table_stream(spark, inbox, target.schema, 1), "position_id", work).awaitTermination()
-        assert _rows(key_status_view(spark, source, target.schema, "position_id", work)) == expected
-        # A snapshot of the state reads the same.
-        assert compact_key_counts(spark, target.schema, "position_id", work, min_batches=1)
-        assert _rows(key_status_view(spark, source, target.schema, "position_id", work)) == expected
+        start_target_state(table_stream(spark, inbox, target.schema, 1), "position_id", work).awaitTermination()
+        assert _rows(key_status_view(spark, source, "position_id", work)) == expected
 
 
 def test_rule_verdict_stream_matches_batch(spark, odd_dir):
@@ -88,8 +79,17 @@ def test_rule_verdict_stream_matches_batch(spark, odd_dir):
     paths = _split_into_files(spark, target, "migrated_at", 3, staged)
     for upto in (1, 3):
         _arrive(paths, inbox, upto)
-        start_rule_state(table_stream(spark, inbox, target.schema, 1), "ACCT_ID", ["assets"], work).awaitTermination()
+        start_target_state(table_stream(spark, inbox, target.schema, 1), "ACCT_ID", work, ["assets"]).awaitTermination()
     got = _rows(rule_verdict_view(spark, source, target.schema, "ACCT_ID", INCOME_TO_ASSETS, work))
     assert got == expected
-    assert compact_rule_state(spark, source, target.schema, "ACCT_ID", INCOME_TO_ASSETS, work, min_batches=1)
-    assert _rows(rule_verdict_view(spark, source, target.schema, "ACCT_ID", INCOME_TO_ASSETS, work)) == expected
+
+
+def test_rewritten_table_gives_the_batch_result(spark, small_dir, tmp_path):
+    """The job reads a rewritten file afresh instead of adding it to the rows it has seen."""
+    source = spark.read.parquet(os.path.join(small_dir, "legacy_positions.parquet"))
+    target = pq.read_table(os.path.join(small_dir, "migrated_positions.parquet"))
+    pq.write_table(pq.read_table(os.path.join(small_dir, "legacy_positions.parquet")), tmp_path / "legacy_positions.parquet")
+    for rows in (target.slice(0, 300), target):
+        pq.write_table(rows, tmp_path / "migrated_positions.parquet")
+        now = spark.read.parquet(str(tmp_path / "migrated_positions.parquet"))
+        assert _rows(stream_position_keys(spark, str(tmp_path))) == _rows(reconcile_keys(source, now, "position_id"))
