@@ -16,8 +16,8 @@ import argparse
 import sys
 
 from parity.functions.collections import INCOME_TO_ASSETS
-from parity.plans.validate import COMPAT, STRICT, validate, violations
-from parity.sources.export import write_violations
+from parity.plans.validate import COMPAT, STRICT, validate
+from parity.sources.export import write_run
 from parity.sources.tables import load_pair
 
 RULES = {"income_to_assets": INCOME_TO_ASSETS}
@@ -37,6 +37,8 @@ def main(argv: list[str] | None = None) -> int:
     v.add_argument("--partitions", type=int, default=0, help="co-partition both tables by key first")
     v.add_argument("--violations", help="write failing keys per stage as Parquet under this folder")
     args = parser.parse_args(argv)
+    if args.compat and args.violations:
+        parser.error("--violations lists strict violations and cannot go with --compat")
 
     from pyspark.sql import SparkSession
 
@@ -57,8 +59,7 @@ def main(argv: list[str] | None = None) -> int:
         print(f"{s.stage:8} {s.status:10} checked={s.n_checked} failed={s.n_failed}")
     print(f"elapsed {report.elapsed_seconds:.1f}s; not compared: {report.ignored_columns}")
     if args.violations:
-        found = violations(source, target, args.key, rule_list, args.exclude)
-        written = write_violations(found, args.violations)
+        written = write_run(report.violations, args.violations)
         print(f"{written.count()} violations written under {args.violations}")
     return 0 if report.passed else 1
 

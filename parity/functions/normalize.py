@@ -20,7 +20,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from parity.functions.types import comparison_type
+from parity.functions.types import comparison_type, find_field
 
 
 def canonical_type(ctype: T.DataType) -> T.DataType:
@@ -88,6 +88,22 @@ def canonical(col: Column, dtype: T.DataType, ctype: T.DataType | None = None) -
     return col.cast(ctype)
 
 
+def conform(col: Column, dtype: T.DataType, like: T.DataType) -> Column:
+    """``col`` (of type ``dtype``) with only the struct fields that ``like`` has, in its order, at every depth.
+
+    Values are kept unchanged; NULL structs stay NULL.
+    """
+    if dtype == like:
+        return col
+    if isinstance(dtype, T.StructType) and isinstance(like, T.StructType):
+        shared = [(find_field(dtype, f.name), f) for f in like.fields]
+        parts = [conform(col.getField(own.name), own.dataType, f.dataType).alias(f.name) for own, f in shared if own]
+        return F.when(col.isNotNull(), F.struct(*parts))
+    if isinstance(dtype, T.ArrayType) and isinstance(like, T.ArrayType):
+        return F.transform(col, lambda e: conform(e, dtype.elementType, like.elementType))
+    return col
+
+
 def match(a: Column, a_type: T.DataType, b: Column, b_type: T.DataType) -> Column:
     """True when both values are NULL or equal in canonical form; never NULL.
 

@@ -24,13 +24,17 @@ from parity.operators.keys import (
     N_SOURCE,
     N_TARGET,
     OK,
+    SOURCE_ROW,
     STATUS,
+    TARGET_ROW,
     KeyLike,
     all_not_null,
     any_null,
     key_columns,
+    key_exprs,
     key_partitioning,
     key_profile,
+    key_types,
     once_pairs,
     pair_profiles,
 )
@@ -47,6 +51,20 @@ def paired_rows(
     return once_pairs(source, target, key, source_columns, target_columns)
 
 
+def join_rows(
+    source: DataFrame,
+    target: DataFrame,
+    key: KeyLike,
+    source_columns: Sequence[str],
+    target_columns: Sequence[str],
+) -> DataFrame:
+    """:func:`paired_rows` for tables known to hold every key once on each side: a plain join."""
+    types = key_types(key, source, target)
+    s = source.select(*key_exprs(source, key, types), F.struct(*named(source_columns)).alias(SOURCE_ROW))
+    t = target.select(*key_exprs(target, key, types), F.struct(*named(target_columns)).alias(TARGET_ROW))
+    return s.join(t, key_columns(key), "inner")
+
+
 def pair_rows(
     source: DataFrame,
     target: DataFrame,

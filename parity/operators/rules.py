@@ -38,7 +38,7 @@ from parity.functions.collections import (
     remapped_type,
     rule_case,
 )
-from parity.functions.normalize import canonical, canonical_type
+from parity.functions.normalize import canonical, canonical_type, conform
 from parity.functions.types import SchemaMismatch, column, comparison_type, find_field, named
 from parity.operators.keys import SOURCE_ROW, TARGET_ROW, KeyLike, key_columns, once_pairs
 from parity.operators.pairs import paired_rows
@@ -153,6 +153,14 @@ class RuleCheck:
             out = F.when(case == CARRY, self.carried_ok()).otherwise(out)
         return F.coalesce(out, F.lit(False))
 
+    def expected(self, prefix: str | None = SOURCE_ROW) -> Column:
+        """The records the target should hold, laid out as the carried ones where there are any; NULL for none."""
+        case = self.case(prefix)
+        if not self.carry_col:
+            return F.when(case == DERIVE, self.derived(prefix))
+        derived = conform(self.derived(prefix), self.derived_type, self.carry_type)
+        return F.when(case == CARRY, self.carried(prefix)).when(case == DERIVE, derived)
+
     def expected_canonical(self, case: Column) -> Column:
         """Expected target records in canonical form (empty array for ``empty``)."""
         dctype = self._derive_ctype()

@@ -12,7 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from parity.functions.types import SchemaMismatch, comparable, named, nested_fields, short_type
+from parity.functions.normalize import conform
+from parity.functions.types import SchemaMismatch, column, comparable, find_field, named, nested_fields, short_type
 from parity.operators.keys import KeyLike, key_columns
 
 KEY, EXCLUDED, SOURCE_ONLY, TARGET_ONLY, SHARED, TYPE_ERROR = (
@@ -107,6 +108,15 @@ def align_columns(
     )
 
 
+def without_added_fields(source: DataFrame, target: DataFrame) -> DataFrame:
+    """The target without struct fields, at any depth, that the source's column of that name lacks."""
+    cols = []
+    for f in target.schema.fields:
+        own = find_field(source.schema, f.name)
+        cols.append(conform(column(f.name), f.dataType, own.dataType).alias(f.name) if own else column(f.name))
+    return target.select(*cols)
+
+
 def narrow_pair(
     source: DataFrame,
     target: DataFrame,
@@ -216,4 +226,5 @@ __all__ = [
     "nested_field_report",
     "nested_field_rows",
     "shared_columns",
+    "without_added_fields",
 ]

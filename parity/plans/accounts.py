@@ -16,7 +16,7 @@ from parity.functions.normalize import canonical_json
 from parity.operators import content, keys, legacy, probe, rules, schema
 from parity.operators.pairs import side_stats
 from parity.plans.validate import validate, violations
-from parity.sources.export import write_violations
+from parity.sources.export import write_run
 from parity.sources.storage import job_folder
 from parity.sources.tables import MigrationFolder, load_pair
 
@@ -251,7 +251,7 @@ def export_account_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every account violation as Parquet partitioned by stage and read the run back."""
     src, tgt = _pair(spark, data_dir)
     out = job_folder(spark, "account_violations", data_dir)
-    written = write_violations(account_violations(src, tgt), out, partition_by="stage")
+    written = write_run(account_violations(src, tgt), out, partition_by="stage")
     return written.select(KEY, "stage", "detail")
 
 

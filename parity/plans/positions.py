@@ -10,8 +10,10 @@ never on the account alone.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from parity.operators import content, estimate, keys, legacy, pairs
+from parity.operators.key_candidates import key_candidates
 from parity.plans.validate import validate
 from parity.sources.tables import MigrationFolder
 
@@ -131,3 +133,77 @@ def validate_positions_latest_delivery(spark: SparkSession, data_dir: str) -> Da
     src, tgt = _pair(spark, data_dir)
     latest = keys.latest_rows(tgt, KEY, "loaded_at")
     return validate(src, latest, KEY, fail_fast=False).summary(spark)
+
+
+def position_key_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each column, and each pair of columns, identifies positions on both sides."""
+    return key_candidates(*_pair(spark, data_dir))
+
+
+def instrument_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and units held per instrument before and after migration, and whether the units agree.
+
+    Every row counts, repeated and re-delivered ones too, as both systems
+    report them.
+    """
+    src, tgt = _pair(spark, data_dir)
+    units = tgt.schema["quantity"].dataType
+    none, one = F.lit(0).cast("bigint"), F.lit(1).cast("bigint")
+    nothing, quantity = F.lit(0).cast(units), F.coalesce(F.col("quantity").cast(units), F.lit(0).cast(units))
+    rows = src.select("instrument", one.alias("s"), none.alias("t"), quantity.alias("su"), nothing.alias("tu")).unionByName(
+        tgt.select("instrument", none.alias("s"), one.alias("t"), nothing.alias("su"), quantity.alias("tu"))
+    )
+    sums = rows.groupBy("instrument").agg(*[F.sum(c).alias(c) for c in ("s", "t", "su", "tu")])
+    change = F.col("tu") - F.col("su")
+    total = "decimal(38,4)"
+    return sums.select(
+        "instrument",
+        F.col("s").alias("n_source"),
+        F.col("t").alias("n_target"),
+        F.col("su").cast(total).alias("source_units"),
+        F.col("tu").cast(total).alias("target_units"),
+        change.cast(total).alias("difference"),
+        (change == 0).alias("balanced"),
+    )
+
+
+def accounts_missing_for_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts that migrated positions refer to but the new system lacks, with their number of positions.
+
+    ``cause`` is ``lost`` for an account that the legacy system has, else
+    ``absent_before``.  Positions are counted per account before any join, so
+    an account with very many of them is one row there.
+    """
+    folder = MigrationFolder(data_dir)
+    referred = (
+        folder.read(spark, "migrated_positions").filter(F.col("ACCT_ID").isNotNull())
+        .groupBy("ACCT_ID").agg(F.count_distinct(KEY).alias("n_positions"))
+    )
+    missing = referred.join(folder.read(spark, "migrated_accounts").select("ACCT_ID"), "ACCT_ID", "left_anti")
+    known = folder.read(spark, "legacy_accounts").select("ACCT_ID").distinct().withColumn("known", F.lit(True))
+    cause = F.when(F.col("known"), F.lit("lost")).otherwise(F.lit("absent_before"))
+    return missing.join(known, "ACCT_ID", "left").select("ACCT_ID", "n_positions", cause.alias("cause"))
+
+
+def unmatched_position_origins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Migrated positions whose number the legacy system doesn't know, explained by their account and line.
+
+    ``new``: the legacy system has no such line; ``renumbered``: it has one
+    whose own number never arrived; ``copy``: all its positions on that line
+    also arrived under their own numbers.
+    """
+    src, tgt = _pair(spark, data_dir)
+    numbered = tgt.filter(F.col(KEY).isNotNull())
+    # Rows without a number can't match, and stay out of a join that would gather them in one task.
+    unknown = numbered.join(src.select(KEY), KEY, "left_anti").unionByName(tgt.filter(F.col(KEY).isNull()))
+    arrived = numbered.select(KEY).distinct().withColumn("arrived", F.lit(True))
+    lines = (
+        src.select(KEY, *LINE_KEY).join(arrived, KEY, "left")
+        .groupBy(*LINE_KEY).agg(F.bool_and(F.col("arrived").isNotNull()).alias("all_arrived"))
+    )
+    origin = (
+        F.when(F.col("all_arrived").isNull(), F.lit("new"))
+        .when(F.col("all_arrived"), F.lit("copy"))
+        .otherwise(F.lit("renumbered"))
+    )
+    return unknown.select(KEY, *LINE_KEY).join(lines, list(LINE_KEY), "left").select(KEY, *LINE_KEY, origin.alias("origin"))

@@ -11,6 +11,8 @@ have no entry.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 # Shared columns compared per pair, with the SQL that makes one side's value
 # comparable (records rebuilt by field name, lists sorted).
 POSITION_COLUMNS = ["ACCT_ID", "line_no", "instrument", "quantity", "market_value", "currency", "as_of", "status", "memo"]
@@ -630,6 +632,102 @@ NUMERIC_DRIFT_KINDS_SQL = (
 )
 
 # Job name -> SQL stating its result.
+_POSITION_KEY_COLUMNS = sorted([*POSITION_COLUMNS, "position_id"])
+
+
+def _key_candidate(columns: tuple[str, ...]) -> str:
+    keys = ", ".join(f"{c} AS k{i}" for i, c in enumerate(columns))
+    given = " AND ".join(f"{c} IS NOT NULL" for c in columns)
+    same = " AND ".join(f"s.k{i} = t.k{i}" for i in range(len(columns)))
+
+    def side(table: str) -> str:
+        return f"(SELECT {keys}, count(*) AS n FROM {table} WHERE {given} GROUP BY {', '.join(columns)})"
+
+    s, t = side("legacy_positions"), side("migrated_positions")
+    return f"""SELECT '{",".join(columns)}' AS columns,
+  (SELECT count(*) FROM {s} WHERE n = 1) AS n_source_single, (SELECT count(*) FROM {t} WHERE n = 1) AS n_target_single,
+  (SELECT count(*) FROM {s} s JOIN {t} t ON {same} WHERE s.n = 1 AND t.n = 1) AS n_matched,
+  (SELECT count(*) FROM {s} WHERE n = 1) = (SELECT count(*) FROM legacy_positions) AS is_source_key,
+  (SELECT count(*) FROM {t} WHERE n = 1) = (SELECT count(*) FROM migrated_positions) AS is_target_key"""
+
+
+POSITION_KEY_CANDIDATES_SQL = " UNION ALL ".join(
+    _key_candidate(c) for n in (1, 2) for c in combinations(_POSITION_KEY_COLUMNS, n)
+)
+
+INSTRUMENT_TOTALS_SQL = """
+SELECT *, target_units - source_units AS difference, target_units = source_units AS balanced FROM (
+  SELECT instrument, count(*) FILTER (side = 's') AS n_source, count(*) FILTER (side = 't') AS n_target,
+    coalesce(sum(quantity) FILTER (side = 's'), 0) AS source_units, coalesce(sum(quantity) FILTER (side = 't'), 0) AS target_units
+  FROM (SELECT 's' AS side, instrument, quantity FROM legacy_positions
+        UNION ALL SELECT 't', instrument, quantity FROM migrated_positions)
+  GROUP BY instrument)
+"""
+
+ACCOUNTS_MISSING_FOR_POSITIONS_SQL = """
+SELECT ACCT_ID, count(DISTINCT position_id) AS n_positions,
+  CASE WHEN ACCT_ID IN (SELECT ACCT_ID FROM legacy_accounts) THEN 'lost' ELSE 'absent_before' END AS cause
+FROM migrated_positions p
+WHERE NOT EXISTS (SELECT 1 FROM migrated_accounts a WHERE a.ACCT_ID = p.ACCT_ID) GROUP BY ACCT_ID
+"""
+
+UNMATCHED_POSITION_ORIGINS_SQL = """
+SELECT m.position_id, m.ACCT_ID, m.line_no,
+  CASE WHEN NOT EXISTS (SELECT 1 FROM legacy_positions l WHERE l.ACCT_ID = m.ACCT_ID AND l.line_no = m.line_no) THEN 'new'
+       WHEN EXISTS (SELECT 1 FROM legacy_positions l WHERE l.ACCT_ID = m.ACCT_ID AND l.line_no = m.line_no
+                    AND NOT EXISTS (SELECT 1 FROM migrated_positions x WHERE x.position_id = l.position_id)) THEN 'renumbered'
+       ELSE 'copy' END AS origin
+FROM migrated_positions m
+WHERE NOT EXISTS (SELECT 1 FROM legacy_positions l WHERE l.position_id = m.position_id)
+"""
+
+
+def _of_run(sql: str, run: str) -> str:
+    return sql.replace("migrated_accounts", run)
+
+
+def _run_results(run: str) -> str:
+    return _of_run(f"""
+SELECT k.ACCT_ID, CASE WHEN k.status <> 'ok' THEN 'keys' WHEN m.ACCT_ID IS NOT NULL THEN 'content'
+  WHEN NOT r.ok THEN 'rules' ELSE 'ok' END AS result
+FROM ({RECONCILE_ACCOUNT_KEYS_SQL}) k LEFT JOIN ({ACCOUNT_ROW_MISMATCHES_SQL}) m ON m.ACCT_ID = k.ACCT_ID
+LEFT JOIN ({CHECK_ACCOUNT_MIGRATION_SQL}) r ON r.ACCT_ID = k.ACCT_ID
+WHERE k.ACCT_ID IS NOT NULL AND k.n_source > 0""", run)
+
+
+COMPARE_RUNS_SQL = f"""
+SELECT a.result AS first_run, b.result AS second_run, count(*) AS n_accounts
+FROM ({_run_results("migrated_accounts")}) a JOIN ({_run_results("remigrated_accounts")}) b ON a.ACCT_ID = b.ACCT_ID
+GROUP BY ALL
+"""
+
+
+def _single_account_stages(run: str) -> str:
+    return _of_run(f"""
+SELECT 'migrated_accounts' AS target, st.stage,
+  CASE WHEN st.i = 3 AND c.content > 0 THEN 'skipped' WHEN st.i = 2 AND c.content > 0 OR st.i = 3 AND c.rules > 0 THEN 'failed'
+       ELSE 'passed' END AS status,
+  CASE WHEN st.i < 3 OR c.content = 0 THEN c.kept END AS n_checked,
+  CASE WHEN st.i = 1 THEN 0 WHEN st.i = 2 THEN c.content WHEN c.content = 0 THEN c.rules END AS n_failed
+FROM (VALUES (1, 'keys'), (2, 'content'), (3, 'rules')) st(i, stage),
+  (SELECT (SELECT count(*) FROM ({RECONCILE_ACCOUNT_KEYS_SQL}) WHERE status = 'ok') AS kept,
+          (SELECT count(*) FROM ({ACCOUNT_ROW_MISMATCHES_SQL})) AS content,
+          (SELECT count(*) FROM ({CHECK_ACCOUNT_MIGRATION_SQL}) WHERE NOT ok) AS rules) c""", run)
+
+
+VALIDATE_SINGLE_ACCOUNTS_SQL = " UNION ALL ".join(_single_account_stages(r) for r in ("migrated_accounts", "remigrated_accounts"))
+
+_LATEST_ACCOUNTS = "(SELECT * FROM legacy_accounts QUALIFY row_number() OVER (PARTITION BY ACCT_ID ORDER BY extracted_at DESC) = 1)"
+_LATEST_MISMATCHES = ACCOUNT_ROW_MISMATCHES_SQL.replace("legacy_accounts", _LATEST_ACCOUNTS)
+_LATEST_RULE_CHECK = CHECK_ACCOUNT_MIGRATION_SQL.replace("legacy_accounts", _LATEST_ACCOUNTS)
+
+REPAIR_ACCOUNTS_SQL = f"""
+SELECT k.ACCT_ID, CASE WHEN k.n_source = 0 THEN 'delete' WHEN k.n_target = 0 THEN 'insert'
+  WHEN k.n_target = 1 AND m.ACCT_ID IS NULL AND r.ok THEN 'keep' ELSE 'replace' END AS action, k.n_target
+FROM ({RECONCILE_ACCOUNT_KEYS_SQL}) k LEFT JOIN ({_LATEST_MISMATCHES}) m ON m.ACCT_ID = k.ACCT_ID
+LEFT JOIN ({_LATEST_RULE_CHECK}) r ON r.ACCT_ID = k.ACCT_ID
+"""
+
 QUERIES: dict[str, str] = {
     "load_pair": ACCOUNT_SIDE_STATS_SQL,
     "co_partition": POSITION_SIDE_STATS_SQL,
@@ -689,4 +787,11 @@ QUERIES: dict[str, str] = {
     "string_drift_kinds": STRING_DRIFT_KINDS_SQL,
     "numeric_drift_kinds": NUMERIC_DRIFT_KINDS_SQL,
     "validate_positions_latest_delivery": VALIDATE_POSITIONS_LATEST_DELIVERY_SQL,
+    "validate_account_migration_after_key_repair": VALIDATE_SINGLE_ACCOUNTS_SQL,
+    "repair_migrated_accounts": REPAIR_ACCOUNTS_SQL,
+    "account_rerun_progress": COMPARE_RUNS_SQL,
+    "accounts_missing_for_positions": ACCOUNTS_MISSING_FOR_POSITIONS_SQL,
+    "unmatched_position_origins": UNMATCHED_POSITION_ORIGINS_SQL,
+    "instrument_control_totals": INSTRUMENT_TOTALS_SQL,
+    "position_key_candidates": POSITION_KEY_CANDIDATES_SQL,
 }

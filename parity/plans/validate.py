@@ -6,8 +6,7 @@ Then:
 
 * with ``fail_fast=True`` (the default) the key stage runs on key columns
   only; content runs only when keys pass and rules only when content passes.
-  The paired rows are kept (memory, spilling to disk) between the content
-  and rule stages and released afterwards, also after an error.
+  Each stage joins only the columns it reads.
 * with ``fail_fast=False`` one pass computes every stage: both tables are
   aggregated by key once, joined once, and one global aggregate counts the
   failures of all stages.
@@ -28,19 +27,28 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
-from pyspark import StorageLevel
-from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import (
+    AnalysisException,
+    ArithmeticException,
+    ArrayIndexOutOfBoundsException,
+    DateTimeException,
+    IllegalArgumentException,
+    NumberFormatException,
+    PySparkException,
+    SparkRuntimeException,
+    UnsupportedOperationException,
+)
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from parity.functions.collections import MigrationRule
 from parity.functions.types import SchemaMismatch, named
 from parity.operators.content import ContentCheck
-from parity.operators.keys import OK, SOURCE_ROW, STATUS, TARGET_ROW, KeyLike, key_columns, once_pairs, pair_profiles
-from parity.operators.pairs import co_partition
+from parity.operators.keys import N_SOURCE, NULL_KEY, OK, STATUS, KeyLike, key_columns, once_pairs, pair_profiles
+from parity.operators.pairs import co_partition, join_rows
 from parity.operators.rules import RuleCheck
-from parity.operators.schema import SOURCE_ONLY, TARGET_ONLY, align_schemas
+from parity.operators.schema import SOURCE_ONLY, TARGET_ONLY, align_schemas, without_added_fields
 
 log = logging.getLogger(__name__)
 
@@ -48,6 +56,17 @@ PASSED, FAILED, SKIPPED, INCOMPLETE = "passed", "failed", "skipped", "incomplete
 # Policies: strict semantics, or the legacy check's verdicts with its blind spots.
 STRICT, COMPAT = "strict", "compat"
 STAGES = ("keys", "content", "rules")
+# What a faulty expression raises; a lost executor or a full disk raises other errors.
+EVALUATION_ERRORS = (
+    AnalysisException,
+    ArithmeticException,
+    ArrayIndexOutOfBoundsException,
+    DateTimeException,
+    IllegalArgumentException,
+    NumberFormatException,
+    SparkRuntimeException,
+    UnsupportedOperationException,
+)
 
 SUMMARY_SCHEMA = T.StructType(
     [
@@ -98,9 +117,14 @@ class Report:
         return all(s.status == PASSED for s in self.stages)
 
     def summary(self, spark: SparkSession) -> DataFrame:
-        """One row per stage: stage, status, n_checked, n_failed."""
+        """One row per stage: stage, status, n_checked, n_failed.
+
+        The metadata of the column ``stage`` holds the run's ``elapsed_seconds``
+        and ``ignored_columns``.
+        """
         rows = [(s.stage, s.status, s.n_checked, s.n_failed) for s in self.stages]
-        return spark.createDataFrame(rows, SUMMARY_SCHEMA)
+        run = {"elapsed_seconds": self.elapsed_seconds, "ignored_columns": self.ignored_columns}
+        return spark.createDataFrame(rows, SUMMARY_SCHEMA).withMetadata("stage", run)
 
 
 @dataclass(frozen=True)
@@ -110,7 +134,6 @@ class Plan:
     key: tuple[str, ...]
     content: ContentCheck
     rules: tuple[RuleCheck, ...]
-    ignored: dict[str, list[str]]
 
     @classmethod
     def of(
@@ -131,28 +154,21 @@ class Plan:
         rule_cols = [c for r in checks for c in (*r.source_columns, *r.target_columns)]
         skip = [*exclude, *rule_cols]
         content = ContentCheck.of(source, target, cols, skip)
-        aligned = align_schemas(source.schema, target.schema, cols, skip)
-        ignored = {
-            "source_only": [p.name for p in aligned if p.status == SOURCE_ONLY],
-            "target_only": [p.name for p in aligned if p.status == TARGET_ONLY],
-        }
-        return cls(tuple(cols), content, checks, ignored)
+        return cls(tuple(cols), content, checks)
+
+    def rule_columns(self, side: str) -> list[str]:
+        """The columns that rules read; ``side`` is ``source_columns`` or ``target_columns``."""
+        return list(dict.fromkeys(c for r in self.rules for c in getattr(r, side)))
 
     @property
     def source_columns(self) -> list[str]:
-        cols = list(self.content.source_columns)
-        for r in self.rules:
-            cols += [c for c in r.source_columns if c not in cols]
-        return cols
+        return list(dict.fromkeys([*self.content.source_columns, *self.rule_columns("source_columns")]))
 
     @property
     def target_columns(self) -> list[str]:
-        cols = list(self.content.target_columns)
-        for r in self.rules:
-            cols += [c for c in r.target_columns if c not in cols]
-        return cols
+        return list(dict.fromkeys([*self.content.target_columns, *self.rule_columns("target_columns")]))
 
-    def rule_failed(self) -> F.Column:
+    def rule_failed(self) -> Column:
         """True when any rule fails for a paired row."""
         bad = F.lit(False)
         for r in self.rules:
@@ -160,48 +176,36 @@ class Plan:
         return bad
 
 
-def _key_stage(source: DataFrame, target: DataFrame, key: KeyLike) -> StageResult:
-    prof = pair_profiles(source, target, key)
-    row = prof.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col(STATUS) != OK).alias("bad")).first()
-    return StageResult.of("keys", row["n"], row["bad"])
+def _key_stage(source: DataFrame, target: DataFrame, key: KeyLike, single_keys_only: bool) -> StageResult:
+    ok = F.col(STATUS) == OK
+    row = pair_profiles(source, target, key).agg(F.count_if(ok).alias("ok"), F.count_if(~ok).alias("bad")).first()
+    return StageResult.of("keys", row["ok"], 0) if single_keys_only else StageResult.of("keys", row["ok"] + row["bad"], row["bad"])
 
 
-def _content_stage(paired: DataFrame, plan: Plan) -> StageResult:
-    row = paired.agg(F.count(F.lit(1)).alias("n"), F.count_if(plan.content.differs()).alias("bad")).first()
-    return StageResult.of("content", row["n"], row["bad"])
+def _paired_stage(stage: str, paired: DataFrame, failed: Column) -> StageResult:
+    row = paired.agg(F.count(F.lit(1)).alias("n"), F.count_if(failed).alias("bad")).first()
+    return StageResult.of(stage, row["n"], row["bad"])
 
 
-def _run_fail_fast(plan: Plan, source: DataFrame, target: DataFrame) -> list[StageResult]:
-    keys = _key_stage(source, target, list(plan.key))
+def _run_fail_fast(plan: Plan, source: DataFrame, target: DataFrame, single_keys_only: bool) -> list[StageResult]:
+    """Stage after stage, each on its own columns, up to the first that fails."""
+    key = list(plan.key)
+    later = [StageResult.skipped("rules")] if plan.rules else []
+    keys = _key_stage(source, target, key, single_keys_only)
     if keys.status != PASSED:
-        later = [StageResult.skipped("content")] + ([StageResult.skipped("rules")] if plan.rules else [])
-        return [keys, *later]
-    paired = once_pairs(source, target, list(plan.key), plan.source_columns, plan.target_columns)
-    paired = paired.select(SOURCE_ROW, TARGET_ROW).persist(StorageLevel.MEMORY_AND_DISK)
+        return [keys, StageResult.skipped("content"), *later]
+    # Once the key stage has passed, every key is held once on each side.
+    pair = once_pairs if single_keys_only else join_rows
+    paired = pair(source, target, key, plan.content.source_columns, plan.content.target_columns)
+    content = _paired_stage("content", paired, plan.content.differs())
+    if content.status != PASSED or not plan.rules:
+        return [keys, content, *later]
     try:
-        try:
-            content = _content_stage(paired, plan)
-        except (PySparkException, Py4JJavaError) as err:
-            if not plan.rules:
-                raise
-            # The rule's columns may be what fails; check content without them.
-            log.warning("rule columns could not be read: %s", err)
-            alone = once_pairs(source, target, list(plan.key), plan.content.source_columns, plan.content.target_columns)
-            content = _content_stage(alone, plan)
-            later = StageResult.incomplete("rules") if content.status == PASSED else StageResult.skipped("rules")
-            return [keys, content, later]
-        if content.status != PASSED:
-            return [keys, content] + ([StageResult.skipped("rules")] if plan.rules else [])
-        if not plan.rules:
-            return [keys, content]
-        try:
-            row = paired.agg(F.count(F.lit(1)).alias("n"), F.count_if(plan.rule_failed()).alias("bad")).first()
-        except (PySparkException, Py4JJavaError) as err:
-            log.warning("rule stage could not be evaluated: %s", err)
-            return [keys, content, StageResult.incomplete("rules")]
-        return [keys, content, StageResult.of("rules", row["n"], row["bad"])]
-    finally:
-        paired.unpersist()
+        paired = pair(source, target, key, plan.rule_columns("source_columns"), plan.rule_columns("target_columns"))
+        return [keys, content, _paired_stage("rules", paired, plan.rule_failed())]
+    except EVALUATION_ERRORS as err:
+        log.warning("rule stage could not be evaluated: %s", err)
+        return [keys, content, StageResult.incomplete("rules")]
 
 
 def _run_all(plan: Plan, source: DataFrame, target: DataFrame) -> list[StageResult]:
@@ -220,7 +224,7 @@ def _run_all(plan: Plan, source: DataFrame, target: DataFrame) -> list[StageResu
     try:
         row = prof.agg(*counts(prof), F.count_if(ok & plan.rule_failed()).alias("rules_bad")).first()
         rules = StageResult.of("rules", row["pairs_n"], row["rules_bad"])
-    except (PySparkException, Py4JJavaError) as err:
+    except EVALUATION_ERRORS as err:
         if not plan.rules:
             raise
         # A rule that fails to evaluate must not hide the other stages: rerun them without it.
@@ -238,14 +242,14 @@ def _run_all(plan: Plan, source: DataFrame, target: DataFrame) -> list[StageResu
 
 
 def _run_compat(
-    plan: Plan, source: DataFrame, target: DataFrame, rules: Sequence[MigrationRule], exclude: Sequence[str]
+    key: KeyLike, source: DataFrame, target: DataFrame, rules: Sequence[MigrationRule], exclude: Sequence[str]
 ) -> list[StageResult]:
     from parity.operators.legacy import legacy_summary, legacy_verdicts
 
     rule_cols = [c for r in rules for c in (r.source_col, r.target_col, r.carry_col) if c]
     excluded = [*exclude, *rule_cols] if (exclude or rule_cols) else ("assets", "INCOME")
-    row = legacy_summary(source, target, list(plan.key), rules, excluded).first()
-    verdicts = legacy_verdicts(source, target, list(plan.key), rules, row=row)
+    row = legacy_summary(source, target, key, rules, excluded).first()
+    verdicts = legacy_verdicts(source, target, key, rules, row=row)
     counts = {
         "keys": (row["n_keys"], row["bad_keys"]),
         "content": (row["n_paired"], row["content_failures"]),
@@ -261,6 +265,15 @@ def _run_compat(
     return stages
 
 
+def _ignored_columns(
+    source: DataFrame, target: DataFrame, key: KeyLike, rules: Sequence[MigrationRule], exclude: Sequence[str]
+) -> dict[str, list[str]]:
+    """The columns that only one side has, other than those that rules read."""
+    skip = [*exclude, *[c for r in rules for c in (r.source_col, r.target_col, r.carry_col) if c]]
+    aligned = align_schemas(source.schema, target.schema, key, skip)
+    return {side: [p.name for p in aligned if p.status == side] for side in (SOURCE_ONLY, TARGET_ONLY)}
+
+
 def validate(
     source: DataFrame,
     target: DataFrame,
@@ -270,6 +283,8 @@ def validate(
     fail_fast: bool = True,
     num_partitions: int = 0,
     policy: str = STRICT,
+    ignore_added_fields: bool = False,
+    single_keys_only: bool = False,
 ) -> Report:
     """Check that ``target`` carries ``source`` faithfully; see the module text.
 
@@ -279,20 +294,32 @@ def validate(
     instead (repeated keys unnoticed, a NULL on one side passing, rows of a
     repeated key compared pair by pair), stopping at the first failed stage
     as it did; its counts are keys (all, then paired) and failing keys.
+
+    Struct fields that only the target has are a schema error unless
+    ``ignore_added_fields`` is set; the legacy check always ignored them.
+    With ``single_keys_only`` a fail-fast run sets aside the keys that are not
+    held once on each side (see :func:`parity.operators.keys.key_violations`)
+    and judges the rest.
     """
     start = time.monotonic()
-    plan = Plan.of(source, target, key, rules, exclude)
-    with co_partition(source, target, list(plan.key), num_partitions) as (s, t):
-        if policy == COMPAT:
-            stages = _run_compat(plan, s, t, rules, exclude)
+    if single_keys_only and (policy == COMPAT or not fail_fast):
+        raise ValueError("single_keys_only needs a strict fail-fast run")
+    if ignore_added_fields:
+        target = without_added_fields(source, target)
+    plan = Plan.of(source, target, key, rules, exclude) if policy == STRICT else None
+    with co_partition(source, target, key, num_partitions) as (s, t):
+        if plan is None:
+            stages = _run_compat(key, s, t, rules, exclude)
         elif fail_fast:
-            stages = _run_fail_fast(plan, s, t)
+            stages = _run_fail_fast(plan, s, t, single_keys_only)
         else:
             stages = _run_all(plan, s, t)
+
     def found() -> DataFrame:
         return violations(source, target, key, rules, exclude)
 
-    report = Report(stages, time.monotonic() - start, plan.ignored, found if policy == STRICT else None)
+    ignored = _ignored_columns(source, target, key, rules, exclude)
+    report = Report(stages, time.monotonic() - start, ignored, found if policy == STRICT else None)
     log.info(
         "validation finished in %.1fs: %s; not compared: %s",
         report.elapsed_seconds,
@@ -302,6 +329,26 @@ def validate(
     return report
 
 
+def first_failing_stage(
+    source: DataFrame,
+    target: DataFrame,
+    key: KeyLike,
+    rules: Sequence[MigrationRule] = (),
+    exclude: Sequence[str] = (),
+) -> DataFrame:
+    """Each non-NULL source key with ``result``: the first stage it fails, or ``ok``."""
+    plan = Plan.of(source, target, key, rules, exclude)
+    prof = pair_profiles(source, target, key, plan.source_columns, plan.target_columns)
+    result = (
+        F.when(F.col(STATUS) != OK, F.lit("keys"))
+        .when(plan.content.differs(), F.lit("content"))
+        .when(plan.rule_failed(), F.lit("rules"))
+        .otherwise(F.lit("ok"))
+    )
+    held = prof.filter((F.col(N_SOURCE) > 0) & (F.col(STATUS) != NULL_KEY))
+    return held.select(*named(plan.key), result.alias("result"))
+
+
 def violations(
     source: DataFrame,
     target: DataFrame,
@@ -321,7 +368,7 @@ def violations(
     prof = pair_profiles(source, target, cols, plan.source_columns, plan.target_columns)
     ok = F.col(STATUS) == OK
 
-    def entry(stage: str, detail: F.Column) -> F.Column:
+    def entry(stage: str, detail: Column) -> Column:
         return F.struct(F.lit(stage).alias("stage"), detail.alias("detail"))
 
     differing = plan.content.differing()

@@ -62,7 +62,7 @@ def _read_schema(spark: SparkSession, run_path: str) -> T.StructType | None:
     return T.StructType.fromJson(json.loads(text[0])) if text else None
 
 
-def write_violations(df: DataFrame, out: str, partition_by: str | None = "stage") -> DataFrame:
+def write_run(df: DataFrame, out: str, partition_by: str | None = "stage") -> DataFrame:
     """Write ``df`` as a new run under ``out`` (Parquet, partitioned) and return this run as read back."""
     path = new_run_path(out)
     fields = [f for f in df.schema.fields if f.name != partition_by]
@@ -77,7 +77,7 @@ def write_violations(df: DataFrame, out: str, partition_by: str | None = "stage"
     return spark.read.schema(schema).parquet(path)
 
 
-def read_violations(spark: SparkSession, out: str) -> DataFrame:
+def read_run(spark: SparkSession, out: str) -> DataFrame:
     """The newest complete run under ``out``."""
     path = latest_run(spark, out)
     if path is None:

@@ -12,6 +12,7 @@ import duckdb
 TABLES = (
     "legacy_accounts",
     "migrated_accounts",
+    "remigrated_accounts",
     "legacy_positions",
     "migrated_positions",
     "lineitem",

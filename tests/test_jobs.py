@@ -12,20 +12,20 @@ from pyspark.sql import functions as F
 from parity import INCOME_TO_ASSETS, validate
 from parity.operators import estimate, keys, probe
 from parity.plans import accounts, overview, positions
-from parity.sources.export import latest_run, read_violations, write_violations
+from parity.sources.export import latest_run, read_run, write_run
 
 
 def test_export_replaces_previous_run_as_a_whole(spark, small_dir):
     src, tgt = accounts._pair(spark, small_dir)
     out = tempfile.mkdtemp(prefix="export-test-")
-    first = write_violations(accounts.account_violations(src, tgt), out)
+    first = write_run(accounts.account_violations(src, tgt), out)
     n_first = first.count()
     one_key = src.filter(F.col("ACCT_ID") != F.lit(-1))
-    second = write_violations(accounts.account_violations(one_key, tgt).filter("stage = 'keys'"), out)
+    second = write_run(accounts.account_violations(one_key, tgt).filter("stage = 'keys'"), out)
     assert second.count() == second.filter("stage = 'keys'").count() < n_first
     # An interrupted run (no commit marker) is never read.
     os.makedirs(os.path.join(out, "run-99991231T000000000000Z-partial"))
-    assert read_violations(spark, out).count() == second.count()
+    assert read_run(spark, out).count() == second.count()
     assert latest_run(spark, out).endswith(os.path.basename(latest_run(spark, out)))
     assert set(first.columns) == {"ACCT_ID", "stage", "detail"}
 
@@ -255,14 +255,14 @@ def test_command_line_validates_and_writes_violations(spark, small_dir, capsys):
     ])
     printed = capsys.readouterr().out
     assert code == 1 and printed.startswith("keys") and "rules" in printed
-    assert read_violations(spark, out).count() == accounts.account_violations(*accounts._pair(spark, small_dir)).count()
+    assert read_run(spark, out).count() == accounts.account_violations(*accounts._pair(spark, small_dir)).count()
 
 
 def test_export_of_no_violations_reads_back_empty(spark):
     out = tempfile.mkdtemp(prefix="export-empty-")
     df = spark.createDataFrame([], "ACCT_ID bigint, stage string, detail string")
-    assert write_violations(df, out).count() == 0
-    assert sorted(read_violations(spark, out).columns) == ["ACCT_ID", "detail", "stage"]
+    assert write_run(df, out).count() == 0
+    assert sorted(read_run(spark, out).columns) == ["ACCT_ID", "detail", "stage"]
 
 
 def test_key_overlap_estimate_above_exact_range(spark):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from parity.plans import accounts, duplicates, overview, positions, reference_sql
+from parity.plans import accounts, duplicates, overview, positions, reference_sql, repair
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -64,6 +64,13 @@ CASES = [
     ("string_drift_kinds", overview.string_drift_kinds),
     ("numeric_drift_kinds", overview.numeric_drift_kinds),
     ("validate_positions_latest_delivery", positions.validate_positions_latest_delivery),
+    ("validate_account_migration_after_key_repair", repair.validate_single_accounts),
+    ("repair_migrated_accounts", repair.repair_accounts),
+    ("account_rerun_progress", repair.compare_runs),
+    ("accounts_missing_for_positions", positions.accounts_missing_for_positions),
+    ("unmatched_position_origins", positions.unmatched_position_origins),
+    ("instrument_control_totals", positions.instrument_totals),
+    ("position_key_candidates", positions.position_key_candidates),
 ]
 
 
