@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from parity.functions.compat import compat_pass
 from parity.functions.normalize import match, value_text
-from parity.functions.types import named
+from parity.functions.types import named, widen
 from parity.operators.keys import (
     DUPLICATE,
     EXTRA,
@@ -211,6 +211,11 @@ def empty_vs_null_arrays(
     )
 
 
+def _comparable_text(value: Column, own: T.DataType, other: T.DataType) -> Column:
+    """The value's text in the type it is compared in: 0.1 as a float and as a double read differently."""
+    return value_text(value.cast(widen(own, other)) if isinstance(own, T.NumericType) else value, own)
+
+
 def mismatch_value_pairs(
     source: DataFrame, target: DataFrame, key: KeyLike, exclude: Sequence[str] = ()
 ) -> DataFrame:
@@ -221,8 +226,8 @@ def mismatch_value_pairs(
         a, b = check.values(p)
         entry = F.struct(
             F.lit(p.name).alias("column_name"),
-            value_text(a, p.source.dataType).alias("source_value"),
-            value_text(b, p.target.dataType).alias("target_value"),
+            _comparable_text(a, p.source.dataType, p.target.dataType).alias("source_value"),
+            _comparable_text(b, p.target.dataType, p.source.dataType).alias("target_value"),
         )
         entries.append(F.when(~check.match(p), entry))
     return (
@@ -290,15 +295,16 @@ def string_drift_kinds(
     strings = [p for p in check.columns if isinstance(p.source.dataType, T.StringType)]
     sub = ContentCheck(check.key, tuple(strings))
     pairs = sub.pairs(source, target)
-    kinds = F.array(
-        *[F.struct(F.lit(p.name).alias("column_name"), drift_kind(*sub.values(p)).alias("drift_kind")) for p in strings]
-    )
-    exploded = pairs.select(F.explode(kinds).alias("__d")).select("__d.column_name", "__d.drift_kind")
-    return (
-        exploded.filter(F.col("drift_kind").isNotNull())
-        .groupBy("column_name", "drift_kind")
-        .agg(F.count(F.lit(1)).alias("n_keys"))
-    )
+    return _count_kinds(pairs, {p.name: drift_kind(*sub.values(p)) for p in strings})
+
+
+def _count_kinds(pairs: DataFrame, kinds: dict[str, Column]) -> DataFrame:
+    """Paired keys per column name and kind of change; no rows for no columns."""
+    if not kinds:
+        return pairs.sparkSession.createDataFrame([], "column_name string, drift_kind string, n_keys bigint")
+    entries = [F.struct(F.lit(name).alias("column_name"), kind.alias("drift_kind")) for name, kind in kinds.items()]
+    changes = pairs.select(F.inline(F.array(*entries))).filter(F.col("drift_kind").isNotNull())
+    return changes.groupBy("column_name", "drift_kind").agg(F.count(F.lit(1)).alias("n_keys"))
 
 
 # Kinds of change between two numbers, in the order they are decided.
@@ -344,18 +350,7 @@ def numeric_drift_kinds(
     numbers = [p for p in check.columns if isinstance(p.source.dataType, T.NumericType)]
     sub = ContentCheck(check.key, tuple(numbers))
     pairs = sub.pairs(source, target)
-    kinds = F.array(
-        *[
-            F.struct(F.lit(p.name).alias("column_name"), _numeric_drift(sub, p).alias("drift_kind"))
-            for p in numbers
-        ]
-    )
-    exploded = pairs.select(F.explode(kinds).alias("__d")).select("__d.column_name", "__d.drift_kind")
-    return (
-        exploded.filter(F.col("drift_kind").isNotNull())
-        .groupBy("column_name", "drift_kind")
-        .agg(F.count(F.lit(1)).alias("n_keys"))
-    )
+    return _count_kinds(pairs, {p.name: _numeric_drift(sub, p) for p in numbers})
 
 
 MATCHING, CHANGED = "matching", "changed"

@@ -30,25 +30,29 @@ def key_candidates(source: DataFrame, target: DataFrame) -> DataFrame:
     candidates = [*((i, i) for i in numbers), *combinations(numbers, 2)]
 
     def hashed(df: DataFrame, side: str) -> DataFrame:
-        hashes = []
+        low, high = [], []
         for p in shared:
             common = comparison_type(p.source.dataType, p.target.dataType)
             value = canonical(column(p.name), getattr(p, side).dataType, common)
             value = value if isinstance(common, T.AtomicType) else value_text(value, common)
-            halves = F.struct(F.xxhash64(value).alias("a"), F.xxhash64(F.lit(1), value).alias("b"))
-            hashes.append(F.when(value.isNotNull(), halves))
+            low.append(F.when(value.isNotNull(), F.xxhash64(value)))
+            high.append(F.when(value.isNotNull(), F.xxhash64(F.lit(1), value)))
         parts = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i, j in candidates])
-        rows = df.select(F.array(*hashes).alias("h")).select("h", F.posexplode(parts).alias("candidate", "part"))
-        one, other = F.get("h", F.col("part.i")), F.get("h", F.col("part.j"))
-        both = F.struct(F.xxhash64(one.a, other.a).alias("a"), F.xxhash64(one.b, other.b).alias("b"))
+        rows = df.select(F.array(*low).alias("low"), F.array(*high).alias("high"))
+        rows = rows.select("low", "high", F.posexplode(parts).alias("candidate", "part"))
+
+        def both(half: str) -> Column:
+            one, other = F.get(half, F.col("part.i")), F.get(half, F.col("part.j"))
+            return F.when(one.isNotNull() & other.isNotNull(), F.xxhash64(one, other)).alias(half)
+
         counts = [F.lit(int(side == name)).cast("bigint").alias(name[0]) for name in ("source", "target")]
-        return rows.select("candidate", F.when(one.isNotNull() & other.isNotNull(), both).alias("value"), *counts)
+        return rows.select("candidate", both("low"), both("high"), *counts)
 
     per_value = (
         hashed(source, "source").unionByName(hashed(target, "target"))
-        .groupBy("candidate", "value").agg(F.sum("s").alias("s"), F.sum("t").alias("t"))
+        .groupBy("candidate", "low", "high").agg(F.sum("s").alias("s"), F.sum("t").alias("t"))
     )
-    given = F.col("value").isNotNull()
+    given = F.col("low").isNotNull()
 
     def is_key(n: str) -> Column:
         return F.count_if(F.when(given, F.col(n) > 1).otherwise(F.col(n) > 0)) == 0

@@ -305,15 +305,18 @@ def target_status_by_group(source: DataFrame, target: DataFrame, key: KeyLike, g
     key becomes one row per group before it is joined with the key statuses.
     """
     cols = key_columns(key)
-    statuses = reconcile_keys(source, target, key).select(*[F.col(c).alias(f"__s_{c}") for c in cols], "status")
-    per_group = target.groupBy(*named(cols), F.col(group_col)).agg(F.count(F.lit(1)).alias("__n"))
-    # A NULL key part makes the row part of the one NULL key, which matches the null_key status row.
-    cond = None
-    for c in cols:
-        part = F.when(any_null(cols), F.lit(None)).otherwise(F.col(c)).eqNullSafe(F.col(f"__s_{c}"))
-        cond = part if cond is None else cond & part
-    joined = per_group.join(statuses, cond, "inner")
-    return joined.groupBy(group_col, "status").agg(F.sum("__n").cast("bigint").alias("n_rows"))
+    types = key_types(key, source, target)
+    main = combine_profiles(key_profile(source, key, types=types), key_profile(target, key, types=types), key)
+    keyed = target.filter(all_not_null(cols))
+    per_group = keyed.groupBy(*key_exprs(keyed, key, types), column(group_col)).agg(F.count(F.lit(1)).alias(N_ROWS))
+    known = per_group.join(main.select(*named(cols), STATUS), cols).select(column(group_col), STATUS, N_ROWS)
+    keyless = target.filter(any_null(cols)).select(
+        column(group_col), F.lit(NULL_KEY).alias(STATUS), F.lit(1).cast("bigint").alias(N_ROWS)
+    )
+    return (
+        known.unionByName(keyless).groupBy(column(group_col), F.col(STATUS).alias("status"))
+        .agg(F.sum(N_ROWS).alias("n_rows"))
+    )
 
 
 def latest_rows(df: DataFrame, key: KeyLike, order_col: str) -> DataFrame:

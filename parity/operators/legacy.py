@@ -24,13 +24,25 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from parity.functions.collections import MigrationRule, element_fields, has_items, qualifies
 from parity.functions.compat import compat_form, source_fields
-from parity.operators.keys import KeyLike, any_null, key_columns, key_exprs, key_types
+from parity.functions.types import column, find_field, named
+from parity.operators.keys import (
+    N_SOURCE,
+    N_TARGET,
+    NULL_KEY,
+    STATUS,
+    KeyLike,
+    any_null,
+    key_columns,
+    key_exprs,
+    key_types,
+    pair_profiles,
+)
 
 # Legacy case names and the strict case each corresponds to.
 LEGACY_CASES = (("case1a", "derive"), ("case1b", "empty"), ("case2", "carry"))
@@ -110,8 +122,8 @@ def legacy_summary(
     t_aggs = [F.count(F.lit(1)).alias("n")]
     for i, f in enumerate(shared):
         names = source_fields(f.dataType)
-        sf = compat_form(F.col(f.name), f.dataType, names)
-        tf = compat_form(F.col(f.name), target.schema[f.name].dataType, names)
+        sf = compat_form(column(f.name), f.dataType, names)
+        tf = compat_form(column(f.name), find_field(target.schema, f.name).dataType, names)
         s_aggs += [F.count(sf).alias(f"c{i}"), F.min(sf).alias(f"lo{i}"), F.max(sf).alias(f"hi{i}")]
         t_aggs += [F.count(tf).alias(f"c{i}"), F.min(tf).alias(f"lo{i}"), F.max(tf).alias(f"hi{i}")]
     if forms is not None:
@@ -130,13 +142,13 @@ def legacy_summary(
     types = key_types(cols, source, target)
     s = source.groupBy(*key_exprs(source, cols, types)).agg(*s_aggs)
     t = target.groupBy(*key_exprs(target, cols, types)).agg(*t_aggs)
-    s = s.select(*cols, *[F.col(c).alias(f"s_{c}") for c in s.columns[len(cols):]])
-    t = t.select(*cols, *[F.col(c).alias(f"t_{c}") for c in t.columns[len(cols):]])
+    s = s.select(*named(cols), *[F.col(c).alias(f"s_{c}") for c in s.columns[len(cols):]])
+    t = t.select(*named(cols), *[F.col(c).alias(f"t_{c}") for c in t.columns[len(cols):]])
     # NULL keys never match in the join, as in the legacy check: each side's
     # NULL-key group stays a row of its own and fails the key stage.
     j = s.hint("shuffle_merge").join(t, on=cols, how="full")
     is_null = any_null(cols)
-    key_val = F.col(cols[0]) if len(cols) == 1 else F.struct(*[F.col(c) for c in cols])
+    key_val = column(cols[0]) if len(cols) == 1 else F.struct(*named(cols))
     paired = ~is_null & F.col("s_n").isNotNull() & F.col("t_n").isNotNull()
     has_null = F.coalesce(F.max(F.when(is_null, F.lit(1))), F.lit(0))
 
@@ -176,11 +188,26 @@ def legacy_summary(
     return j.agg(*outs)
 
 
+def legacy_key_counts(source: DataFrame, target: DataFrame, key: KeyLike) -> Row:
+    """``n_keys`` and ``bad_keys`` (on one side only, or NULL), from the key columns alone."""
+    one_sided = (F.col(N_SOURCE) == 0) | (F.col(N_TARGET) == 0) | (F.col(STATUS) == NULL_KEY)
+    counts = [F.count(F.lit(1)).alias("n_keys"), F.count_if(one_sided).alias("bad_keys")]
+    return pair_profiles(source, target, key).agg(*counts).first()
+
+
 def legacy_verdicts(
-    source: DataFrame, target: DataFrame, key: KeyLike, rules: Sequence[MigrationRule] = (), row=None
+    source: DataFrame, target: DataFrame, key: KeyLike, rules: Sequence[MigrationRule] = (), row: Row | None = None
 ) -> dict[str, bool | None]:
-    """The legacy check's stage verdicts; a stage after a failed one is None (not reached)."""
-    row = row if row is not None else legacy_summary(source, target, key, rules).first()
+    """The legacy check's stage verdicts; a stage after a failed one is None (not reached).
+
+    ``row`` is a result of :func:`legacy_summary`, or of :func:`legacy_key_counts`
+    where that found bad keys.  Without it, the keys are checked first and the
+    other columns are read only when they pass.
+    """
+    if row is None:
+        row = legacy_key_counts(source, target, key)
+        if row["bad_keys"] == 0:
+            row = legacy_summary(source, target, key, rules).first()
     out: dict[str, bool | None] = {"keys": row["bad_keys"] == 0, "content": None, "rules": None,
                                    "case1a": None, "case1b": None, "case2": None}
     if out["keys"]:

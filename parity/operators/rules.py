@@ -44,6 +44,18 @@ from parity.operators.keys import SOURCE_ROW, TARGET_ROW, KeyLike, key_columns,
 from parity.operators.pairs import paired_rows
 
 
+def with_fields(records: Column, wanted: T.ArrayType, given: T.ArrayType) -> Column:
+    """Records (of type ``given``) in the type ``wanted``, with NULL for fields they lack."""
+    have = element_fields(given)
+
+    def record(e: Column) -> Column:
+        fields = wanted.elementType.fields
+        values = [(e.getField(f.name) if f.name in have else F.lit(None)).cast(f.dataType).alias(f.name) for f in fields]
+        return F.when(e.isNotNull(), F.struct(*values))
+
+    return F.transform(records, record)
+
+
 @dataclass(frozen=True)
 class RuleCheck:
     """A :class:`MigrationRule` resolved against the two schemas.
@@ -168,7 +180,7 @@ class RuleCheck:
         expected = F.when(case == DERIVE, canonical(self.derived(), self.derived_type, dctype))
         if self.carry_col:
             cctype = self._carry_ctype()
-            expected = expected.when(case == CARRY, canonical(self.carried(), self.carry_type, cctype).cast(rtype))
+            expected = expected.when(case == CARRY, with_fields(canonical(self.carried(), self.carry_type, cctype), rtype, cctype))
         return expected.otherwise(F.array().cast(rtype))
 
     def target_canonical(self, case: Column) -> Column:
@@ -178,9 +190,8 @@ class RuleCheck:
         form = canonical(self.target(), self.target_type, dctype)
         if self.carry_col:
             cctype = self._carry_ctype()
-            form = F.when(case == CARRY, canonical(self.target(), self.target_type, cctype).cast(rtype)).otherwise(
-                form
-            )
+            held = with_fields(canonical(self.target(), self.target_type, cctype), rtype, cctype)
+            form = F.when(case == CARRY, held).otherwise(form)
         return F.coalesce(form, F.array().cast(rtype))
 
 

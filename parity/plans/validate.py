@@ -244,23 +244,21 @@ def _run_all(plan: Plan, source: DataFrame, target: DataFrame) -> list[StageResu
 def _run_compat(
     key: KeyLike, source: DataFrame, target: DataFrame, rules: Sequence[MigrationRule], exclude: Sequence[str]
 ) -> list[StageResult]:
-    from parity.operators.legacy import legacy_summary, legacy_verdicts
+    from parity.operators.legacy import legacy_key_counts, legacy_summary, legacy_verdicts
 
     rule_cols = [c for r in rules for c in (r.source_col, r.target_col, r.carry_col) if c]
     excluded = [*exclude, *rule_cols] if (exclude or rule_cols) else ("assets", "INCOME")
-    row = legacy_summary(source, target, key, rules, excluded).first()
+    row = legacy_key_counts(source, target, key)
+    if row["bad_keys"] == 0:
+        row = legacy_summary(source, target, key, rules, excluded).first()
     verdicts = legacy_verdicts(source, target, key, rules, row=row)
-    counts = {
-        "keys": (row["n_keys"], row["bad_keys"]),
-        "content": (row["n_paired"], row["content_failures"]),
-        "rules": (row["n_paired"], row["rule_failures"] if rules else 0),
-    }
+    counts = {"keys": ("n_keys", "bad_keys"), "content": ("n_paired", "content_failures"), "rules": ("n_paired", "rule_failures")}
     stages = []
     for stage in ("keys", "content", "rules") if rules else ("keys", "content"):
         if verdicts[stage] is None:
             stages.append(StageResult.skipped(stage))
         else:
-            n_checked, n_failed = counts[stage]
+            n_checked, n_failed = (row[name] for name in counts[stage])
             stages.append(StageResult(stage, PASSED if verdicts[stage] else FAILED, int(n_checked), int(n_failed)))
     return stages
 

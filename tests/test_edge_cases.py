@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from parity import INCOME_TO_ASSETS, SchemaMismatch, validate
-from parity.operators import content, keys, legacy, rules
+from parity.operators import content, estimate, keys, legacy, rules
 
 KEY = "ACCT_ID"
 
@@ -451,3 +451,64 @@ def test_variant_columns_must_be_excluded(spark):
     with pytest.raises(SchemaMismatch):
         validate(df, df, KEY)
     assert validate(df, df, KEY, exclude=["v"]).passed
+
+
+@pytest.mark.parametrize("name", ["n", "status", "source", "target", "n_source", "a.b", "K"])
+def test_keys_of_any_name(spark, name):
+    """The key may be called anything, dotted or in another case, and be wider on one side."""
+    s = spark.createDataFrame([(1, "x"), (2, "y"), (3, "z")], "k int, v string").withColumnRenamed("k", name.lower())
+    t = spark.createDataFrame([(1, "x"), (2, "Y"), (3, "z")], "k bigint, v string").withColumnRenamed("k", name)
+    for fail_fast in (True, False):
+        report = validate(s, t, name.lower(), fail_fast=fail_fast)
+        assert [(x.stage, x.n_checked, x.n_failed) for x in report.stages] == [("keys", 3, 0), ("content", 3, 1)]
+    assert [tuple(r) for r in report.violations.collect()] == [(2, "content", "v")]
+    assert [tuple(r) for r in content.row_mismatches(s, t, name.lower()).collect()] == [(2, "v")]
+    assert estimate.estimate_row_mismatch_rate(s, t, name.lower()).first().est_mismatched == 1
+
+
+def test_added_struct_fields_are_ignored_on_request(spark):
+    s = _df(spark, "ACCT_ID bigint, p struct<a: int>, r array<struct<b: int>>", [(1, (1,), [(2,)]), (2, None, None)])
+    t = _df(spark, "ACCT_ID bigint, p struct<x: int, a: int>, r array<struct<b: int, y: int>>",
+            [(1, (9, 1), [(2, 9)]), (2, (9, None), None)])
+    with pytest.raises(SchemaMismatch):
+        validate(s, t, KEY)
+    stages = validate(s, t, KEY, ignore_added_fields=True).stages
+    assert [(x.stage, x.n_failed) for x in stages] == [("keys", 0), ("content", 1)]
+    assert [x.status for x in validate(s, t, KEY, policy="compat").stages] == ["passed", "passed"]
+
+
+def test_single_keys_only_judges_the_rest(spark):
+    s = _df(spark, "ACCT_ID bigint, v string", [(1, "a"), (2, "b"), (2, "b"), (3, "c"), (None, "d")])
+    t = _df(spark, "ACCT_ID bigint, v string", [(1, "a"), (2, "b"), (4, "c")])
+    report = validate(s, t, KEY, single_keys_only=True)
+    assert [(x.stage, x.status, x.n_checked, x.n_failed) for x in report.stages] == [
+        ("keys", "passed", 1, 0), ("content", "passed", 1, 0)
+    ]
+    with pytest.raises(ValueError):
+        validate(s, t, KEY, single_keys_only=True, fail_fast=False)
+
+
+def test_summary_carries_time_and_ignored_columns(spark):
+    s = _df(spark, "ACCT_ID bigint, old int", [(1, 1)])
+    t = _df(spark, "ACCT_ID bigint, new int", [(1, 1)])
+    run = validate(s, t, KEY).summary(spark).schema["stage"].metadata
+    assert run["ignored_columns"] == {"source_only": ["old"], "target_only": ["new"]} and run["elapsed_seconds"] > 0
+
+
+def test_drift_of_a_pair_without_such_columns_is_empty(spark):
+    s = _df(spark, "ACCT_ID bigint, d date", [(1, None)])
+    assert content.string_drift_kinds(s, s, KEY).count() == content.numeric_drift_kinds(s, s, KEY).count() == 0
+
+
+def test_values_read_differently_across_float_widths(spark):
+    s, t = _df(spark, "ACCT_ID bigint, v float", [(1, 0.1)]), _df(spark, "ACCT_ID bigint, v double", [(1, 0.1)])
+    row = content.mismatch_value_pairs(s, t, KEY).first()
+    assert row.source_value != row.target_value == "0.1"
+
+
+def test_assets_diff_of_records_with_fewer_fields(spark):
+    income = ", ".join(f"{old}: string" for old, _ in INCOME_TO_ASSETS.field_map)
+    assets = ", ".join(f"{new}: string" for _, new in INCOME_TO_ASSETS.field_map)
+    s = _df(spark, f"ACCT_ID bigint, INCOME array<struct<{income}>>, assets array<struct<assets_source: string>>", [(1, None, [("a",), ("b",)])])
+    t = _df(spark, f"ACCT_ID bigint, assets array<struct<{assets}>>", [(1, [("a", *[None] * 6), ("c", *["x"] * 6), ("c", *["y"] * 6)])])
+    assert [tuple(r) for r in rules.assets_diff(s, t, KEY, INCOME_TO_ASSETS).collect()] == [(1, "carry", 1, 2)]

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from parity import INCOME_TO_ASSETS, validate
 from parity.operators import estimate, keys, probe
-from parity.plans import accounts, overview, positions
+from parity.operators.key_candidates import key_candidates
+from parity.plans import accounts, duplicates, overview, positions
 from parity.sources.export import latest_run, read_run, write_run
 
 
@@ -137,7 +138,7 @@ def test_full_check_shuffles_each_side_once(spark, small_dir):
 
     plan = Plan.of(src, tgt, "ACCT_ID", [INCOME_TO_ASSETS])
     prof = pair_profiles(src, tgt, "ACCT_ID", plan.source_columns, plan.target_columns)
-    text = _plan(prof.agg(F.count_if(F.col("status") == OK), F.count_if(plan.content.differs())))
+    text = _plan(prof.agg(F.count_if(F.col(keys.STATUS) == OK), F.count_if(plan.content.differs())))
     assert text.count("Exchange hashpartitioning") == 2
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
@@ -284,3 +285,16 @@ def test_first_violation_and_dry_run(spark, small_dir):
     src, tgt = accounts._pair(spark, small_dir)
     got = {r.check_name: r.status for r in dry_run(spark, src, tgt, "ACCT_ID", {"ok": "size(target.assets)", "bad": "source.nope"}).collect()}
     assert got == {"ok": "ok", "bad": "error"}
+
+
+def test_repeated_line_items_are_counted(spark, small_dir):
+    assert duplicates.duplicate_line_item_keys(spark, small_dir).count() == 1161
+
+
+def test_key_candidates(spark):
+    """Worked by hand: 0.0 equals -0.0 and NaN equals NaN; a NULL part leaves a row without a value."""
+    nan = float("nan")
+    s = spark.createDataFrame([(1, 0.0), (2, nan), (3, None)], "a int, b double")
+    t = spark.createDataFrame([(1, -0.0), (2, nan), (2, 5.0)], "a bigint, b double")
+    got = {r.columns: tuple(r)[1:] for r in key_candidates(s, t).collect()}
+    assert got == {"a": (3, 1, 1, True, False), "b": (2, 3, 2, False, True), "a,b": (2, 3, 2, False, True)}
