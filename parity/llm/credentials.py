@@ -2,9 +2,9 @@
 
 Each text is searched for credentials.  Regions that look URL-encoded,
 escaped, base64-coded or compressed are then decoded to new layers, which are
-searched and decoded in turn until nothing new appears.  Every layer knows
-which characters of the document each of its own came from, so that a secret
-three layers deep is still reported, and can be redacted, in place.
+searched and decoded in turn until nothing new appears.  Every layer knows all
+places it came from, so that a secret three layers deep is still reported, and
+can be redacted, wherever it stands.
 """
 
 from __future__ import annotations
@@ -15,8 +15,9 @@ import hashlib
 import lzma
 import re
 import zlib
-from collections.abc import Iterator
-from typing import NamedTuple
+from bisect import bisect_right
+from collections.abc import Callable, Iterator
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,22 +35,14 @@ _PRIVATE_KEY = re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]+-
 # Prefixes that public code hosts and chat services give their tokens.
 _SERVICE_TOKEN = re.compile(r"(?:gh[oprsu]_[A-Za-z0-9]{36}|github_pat_[A-Za-z0-9_]{22,}|xox[abprs]-[A-Za-z0-9-]{10,})")
 
-_ESCAPE = re.compile(r"%[0-9A-Fa-f]{2}(?:%[0-9A-Fa-f]{2})*|\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}|&#(?:[0-9]{1,7}|x[0-9A-Fa-f]{1,6});")
+_ESCAPE = re.compile(r"%[0-9A-Fa-f]{2}|\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}|&#(?:[0-9]{1,7}|x[0-9A-Fa-f]{1,6});")
 _WORD = re.compile(r"\S+")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 PIECE = 1 << 23  # bytes of a decompressed layer that are searched at once
 OVERLAP = 1 << 12  # bytes shared by neighbouring pieces, so that no secret is cut
 
 
-class Layer(NamedTuple):
-    """A text and, for each character, where its source starts and ends in the document (None: itself)."""
-
-    text: str
-    starts: list[int] | None = None
-    ends: list[int] | None = None
-
-    def source(self, start: int, end: int) -> tuple[int, int]:
-        return (start, end) if self.starts is None else (self.starts[start], self.ends[end - 1])
+Where = Callable[[int, int], tuple[int, int]]  # span in a decoded layer -> span it came from in the layer around it
 
 
 def find_secrets(text: str) -> Iterator[tuple[str, int, int]]:
@@ -65,38 +58,37 @@ def find_secrets(text: str) -> Iterator[tuple[str, int, int]]:
         yield from (("service-token", *m.span()) for m in _SERVICE_TOKEN.finditer(text))
 
 
-def _unescaped(layer: Layer) -> Iterator[Layer]:
-    """Words with URL, Unicode or character-reference escapes, those resolved."""
-    if not _ESCAPE.search(layer.text):
+def _character(escape: str) -> str:
+    if escape[0] == "&":
+        number = int(escape[3:-1], 16) if escape[2] == "x" else int(escape[2:-1])
+    else:
+        number = int(escape.lstrip("%\\ux"), 16)
+    return chr(number) if number < 0xD800 or 0xDFFF < number < 0x110000 else "\ufffd"
+
+
+def _unescaped(text: str) -> Iterator[tuple[str, Where]]:
+    """Words with URL, Unicode or character-reference escapes, those resolved.
+
+    Octets of URL escapes become a character each: all secrets are ASCII.
+    """
+    if not _ESCAPE.search(text):
         return
-    for word in _WORD.finditer(layer.text):
-        chars, spans, at = [], [], word.start()
-        for m in _ESCAPE.finditer(layer.text, *word.span()):
-            plain = layer.text[at:m.start()]
-            chars.append(plain)
-            spans += [(i, i + 1) for i in range(at, m.start())]
-            code, start, at = m[0], *m.span()
-            if code[0] == "%":
-                octets = bytes.fromhex(code.replace("%", ""))
-                try:
-                    decoded = octets.decode()
-                except UnicodeDecodeError:
-                    decoded = octets.decode("latin-1")
-                    octets = None
-                for c in decoded:
-                    size = 3 * (len(c.encode()) if octets is not None else 1)
-                    spans.append((start, start + size))
-                    start += size
-                chars.append(decoded)
-            else:
-                number = int(code[3:-1], 16) if code[:3] == "&#x" else int(code[2:-1]) if code[0] == "&" else int(code[2:], 16)
-                chars.append(chr(number) if number < 0xD800 or 0xDFFF < number < 0x110000 else "�")
-                spans.append((start, at))
-        if spans:
-            chars.append(layer.text[at:word.end()])
-            spans += [(i, i + 1) for i in range(at, word.end())]
-            where = [layer.source(*s) for s in spans]
-            yield Layer("".join(chars), [s for s, _ in where], [e for _, e in where])
+    for word in _WORD.finditer(text):
+        chars, inner, outer, size, at = [], [0], [word.start()], 0, word.start()
+        for m in _ESCAPE.finditer(text, *word.span()):
+            chars += [text[at:m.start()], _character(m[0])]
+            size += m.start() - at
+            inner += [size, size + 1]
+            outer += m.span()
+            size, at = size + 1, m.end()
+        if chars:
+            yield "".join([*chars, text[at:word.end()]]), partial(_moved, inner, outer)
+
+
+def _moved(inner: list[int], outer: list[int], *places: int) -> tuple[int, ...]:
+    """Where places of a layer lie in the one around it, given where its pieces start in both."""
+    pieces = [bisect_right(inner, place) - 1 for place in places]
+    return tuple(outer[k] + place - inner[k] for k, place in zip(pieces, places, strict=True))
 
 
 def _inflated(data: bytes) -> Iterator[bytes]:
@@ -123,49 +115,57 @@ def _inflated(data: bytes) -> Iterator[bytes]:
         return
 
 
-def _readable(data: bytes) -> str | None:
+def _readable(data: bytes) -> bool:
     try:
-        text = data.decode()
+        data.decode()
     except UnicodeDecodeError:
-        return None
-    return text if text and sum(c < 32 and c not in (9, 10, 13) for c in data) * 20 <= len(data) else None
+        return False
+    return sum(c < 32 and c not in (9, 10, 13) for c in data) * 20 <= len(data)
 
 
-def _decoded(layer: Layer) -> Iterator[Layer]:
+def _decoded(text: str) -> Iterator[tuple[str, Where]]:
     """Base64 runs that hold text, or compressed text."""
-    for m in _BASE64.finditer(layer.text):
+    for m in _BASE64.finditer(text):
         run = m[0].rstrip("=").translate({45: 43, 95: 47})
         if len(run) % 4 == 1:
             run = run[:-1]
         data = binascii.a2b_base64(run + "=" * (-len(run) % 4))
-        whole = layer.source(*m.span())
-        if (text := _readable(data)) is not None:
-            starts, ends, octet = [], [], 0
-            for c in text:
-                size = len(c.encode())
-                first, last = octet * 8 // 6, -(-(octet + size) * 8 // 6)
-                start, end = layer.source(m.start() + first, m.start() + last)
-                starts.append(start)
-                ends.append(end)
-                octet += size
-            yield Layer(text, starts, ends)
+        if _readable(data):
+            yield data.decode("latin-1"), lambda s, e, at=m.start(): (at + s * 8 // 6, at - (-e * 8 // 6))
         else:
             for piece in _inflated(data):
-                text = piece.decode("utf-8", "replace")
-                yield Layer(text, [whole[0]] * len(text), [whole[1]] * len(text))
+                yield piece.decode("latin-1"), lambda s, e, whole=m.span(): whole
 
 
 def hidden_secrets(text: str) -> set[tuple[str, int, int]]:
-    """Where a text hides secrets behind any number of encodings, as spans of the text itself."""
-    found, seen, todo = set(), {text}, [Layer(text)]
+    """Where a text hides secrets behind any number of encodings, as spans of the text itself.
+
+    Each distinct layer is decoded once, and keeps all places where it stands
+    in others.  Secrets are then carried outwards along all of these.
+    """
+    around: dict[str, list[tuple[str, Where]]] = {text: []}
+    todo = [text]
     while todo:
         layer = todo.pop()
-        for inner in (*_unescaped(layer), *_decoded(layer)):
-            if inner.text not in seen:  # texts that decode to each other end here
-                seen.add(inner.text)
+        for inner, where in (*_unescaped(layer), *_decoded(layer)):
+            if inner not in around:  # texts that decode to each other end here
+                around[inner] = []
                 todo.append(inner)
-                found.update(("hidden", *inner.source(s, e)) for _, s, e in find_secrets(inner.text))
-    return found
+            around[inner].append((layer, where))
+    if len(around) == 1:
+        return set()
+    opened = {layer: set(find_secrets(layer)) for layer in around}
+    found: dict[str, set[tuple[str, int, int]]] = {layer: set() for layer in around}
+    carried = [(layer, secret) for layer, secrets in opened.items() for secret in secrets]
+    while carried:
+        layer, (kind, start, end) = carried.pop()
+        for outer, where in around[layer]:
+            span = where(start, end)
+            secret = ("hidden", *span)
+            if (kind, *span) not in opened[outer] and secret not in found[outer]:
+                found[outer].add(secret)
+                carried.append((outer, secret))
+    return found[text]
 
 
 def all_secrets(text: str) -> list[tuple[str, int, int]]:
