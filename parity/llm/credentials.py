@@ -36,7 +36,6 @@ _PRIVATE_KEY = re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]+-
 _SERVICE_TOKEN = re.compile(r"(?:gh[oprsu]_[A-Za-z0-9]{36}|github_pat_[A-Za-z0-9_]{22,}|xox[abprs]-[A-Za-z0-9-]{10,})")
 
 _ESCAPE = re.compile(r"%[0-9A-Fa-f]{2}|\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}|&#(?:[0-9]{1,7}|x[0-9A-Fa-f]{1,6});")
-_WORD = re.compile(r"\S+")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 PIECE = 1 << 23  # bytes of a decompressed layer that are searched at once
 OVERLAP = 1 << 12  # bytes shared by neighbouring pieces, so that no secret is cut
@@ -67,22 +66,19 @@ def _character(escape: str) -> str:
 
 
 def _unescaped(text: str) -> Iterator[tuple[str, Where]]:
-    """Words with URL, Unicode or character-reference escapes, those resolved.
+    """The whole text with its URL and Unicode escapes and character references resolved, if it has any.
 
     Octets of URL escapes become a character each: all secrets are ASCII.
     """
-    if not _ESCAPE.search(text):
-        return
-    for word in _WORD.finditer(text):
-        chars, inner, outer, size, at = [], [0], [word.start()], 0, word.start()
-        for m in _ESCAPE.finditer(text, *word.span()):
-            chars += [text[at:m.start()], _character(m[0])]
-            size += m.start() - at
-            inner += [size, size + 1]
-            outer += m.span()
-            size, at = size + 1, m.end()
-        if chars:
-            yield "".join([*chars, text[at:word.end()]]), partial(_moved, inner, outer)
+    chars, inner, outer, size, at = [], [0], [0], 0, 0
+    for m in _ESCAPE.finditer(text):
+        chars += [text[at:m.start()], _character(m[0])]
+        size += m.start() - at
+        inner += [size, size + 1]
+        outer += m.span()
+        size, at = size + 1, m.end()
+    if chars:
+        yield "".join([*chars, text[at:]]), partial(_moved, inner, outer)
 
 
 def _moved(inner: list[int], outer: list[int], *places: int) -> tuple[int, ...]:
