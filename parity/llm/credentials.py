@@ -18,6 +18,7 @@ import zlib
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +37,12 @@ _PRIVATE_KEY = re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]+-
 _SERVICE_TOKEN = re.compile(r"(?:gh[oprsu]_[A-Za-z0-9]{36}|github_pat_[A-Za-z0-9_]{22,}|xox[abprs]-[A-Za-z0-9-]{10,})")
 
 _ESCAPE = re.compile(r"%[0-9A-Fa-f]{2}|\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}|&#(?:[0-9]{1,7}|x[0-9A-Fa-f]{1,6});")
-_BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+_BASE64_LINE = re.compile(r"[A-Za-z0-9+/_-]+")
+_BASE64 = re.compile(  # 16 characters in a row, or any number before a line break, and the lines that follow
+    r"(?<![A-Za-z0-9+/_-])(?:[A-Za-z0-9+/_-]{16,}+|[A-Za-z0-9+/_-]++(?=[ \t]*[\r\n]))"
+    r"(?:[ \t]*+[\r\n]++[ \t]*+[A-Za-z0-9+/_-]++)*+={0,2}"
+)
+_COMPRESSED = re.compile(r"\x1f\x8b\x08|BZh[1-9]1AY&SY|\xfd7zXZ\0|x[\x01\x5e\x9c\xda]")  # how gzip, bzip2, xz and zlib data start
 PIECE = 1 << 23  # bytes of a decompressed layer that are searched at once
 OVERLAP = 1 << 12  # bytes shared by neighbouring pieces, so that no secret is cut
 
@@ -87,50 +93,51 @@ def _moved(inner: list[int], outer: list[int], *places: int) -> tuple[int, ...]:
     return tuple(outer[k] + place - inner[k] for k, place in zip(pieces, places, strict=True))
 
 
-def _inflated(data: bytes) -> Iterator[bytes]:
-    """Pieces of compressed data, opened; nothing when the data is not compressed."""
-    if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78":
-        opener = zlib.decompressobj(47)
-    elif data[:3] == b"BZh":
-        opener = bz2.BZ2Decompressor()
-    elif data[:6] == b"\xfd7zXZ\x00":
-        opener = lzma.LZMADecompressor()
-    else:
-        return
-    tail = b""
-    try:
-        while True:
-            piece = opener.decompress(data, PIECE)
-            if piece:
-                yield tail + piece
-            tail = piece[-OVERLAP:]
-            data = getattr(opener, "unconsumed_tail", b"")
-            if opener.eof or not piece:
-                return
-    except (zlib.error, OSError, EOFError, lzma.LZMAError):
-        return
-
-
-def _readable(data: bytes) -> bool:
-    try:
-        data.decode()
-    except UnicodeDecodeError:
-        return False
-    return sum(c < 32 and c not in (9, 10, 13) for c in data) * 20 <= len(data)
+def _inflated(text: str) -> Iterator[tuple[str, Where]]:
+    """Compressed streams among the octets of a layer, opened piece by piece."""
+    data = None
+    for m in _COMPRESSED.finditer(text):
+        data = data or memoryview(text.encode("latin-1", "replace"))
+        opener = {"B": bz2.BZ2Decompressor, "\xfd": lzma.LZMADecompressor}.get(m[0][0], lambda: zlib.decompressobj(47))()
+        rest, tail, whole = data[m.start():], b"", [m.start(), len(text)]
+        try:
+            while True:
+                piece = opener.decompress(rest, PIECE)
+                if opener.eof:
+                    whole[1] -= len(opener.unused_data)
+                if piece:
+                    yield (tail + piece).decode("latin-1"), lambda s, e, whole=whole: tuple(whole)
+                tail = piece[-OVERLAP:]
+                rest = getattr(opener, "unconsumed_tail", b"")
+                if opener.eof or not piece:
+                    break
+        except (zlib.error, OSError, EOFError, lzma.LZMAError):
+            continue
 
 
 def _decoded(text: str) -> Iterator[tuple[str, Where]]:
-    """Base64 runs that hold text, or compressed text."""
+    """The octets of base64 runs, a character each.
+
+    Lines that follow each other are one run.  The words before coded data may
+    look like a part of it, so decoding starts at each of the first four
+    characters; one of these fits wherever the data starts.
+    """
     for m in _BASE64.finditer(text):
-        run = m[0].rstrip("=").translate({45: 43, 95: 47})
-        if len(run) % 4 == 1:
-            run = run[:-1]
-        data = binascii.a2b_base64(run + "=" * (-len(run) % 4))
-        if _readable(data):
-            yield data.decode("latin-1"), lambda s, e, at=m.start(): (at + s * 8 // 6, at - (-e * 8 // 6))
-        else:
-            for piece in _inflated(data):
-                yield piece.decode("latin-1"), lambda s, e, whole=m.span(): whole
+        lines = list(_BASE64_LINE.finditer(text, *m.span()))
+        run = "".join(line[0] for line in lines).translate({45: 43, 95: 47})
+        if len(run) < 16:
+            continue
+        inner = [0, *accumulate(len(line[0]) for line in lines[:-1])]
+        outer = [line.start() for line in lines]
+        for skipped in range(4):
+            coded = run[skipped:len(run) - ((len(run) - skipped) % 4 == 1)]
+            octets = binascii.a2b_base64(coded + "=" * (-len(coded) % 4)).decode("latin-1")
+
+            def where(start: int, end: int, skipped=skipped, size=len(octets), inner=inner, outer=outer, close=m.end()) -> tuple:
+                first, last = _moved(inner, outer, skipped + start * 8 // 6, skipped - (-end * 8 // 6) - 1)
+                return first, close if end == size else last + 1
+
+            yield octets, where
 
 
 def hidden_secrets(text: str) -> set[tuple[str, int, int]]:
@@ -143,7 +150,7 @@ def hidden_secrets(text: str) -> set[tuple[str, int, int]]:
     todo = [text]
     while todo:
         layer = todo.pop()
-        for inner, where in (*_unescaped(layer), *_decoded(layer)):
+        for inner, where in (*_unescaped(layer), *_decoded(layer), *_inflated(layer)):
             if inner not in around:  # texts that decode to each other end here
                 around[inner] = []
                 todo.append(inner)
