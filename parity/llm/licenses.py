@@ -26,7 +26,21 @@ PHRASES = {
     "mit license": "mit",
 }
 
-# Notices by SPDX identifier, with the markup described above.
+_MIT = """permission is hereby granted free of charge to any person obtaining a copy of this software and
+    associated documentation files the software to deal in the software without restriction including without
+    limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the
+    software and to permit persons to whom the software is furnished to do so subject to the following conditions
+    the above copyright notice and this permission notice <<optional>> including the next paragraph <<end>> shall
+    be included in all copies or substantial portions of the software"""
+_BSD = """redistribution and use in source and binary forms with or without modification are permitted provided that the
+    following conditions are met <<optional>> 1 <<end>> redistributions of source code must retain the above copyright
+    notice this list of conditions and the following disclaimer <<optional>> 2 <<end>> redistributions in binary form
+    must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation
+    and or other materials provided with the distribution"""
+_NO_ENDORSEMENT = """neither <<any 24>> nor the names of <<any 4>> contributors may be used to endorse or promote
+    products derived from this software without specific prior written permission"""
+
+# Notices by SPDX identifier, with the markup described above.  Where several match from the same word on, the longest counts.
 TEMPLATES = [
     ("Apache-2.0", """licensed under the apache license <<optional>> version <<end>> 2.0 <<optional>> the license
         you may not use this file except in compliance with the license
@@ -43,20 +57,23 @@ TEMPLATES = [
     ("MPL-2.0", "subject to the terms of the mozilla public license v 2.0"),
     ("MIT", "released under the mit license"),
     ("MIT", "licensed under the mit license"),
-    ("MIT", """permission is hereby granted free of charge to any person obtaining a copy of this software and
-        associated documentation files the software to deal in the software without restriction including without
-        limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the
-        software and to permit persons to whom the software is furnished to do so subject to the following conditions
-        the above copyright notice and this permission notice <<optional>> including the next paragraph <<end>> shall
-        be included in all copies or substantial portions of the software"""),
+    ("MIT", _MIT),
     ("ISC", """permission to use copy modify and <<optional>> or <<end>> distribute this software for any purpose with
         or without fee is hereby granted provided that the above copyright notice and this permission notice appear in
         all copies"""),
-    ("BSD-2-Clause", """redistribution and use in source and binary forms with or without modification are permitted
-        provided that the following conditions are met <<optional>> 1 <<end>> redistributions of source code must
-        retain the above copyright notice this list of conditions and the following disclaimer <<optional>> 2 <<end>>
-        redistributions in binary form must reproduce the above copyright notice this list of conditions and the
-        following disclaimer in the documentation and or other materials provided with the distribution"""),
+    ("X11", f"""{_MIT} the software is provided as is without warranty of any kind express or implied including but not
+        limited to the warranties of merchantability fitness for a particular purpose and noninfringement in no event
+        shall <<any 20>> be liable for any claim damages or other liability whether in an action of contract tort or
+        otherwise arising from out of or in connection with the software or the use or other dealings in the software
+        except as contained in this notice <<any 24>> shall not be used in advertising
+        or otherwise to promote the sale use or other dealings in this software without prior written authorization"""),
+    ("BSD-2-Clause", _BSD),
+    ("BSD-3-Clause", f"{_BSD} <<optional>> 3 <<end>> {_NO_ENDORSEMENT}"),
+    ("BSD-3-Clause", f"""{_BSD} <<optional>> 3 <<end>> <<any 24>> may not be used to
+        endorse or promote products derived from this software without specific prior written permission"""),
+    ("BSD-4-Clause", f"""{_BSD} <<optional>> 3 <<end>> all advertising materials mentioning features or use of this
+        software must display the following acknowledgement this product includes software developed by <<any 20>>
+        <<optional>> 4 <<end>> {_NO_ENDORSEMENT}"""),
 ]
 
 
@@ -97,16 +114,22 @@ class Automaton:
             todo += new
         return states
 
-    def matches(self, words: list[bytes], start: int) -> bool:
-        """Does the whole template stand in the text from this word on?"""
-        states = self._settle({0})
-        for word in words[start:start + len(self.words)]:
+    def length(self, words: list[bytes], start: int) -> int:
+        """How many words the template covers at most in the text from this word on; 0 where it does not stand in full."""
+        states, length = self._settle({0}), 0
+        for n, word in enumerate(words[start:start + len(self.words)], 1):
             states = self._settle({
                 to for wanted, to in (self.words[s] for s in states if s in self.words) if wanted in (None, word)
             })
-            if self.accepts in states or not states:
+            if self.accepts in states:
+                length = n
+            if not states:
                 break
-        return self.accepts in states
+        return length
+
+    def matches(self, words: list[bytes], start: int) -> bool:
+        """Does the whole template stand in the text from this word on?"""
+        return self.length(words, start) > 0
 
 
 def places(line: bytes, phrase: bytes) -> Iterator[int]:
@@ -127,14 +150,18 @@ def _scanner():
     def scan(text: bytes) -> tuple:
         words = plain_words(text)
         line = b" " + b" ".join(words) + b" "
-        starts, base, found = [], set(), set()
+        starts, base = [], set()
         for phrase, label in phrases:
             if here := list(places(line, phrase)):
                 starts += here
                 base.add(label)
+        longest: dict[int, tuple[int, str]] = {}
         for automaton, label in automata:
-            if label not in found and any(automaton.matches(words, i) for i in places(line, automaton.opening)):
-                found.add(label)
+            for i in places(line, automaton.opening):
+                length = automaton.length(words, i)
+                if length > longest.get(i, (0, ""))[0]:
+                    longest[i] = length, label
+        found = {label for _, label in longest.values()}
         return (
             len(words), len(starts), min(starts, default=None), max(starts, default=None),
             ",".join(sorted(base)), ",".join(sorted(base | found)), 1.0 if found else 0.5 if base else 0.0,
