@@ -81,7 +81,7 @@ def test_rewritten_table_starts_a_new_stream(spark, small_dir, tmp_path):
     from parity.plans import streams
 
     for name in ("legacy_positions", "migrated_positions"):
-        shutil.copy(os.path.join(small_dir, f"{name}.parquet"), tmp_path)
+        shutil.copyfile(os.path.join(small_dir, f"{name}.parquet"), tmp_path / f"{name}.parquet")
     rows = lambda job: sorted((tuple(r) for r in job(spark, str(tmp_path)).collect()), key=repr)
     assert rows(streams.stream_position_keys) == rows(positions.reconcile_position_keys)
     shorter = spark.read.parquet(os.path.join(small_dir, "migrated_positions.parquet")).limit(100).toPandas()
