@@ -1,11 +1,11 @@
 """Phrases whose words belong together, mined from exact counts.
 
 Every contiguous phrase of up to four words is a candidate if it is frequent.
-A frequent phrase has only frequent parts, so the texts are read once for each
-length that is needed: for words, for pairs of frequent words, and for longer
-phrases made of frequent pairs.
+A frequent phrase has only frequent parts, so the texts are read three times:
+to count words, then hashes of pairs of frequent words, and at last all
+phrases made of pairs whose hashes are frequent.
 
-A task counts in a trie whose first level leads from a word to a hash
+Phrases are counted in a trie whose first level leads from a word to a hash
 container with what follows it.  Containers burst into one for each second
 word when they grow, and when the trie holds too many entries, its largest
 subtrees leave the task as sorted runs, which are merged over all tasks.
@@ -41,6 +41,7 @@ _BURST = 4096  # entries of a container
 _ID_BITS = 21
 _IDS = (1 << _ID_BITS) - 1
 _SLOTS = 1 << 27  # bits of the filter of frequent phrases, 16 MiB at any size of corpus
+_SHIFT = 64 - 27  # leaves a hash's highest bits, the number of its bit in the filter
 _SLOT_MAP = 1 << 15  # bits in each of Spark's bitmaps
 _MIX = 0x9E3779B97F4A7C15
 _RUN = "lang string, phrase string, n long"
@@ -60,24 +61,20 @@ def split_words(text: bytes) -> Iterator[list[bytes]]:
 
 
 def _word_hash(lang: str, word: bytes) -> int:
-    return xxhash.xxh64_intdigest(lang.encode() + b"\0" + word)
+    return xxhash.xxh64_intdigest(lang.encode() + b"\0" + word) * _MIX % (1 << 64)
 
 
-def _slot(phrase: bytes, lang: str) -> tuple[int]:
-    """The filter bit of a phrase, from 1."""
-    mixed = 0
-    for word in phrase.split(b" "):
-        mixed = (mixed ^ _word_hash(lang, word)) * _MIX % (1 << 64)
-    return (mixed >> 37) + 1,
+def _signed(number: int) -> int:
+    return number - (number >> 63 << 64)
 
 
-def frequent_filter(phrases: DataFrame) -> np.ndarray:
-    """One bit for each phrase of a table, in a bitmap of fixed size.
+def frequent_filter(hashes: DataFrame) -> np.ndarray:
+    """One bit for each ``hash`` of a table, in a bitmap of fixed size.
 
-    Where phrases share a bit, others may pass for frequent; they are counted
+    Where hashes share a bit, others may pass for frequent; they are counted
     for nothing then, and dropped with their true counts.
     """
-    slots = phrases.select(text_column(lambda: _slot, "slot long", raw=True)("phrase", "lang")["slot"].alias("slot"))
+    slots = hashes.select((F.shiftrightunsigned("hash", _SHIFT) + 1).alias("slot"))
     maps = slots.groupBy(F.bitmap_bucket_number("slot").alias("number")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")
     )
@@ -90,72 +87,88 @@ def frequent_filter(phrases: DataFrame) -> np.ndarray:
 class Vocabulary(dict):
     """The ids of one language's frequent words; 0 for any other word and between pieces."""
 
-    def __init__(self, lang: str, trie: PhraseTrie) -> None:
+    def __init__(self, lang: str, all_words: FrequentWords) -> None:
         super().__init__({_END: 0})
-        self.lang, self.trie = lang, trie
+        self.lang, self.all_words = lang, all_words
 
     def __missing__(self, word: bytes) -> int:
-        trie = self.trie
-        hashed = _word_hash(self.lang, word)
-        slot = hashed * _MIX % (1 << 64) >> 37
-        if not trie.frequent[slot >> 3] >> (slot & 7) & 1:
-            return 0  # rare words aren't kept, as there are too many
-        self[word] = own = len(trie.words)
-        trie.words.append((self.lang, word))
-        trie.hashes[own] = hashed
+        own = self.all_words.add(self.lang, word)
+        if own:  # rare words aren't kept, as there are too many
+            self[word] = own
         return own
 
 
+class FrequentWords:
+    """Numbers for the frequent words of all languages, as far as a task has met them."""
+
+    def __init__(self, frequent: np.ndarray) -> None:
+        self.frequent = frequent
+        self.words: list[tuple[str, bytes]] = [("", b"")]
+        self.hashes = np.zeros(_IDS + 1, np.uint64)
+        self.vocabularies: dict[str, Vocabulary] = {}
+
+    def add(self, lang: str, word: bytes) -> int:
+        hashed = _word_hash(lang, word)
+        slot = hashed >> _SHIFT
+        if not self.frequent[slot >> 3] >> (slot & 7) & 1:
+            return 0
+        own = len(self.words)
+        self.words.append((lang, word))
+        self.hashes[own] = hashed
+        return own
+
+    def is_full(self) -> bool:
+        """Whether another block of words may run out of numbers."""
+        return len(self.words) + _BLOCK + 4 > _IDS
+
+    def blocks(self, lang: str, words: list[bytes]) -> Iterator[np.ndarray]:
+        """The ids of a list of words in blocks, each with the next three words, or zeros, after it."""
+        for start in range(0, len(words), _BLOCK):
+            block = words[start:start + _BLOCK + 3]
+            if lang not in self.vocabularies:
+                self.vocabularies[lang] = Vocabulary(lang, self)
+            ids = np.zeros(min(_BLOCK, len(words) - start) + 3, np.int64)
+            ids[:len(block)] = np.fromiter(map(self.vocabularies[lang].__getitem__, block), np.int64, len(block))
+            yield ids
+
+    def pair_hashes(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        return (self.hashes[first] ^ self.hashes[second] >> np.uint64(1)) * np.uint64(_MIX)
+
+
 class PhraseTrie:
-    """Counts pairs of frequent words or, with ``longer``, phrases of three and four words made of frequent pairs.
+    """Counts phrases of two to four words that are made of frequent pairs.
 
-    ``frequent`` is the bitmap of :func:`frequent_filter`.
+    ``words`` and ``pairs`` are bitmaps of :func:`frequent_filter`.
     """
 
-    def __init__(self, frequent: np.ndarray, longer: bool, entries: int = _ENTRIES, burst: int = _BURST) -> None:
-        self.frequent, self.longer, self.entries, self.burst = frequent, longer, entries, burst
-        self.hashes = np.zeros(_IDS + 1, np.uint64)
-        self._restart()
-
-    def _restart(self) -> None:
-        self.words: list[tuple[str, bytes]] = [("", b"")]
-        self.vocabularies: dict[str, Vocabulary] = {}
+    def __init__(self, words: np.ndarray, pairs: np.ndarray, entries: int = _ENTRIES, burst: int = _BURST) -> None:
+        self.known, self.pairs, self.entries, self.burst = FrequentWords(words), pairs, entries, burst
         self.subtrees: dict[int, Counter[int] | defaultdict[int, Counter[int]]] = {}
         self.sizes: Counter[int] = Counter()
 
     def add(self, lang: str, words: list[bytes]) -> Iterator[pa.RecordBatch]:
         """Count the phrases of a list of words; gives what has to leave the trie."""
-        for start in range(0, len(words), _BLOCK):
-            if len(self.words) + _BLOCK > _IDS:
+        for ids in self.known.blocks(lang, words):
+            self._count(ids)
+            if self.known.is_full():
                 yield from self.spill(0)
-                self._restart()
-            if lang not in self.vocabularies:
-                self.vocabularies[lang] = Vocabulary(lang, self)
-            block = words[start:start + _BLOCK + 3]  # phrases that start in this block may end in the next
-            ids = np.zeros(_BLOCK + 4, np.int64)
-            ids[:len(block)] = np.fromiter(map(self.vocabularies[lang].__getitem__, block), np.int64, len(block))
-            self._count(ids[:min(_BLOCK, len(block)) + 4])
-            if self.sizes.total() > self.entries:
+                self.known = FrequentWords(self.known.frequent)
+            elif self.sizes.total() > self.entries:
                 yield from self.spill(self.entries // 2)
 
     def _count(self, ids: np.ndarray) -> None:
-        """Enter what follows each word but the last four of ``ids``, packed into one number."""
-        n = len(ids) - 4
-        linked = (ids[:-1] > 0) & (ids[1:] > 0)
-        follows = ids[1:n + 1] << 2 * _ID_BITS
-        if self.longer:
-            mix = np.uint64(_MIX)
-            slots = (((self.hashes[ids[:-1]] * mix) ^ self.hashes[ids[1:]]) * mix >> np.uint64(37)).astype(np.int64)
-            linked &= (self.frequent[slots >> 3] >> (slots & 7) & 1).astype(bool)
-            follows |= ids[2:n + 2] << _ID_BITS | np.where(linked[2:n + 2], ids[3:n + 3], 0)
-            starts = np.flatnonzero(linked[:n] & linked[1:n + 1])
-        else:
-            starts = np.flatnonzero(linked[:n])
+        """Enter what follows each word but the last three of ``ids``, packed into one number."""
+        first, second = ids[:-1], ids[1:]
+        slots = (self.known.pair_hashes(first, second) >> np.uint64(_SHIFT)).astype(np.int64)
+        linked = (first > 0) & (second > 0) & (self.pairs[slots >> 3] >> (slots & 7) & 1).astype(bool)
+        starts = np.flatnonzero(linked[:-2])
         starts = starts[np.argsort(ids[starts], kind="stable")]
+        third = np.where(linked[starts + 1], ids[starts + 2], 0)
+        fourth = np.where((third > 0) & linked[starts + 2], ids[starts + 3], 0)
+        entries = (ids[starts + 1] << 2 * _ID_BITS | third << _ID_BITS | fourth).tolist()
         firsts, begins = np.unique(ids[starts], return_index=True)
-        entries = follows[starts].tolist()
-        for first, begin, end in zip(firsts.tolist(), begins.tolist(), [*begins[1:].tolist(), len(entries)]):
-            self._enter(first, entries[begin:end])
+        for first_id, begin, end in zip(firsts.tolist(), begins.tolist(), [*begins[1:].tolist(), len(entries)]):
+            self._enter(first_id, entries[begin:end])
 
     def _enter(self, first: int, entries: list[int]) -> None:
         tree = self.subtrees.get(first)
@@ -164,7 +177,7 @@ class PhraseTrie:
         if isinstance(tree, Counter):
             tree.update(entries)
             self.sizes[first] = len(tree)
-            if self.longer and len(tree) > self.burst:
+            if len(tree) > self.burst:
                 self.subtrees[first] = burst = defaultdict(Counter)
                 for entry, n in tree.items():
                     burst[entry >> 2 * _ID_BITS][entry] = n
@@ -191,14 +204,14 @@ class PhraseTrie:
             yield _batch(run)
 
     def _phrases(self, first: int, tree: Counter[int] | defaultdict[int, Counter[int]]) -> list[tuple[str, bytes, int]]:
-        lang, start = self.words[first]
+        words = self.known.words
+        lang, start = words[first]
         counts: Counter[int] = Counter()
         for container in [tree] if isinstance(tree, Counter) else tree.values():
             for entry, n in container.items():
                 counts[entry] += n
-                if entry & _IDS:  # four words, of which the first three count too
-                    counts[entry - (entry & _IDS)] += n
-        words = self.words
+                for shorter in {entry & ~_IDS, entry >> 2 * _ID_BITS << 2 * _ID_BITS} - {entry}:
+                    counts[shorter] += n
         return sorted(
             (lang, b" ".join([start, *(words[i][1] for i in (e >> 2 * _ID_BITS, e >> _ID_BITS & _IDS, e & _IDS) if i)]), n)
             for e, n in counts.items()
@@ -238,31 +251,57 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from flush()
 
 
-def _merged(runs: DataFrame, min_count: int, name: str) -> DataFrame:
-    """The phrases of all runs that are frequent; counts of a phrase meet by all its words, as one word may start most."""
-    counts = runs.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
-    return keep(counts.filter((F.col("n") >= min_count) | F.col("phrase").isNull()), name)
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes]]]:
+    """The words of all texts, those of short texts of a language together."""
+    waiting: defaultdict[str, list[bytes]] = defaultdict(list)
+    n_waiting = 0
+    for lang, text in _texts(batches):
+        for words in split_words(text):
+            waiting[lang] += words
+            n_waiting += len(words)
+            if n_waiting >= _BLOCK:
+                yield from waiting.items()
+                waiting.clear()
+                n_waiting = 0
+    yield from waiting.items()
+
+
+def _pair_counts(texts: DataFrame, frequent: Broadcast) -> DataFrame:
+    """How often the hash of each pair of frequent words occurs."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = FrequentWords(frequent.value)
+        found: list[np.ndarray] = []
+
+        def flush() -> pa.RecordBatch:
+            hashes, counts = np.unique(np.concatenate(found or [np.zeros(0, np.uint64)]), return_counts=True)
+            found.clear()
+            return pa.RecordBatch.from_pydict({"hash": hashes.view(np.int64), "n": counts})
+
+        for lang, words in _gathered(batches):
+            for ids in known.blocks(lang, words):
+                first, second = ids[:-3], ids[1:-2]
+                both = (first > 0) & (second > 0)
+                found.append(known.pair_hashes(first[both], second[both]))
+                if sum(map(len, found)) > 8 * _ENTRIES:
+                    yield flush()
+                if known.is_full():
+                    known = FrequentWords(frequent.value)
+        yield flush()
+
+    return texts.mapInArrow(count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
+
 
+def _phrase_counts(texts: DataFrame, words: Broadcast, pairs: Broadcast) -> DataFrame:
+    """The counts of phrases made of frequent pairs, which meet by all their words, as one word may start most phrases."""
 
-def _count_longer(docs: DataFrame, frequent: Broadcast, longer: bool) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie = PhraseTrie(frequent.value, longer)
-        waiting: defaultdict[str, list[bytes]] = defaultdict(list)  # short texts are counted together
-        n_waiting = 0
-        for lang, text in _texts(batches):
-            for words in split_words(text):
-                waiting[lang] += words
-                n_waiting += len(words)
-                if n_waiting >= _BLOCK:
-                    for own, gathered in waiting.items():
-                        yield from trie.add(own, gathered)
-                    waiting.clear()
-                    n_waiting = 0
-        for own, gathered in waiting.items():
-            yield from trie.add(own, gathered)
+        trie = PhraseTrie(words.value, pairs.value)
+        for lang, gathered in _gathered(batches):
+            yield from trie.add(lang, gathered)
         yield from trie.spill(0)
 
-    return docs.mapInArrow(count, _RUN)
+    return texts.mapInArrow(count, _RUN).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
 
 def count_phrases(docs: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
@@ -274,12 +313,16 @@ def count_phrases(docs: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     context = docs.sparkSession.sparkContext
-    found = _merged(texts.mapInArrow(_count_words, _RUN), min_count, "frequent-words")
-    for longer, name in ((False, "frequent-pairs"), (True, "frequent-phrases")):
-        frequent = context.broadcast(frequent_filter(found.filter("phrase IS NOT NULL")))
-        found = found.unionAll(_merged(_count_longer(texts, frequent, longer), min_count, name))
-        frequent.unpersist()
-    return found
+    is_frequent = F.col("n") >= min_count
+    word_counts = texts.mapInArrow(_count_words, _RUN).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    found = keep(word_counts.filter(is_frequent | F.col("phrase").isNull()), "frequent-words")
+    hashes = text_column(lambda: lambda word, lang: (_signed(_word_hash(lang, word)),), "hash long", raw=True)
+    words = context.broadcast(frequent_filter(found.filter("phrase IS NOT NULL").select(hashes("phrase", "lang")["hash"].alias("hash"))))
+    pairs = context.broadcast(frequent_filter(_pair_counts(texts, words).filter(is_frequent)))
+    longer = keep(_phrase_counts(texts, words, pairs).filter(is_frequent), "frequent-phrases")
+    for sent in (words, pairs):
+        sent.unpersist()
+    return found.unionAll(longer)
 
 
 def score_phrases(counts: DataFrame, best: int = BEST) -> DataFrame:

@@ -73,14 +73,13 @@ def test_trie_spills_and_bursts_without_losing_counts():
     docs = [d for d in _random_docs() if d[0] == "en"]
     counts, _ = _counted(docs)
     everything = np.full(1 << 24, 255, np.uint8)  # lets all phrases through
-    for longer, sizes in ((False, (2,)), (True, (3, 4))):
-        trie, got, n_runs = PhraseTrie(everything, longer, entries=200, burst=10), Counter(), 0
-        runs = [run for _, text in docs for words in split_words((text or "").encode()) for run in trie.add("en", words)]
-        for run in [*runs, *trie.spill(0)]:
-            n_runs += 1
-            for row in run.to_pylist():
-                got[row["lang"], tuple(row["phrase"].split(" "))] += row["n"]
-        assert n_runs > 10 and got == Counter({key: n for key, n in counts.items() if len(key[1]) in sizes})
+    trie, got = PhraseTrie(everything, everything, entries=200, burst=10), Counter()
+    runs = [run for _, text in docs for words in split_words((text or "").encode()) for run in trie.add("en", words)]
+    assert len(runs) > 10
+    for run in [*runs, *trie.spill(0)]:
+        for row in run.to_pylist():
+            got[row["lang"], tuple(row["phrase"].split(" "))] += row["n"]
+    assert got == Counter({key: n for key, n in counts.items() if len(key[1]) > 1})
 
 
 def test_scores_of_very_large_counts_are_exact(spark):
