@@ -83,13 +83,27 @@ def key_exprs(df: DataFrame, key: KeyLike, types: dict[str, T.DataType] | None)
     return exprs
 
 
-def key_partitioning(df: DataFrame, key: KeyLike) -> list[Column]:
-    """The columns :func:`key_profile` groups on, for hash-partitioning a table in advance.
+def weight(df: DataFrame) -> Column:
+    """How many rows of the original table each row stands for: its ``N_ROWS`` after :func:`combined_rows`, else one."""
+    return F.col(N_ROWS) if N_ROWS in df.columns else F.lit(1).cast("bigint")
 
-    A table repartitioned on these feeds key profiles, and the joins between
-    them, without another shuffle.
+
+def combined_rows(df: DataFrame, key: KeyLike, types: dict[str, T.DataType] | None = None) -> DataFrame:
+    """The table with one row per key value, which counts the rows it stands for in ``N_ROWS``.
+
+    Rows are combined before they are shuffled, so a key that holds a third of
+    all rows stays one small row per map task.  The result serves every check
+    that looks only at the rows of unrepeated keys; of a repeated key one row
+    is kept, and of a NULL key only the count.
     """
-    return named(key_columns(key))
+    cols = key_columns(key)
+    own = {find_field(df.schema, c).name for c in cols}
+    rest = [f.name for f in df.schema.fields if f.name not in own]
+    aggs = [F.sum(weight(df)).alias(N_ROWS)]
+    if rest:
+        aggs.append(F.first(F.when(all_not_null(cols), F.struct(*named(rest)))).alias(SOURCE_ROW))
+    combined = df.groupBy(*key_exprs(df, key, types)).agg(*aggs)
+    return combined.select(*named(cols), N_ROWS, *[F.col(SOURCE_ROW).getField(name).alias(name) for name in rest])
 
 
 def key_profile(
@@ -105,7 +119,7 @@ def key_profile(
     ``columns``); for repeated keys it is one of them, used by nobody.
     """
     cols = key_columns(key)
-    aggs = [F.count(F.lit(1)).alias(N_ROWS)]
+    aggs = [F.sum(weight(df)).alias(N_ROWS)]
     if columns:
         aggs.append(F.first(F.struct(*named(columns))).alias(row_name))
     keyed = df.filter(all_not_null(cols))
@@ -118,8 +132,8 @@ def null_key_counts(source: DataFrame, target: DataFrame, key: KeyLike) -> DataF
     Only the key columns are read, through a NULL filter the scan can use.
     """
     cols = key_columns(key)
-    s = source.filter(any_null(cols)).select(F.lit(1).alias("__s"), F.lit(0).alias("__t"))
-    t = target.filter(any_null(cols)).select(F.lit(0).alias("__s"), F.lit(1).alias("__t"))
+    s = source.filter(any_null(cols)).select(weight(source).alias("__s"), F.lit(0).alias("__t"))
+    t = target.filter(any_null(cols)).select(F.lit(0).alias("__s"), weight(target).alias("__t"))
     counts = s.unionByName(t).agg(
         F.sum("__s").cast("bigint").alias(N_SOURCE), F.sum("__t").cast("bigint").alias(N_TARGET)
     )

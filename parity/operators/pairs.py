@@ -30,14 +30,19 @@ from parity.operators.keys import (
     KeyLike,
     all_not_null,
     any_null,
+    combined_rows,
     key_columns,
     key_exprs,
-    key_partitioning,
     key_profile,
     key_types,
     once_pairs,
     pair_profiles,
+    weight,
 )
+from parity.sources.session import session_settings
+
+# Keeps the number of parts from being changed at run time.
+PARTS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 def paired_rows(
@@ -160,7 +165,7 @@ def side_stats(df: DataFrame, key: KeyLike, side: str) -> DataFrame:
     keyed = key_profile(df, key).select(
         F.col(N_ROWS).alias("__rows"), F.lit(0).alias("__nulls"), F.lit(1).alias("__keys")
     )
-    nulls = df.filter(any_null(cols)).select(F.lit(1).alias("__rows"), F.lit(1).alias("__nulls"), F.lit(0).alias("__keys"))
+    nulls = df.filter(any_null(cols)).select(weight(df).alias("__rows"), weight(df).alias("__nulls"), F.lit(0).alias("__keys"))
     return keyed.unionByName(nulls).agg(
         F.lit(side).alias("side"),
         F.coalesce(F.sum("__rows"), F.lit(0)).cast("bigint").alias("n_rows"),
@@ -173,25 +178,29 @@ def side_stats(df: DataFrame, key: KeyLike, side: str) -> DataFrame:
 def co_partition(
     source: DataFrame, target: DataFrame, key: KeyLike, n: int
 ) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """Both tables hash-partitioned by key into ``n`` parts and kept for the block.
-
-    The partitioning expressions are those of the key profiles, so later
-    profiles, and the joins between them, reuse it instead of shuffling
-    again.  Kept data spills to disk when memory is
-    short and is released when the block ends, also after an error.  With
-    ``n == 0`` both tables are yielded unchanged and nothing is kept.
+    """Both tables combined by key, hash-partitioned into ``n`` parts and kept for the block.
+
+    Each key becomes one row before anything is shuffled (see
+    :func:`parity.operators.keys.combined_rows`), so no part outgrows the
+    others, however often a key is repeated or NULL.  Key profiles of these
+    tables, and the joins between them, reuse the partitioning instead of
+    shuffling again.  Kept data spills to disk when memory is short and is
+    released when the block ends, also after an error.  With ``n == 0`` both
+    tables are yielded unchanged and nothing is kept.
     """
     if n <= 0:
         yield source, target
         return
-    s = source.repartition(n, *key_partitioning(source, key)).persist(StorageLevel.MEMORY_AND_DISK)
-    t = target.repartition(n, *key_partitioning(target, key)).persist(StorageLevel.MEMORY_AND_DISK)
+    types = key_types(key, source, target)
+    kept: list[DataFrame] = []
     try:
-        # Fill both caches first: only a materialised cache tells the planner
-        # its partitioning, which later plans then reuse without a shuffle.
-        s.count()
-        t.count()
-        yield s, t
+        # Aggregations take their number of parts from the session. The caches are filled
+        # here, as only a filled one tells the planner its partitioning.
+        with session_settings(source.sparkSession, PARTS | {"spark.sql.shuffle.partitions": str(n)}):
+            for table in (source, target):
+                kept.append(combined_rows(table, key, types).persist(StorageLevel.MEMORY_AND_DISK))
+                kept[-1].count()
+        yield kept[0], kept[1]
     finally:
-        s.unpersist()
-        t.unpersist()
+        for table in kept:
+            table.unpersist()

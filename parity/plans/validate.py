@@ -286,9 +286,9 @@ def validate(
 ) -> Report:
     """Check that ``target`` carries ``source`` faithfully; see the module text.
 
-    ``num_partitions > 0`` hash-partitions and keeps both tables by key for
-    the run (useful when the inputs are expensive to recompute); it never
-    changes a verdict.  ``policy=COMPAT`` gives the legacy check's verdicts
+    ``num_partitions > 0`` combines both tables by key and keeps them in so
+    many parts for a strict run (useful when the inputs are expensive to
+    recompute); it never changes a verdict.  ``policy=COMPAT`` gives the legacy check's verdicts
     instead (repeated keys unnoticed, a NULL on one side passing, rows of a
     repeated key compared pair by pair), stopping at the first failed stage
     as it did; its counts are keys (all, then paired) and failing keys.
@@ -305,7 +305,8 @@ def validate(
     if ignore_added_fields:
         target = without_added_fields(source, target)
     plan = Plan.of(source, target, key, rules, exclude) if policy == STRICT else None
-    with co_partition(source, target, key, num_partitions) as (s, t):
+    # The legacy check looks at every row of repeated keys, so it takes the tables as they are.
+    with co_partition(source, target, key, num_partitions if plan else 0) as (s, t):
         if plan is None:
             stages = _run_compat(key, s, t, rules, exclude)
         elif fail_fast:
