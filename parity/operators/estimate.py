@@ -54,17 +54,19 @@ def approx_key_overlap(source: DataFrame, target: DataFrame, key: KeyLike, lg_k:
     )
 
 
-def _fingerprinted(df: DataFrame, key: Sequence[str], columns: Sequence[tuple[str, T.DataType, T.DataType]]) -> DataFrame:
-    """The key columns and one 64-bit hash of the compared values, each in its common type.
+def fingerprint(check: ContentCheck, side: str) -> Column:
+    """One 64-bit hash of the compared values of a ``source`` or ``target`` row, each in the type both sides share.
 
     Nested values enter as canonical text, and a NULL marker beside each value
     keeps a NULL from hiding in the hash.
     """
     parts: list[Column] = [F.lit(0)]
-    for name, own, common in columns:
+    for pair in check.columns:
+        own, name = getattr(pair, side).dataType, getattr(pair, f"{side}_name")
+        common = comparison_type(pair.source.dataType, pair.target.dataType)
         value = canonical(column(name), own, common)
         parts += [value if isinstance(common, T.AtomicType) else value_text(value, common), column(name).isNull()]
-    return df.select(*named(key), F.xxhash64(*parts).alias("fingerprint"))
+    return F.xxhash64(*parts)
 
 
 def estimate_row_mismatch_rate(source: DataFrame, target: DataFrame, key: KeyLike, exclude: Sequence[str] = ()) -> DataFrame:
@@ -76,9 +78,8 @@ def estimate_row_mismatch_rate(source: DataFrame, target: DataFrame, key: KeyLik
     about 1 in 2**64.
     """
     check = ContentCheck.of(source, target, key, exclude)
-    common = [comparison_type(p.source.dataType, p.target.dataType) for p in check.columns]
-    s = _fingerprinted(source, check.key, [(p.source_name, p.source.dataType, c) for p, c in zip(check.columns, common)])
-    t = _fingerprinted(target, check.key, [(p.target_name, p.target.dataType, c) for p, c in zip(check.columns, common)])
+    s = source.select(*named(check.key), fingerprint(check, "source").alias("fingerprint"))
+    t = target.select(*named(check.key), fingerprint(check, "target").alias("fingerprint"))
     pairs = once_pairs(s, t, list(check.key), ["fingerprint"], ["fingerprint"])
     agg = pairs.agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col(SOURCE_ROW).fingerprint != F.col(TARGET_ROW).fingerprint).alias("bad")

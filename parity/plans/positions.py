@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from parity.operators import content, estimate, keys, legacy, pairs
 from parity.operators.key_candidates import key_candidates
+from parity.operators.recheck import Comparison, SavedVerdicts, judge_all
 from parity.plans.validate import validate
+from parity.sources.storage import checkpoint_root
 from parity.sources.tables import MigrationFolder
 
 KEY = "position_id"
@@ -207,3 +209,20 @@ def unmatched_position_origins(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise(F.lit("renumbered"))
     )
     return unknown.select(KEY, *LINE_KEY).join(lines, list(LINE_KEY), "left").select(KEY, *LINE_KEY, origin.alias("origin"))
+
+
+def revalidate_changed_positions(spark: SparkSession, data_dir: str, since: str = "2026-05-01") -> DataFrame:
+    """How verdicts changed for the positions delivered again on or after ``since``, after a run over all earlier rows.
+
+    The earlier run's verdicts are saved, only keys with newer rows are judged
+    again, and the updated verdicts are saved for the next run.
+    """
+    src, tgt = _pair(spark, data_dir)
+    folder = checkpoint_root(spark)
+    comparison = Comparison.of(src, tgt, KEY, "loaded_at")
+    is_new = F.col("loaded_at") >= F.lit(since).cast("timestamp_ntz")
+    n_buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    last_run = SavedVerdicts.save(judge_all(src, tgt.filter(~is_new), comparison), comparison, folder, n_buckets)
+    rechecked = last_run.recheck(tgt.filter(is_new)).checkpoint()
+    last_run.updated(rechecked)
+    return rechecked.select(KEY, "verdict_before", "verdict_now")

@@ -728,6 +728,35 @@ FROM ({RECONCILE_ACCOUNT_KEYS_SQL}) k LEFT JOIN ({_LATEST_MISMATCHES}) m ON m.AC
 LEFT JOIN ({_LATEST_RULE_CHECK}) r ON r.ACCT_ID = k.ACCT_ID
 """
 
+# Verdicts of both runs from the full tables.
+CHANGED_POSITIONS_SQL = """
+WITH runs AS (SELECT unnest([false, true]) AS now),
+seen AS (
+    SELECT now, m.*, rank() OVER (PARTITION BY now, position_id ORDER BY loaded_at DESC) AS age
+    FROM runs JOIN migrated_positions m ON now OR loaded_at < TIMESTAMP '2026-05-01' WHERE position_id IS NOT NULL
+),
+target AS (
+    SELECT now, position_id, count(DISTINCT row_text) AS n_versions, min(row_text) AS row_text
+    FROM (SELECT *, CAST((ACCT_ID, line_no, instrument, quantity, market_value + 0.0, currency, as_of, status, memo) AS text) AS row_text FROM seen WHERE age = 1)
+    GROUP BY ALL
+),
+source AS (
+    SELECT position_id, CAST((ACCT_ID, line_no, instrument, quantity, market_value + 0.0, currency, as_of, status, memo) AS text) AS row_text
+    FROM legacy_positions
+),
+judged AS (
+    SELECT k.position_id, r.now, CASE
+        WHEN t.position_id IS NULL AND s.position_id IS NULL THEN NULL WHEN t.position_id IS NULL THEN 'missing'
+        WHEN s.position_id IS NULL THEN 'extra' WHEN n_versions > 1 THEN 'conflict'
+        WHEN s.row_text = t.row_text THEN 'ok' ELSE 'mismatch' END AS verdict
+    FROM (SELECT DISTINCT position_id FROM migrated_positions WHERE loaded_at >= TIMESTAMP '2026-05-01' AND position_id IS NOT NULL) k
+    CROSS JOIN runs r LEFT JOIN target t ON t.position_id = k.position_id AND t.now = r.now
+    LEFT JOIN source s ON s.position_id = k.position_id
+)
+SELECT position_id, max(verdict) FILTER (NOT now) AS verdict_before, max(verdict) FILTER (now) AS verdict_now
+FROM judged GROUP BY position_id
+"""
+
 QUERIES: dict[str, str] = {
     "load_pair": ACCOUNT_SIDE_STATS_SQL,
     "co_partition": POSITION_SIDE_STATS_SQL,
@@ -794,4 +823,5 @@ QUERIES: dict[str, str] = {
     "unmatched_position_origins": UNMATCHED_POSITION_ORIGINS_SQL,
     "instrument_control_totals": INSTRUMENT_TOTALS_SQL,
     "position_key_candidates": POSITION_KEY_CANDIDATES_SQL,
+    "revalidate_changed_keys": CHANGED_POSITIONS_SQL,
 }
