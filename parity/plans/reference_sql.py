@@ -757,6 +757,14 @@ SELECT position_id, max(verdict) FILTER (NOT now) AS verdict_before, max(verdict
 FROM judged GROUP BY position_id
 """
 
+LATE_POSITIONS_SQL = """
+SELECT position_id, ACCT_ID, as_of + INTERVAL 45 DAY AS due_at FROM legacy_positions s
+WHERE position_id NOT IN (
+    SELECT m.position_id FROM migrated_positions m JOIN legacy_positions p USING (position_id)
+    WHERE m.loaded_at <= p.as_of + INTERVAL 45 DAY
+)
+"""
+
 QUERIES: dict[str, str] = {
     "load_pair": ACCOUNT_SIDE_STATS_SQL,
     "co_partition": POSITION_SIDE_STATS_SQL,
@@ -824,4 +832,5 @@ QUERIES: dict[str, str] = {
     "instrument_control_totals": INSTRUMENT_TOTALS_SQL,
     "position_key_candidates": POSITION_KEY_CANDIDATES_SQL,
     "revalidate_changed_keys": CHANGED_POSITIONS_SQL,
+    "late_position_alerts": LATE_POSITIONS_SQL,
 }

@@ -10,11 +10,15 @@ that was rewritten since is a new input and starts afresh.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from parity.plans import accounts, positions
 from parity.sources.storage import file_version, job_folder
 from parity.sources.tables import MigrationFolder
+from parity.streaming.late import late_alerts, pass_time, start_late_alerts
 from parity.streaming.reconcile import key_status_view, rule_verdict_view, start_target_state, table_stream
 
 
@@ -38,3 +42,27 @@ def stream_account_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFram
     work = job_folder(spark, "stream_account_rules", path, file_version(spark, path))
     start_target_state(table_stream(spark, path, schema), accounts.KEY, work, [accounts.RULE.target_col]).awaitTermination()
     return rule_verdict_view(spark, source, schema, accounts.KEY, accounts.RULE, work)
+
+
+def late_position_alerts(spark: SparkSession, data_dir: str, days: int = 45, files_per_trigger: int | None = None) -> DataFrame:
+    """Legacy positions that no migrated row reached within ``days`` of their valuation, both tables read as they arrive.
+
+    The tables are taken as complete: after the last rows, time passes until
+    every deadline is over.
+    """
+    folder = MigrationFolder(data_dir)
+    paths = [folder.path(name) for name in ("legacy_positions", "migrated_positions")]
+    schemas = [spark.read.parquet(path).schema for path in paths]
+    source, target = (table_stream(spark, path, schema, files_per_trigger) for path, schema in zip(paths, schemas))
+    work = job_folder(spark, "late_position_alerts", *paths, *[file_version(spark, path) for path in paths], str(days))
+    due_at = F.col("as_of") + F.make_dt_interval(F.lit(days))
+
+    def go_on() -> None:
+        start_late_alerts(source, target, positions.KEY, due_at, F.col("loaded_at"), work, keep=("ACCT_ID",)).awaitTermination()
+
+    go_on()
+    last = spark.read.parquet(paths[0]).agg(F.max("as_of")).first()[0]
+    if last:
+        pass_time(spark, work, last + dt.timedelta(days=days + 4))
+        go_on()
+    return late_alerts(spark, work, f"{positions.KEY} long, ACCT_ID long, due_at timestamp_ntz")
