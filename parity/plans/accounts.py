@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from parity.functions.collections import INCOME_TO_ASSETS
 from parity.functions.normalize import canonical_json
 from parity.operators import content, keys, legacy, probe, rules, schema
+from parity.operators.links import renumbered_links
 from parity.operators.pairs import side_stats
 from parity.plans.validate import validate, violations
 from parity.sources.export import write_run
@@ -260,3 +261,11 @@ def probe_account_rule_expressions(spark: SparkSession, data_dir: str) -> DataFr
     src, tgt = _pair(spark, data_dir)
     return probe.probe_checks(spark, src, tgt, KEY, probe.income_rule_checks(src.schema, tgt.schema), n=100)
 
+
+
+def link_renumbered_accounts(source: DataFrame, target: DataFrame) -> DataFrame:
+    """Which unexpected account of ``target`` is which missing one of ``source`` under a new number."""
+    links = renumbered_links(source, target, KEY, ["name", "balance", "opened_on"], ["segment", "tags", "profile", "HOUSING"])
+    return links.select(
+        F.col("source_key").alias("legacy_acct_id"), F.col("target_key").alias("migrated_acct_id"), "match_probability"
+    )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from parity.plans import accounts, duplicates, overview, positions, reference_sql, repair
+from parity.plans import accounts, duplicates, overview, positions, reference_sql, repair, streams
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -71,6 +71,7 @@ CASES = [
     ("unmatched_position_origins", positions.unmatched_position_origins),
     ("instrument_control_totals", positions.instrument_totals),
     ("position_key_candidates", positions.position_key_candidates),
+    ("late_position_alerts", streams.late_position_alerts),
 ]
 
 
