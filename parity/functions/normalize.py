@@ -20,7 +20,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from parity.functions.types import comparison_type, find_field
+from parity.functions.types import comparison_type, find_field, name_rule
 
 
 def canonical_type(ctype: T.DataType) -> T.DataType:
@@ -64,10 +64,11 @@ def canonical(col: Column, dtype: T.DataType, ctype: T.DataType | None = None) -
     if _same_shape(dtype, ctype):
         return col
     if isinstance(ctype, T.StructType):
-        by_name = {f.name.lower(): f for f in dtype.fields}
+        known = name_rule()
+        by_name = {known(f.name): f for f in dtype.fields}
         parts = []
         for cf in ctype.fields:
-            sf = by_name[cf.name.lower()]
+            sf = by_name[known(cf.name)]
             parts.append(canonical(col.getField(sf.name), sf.dataType, cf.dataType).alias(cf.name))
         return F.when(col.isNull(), F.lit(None).cast(canonical_type(ctype))).otherwise(F.struct(*parts))
     if isinstance(ctype, T.ArrayType):
@@ -147,7 +148,7 @@ def canonical_json(col: Column, dtype: T.DataType, fields: list[str] | None = No
     elem = dtype.elementType if isinstance(dtype, T.ArrayType) else dtype
     if not isinstance(elem, T.StructType):
         raise TypeError(f"canonical_json needs a struct or an array of structs, got {dtype.simpleString()}")
-    names = fields if fields is not None else sorted((f.name for f in elem.fields), key=str.lower)
+    names = fields if fields is not None else sorted((f.name for f in elem.fields), key=name_rule())
 
     def record(e: Column) -> Column:
         body = F.to_json(F.struct(*[e.getField(n).alias(n) for n in names]))

@@ -9,9 +9,9 @@ silently coerced by Spark.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,9 +30,17 @@ def named(names: Iterable[str]) -> list[Column]:
     return [column(n) for n in names]
 
 
+def name_rule() -> Callable[[str], str]:
+    """What the session makes of names before it compares them: lower case, unless it is case-sensitive."""
+    session = SparkSession.getActiveSession()
+    sensitive = session is not None and session.conf.get("spark.sql.caseSensitive") == "true"
+    return str if sensitive else str.lower
+
+
 def find_field(schema: T.StructType, name: str) -> T.StructField | None:
-    """The field of this name, whatever its case, or None."""
-    return next((f for f in schema.fields if f.name.lower() == name.lower()), None)
+    """The field of this name by the session's case rule, or None."""
+    known = name_rule()
+    return next((f for f in schema.fields if known(f.name) == known(name)), None)
 
 
 # Decimal digits needed to hold every value of each integral type.
@@ -91,7 +99,7 @@ def comparison_type(source: T.DataType, target: T.DataType, path: str = "") -> T
     """The type both sides are brought to before comparison.
 
     Struct fields are taken from the source, matched to the target by name
-    case-insensitively, and listed in name order so that field order plays
+    by the session's case rule, and listed in name order so that field order plays
     no part.  Fields only the target has are not compared.  Raises
     :class:`SchemaMismatch` when a source field is missing from the target
     or two leaves have no lossless common type.
@@ -101,10 +109,11 @@ def comparison_type(source: T.DataType, target: T.DataType, path: str = "") -> T
     if variant is not None and (isinstance(source, variant) or isinstance(target, variant)):
         raise SchemaMismatch(f"{where}: variant values have no equality; exclude the column")
     if isinstance(source, T.StructType) and isinstance(target, T.StructType):
-        by_name = {f.name.lower(): f for f in target.fields}
+        known = name_rule()
+        by_name = {known(f.name): f for f in target.fields}
         fields = []
-        for f in sorted(source.fields, key=lambda f: f.name.lower()):
-            other = by_name.get(f.name.lower())
+        for f in sorted(source.fields, key=lambda f: known(f.name)):
+            other = by_name.get(known(f.name))
             if other is None:
                 raise SchemaMismatch(f"{where}.{f.name} is missing from the target")
             fields.append(

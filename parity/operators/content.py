@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from parity.functions.compat import compat_pass
 from parity.functions.normalize import match, value_text
-from parity.functions.types import named, widen
+from parity.functions.types import name_rule, named, widen
 from parity.operators.keys import (
     DUPLICATE,
     EXTRA,
@@ -125,12 +125,13 @@ def match_flags(
     shared columns in source order).
     """
     check = ContentCheck.of(source, target, key, exclude)
-    by_name = {p.name.lower(): p for p in check.columns}
+    known = name_rule()
+    by_name = {known(p.name): p for p in check.columns}
     if columns is None:
-        src_order = [f.name.lower() for f in source.schema.fields]
+        src_order = [known(f.name) for f in source.schema.fields]
         chosen = [by_name[c] for c in src_order if c in by_name]
     else:
-        chosen = [by_name[c.lower()] for c in columns]
+        chosen = [by_name[known(c)] for c in columns]
     sub = ContentCheck(check.key, tuple(chosen))
     flag = sub.compat if compat else sub.match
     return sub.pairs(source, target).select(*named(sub.key), *[flag(p).alias(f"{p.name}{suffix}") for p in chosen])
@@ -174,8 +175,9 @@ def one_sided_null_counts(
             F.count_if(a.isNull() & b.isNotNull()).alias(f"__g{i}"),
         ]
     wide = pairs.agg(*aggs)
-    src_order = {f.name.lower(): i for i, f in enumerate(source.schema.fields)}
-    items = sorted(enumerate(check.columns), key=lambda ip: src_order[ip[1].name.lower()])
+    known = name_rule()
+    src_order = {known(f.name): i for i, f in enumerate(source.schema.fields)}
+    items = sorted(enumerate(check.columns), key=lambda ip: src_order[known(ip[1].name)])
     return _unpivot(
         wide,
         [(p.name, F.col(f"__l{i}"), F.col(f"__g{i}")) for i, p in items],
@@ -202,8 +204,9 @@ def empty_vs_null_arrays(
             F.count_if((F.size(a) == 0) & b.isNull()).alias(f"__en{i}"),
         ]
     wide = pairs.agg(*aggs) if aggs else pairs.agg(F.count(F.lit(1)).alias("__n"))
-    src_order = {f.name.lower(): i for i, f in enumerate(source.schema.fields)}
-    items = sorted(enumerate(arrays), key=lambda ip: src_order[ip[1].name.lower()])
+    known = name_rule()
+    src_order = {known(f.name): i for i, f in enumerate(source.schema.fields)}
+    items = sorted(enumerate(arrays), key=lambda ip: src_order[known(ip[1].name)])
     return _unpivot(
         wide,
         [(p.name, F.col(f"__ne{i}"), F.col(f"__en{i}")) for i, p in items],

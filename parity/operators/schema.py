@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from parity.functions.normalize import conform
-from parity.functions.types import SchemaMismatch, column, comparable, find_field, named, nested_fields, short_type
+from parity.functions.types import SchemaMismatch, column, comparable, find_field, name_rule, named, nested_fields, short_type
 from parity.operators.keys import KeyLike, key_columns
 
 KEY, EXCLUDED, SOURCE_ONLY, TARGET_ONLY, SHARED, TYPE_ERROR = (
@@ -53,13 +53,14 @@ def align_schemas(
     target order.  ``shared`` means the types are equal up to struct field
     order and lossless numeric widening; other shared names are ``type_error``.
     """
-    keys = {k.lower() for k in key_columns(key)}
-    skip = {c.lower() for c in exclude}
-    tmap = {f.name.lower(): f for f in target.fields}
+    known = name_rule()
+    keys = {known(k) for k in key_columns(key)}
+    skip = {known(c) for c in exclude}
+    tmap = {known(f.name): f for f in target.fields}
     seen = set()
     out = []
     for f in source.fields:
-        low = f.name.lower()
+        low = known(f.name)
         seen.add(low)
         other = tmap.get(low)
         if low in keys:
@@ -74,7 +75,7 @@ def align_schemas(
             status = TYPE_ERROR
         out.append(ColumnPair(f.name, f, other, status))
     for f in target.fields:
-        low = f.name.lower()
+        low = known(f.name)
         if low in seen:
             continue
         status = KEY if low in keys else EXCLUDED if low in skip else TARGET_ONLY
@@ -133,11 +134,12 @@ def narrow_pair(
     cols = key_columns(key)
 
     def pick(df: DataFrame, wanted: Sequence[str], side: str) -> DataFrame:
-        have = {f.name.lower(): f.name for f in df.schema.fields}
+        known = name_rule()
+        have = {known(f.name): f.name for f in df.schema.fields}
         chosen = []
         for c in wanted:
-            if c.lower() in have:
-                chosen.append(have[c.lower()])
+            if known(c) in have:
+                chosen.append(have[known(c)])
             elif c not in optional:
                 raise SchemaMismatch(f"{side} has no column {c}")
         return df.select(*named([*cols, *chosen]))
@@ -193,10 +195,10 @@ def nested_field_rows(source: T.StructType, target: T.StructType) -> list[tuple]
     """Every nested field path on either side with its presence and short type."""
 
     def paths(schema: T.StructType) -> dict[str, tuple[str, T.DataType]]:
-        out = {}
+        known, out = name_rule(), {}
         for f in schema.fields:
             for path, dtype in nested_fields(f.dataType, f.name):
-                out[path.lower()] = (path, dtype)
+                out[known(path)] = (path, dtype)
         return out
 
     s, t = paths(source), paths(target)

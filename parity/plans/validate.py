@@ -43,7 +43,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from parity.functions.collections import MigrationRule
-from parity.functions.types import SchemaMismatch, named
+from parity.functions.types import SchemaMismatch, find_field, named
 from parity.operators.content import ContentCheck
 from parity.operators.keys import N_SOURCE, NULL_KEY, OK, STATUS, KeyLike, key_columns, once_pairs, pair_profiles
 from parity.operators.pairs import co_partition, join_rows
@@ -145,9 +145,7 @@ class Plan:
         exclude: Sequence[str] = (),
     ) -> "Plan":
         cols = key_columns(key)
-        have_s = {f.name.lower() for f in source.schema.fields}
-        have_t = {f.name.lower() for f in target.schema.fields}
-        missing = [c for c in cols if c.lower() not in have_s or c.lower() not in have_t]
+        missing = [c for c in cols if not find_field(source.schema, c) or not find_field(target.schema, c)]
         if missing:
             raise SchemaMismatch(f"key columns missing: {', '.join(missing)}")
         checks = tuple(RuleCheck.of(r, source.schema, target.schema) for r in rules)
