@@ -161,7 +161,7 @@ def canonical_json(col: Column, dtype: T.DataType, fields: list[str] | None = No
 
 
 # JSON options that keep timestamps to the microsecond (the default cuts to milliseconds).
-_FULL_PRECISION_JSON = {
+FULL_PRECISION_JSON = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
@@ -175,5 +175,5 @@ def value_text(col: Column, dtype: T.DataType) -> Column:
     their canonical form as JSON.
     """
     if isinstance(dtype, (T.StructType, T.ArrayType, T.MapType)):
-        return F.to_json(F.struct(canonical(col, dtype).alias("v")), _FULL_PRECISION_JSON)
+        return F.to_json(F.struct(canonical(col, dtype).alias("v")), FULL_PRECISION_JSON)
     return col.cast("string")

@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from parity.functions.collections import INCOME_TO_ASSETS
 from parity.functions.normalize import canonical_json
 from parity.operators import content, keys, legacy, probe, rules, schema
+from parity.operators.field_map import discovered_field_map
 from parity.operators.links import renumbered_links
 from parity.operators.pairs import side_stats
+from parity.operators.record_changes import changed_records
 from parity.plans.validate import validate, violations
 from parity.sources.export import write_run
 from parity.sources.storage import job_folder
@@ -269,3 +271,13 @@ def link_renumbered_accounts(source: DataFrame, target: DataFrame) -> DataFrame:
     return links.select(
         F.col("source_key").alias("legacy_acct_id"), F.col("target_key").alias("migrated_acct_id"), "match_probability"
     )
+
+
+def changed_asset_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each account that fails the assets rule, which expected record became which held one."""
+    return changed_records(*_pair(spark, data_dir), KEY, RULE)
+
+
+def account_field_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which legacy field each renamed account field came from, by its values alone."""
+    return discovered_field_map(*_pair(spark, data_dir), KEY)

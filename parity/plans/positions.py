@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parity.operators import content, estimate, keys, legacy, pairs
+from parity.operators.audit_sample import weighted_sample
+from parity.operators.hotspots import mismatch_hotspots
 from parity.operators.key_candidates import key_candidates
 from parity.operators.recheck import Comparison, SavedVerdicts, judge_all
 from parity.plans.validate import validate
@@ -226,3 +228,31 @@ def revalidate_changed_positions(spark: SparkSession, data_dir: str, since: str
     rechecked = last_run.recheck(tgt.filter(is_new)).checkpoint()
     last_run.updated(rechecked)
     return rechecked.select(KEY, "verdict_before", "verdict_now")
+
+
+def position_mismatch_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Combinations of instrument, currency, status, account and load batch in which changed positions pile up."""
+    src, tgt = _pair(spark, data_dir)
+    check = content.ContentCheck.of(src, tgt, KEY)
+    rows = check.pairs(src, tgt, ["load_batch"]).select(
+        *[F.col(keys.SOURCE_ROW).getField(c).alias(c) for c in ("ACCT_ID", "currency", "instrument", "status")],
+        F.col(keys.TARGET_ROW).getField("load_batch").alias("load_batch"),
+        check.differs().alias("changed"),
+    )
+    return mismatch_hotspots(rows, ["ACCT_ID", "currency", "instrument", "status", "load_batch"], F.col("changed"))
+
+
+def value_weighted_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positions drawn in proportion to their market value, 100 points per currency, with what became of each."""
+    src, tgt = _pair(spark, data_dir)
+    size = F.abs("market_value")
+    # A double's shortest decimal form has at most 17 digits, so nothing is lost before the rounding to cents.
+    cents = F.when(size < 1e15, F.round(size.cast("string").try_cast("decimal(38,20)"), 2) * 100)
+    drawn = weighted_sample(src, "currency", KEY, cents).checkpoint()
+    judged = ["quantity", "market_value", "currency"]
+    check = content.ContentCheck.of(src, tgt, KEY, [c for c in src.columns if c not in judged])
+    sides = [side.join(drawn.select(KEY), KEY, "left_semi") for side in (src, tgt)]
+    rows = keys.pair_profiles(*sides, KEY, judged, judged)
+    n_target = F.col(keys.N_TARGET)
+    outcome = F.when(n_target == 0, "missing").when(n_target > 1, "duplicate").when(check.differs(), "changed").otherwise("ok")
+    return drawn.join(rows.select(KEY, outcome.alias("outcome")), KEY).select("currency", KEY, "n_points", "outcome")

@@ -765,6 +765,59 @@ WHERE position_id NOT IN (
 )
 """
 
+_SHARED_POSITION = ("ACCT_ID", "line_no", "instrument", "quantity", "market_value", "currency", "as_of", "status", "memo")
+
+POSITION_HOTSPOTS_SQL = f"""
+WITH once AS (SELECT position_id FROM migrated_positions WHERE position_id IS NOT NULL GROUP BY 1 HAVING count(*) = 1),
+pairs AS (
+    SELECT s.ACCT_ID, s.currency, s.instrument, s.status, t.load_batch,
+        NOT ({" AND ".join(f"s.{c} IS NOT DISTINCT FROM t.{c}" for c in _SHARED_POSITION)}) AS bad
+    FROM legacy_positions s JOIN once USING (position_id) JOIN migrated_positions t USING (position_id)
+),
+cells AS (
+    SELECT ACCT_ID, currency, instrument, status, load_batch, count(*) AS n_checked, count(*) FILTER (bad) AS n_mismatched,
+        GROUPING(ACCT_ID) AS g1, GROUPING(currency) AS g2, GROUPING(instrument) AS g3, GROUPING(load_batch) AS g4, GROUPING(status) AS g5
+    FROM pairs GROUP BY CUBE (ACCT_ID, currency, instrument, status, load_batch)
+),
+hot AS (
+    SELECT * FROM cells WHERE n_mismatched >= 5 AND g1 + g2 + g3 + g4 + g5 < 5
+        AND n_mismatched * (SELECT count(*) FROM pairs) >= 3 * n_checked * (SELECT count(*) FILTER (bad) FROM pairs)
+)
+SELECT concat_ws(',', CASE g1 WHEN 0 THEN 'ACCT_ID' END, CASE g2 WHEN 0 THEN 'currency' END, CASE g3 WHEN 0 THEN 'instrument' END,
+    CASE g4 WHEN 0 THEN 'load_batch' END, CASE g5 WHEN 0 THEN 'status' END) AS fixed_columns,
+    ACCT_ID, currency, instrument, status, load_batch, n_checked, n_mismatched
+FROM hot h WHERE NOT EXISTS (
+    SELECT 1 FROM hot w WHERE w.g1 + w.g2 + w.g3 + w.g4 + w.g5 > h.g1 + h.g2 + h.g3 + h.g4 + h.g5
+        AND (w.g1 = 1 OR h.g1 = 0 AND w.ACCT_ID IS NOT DISTINCT FROM h.ACCT_ID)
+        AND (w.g2 = 1 OR h.g2 = 0 AND w.currency IS NOT DISTINCT FROM h.currency)
+        AND (w.g3 = 1 OR h.g3 = 0 AND w.instrument IS NOT DISTINCT FROM h.instrument)
+        AND (w.g4 = 1 OR h.g4 = 0 AND w.load_batch IS NOT DISTINCT FROM h.load_batch)
+        AND (w.g5 = 1 OR h.g5 = 0 AND w.status IS NOT DISTINCT FROM h.status)
+)
+"""
+
+AUDIT_SAMPLE_SQL = """
+WITH weighed AS (
+    SELECT *, CASE WHEN abs(market_value) < 1e15 AND NOT isnan(market_value)
+        THEN CAST(round(CAST(CAST(abs(market_value) AS text) AS DECIMAL(38,20)), 2) * 100 AS HUGEINT) ELSE 0 END AS w
+    FROM legacy_positions
+),
+placed AS (
+    SELECT *, sum(w) OVER (PARTITION BY currency ORDER BY position_id) AS e, sum(w) OVER (PARTITION BY currency) AS total FROM weighed
+),
+drawn AS (
+    SELECT *, (SELECT count(*) FROM range(100) k(i) WHERE (2 * i + 1) * total > 200 * (e - w) AND (2 * i + 1) * total <= 200 * e) AS n_points
+    FROM placed WHERE w > 0
+),
+held AS (
+    SELECT position_id, count(*) AS n, any_value(quantity) AS q, any_value(market_value) AS v, any_value(currency) AS c
+    FROM migrated_positions GROUP BY position_id
+)
+SELECT d.currency, d.position_id, n_points, CASE WHEN n IS NULL THEN 'missing' WHEN n > 1 THEN 'duplicate'
+    WHEN quantity IS DISTINCT FROM q OR market_value IS DISTINCT FROM v OR currency IS DISTINCT FROM c THEN 'changed' ELSE 'ok' END AS outcome
+FROM drawn d LEFT JOIN held h USING (position_id) WHERE n_points > 0
+"""
+
 QUERIES: dict[str, str] = {
     "load_pair": ACCOUNT_SIDE_STATS_SQL,
     "co_partition": POSITION_SIDE_STATS_SQL,
@@ -833,4 +886,6 @@ QUERIES: dict[str, str] = {
     "position_key_candidates": POSITION_KEY_CANDIDATES_SQL,
     "revalidate_changed_keys": CHANGED_POSITIONS_SQL,
     "late_position_alerts": LATE_POSITIONS_SQL,
+    "mismatch_hotspots": POSITION_HOTSPOTS_SQL,
+    "value_weighted_audit_sample": AUDIT_SAMPLE_SQL,
 }

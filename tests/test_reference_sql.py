@@ -71,6 +71,9 @@ CASES = [
     ("unmatched_position_origins", positions.unmatched_position_origins),
     ("instrument_control_totals", positions.instrument_totals),
     ("position_key_candidates", positions.position_key_candidates),
+    ("revalidate_changed_keys", positions.revalidate_changed_positions),
+    ("mismatch_hotspots", positions.position_mismatch_hotspots),
+    ("value_weighted_audit_sample", positions.value_weighted_audit_sample),
     ("late_position_alerts", streams.late_position_alerts),
 ]
 
