@@ -15,7 +15,7 @@ import hashlib
 import lzma
 import re
 import zlib
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import accumulate
@@ -37,14 +37,25 @@ _PRIVATE_KEY = re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]+-
 _SERVICE_TOKEN = re.compile(r"(?:gh[oprsu]_[A-Za-z0-9]{36}|github_pat_[A-Za-z0-9_]{22,}|xox[abprs]-[A-Za-z0-9-]{10,})")
 
 _ESCAPE = re.compile(r"%[0-9A-Fa-f]{2}|\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}|&#(?:[0-9]{1,7}|x[0-9A-Fa-f]{1,6});")
+_LAST = frozenset("0123456789abcdefABCDEF;")  # how escapes end
+_LAST_ESCAPE = re.compile(f"(?:{_ESCAPE.pattern})\\Z")
 _BASE64_LINE = re.compile(r"[A-Za-z0-9+/_-]+")
 _BASE64 = re.compile(  # 16 characters in a row, or any number before a line break, and the lines that follow
     r"(?<![A-Za-z0-9+/_-])(?:[A-Za-z0-9+/_-]{16,}+|[A-Za-z0-9+/_-]++(?=[ \t]*[\r\n]))"
     r"(?:[ \t]*+[\r\n]++[ \t]*+[A-Za-z0-9+/_-]++)*+={0,2}"
 )
 _COMPRESSED = re.compile(r"\x1f\x8b\x08|BZh[1-9]1AY&SY|\xfd7zXZ\0|x[\x01\x5e\x9c\xda]")  # how gzip, bzip2, xz and zlib data start
-PIECE = 1 << 23  # bytes of a decompressed layer that are searched at once
+_WIDE = re.compile(r"(?:[\x01-\x7f]\0){13,}[\x01-\x7f]?")  # UTF-16, as encoded shell commands use it
+# Something that every secret and every encoded region has; most decoded data has nothing of it.
+_PROMISING = re.compile(
+    r"AKIA|[0-9a-f]{32}|PRIVATE KEY|gh[oprsu]_|github_|xox|[Pp][Aa][Ss][Ss]|[Ss][Ee][Cc][Rr]|[Tt][Oo][Kk]|[Aa][Pp][Ii]"
+    rf"|[A-Za-z0-9+/_-]{{16}}|[\r\n]|(?:[\x01-\x7f]\0){{13}}|{_ESCAPE.pattern}|{_COMPRESSED.pattern}"
+)
+PIECE = 1 << 20  # decompressed bytes that are searched at once
 OVERLAP = 1 << 12  # bytes shared by neighbouring pieces, so that no secret is cut
+SHORTEST = 14  # characters of the shortest secret
+SINGLE_STEPS = 8  # escapes within escapes undone one by one; deeper ones are undone together
+DEEPEST = 50  # compressed streams opened inside each other
 
 
 Where = Callable[[int, int], tuple[int, int]]  # span in a decoded layer -> span it came from in the layer around it
@@ -71,8 +82,8 @@ def _character(escape: str) -> str:
     return chr(number) if number < 0xD800 or 0xDFFF < number < 0x110000 else "\ufffd"
 
 
-def _unescaped(text: str) -> Iterator[tuple[str, Where]]:
-    """The whole text with its URL and Unicode escapes and character references resolved, if it has any.
+def _unescaped(text: str) -> tuple[str, Where, list[int]] | None:
+    """The whole text with its URL and Unicode escapes and character references resolved, and where it changed.
 
     Octets of URL escapes become a character each: all secrets are ASCII.
     """
@@ -83,8 +94,27 @@ def _unescaped(text: str) -> Iterator[tuple[str, Where]]:
         inner += [size, size + 1]
         outer += m.span()
         size, at = size + 1, m.end()
-    if chars:
-        yield "".join([*chars, text[at:]]), partial(_moved, inner, outer)
+    return ("".join([*chars, text[at:]]), partial(_moved, inner, outer), inner[1::2]) if chars else None
+
+
+def _fully_unescaped(text: str) -> tuple[str, Where, list[int]]:
+    """As ``_unescaped``, with all escapes undone that the resolved characters make up, in one pass."""
+    chars: list[str] = []
+    begins: list[int] = []
+    changed: list[bool] = []
+    for at, char in enumerate(text):
+        chars.append(char)
+        begins.append(at)
+        changed.append(False)
+        while chars[-1] in _LAST:
+            end = "".join(chars[-10:])
+            m = _LAST_ESCAPE.search(end)
+            if not m:
+                break
+            n = len(m[0])
+            chars[-n:], begins[-n:], changed[-n:] = [_character(m[0])], [begins[-n]], [True]
+    ends = [*begins[1:], len(text)]
+    return "".join(chars), lambda s, e: (begins[s], ends[e - 1]), [i for i, new in enumerate(changed) if new]
 
 
 def _moved(inner: list[int], outer: list[int], *places: int) -> tuple[int, ...]:
@@ -93,40 +123,83 @@ def _moved(inner: list[int], outer: list[int], *places: int) -> tuple[int, ...]:
     return tuple(outer[k] + place - inner[k] for k, place in zip(pieces, places, strict=True))
 
 
-def _inflated(text: str) -> Iterator[tuple[str, Where]]:
-    """Compressed streams among the octets of a layer, opened piece by piece."""
+class _Stream:
+    """Decompressed data as it comes, searched piece by piece; streams inside it are opened as they come too."""
+
+    def __init__(self, opener: object, around: tuple[bytes, ...]) -> None:
+        self.opener, self.around = opener, around  # digests of how the streams around this one begin
+        self.tail = b""
+        self.inner: list[_Stream] = []
+        self.has_secret = self.is_done = False
+
+    def feed(self, data: bytes | memoryview) -> None:
+        """Decompress and search more data, until a secret turns up or the stream ends or breaks."""
+        while not (self.is_done or self.has_secret):
+            try:
+                piece = self.opener.decompress(data, PIECE)
+            except (zlib.error, OSError, EOFError, lzma.LZMAError):
+                self.is_done = True
+                return
+            if piece:
+                self._search(piece)
+            self.is_done |= self.opener.eof
+            data = getattr(self.opener, "unconsumed_tail", b"")
+            if not data and (not piece or getattr(self.opener, "needs_input", len(piece) < PIECE)):
+                return
+
+    def _search(self, piece: bytes) -> None:
+        for stream in self.inner:
+            stream.feed(piece)
+        window = self.tail + piece
+        if not self.tail:
+            digest = hashlib.blake2b(piece, digest_size=16).digest()
+            if digest in self.around or len(self.around) == DEEPEST:  # data that decompresses to itself
+                self.is_done = True
+                return
+            self.around += (digest,)
+        text = window.decode("latin-1")
+        for m in _COMPRESSED.finditer(text):
+            if m.end() > len(self.tail):
+                self.inner.append(_opened(m[0][0], window[m.start():], self.around))
+        self.has_secret = any(s.has_secret for s in self.inner) or next(find_secrets(text), None) is not None or bool(_hidden(text, False))
+        self.inner = [s for s in self.inner if not s.is_done]
+        self.tail = window[-OVERLAP:]
+
+
+def _opened(first: str, data: bytes | memoryview, around: tuple[bytes, ...] = ()) -> _Stream:
+    opener = {"B": bz2.BZ2Decompressor, "\xfd": lzma.LZMADecompressor}.get(first, lambda: zlib.decompressobj(47))()
+    stream = _Stream(opener, around)
+    stream.feed(data)
+    return stream
+
+
+def _compressed_secrets(text: str) -> Iterator[tuple[int, int]]:
+    """Spans of compressed streams among the octets of a layer that hold a secret at any depth."""
     data = None
     for m in _COMPRESSED.finditer(text):
         data = data or memoryview(text.encode("latin-1", "replace"))
-        opener = {"B": bz2.BZ2Decompressor, "\xfd": lzma.LZMADecompressor}.get(m[0][0], lambda: zlib.decompressobj(47))()
-        rest, tail, whole = data[m.start():], b"", [m.start(), len(text)]
-        try:
-            while True:
-                piece = opener.decompress(rest, PIECE)
-                if opener.eof:
-                    whole[1] -= len(opener.unused_data)
-                if piece:
-                    yield (tail + piece).decode("latin-1"), lambda s, e, whole=whole: tuple(whole)
-                tail = piece[-OVERLAP:]
-                rest = getattr(opener, "unconsumed_tail", b"")
-                if opener.eof or not piece:
-                    break
-        except (zlib.error, OSError, EOFError, lzma.LZMAError):
-            continue
+        stream = _opened(m[0][0], data[m.start():])
+        if stream.has_secret:
+            yield m.start(), len(text) - len(stream.opener.unused_data)
 
 
-def _decoded(text: str) -> Iterator[tuple[str, Where]]:
-    """The octets of base64 runs, a character each.
+def _decoded(text: str, changed: list[int] | None) -> Iterator[tuple[str, Where]]:
+    """The octets of base64 runs, a character each, and the characters of UTF-16 text.
 
     Lines that follow each other are one run.  The words before coded data may
     look like a part of it, so decoding starts at each of the first four
-    characters; one of these fits wherever the data starts.
+    characters; one of these fits wherever the data starts.  With ``changed``,
+    only runs that one of these places touches are decoded.
     """
+    for m in _WIDE.finditer(text):
+        yield m[0][::2], lambda s, e, at=m.start(), end=m.end(): (at + 2 * s, min(end, at + 2 * e))
     for m in _BASE64.finditer(text):
+        if changed is not None and bisect_right(changed, m.end()) == bisect_left(changed, m.start() - 1):
+            continue
+        if m.end() - m.start() < SHORTEST * 4 // 3:
+            continue
         lines = list(_BASE64_LINE.finditer(text, *m.span()))
         run = "".join(line[0] for line in lines).translate({45: 43, 95: 47})
-        if len(run) < 16:
-            continue
         inner = [0, *accumulate(len(line[0]) for line in lines[:-1])]
         outer = [line.start() for line in lines]
         for skipped in range(4):
@@ -140,35 +213,67 @@ def _decoded(text: str) -> Iterator[tuple[str, Where]]:
             yield octets, where
 
 
+class _Layer:
+    """A text on the way to being decoded, with the secrets that stand in it openly and those found inside."""
+
+    def __init__(self, text: str, steps: int, changed: list[int] | None, where: Where | None, compressed: bool = True) -> None:
+        self.where, self.open, self.steps = where, set(find_secrets(text)), steps
+        self.found = {("hidden", *span) for span in _compressed_secrets(text)} if compressed else set()
+        self.digest = b""
+        self.inner = self._inner(text, changed)
+
+    def _inner(self, text: str, changed: list[int] | None) -> Iterator[tuple[str, Where, int, list[int] | None]]:
+        if _ESCAPE.search(text):
+            plain = _unescaped(text) if self.steps < SINGLE_STEPS else _fully_unescaped(text)
+            yield plain[0], plain[1], self.steps + 1, plain[2]
+            del plain
+        for inner, where in _decoded(text, changed):
+            yield inner, where, 0, None
+
+    def take(self, secrets: set[tuple[str, int, int]], where: Where) -> None:
+        """Note the secrets of an inner layer where that one stands, unless they can be read here already."""
+        for kind, start, end in secrets:
+            span = where(start, end)
+            if (kind, *span) not in self.open:
+                self.found.add(("hidden", *span))
+
+
+def _hidden(text: str, compressed: bool = True) -> set[tuple[str, int, int]]:
+    """What :func:`hidden_secrets` returns; streams are left to the caller unless ``compressed`` is set."""
+    known: dict[bytes, set[tuple[str, int, int]]] = {}  # secrets of each distinct layer that is worth remembering
+    layers = [_Layer(text, 0, None, None, compressed)]
+    while True:
+        layer = layers[-1]
+        inner = next(layer.inner, None)
+        if inner is None:
+            layers.pop()
+            if not layers:
+                return layer.found
+            if layer.digest:
+                known[layer.digest] = layer.open | layer.found
+            layers[-1].take(layer.open | layer.found, layer.where)
+            continue
+        decoded, where, steps, changed = inner
+        if len(decoded) < SHORTEST or not _PROMISING.search(decoded):
+            continue
+        digest = b""
+        if not steps and len(decoded) > 64:  # long data may stand in a text many times
+            digest = hashlib.blake2b(decoded.encode("utf-8", "replace"), digest_size=16).digest()
+            if digest in known:
+                layer.take(known[digest], where)
+                continue
+        layers.append(_Layer(decoded, steps, changed, where))
+        layers[-1].digest = digest
+
+
 def hidden_secrets(text: str) -> set[tuple[str, int, int]]:
     """Where a text hides secrets behind any number of encodings, as spans of the text itself.
 
-    Each distinct layer is decoded once, and keeps all places where it stands
-    in others.  Secrets are then carried outwards along all of these.
+    Layers are decoded one inside the other, and each is dropped once its
+    secrets are carried outwards.  Decoding makes texts shorter, so it ends;
+    streams that decompress to themselves are recognised.
     """
-    around: dict[str, list[tuple[str, Where]]] = {text: []}
-    todo = [text]
-    while todo:
-        layer = todo.pop()
-        for inner, where in (*_unescaped(layer), *_decoded(layer), *_inflated(layer)):
-            if inner not in around:  # texts that decode to each other end here
-                around[inner] = []
-                todo.append(inner)
-            around[inner].append((layer, where))
-    if len(around) == 1:
-        return set()
-    opened = {layer: set(find_secrets(layer)) for layer in around}
-    found: dict[str, set[tuple[str, int, int]]] = {layer: set() for layer in around}
-    carried = [(layer, secret) for layer, secrets in opened.items() for secret in secrets]
-    while carried:
-        layer, (kind, start, end) = carried.pop()
-        for outer, where in around[layer]:
-            span = where(start, end)
-            secret = ("hidden", *span)
-            if (kind, *span) not in opened[outer] and secret not in found[outer]:
-                found[outer].add(secret)
-                carried.append((outer, secret))
-    return found[text]
+    return _hidden(text)
 
 
 def all_secrets(text: str) -> list[tuple[str, int, int]]:
