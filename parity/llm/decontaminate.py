@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parity.llm.texts import batch_column, plain_words, read_table
+from parity.llm.texts import batch_column, keep, plain_words, read_table, unused
 
 WINDOW = 10
 SHARD_WORDS = 1 << 21
@@ -68,7 +68,7 @@ class Benchmark:
                 items.append(item)
         self.windows = [Windows(n, *found, len(self.vocabulary)) for n, found in cut.items() if n]
 
-    def search(self, texts: list[bytes], hits: list[bytes | None], items: list[str | None],
+    def search(self, texts: list[bytes], hits: list[bytes | None], items: list[list[str] | None],
                longest: list[int | None]) -> list[tuple]:
         """Matches per text, added to what earlier blocks have found."""
         out: list[tuple] = []
@@ -117,58 +117,74 @@ class Benchmark:
         ]
 
 
-def _merged(found: tuple, hits: bytes | None, items: str | None, longest: int | None) -> tuple:
+def _places(bits: bytes) -> str:
+    """The runs of set bits, as ``start:end`` with the end exclusive."""
+    if not bits:
+        return ""
+    edges = np.flatnonzero(np.diff(np.unpackbits(np.frombuffer(bits, np.uint8)), prepend=0, append=0))
+    return ",".join(f"{start}:{end}" for start, end in edges.reshape(-1, 2).tolist())
+
+
+def _merged(found: tuple, hits: bytes | None, items: list[str] | None, longest: int | None) -> tuple:
     n_words, bits, names, most = found
     if hits:
         old = np.frombuffer(hits, np.uint8)
         bits = (np.frombuffer(bits, np.uint8) | old).tobytes() if bits else hits
-        names = names | set(items.split(","))
+        names = names | set(items)
     n_hit = int.from_bytes(bits).bit_count()
-    return n_words, n_hit, len(names), bits, ",".join(sorted(names)), max(most, longest or 0)
+    return n_words, n_hit, bits, sorted(names), max(most, longest or 0), _places(bits)
 
 
-def _blocks(benchmark: DataFrame) -> Iterator[Benchmark]:
+def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[Benchmark]:
     rows, size = [], 0
     for name, text in benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("null")), "text").toLocalIterator():
         rows.append((name, text or ""))
         size += len(text or "")
-        if size >= BLOCK_CHARS:
+        if size >= block_chars:
             yield Benchmark(rows)
             rows, size = [], 0
     if rows:
         yield Benchmark(rows)
 
 
-def _matched(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents with a struct column ``_match``; one pass per benchmark block, without a shuffle."""
-    schema = "n_words long, n_hit long, n_items long, hits binary, items string, longest_match long"
+def _matched(docs: DataFrame, benchmark: DataFrame, match: str, block_chars: int = BLOCK_CHARS) -> DataFrame:
+    """The documents with a struct column ``match``; one pass per benchmark block, without a shuffle.
+
+    What a block has found is written before the next one is read, so that
+    only one block at a time is held and sent to tasks.
+    """
+    schema = "n_words long, n_hit long, hits binary, items strings, longest_match long, places string"
     out = docs
-    old = [F.lit(None).cast(t) for t in ("binary", "string", "long")]
-    for block in _blocks(benchmark) if benchmark.take(1) else [Benchmark([])]:
-        out = out.withColumn("_match", batch_column(lambda b=block: b.search, schema, raw=True)("text", *old))
-        old = [F.col(f"_match.{name}") for name in ("hits", "items", "longest_match")]
+    old = [F.lit(None).cast(t) for t in ("binary", "array<string>", "long")]
+    for n, block in enumerate(_blocks(benchmark, block_chars) if benchmark.take(1) else [Benchmark([])]):
+        if n:
+            out = keep(out, "benchmark-matches")
+            old = [F.col(match).getField(name) for name in ("hits", "items", "longest_match")]
+        out = out.withColumn(match, batch_column(lambda b=block: b.search, schema, raw=True)("text", *old))
     return out
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def find_contamination(docs: DataFrame, benchmark: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """Per document: words inside benchmark passages, and the items these come from.
 
     ``n_hit`` of ``n_words`` words lie in an occurrence of a window,
-    ``longest_match`` is the longest verbatim match in words, and
+    ``longest_match`` is the longest verbatim match in words, ``places`` lists
+    the hit words as ``start:end`` (words from 0, end exclusive), and
     ``items_sha256`` digests the ids of the ``n_items`` matched items, sorted
     as strings and comma-joined.  NULL texts have no words; an empty benchmark
     contaminates nothing; repeated rows each get their result.
     """
-    return _matched(docs.select("doc_id", "text"), benchmark).select(
-        "doc_id", "_match.n_words", "_match.n_hit", "_match.n_items",
-        F.sha2("_match.items", 256).alias("items_sha256"), (F.col("_match.n_hit") > 0).alias("contaminated"),
-        "_match.longest_match",
+    return _matched(docs.select("doc_id", "text"), benchmark, "found", block_chars).select(
+        "doc_id", "found.n_words", "found.n_hit", F.size("found.items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("found.items", ","), 256).alias("items_sha256"), (F.col("found.n_hit") > 0).alias("contaminated"),
+        "found.longest_match", "found.places",
     )
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that share no window with the benchmark, unchanged."""
-    return _matched(docs, benchmark).filter("_match.n_hit = 0").drop("_match")
+    match = unused(docs, "_match")
+    return _matched(docs, benchmark, match).filter(F.col(match).getField("n_hit") == 0).drop(match)
 
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parity.llm.graph import components
-from parity.llm.texts import keep, read_table, spaced_words, text_column
+from parity.llm.texts import keep, read_table, spaced_words, text_column, unused
 
 SHINGLE_WORDS = 3
 SEGMENTS = (range(0, 32), range(32, 64))
@@ -98,16 +98,17 @@ def drop_near_copies(docs: DataFrame) -> DataFrame:
     Rows without an id come last; among equal ids the choice is fixed by the
     text.  All columns stay as they are.
     """
-    keyed = docs.withColumns({"_key": F.xxhash64("doc_id", "text"), "_check": F.hash("text", "doc_id")})
-    prints = keep(with_fingerprints(keyed.select("doc_id", "text", "_key", "_check")).drop("text"), "fingerprints")
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_key", "_check")).alias("first")
+    key, check = unused(docs, "_key"), unused(docs, "_check")
+    keyed = docs.withColumns({key: F.xxhash64("doc_id", "text"), check: F.hash("text", "doc_id")})
+    prints = keep(with_fingerprints(keyed.select("doc_id", "text", key, check)).drop("text"), "fingerprints")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", key, check)).alias("first")
     chosen = (
         prints.groupBy("fingerprint").agg(first)
         .join(near_copy_groups(prints).select("fingerprint", "root"), "fingerprint")
         .groupBy("root").agg(F.min("first").alias("first"))
-        .select("first._key", "first._check")
+        .select(f"first.{key}", f"first.{check}")
     )
-    return keyed.dropDuplicates(["_key", "_check"]).join(chosen, ["_key", "_check"], "left_semi").select(docs.columns)
+    return keyed.dropDuplicates([key, check]).join(chosen, [key, check], "left_semi").select(docs.columns)
 
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,7 +15,9 @@ from __future__ import annotations
 import hashlib
 import re
 import string
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -43,8 +45,11 @@ _LOOSE = [
     ("iban", re.compile(r"(?<!\w)[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)")),
 ]
 
-# Common domains at the end of addresses; first digits of card networks; countries with bank account numbers of this form.
-_TOP_DOMAINS = {"com", "org", "net", "edu", "gov", "info", "io", "de", "fr", "es", "it", "nl", "uk", "eu", "ch", "at"}
+# Generic domains at the end of addresses (those of countries have two letters); first digits of card networks; countries with bank account numbers of this form.
+_TOP_DOMAINS = {
+    "app", "arpa", "biz", "blog", "cloud", "com", "coop", "dev", "edu", "email", "gov", "info", "int", "jobs", "mil", "mobi",
+    "museum", "name", "net", "online", "org", "pro", "shop", "site", "store", "tech", "travel", "xyz",
+}
 _CARD_PREFIXES = ("4", "51", "52", "53", "54", "55", "34", "37", "6011", "65", "35")
 _IBAN_COUNTRIES = {"AT", "BE", "CH", "DE", "DK", "ES", "FI", "FR", "GB", "IE", "IT", "LU", "NL", "NO", "PL", "PT", "SE"}
 # Words before a span that speak for its kind, and words that speak against any.
@@ -91,11 +96,13 @@ def find_base(text: str) -> Iterator[tuple[str, int, int]]:
 
 
 def find_loose(text: str, base: list[tuple[str, int, int]]) -> Iterator[tuple[str, int, int]]:
-    """Candidates in other forms that do not overlap a base span."""
+    """Candidates in other forms that do not overlap a base span; ``base`` is sorted by start."""
+    starts = [start for _, start, _ in base]
+    ends = [0, *accumulate((end for *_, end in base), max)]  # how far the first spans reach
     spelled, digits = _SPELLED_AT.search(text), _DIGITS.search(text)
     for kind, pattern in _LOOSE:
         for m in pattern.finditer(text) if (spelled if kind == "email" else digits) else ():
-            if not any(start < m.end() and m.start() < end for _, start, end in base):
+            if ends[bisect_left(starts, m.end())] <= m.start():
                 yield kind, *m.span()
 
 
@@ -106,7 +113,8 @@ def votes(text: str, kind: str, start: int, end: int) -> tuple[int, int, int, in
     form = gazetteer = 0
     if kind == "email":
         form = 1 if "@" in span else 0
-        gazetteer = 1 if re.split(r"\W+", span.lower().rstrip(").]"))[-1] in _TOP_DOMAINS else -1
+        last = re.split(r"\W+", span.lower().rstrip(").]"))[-1]
+        gazetteer = 1 if last in _TOP_DOMAINS or len(last) == 2 and last.isalpha() else -1
     elif kind == "ip":
         form, gazetteer = 1, -1 if span.startswith(("0.", "127.")) else 0
     elif kind == "card":

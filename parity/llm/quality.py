@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parity.llm.texts import read_table, text_column
+from parity.llm.texts import read_table, text_column, unused
 
 WORD_BUCKETS = 1 << 14
 STEPS = 12
@@ -125,7 +125,8 @@ def train(docs: DataFrame, labels: DataFrame, metadata: Iterable[str] = (), samp
     share = sample_rows / max(sample_rows, known.count())
     sample = known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1_000_000 * share))
     column = text_column(lambda: lambda *row: (features(*row),), "numbers longs", raw=True)
-    rows = docs.join(F.broadcast(sample), "doc_id").select("_label", column("text", *metadata)["numbers"].alias("numbers")).toArrow()
+    needed = docs.select("doc_id", "text", *metadata)
+    rows = needed.join(F.broadcast(sample), "doc_id").select("_label", column("text", *metadata)["numbers"].alias("numbers")).toArrow()
     model = FactorisationMachine(WORD_BUCKETS + STEPS * (N_STATISTICS + 1 + len(metadata)))
     model.fit([row.values.to_numpy() for row in rows["numbers"]], rows["_label"].to_numpy())
     return model
@@ -155,7 +156,8 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that the classifier accepts, unchanged."""
     model = train(docs, labels.filter(~held_out()), ["n_chars"])
-    return docs.withColumn("_score", score_column(model, ["n_chars"])).filter("_score >= 0.5").drop("_score")
+    score = unused(docs, "_score")
+    return docs.withColumn(score, score_column(model, ["n_chars"])).filter(F.col(score) >= 0.5).drop(score)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

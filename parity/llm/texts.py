@@ -33,7 +33,7 @@ def plain_words(text: bytes) -> list[bytes]:
 _TYPES = {
     "long": T.LongType(), "double": T.DoubleType(), "string": T.StringType(),
     "boolean": T.BooleanType(), "binary": T.BinaryType(), "longs": T.ArrayType(T.LongType()),
-    "ints": T.ArrayType(T.IntegerType()), "words": T.ArrayType(T.BinaryType()),
+    "strings": T.ArrayType(T.StringType()), "ints": T.ArrayType(T.IntegerType()), "words": T.ArrayType(T.BinaryType()),
 }
 
 
@@ -65,6 +65,14 @@ def text_column(make: Callable[[], Callable], schema: str, raw: bool = False) ->
     return batch_column(lambda: lambda *lists: list(map(make(), *lists)), schema, raw)
 
 
+def unused(table: DataFrame, name: str) -> str:
+    """A column name close to ``name`` that the table does not have."""
+    taken = {column.lower() for column in table.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
 
