@@ -32,6 +32,10 @@ _MIT = """permission is hereby granted free of charge to any person obtaining a
     software and to permit persons to whom the software is furnished to do so subject to the following conditions
     the above copyright notice and this permission notice <<optional>> including the next paragraph <<end>> shall
     be included in all copies or substantial portions of the software"""
+_AS_IS = """the software is provided as is without warranty of any kind express or implied including but not limited to the
+    warranties of merchantability fitness for a particular purpose and noninfringement in no event shall <<any 20>> be
+    liable for any claim damages or other liability whether in an action of contract tort or otherwise arising from out of
+    or in connection with the software or the use or other dealings in the software"""
 _BSD = """redistribution and use in source and binary forms with or without modification are permitted provided that the
     following conditions are met <<optional>> 1 <<end>> redistributions of source code must retain the above copyright
     notice this list of conditions and the following disclaimer <<optional>> 2 <<end>> redistributions in binary form
@@ -45,10 +49,17 @@ TEMPLATES = [
     ("Apache-2.0", """licensed under the apache license <<optional>> version <<end>> 2.0 <<optional>> the license
         you may not use this file except in compliance with the license
         <<optional>> you may obtain a copy of the license at <<any 8>> <<end>> <<end>>"""),
-    ("GPL-2.0", "gnu general public license <<optional>> as published by the free software foundation <<end>> "
-                "<<optional>> either <<end>> version 2"),
-    ("GPL-3.0", "gnu general public license <<optional>> as published by the free software foundation <<end>> "
-                "<<optional>> either <<end>> version 3"),
+    *[
+        (f"{label}-{number}", f"gnu {name} license {wording}{version}")
+        for label, name, version, number in (
+            ("GPL", "general public", "2", "2.0"), ("GPL", "general public", "3", "3.0"),
+            ("LGPL", "library general public", "2", "2.0"), ("LGPL", "lesser general public", "2.1", "2.1"),
+            ("LGPL", "lesser general public", "3", "3.0"), ("AGPL", "affero general public", "3", "3.0"),
+        )
+        for wording in (
+            "v", "<<optional>> as published by the free software foundation <<end>> <<optional>> either <<end>> version ",
+        )
+    ],
     ("CC-BY-4.0", "licensed under <<optional>> a <<end>> cc by 4.0"),
     ("CC-BY-SA-4.0", "licensed under <<optional>> a <<end>> cc by sa 4.0"),
     ("CC-BY-NC-4.0", "licensed under <<optional>> a <<end>> cc by nc 4.0"),
@@ -57,15 +68,12 @@ TEMPLATES = [
     ("MPL-2.0", "subject to the terms of the mozilla public license v 2.0"),
     ("MIT", "released under the mit license"),
     ("MIT", "licensed under the mit license"),
-    ("MIT", _MIT),
+    ("MIT", f"{_MIT} {_AS_IS}"),
+    ("JSON", f"{_MIT} the software shall be used for good not evil {_AS_IS}"),
     ("ISC", """permission to use copy modify and <<optional>> or <<end>> distribute this software for any purpose with
         or without fee is hereby granted provided that the above copyright notice and this permission notice appear in
         all copies"""),
-    ("X11", f"""{_MIT} the software is provided as is without warranty of any kind express or implied including but not
-        limited to the warranties of merchantability fitness for a particular purpose and noninfringement in no event
-        shall <<any 20>> be liable for any claim damages or other liability whether in an action of contract tort or
-        otherwise arising from out of or in connection with the software or the use or other dealings in the software
-        except as contained in this notice <<any 24>> shall not be used in advertising
+    ("X11", f"""{_MIT} {_AS_IS} except as contained in this notice <<any 24>> shall not be used in advertising
         or otherwise to promote the sale use or other dealings in this software without prior written authorization"""),
     ("BSD-2-Clause", _BSD),
     ("BSD-3-Clause", f"{_BSD} <<optional>> 3 <<end>> {_NO_ENDORSEMENT}"),
