@@ -13,6 +13,7 @@ subtrees leave the task as sorted runs, which are merged over all tasks.
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
@@ -38,6 +39,8 @@ _BLOCK = 1 << 18  # words counted at once
 _ENTRIES = 1_000_000  # counted in a task before some leave it
 _BURST = 4096  # entries of a container
 
+_PARTS = 16  # into which the phrases of a first word are dealt
+
 _ID_BITS = 21
 _IDS = (1 << _ID_BITS) - 1
 _SLOTS = 1 << 27  # bits of the filter of frequent phrases, 16 MiB at any size of corpus
@@ -190,32 +193,45 @@ class PhraseTrie:
     def spill(self, left: int) -> Iterator[pa.RecordBatch]:
         """Sorted runs of the largest subtrees, until no more than ``left`` entries stay."""
         total = self.sizes.total()
-        run: list[tuple[str, bytes, int]] = []
-        for first, size in self.sizes.most_common():
+        runs: list[tuple[str, bytes, int, list[bytes], list[int]]] = []
+        size = 0
+        for first, entries in self.sizes.most_common():
             if total <= left:
                 break
-            total -= size
+            total -= entries
+            size += entries
             del self.sizes[first]
-            run += self._phrases(first, self.subtrees.pop(first))
-            if len(run) > 1 << 16:
-                yield _batch(run)
-                run = []
-        if run:
-            yield _batch(run)
-
-    def _phrases(self, first: int, tree: Counter[int] | defaultdict[int, Counter[int]]) -> list[tuple[str, bytes, int]]:
+            runs += self._runs(first, self.subtrees.pop(first))
+            if size > 1 << 16:
+                yield _run_batch(runs)
+                runs, size = [], 0
+        if runs:
+            yield _run_batch(runs)
+
+    def _runs(self, first: int, tree: Counter[int] | defaultdict[int, Counter[int]]) -> Iterator[tuple]:
+        """What follows a word, with counts, in sorted runs that are dealt by the second word."""
         words = self.known.words
         lang, start = words[first]
-        counts: Counter[int] = Counter()
+        dealt: defaultdict[int, list[tuple[bytes, int]]] = defaultdict(list)
         for container in [tree] if isinstance(tree, Counter) else tree.values():
             for entry, n in container.items():
-                counts[entry] += n
-                for shorter in {entry & ~_IDS, entry >> 2 * _ID_BITS << 2 * _ID_BITS} - {entry}:
-                    counts[shorter] += n
-        return sorted(
-            (lang, b" ".join([start, *(words[i][1] for i in (e >> 2 * _ID_BITS, e >> _ID_BITS & _IDS, e & _IDS) if i)]), n)
-            for e, n in counts.items()
-        )
+                second = words[entry >> 2 * _ID_BITS][1]
+                later = [words[i][1] for i in (entry >> _ID_BITS & _IDS, entry & _IDS) if i]
+                dealt[zlib.crc32(second) % _PARTS].append((b" ".join([second, *later]), n))
+        for part, run in dealt.items():
+            run.sort()
+            yield lang, start, part, [rest for rest, _ in run], [n for _, n in run]
+
+
+def _run_batch(runs: list[tuple]) -> pa.RecordBatch:
+    langs, starts, parts, rests, counts = zip(*runs)
+    return pa.RecordBatch.from_arrays(
+        [
+            pa.array(langs, pa.string()), pa.array(starts, pa.binary()).cast(pa.string()), pa.array(parts, pa.int32()),
+            pa.array(rests, pa.list_(pa.binary())).cast(pa.list_(pa.string())), pa.array(counts, pa.list_(pa.int64())),
+        ],
+        ["lang", "start", "part", "rests", "counts"],
+    )
 
 
 def _batch(run: list[tuple[str, bytes | None, int]]) -> pa.RecordBatch:
@@ -293,7 +309,11 @@ def _pair_counts(texts: DataFrame, frequent: Broadcast) -> DataFrame:
 
 
 def _phrase_counts(texts: DataFrame, words: Broadcast, pairs: Broadcast) -> DataFrame:
-    """The counts of phrases made of frequent pairs, which meet by all their words, as one word may start most phrases."""
+    """The counts of all phrases made of frequent pairs.
+
+    Runs are merged by first word; as one word may start a third of all
+    phrases, each first word is dealt into parts by the second one.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie = PhraseTrie(words.value, pairs.value)
@@ -301,7 +321,15 @@ def _phrase_counts(texts: DataFrame, words: Broadcast, pairs: Broadcast) -> Data
             yield from trie.add(lang, gathered)
         yield from trie.spill(0)
 
-    return texts.mapInArrow(count, _RUN).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    prefix = ["lang", "start", "part"]
+    runs = texts.mapInArrow(count, "lang string, start string, part int, rests array<string>, counts array<long>")
+    entries = runs.repartition(*prefix).selectExpr(*prefix, "inline(arrays_zip(rests, counts))").groupBy(*prefix, "rests").agg(F.sum("counts").alias("n"))
+    # An entry also counts for the shorter phrases that it starts with.
+    ends = entries.selectExpr(*prefix, "n", "split(rests, ' ') AS later").selectExpr(
+        *prefix, "n", "explode(transform(sequence(1, size(later)), k -> array_join(slice(later, 1, k), ' '))) AS rest"
+    )
+    merged = ends.groupBy(*prefix, "rest").agg(F.sum("n").alias("n"))
+    return merged.select("lang", F.concat_ws(" ", "start", "rest").alias("phrase"), "n")
 
 
 def count_phrases(docs: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:

@@ -78,7 +78,10 @@ def test_trie_spills_and_bursts_without_losing_counts():
     assert len(runs) > 10
     for run in [*runs, *trie.spill(0)]:
         for row in run.to_pylist():
-            got[row["lang"], tuple(row["phrase"].split(" "))] += row["n"]
+            assert row["rests"] == sorted(row["rests"], key=str.encode)
+            for rest, n in zip(row["rests"], row["counts"]):
+                words = (row["start"], *rest.split(" "))
+                got.update({(row["lang"], words[:size]): n for size in range(2, len(words) + 1)})
     assert got == Counter({key: n for key, n in counts.items() if len(key[1]) > 1})
 
 
