@@ -88,6 +88,11 @@ def weight(df: DataFrame) -> Column:
     return F.col(N_ROWS) if N_ROWS in df.columns else F.lit(1).cast("bigint")
 
 
+def _row_count(df: DataFrame) -> Column:
+    """The aggregate that counts the original rows."""
+    return F.sum(N_ROWS) if N_ROWS in df.columns else F.count(F.lit(1))
+
+
 def combined_rows(df: DataFrame, key: KeyLike, types: dict[str, T.DataType] | None = None) -> DataFrame:
     """The table with one row per key value, which counts the rows it stands for in ``N_ROWS``.
 
@@ -99,7 +104,7 @@ def combined_rows(df: DataFrame, key: KeyLike, types: dict[str, T.DataType] | No
     cols = key_columns(key)
     own = {find_field(df.schema, c).name for c in cols}
     rest = [f.name for f in df.schema.fields if f.name not in own]
-    aggs = [F.sum(weight(df)).alias(N_ROWS)]
+    aggs = [_row_count(df).alias(N_ROWS)]
     if rest:
         aggs.append(F.first(F.when(all_not_null(cols), F.struct(*named(rest)))).alias(SOURCE_ROW))
     combined = df.groupBy(*key_exprs(df, key, types)).agg(*aggs)
@@ -119,7 +124,7 @@ def key_profile(
     ``columns``); for repeated keys it is one of them, used by nobody.
     """
     cols = key_columns(key)
-    aggs = [F.sum(weight(df)).alias(N_ROWS)]
+    aggs = [_row_count(df).alias(N_ROWS)]
     if columns:
         aggs.append(F.first(F.struct(*named(columns))).alias(row_name))
     keyed = df.filter(all_not_null(cols))
