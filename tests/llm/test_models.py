@@ -74,7 +74,7 @@ def test_language_model_scores(make_docs):
 
 def test_language_model_is_normalised_and_follows_the_counts():
     pairs = np.random.default_rng(1).integers(0, 50, (12, 12)).astype(float)
-    fitted = 10 ** language_model.fit(pairs)
+    fitted = 10 ** language_model.fit(pairs)[0]
     assert fitted.sum(1) == pytest.approx(np.ones(12))
     assert np.abs(fitted - pairs / pairs.sum(1, keepdims=True)).mean() < 0.02
 
@@ -88,6 +88,62 @@ def test_unlisted_words_are_looked_up(make_docs, monkeypatch):
     assert rounded(whole) == rounded(few)
 
 
+def test_word_vectors_follow_the_counts():
+    rng = np.random.default_rng(3)
+    features = np.column_stack([np.ones(6), np.eye(6)[:, :5]]).astype("f4")
+    expected = np.full((4, 6), 400.0, "f4")
+    seen = rng.integers(100, 1600, (4, 6)).astype("f4")
+    lifted = language_model.lift(language_model.fit_words(seen, expected, features), features)
+    assert lifted == pytest.approx(np.log(seen / expected), abs=0.15)
+
+
+def _model_of(make_docs, texts):
+    docs = make_docs(*texts).select("doc_id", "text")
+    return language_model.train(docs, language_model.count_words(docs))[0]
+
+
+def test_chances_of_all_words_add_up_to_one(make_docs, monkeypatch):
+    monkeypatch.setattr(language_model, "OWN_UNITS", 3)
+    monkeypatch.setattr(language_model, "CLASSES", 2)
+    rng = random.Random(4)
+    texts = [" ".join(rng.choice(["the red fox", "a blue boxes", "some old taxes", "w1 w2", "x1"]) for _ in range(30)) for _ in range(30)]
+    model = _model_of(make_docs, texts)
+    words = [w for w in model.words.places if w != language_model.END]
+    assert len(model.vectors) > 5
+    for start in ("", "the red", "old taxes", "w1"):
+        # The chance of a text that goes on with a word, without that of what follows it.
+        def chance(word: bytes) -> float:
+            text = f"{start} ".lstrip().encode() + word
+            places, units = model.words.encode([*text.split()])
+            near, far = language_model.contexts(units)
+            unit, before = units[-1:], near[-1:]
+            log = np.log10(model.near[before, unit] + model.far[far[-1:], unit]) - model.shares[unit, before]
+            if unit[0] >= model.words.first_class:
+                log = log + model.lifts(model.vectors[model.rows[places[-1:]]], before) + model.logs[places[-1:]]
+            return float(10 ** log[0])
+
+        _, units = model.words.encode([*start.encode().split()])
+        last = [0, 0, *units.tolist()]
+        end = float(model.near[last[-1], 0] + model.far[last[-2], 0])
+        new = sum(10 ** (np.log10(model.near[last[-1], u] + model.far[last[-2], u]) - model.shares[u, last[-1]])
+                  for u in range(model.words.first_class, model.words.size))
+        assert sum(map(chance, words)) + end + new == pytest.approx(1, abs=2e-3)
+
+
+def test_unlisted_words_have_vectors_too(make_docs, monkeypatch):
+    monkeypatch.setattr(language_model, "OWN_UNITS", 2)
+    monkeypatch.setattr(language_model, "CLASSES", 0)
+    rng = random.Random(9)
+    texts = [" ".join(rng.choice(["the fox", "the fox", "a boat", "a car", "the a"]) for _ in range(40)) for _ in range(30)] + [None, ""]
+    scores = []
+    for listed in (200_000, 3):
+        monkeypatch.setattr(language_model, "LISTED_WORDS", listed)
+        rows = language_model.score_documents(make_docs(*texts)).orderBy("doc_id").collect()
+        scores.append([r.score for r in rows])
+    assert scores[0] == pytest.approx(scores[1], rel=1e-4)
+    assert language_model.score_documents(make_docs(*texts).limit(0)).count() == 0
+
+
 def test_quality_on_held_out_documents(spark, make_docs):
     rng = random.Random(6)
     good = lambda: ". ".join(" ".join(rng.choices("the cat sees a red house near old trees".split(), k=8)) for _ in range(9))
