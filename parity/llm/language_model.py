@@ -44,7 +44,6 @@ STEPS = 120
 CONTEXT_WEIGHTS = (0.65, 0.35)  # of the predictions by the word before and by the one before that
 RIDGE = 6.0  # pulls the vectors of rare words towards their class
 WORD_STEPS = 8
-LONGEST_STEP = 2.0
 MOST_LIFT = 12.0  # natural logarithm
 SLOTS = 8  # parts in which the words of one class are learned
 _WORDS_AT_ONCE = 512
@@ -152,8 +151,7 @@ def count_contexts(docs: DataFrame, vocabulary: Broadcast) -> DataFrame:
                 places, units = known.encode(words)
                 near, far = contexts(units)
                 for table, before in zip(pairs, (near, far), strict=True):
-                    found, n = np.unique(before * size + units, return_counts=True)
-                    table[found] += n
+                    np.add.at(table, before * size + units, 1)
                 own = has_vector[places]
                 seen.append(places[own] * size + near[own])
                 waiting += len(seen[-1])
@@ -230,20 +228,19 @@ def lift(vectors: np.ndarray, features: np.ndarray) -> np.ndarray:
 def fit_words(seen: np.ndarray, expected: np.ndarray, features: np.ndarray) -> np.ndarray:
     """Vectors of words, from how often each was seen after each unit and how often its share makes one expect it.
 
-    Noise-contrastive estimation against words of the same class, by Newton's
-    method with steps of bounded length; words do not depend on each other.
+    Noise-contrastive estimation against words of the same class.  All steps
+    are scaled by one curvature per word; words do not depend on each other.
     """
     width = features.shape[1]
     squares = (features[:, :, None] * features[:, None, :]).reshape(len(features), -1)
-    ridge = RIDGE * np.eye(width, dtype="f4")
+    curve = ((seen + expected) @ squares).reshape(-1, width, width) + RIDGE * np.eye(width, dtype="f4")
+    scale = np.linalg.inv(curve)
     both = seen + NOISE * expected
     vectors = np.zeros((len(seen), width), "f4")
     for _ in range(WORD_STEPS):
         is_real = 1 / (1 + NOISE * np.exp(-lift(vectors, features)))
         slope = (both * is_real - seen) @ features + RIDGE * vectors
-        curve = ((both * is_real * (1 - is_real)) @ squares).reshape(-1, width, width) + ridge
-        step = np.linalg.solve(curve, slope[:, :, None])[:, :, 0]
-        vectors -= step / np.maximum(1, np.abs(step @ features.T).max(1, keepdims=True) / LONGEST_STEP)
+        vectors -= (scale @ slope[:, :, None])[:, :, 0]
     return vectors.astype("f2")
 
 
