@@ -28,6 +28,7 @@ END_ID = 1
 GROUP_PIECES = 1 << 16
 CACHED_WORDS = 1 << 19
 _BREAK = b"\xff" * 4  # no id, at any alignment
+_LATIN = regex.compile(r"[\x21-\x7e\u00a1-\u024f]+").fullmatch
 
 
 class WordTokenizer:
@@ -50,6 +51,11 @@ class WordTokenizer:
         pattern = settings["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self.cut = regex.compile(rf"{pattern}|\n").findall
         self.special = regex.compile("|".join(regex.escape(t["content"]) for t in settings["added_tokens"]) or "(?!)").search
+        blanks = {"type": "WhitespaceSplit"}
+        self.model = Tokenizer.from_str(json.dumps(settings | {
+            "added_tokens": [], "normalizer": None,
+            "pre_tokenizer": {"type": "Sequence", "pretokenizers": [blanks, *settings["pre_tokenizer"]["pretokenizers"][1:]]},
+        }))
         self.closes = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.closes[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
         self.words: dict[bytes, bytes] = {}
@@ -60,16 +66,12 @@ class WordTokenizer:
         out = []
         for i in range(0, len(texts), 256):
             split = [text.split() for text in texts[i:i + 256]]
-            coded = [list(map(self.words.get, words)) for words in split]
-            missing = [(words, ids) for words, ids in zip(split, coded, strict=True) if None in ids]
-            new = {word for words, ids in missing for word, known in zip(words, ids, strict=True) if known is None}
+            words = set().union(*split)
+            new = words.difference(self.words)
             if len(self.words) + len(new) > CACHED_WORDS:
-                self.words = {}
-            learned = self._learn(list(new))
-            self.words |= learned
-            for words, ids in missing:
-                ids[:] = [learned[word] if known is None else known for word, known in zip(words, ids, strict=True)]
-            out += map(b"".join, coded)
+                self.words, new = {}, words
+            self.words |= self._learn(list(new))
+            out += [b"".join(map(self.words.__getitem__, words)) for words in split]
         return out
 
     def _learn(self, words: list[bytes]) -> dict[bytes, bytes]:
@@ -80,8 +82,13 @@ class WordTokenizer:
         cut = self.cut(normalize("NFC", text).replace("\u03a3", "\u03c3").lower())
         if len(self.parts) > CACHED_WORDS:
             self.parts = {"\n": _BREAK}
-        if new := list({part for part in cut if part not in self.parts}):
-            ids = self._ids([" ".join(new)])[0]
+        unknown = set(cut).difference(self.parts)
+        # Letters that every version of Unicode treats alike are not normalised and cut a second time.
+        latin = [part for part in unknown if _LATIN(part)]
+        for tokenizer, new in ((self.model, latin), (self.tokenizer, list(unknown.difference(latin)))):
+            if not new:
+                continue
+            ids = self._ids([" ".join(new)], tokenizer)[0]
             ends = np.flatnonzero(self.closes[ids]) + 1
             if len(ends) == len(new):
                 raw, ends = ids.tobytes(), (4 * ends).tolist()
@@ -94,8 +101,9 @@ class WordTokenizer:
             ids.update(zip(whole, (i.tobytes() for i in self._ids([w.decode() for w in whole])), strict=True))
         return ids
 
-    def _ids(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _ids(self, texts: list[str], tokenizer: Tokenizer | None = None) -> list[np.ndarray]:
+        coded = (tokenizer or self.tokenizer).encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(e.ids, "<u4") for e in coded]
 
 
 @lru_cache(1)
