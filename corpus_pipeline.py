@@ -2,7 +2,7 @@
 
 Each stage takes the documents that the one before it kept, as read back from
 Parquet, and returns those it keeps with all their columns; the last returns
-the places of documents in packed sequences.
+the documents' token ids with their places in packed sequences.
 """
 
 from __future__ import annotations

@@ -112,15 +112,21 @@ def _tokenizer(definition: str) -> WordTokenizer:
 
 
 def token_pieces(docs: DataFrame, definition: str, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
-    """Per document its number of ids, end id included, and the CRC-32 of each piece's ids."""
+    """One row per piece: where it starts in its document, its length, its ids and their CRC-32.
+
+    The ids, a document's end id included, are little-endian unsigned 32-bit numbers.
+    """
     end, size = end_id.to_bytes(4, "little"), 4 * capacity
 
     def pieces(texts: list[bytes]) -> list[tuple]:
         coded = (ids + end for ids in _tokenizer(definition).encode(texts))
-        return [(len(ids) // 4, [zlib.crc32(ids[i:i + size]) for i in range(0, len(ids), size)]) for ids in coded]
+        return [([ids[i:i + size] for i in range(0, len(ids), size)],) for ids in coded]
 
-    column = batch_column(lambda: pieces, "n_ids long, crcs longs", raw=True)
-    return docs.select("doc_id", column("text").alias("coded")).select("doc_id", "coded.*")
+    column = batch_column(lambda: pieces, "pieces words", raw=True)
+    return docs.select("doc_id", column("text").alias("coded")).select("doc_id", F.posexplode("coded.pieces").alias("piece", "ids")).select(
+        "doc_id", "piece", (F.col("piece") * F.lit(capacity).cast("long")).alias("start"),
+        (F.octet_length("ids") / 4).cast("long").alias("length"), F.crc32("ids").alias("ids_crc32"), "ids",
+    )
 
 
 def fullest(space: int, lengths: list[int], left: dict[int, int]) -> list[int]:
@@ -176,29 +182,32 @@ def pack(lengths: np.ndarray, capacity: int = CAPACITY) -> tuple[np.ndarray, np.
 
 
 def pack_documents(docs: DataFrame, definition: str, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
-    """One row per piece: where it starts in its document, its length, and its place in a sequence.
+    """One row per piece: where it starts in its document, its length, its ids, and its place in a sequence.
 
     ``definition`` is a tokenizer's JSON text; it travels with the job.
     Sequence numbers are unique but have gaps; pieces lie in a sequence without
-    gaps from offset 0.  A NULL or empty text is one piece of the end id alone.
-    Repeated rows are packed each for itself.  An empty table gives no rows.
+    gaps from offset 0, so a sequence is the ``ids`` of its pieces joined by
+    offset (``numpy.frombuffer(ids, "<u4")``).  A NULL or empty text is one
+    piece of the end id alone.  Repeated rows are packed each for itself.  An
+    empty table gives no rows.
     """
-    coded = token_pieces(docs, definition, capacity, end_id).withColumn("row", F.monotonically_increasing_id())
-    coded = keep(coded, "token-pieces")  # fixes row numbers, and tokenises once
-    groups = (coded.agg(F.sum(F.size("crcs"))).first()[0] or 0) // GROUP_PIECES + 1
-    pieces = coded.select("doc_id", "row", "n_ids", F.posexplode("crcs").alias("piece", "ids_crc32")).select(
-        "doc_id", F.col("piece").cast("int").alias("piece"), (F.col("piece") * F.lit(capacity).cast("long")).alias("start"),
-        F.least(F.lit(capacity), F.col("n_ids") - F.col("piece") * capacity).alias("length"), "ids_crc32",
-        F.pmod(F.xxhash64("row", "piece"), F.lit(groups)).alias("group"),
-    )
+    pieces = token_pieces(docs, definition, capacity, end_id).withColumn("row", F.monotonically_increasing_id())
+    pieces = keep(pieces, "token-pieces")  # fixes row numbers, and tokenises once
+    groups = pieces.count() // GROUP_PIECES + 1
 
     def pack_group(table: pa.Table) -> pa.Table:
         sequence, offset = pack(table["length"].to_numpy(), capacity)
         sequence += table["group"][0].as_py() << 32
-        return table.drop(["group"]).append_column("sequence_id", pa.array(sequence)).append_column("offset", pa.array(offset))
+        return pa.table({"row": table["row"], "sequence_id": sequence, "offset": offset})
 
-    schema = "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
-    return pieces.groupBy("group").applyInArrow(pack_group, schema)
+    places = (
+        pieces.select("row", "length", F.pmod(F.xxhash64("row"), F.lit(groups)).alias("group"))
+        .groupBy("group").applyInArrow(pack_group, "row long, sequence_id long, offset long")
+    )
+    # Only lengths are grouped; the ids meet their places in a hash join, which never sorts them.
+    return pieces.join(places.hint("shuffle_hash"), "row").select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids"
+    )
 
 
 def tokenizer_definition(name: str, folder: str | None = None) -> str:

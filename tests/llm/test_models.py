@@ -177,6 +177,7 @@ def test_packing_is_exact_and_tight(make_docs):
         assert [(r.start, r.length, r.ids_crc32) for r in pieces] == [
             (a, len(ids[a:a + 64]), zlib.crc32(np.array(ids[a:a + 64], "<u4").tobytes())) for a in range(0, len(ids), 64)
         ]
+        assert np.frombuffer(b"".join(r.ids for r in pieces), "<u4").tolist() == ids
     filled = Counter()
     for r in sorted(rows, key=lambda r: (r.sequence_id, r.offset)):
         assert r.offset == filled[r.sequence_id]

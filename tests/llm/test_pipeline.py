@@ -19,6 +19,7 @@ def test_stages_over_the_small_tables(spark, small_dir):
         counts.append(docs.count())
     assert counts[0] > counts[1] > counts[2] > counts[3] == counts[4] > counts[0] / 2
     packed = corpus_pipeline.run(spark, small_dir)
+    assert packed.filter("ids IS NULL OR octet_length(ids) <> 4 * length OR crc32(ids) <> ids_crc32").isEmpty()
     assert {r.doc_id for r in packed.collect()} == {r.doc_id for r in docs.collect()}
 
 
