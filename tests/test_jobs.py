@@ -6,12 +6,13 @@ import os
 import shutil
 import tempfile
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from parity import INCOME_TO_ASSETS, validate
 from parity.operators import estimate, keys, probe
-from parity.operators.key_candidates import key_candidates
+from parity.operators.key_candidates import _without_third_copies, key_candidates
 from parity.plans import accounts, duplicates, overview, positions
 from parity.sources.export import latest_run, read_run, write_run
 
@@ -298,3 +299,14 @@ def test_key_candidates(spark):
     t = spark.createDataFrame([(1, -0.0), (2, nan), (2, 5.0)], "a bigint, b double")
     got = {r.columns: tuple(r)[1:] for r in key_candidates(s, t).collect()}
     assert got == {"a": (3, 1, 1, True, False), "b": (2, 3, 2, False, True), "a,b": (2, 3, 2, False, True)}
+
+
+def test_key_candidates_deal_values_to_buckets(spark, small_dir, monkeypatch):
+    """Many buckets and tasks count as one does, and a value held by most rows is sent twice a task at most."""
+    tables = [spark.read.parquet(f"{small_dir}/{name}_positions.parquet") for name in ("legacy", "migrated")]
+    whole = {tuple(r) for r in key_candidates(*tables).collect()}
+    monkeypatch.setattr("parity.operators.key_candidates.TASK_ROWS", 300)
+    monkeypatch.setattr("parity.operators.key_candidates.BUCKET_ROWS", 200)
+    assert {tuple(r) for r in key_candidates(*tables).collect()} == whole and len(whole) == 55
+    values, buckets = _without_third_copies(np.array([7] * 1000 + [3, 9, 9], np.uint64), np.array([1] * 1000 + [0, 2, 2]))
+    assert values.tolist() == [3, 7, 7, 9, 9] and buckets.tolist() == [0, 1, 1, 2, 2]
