@@ -308,11 +308,12 @@ def _pair_counts(texts: DataFrame, frequent: Broadcast) -> DataFrame:
     return texts.mapInArrow(count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
 
 
-def _phrase_counts(texts: DataFrame, words: Broadcast, pairs: Broadcast) -> DataFrame:
-    """The counts of all phrases made of frequent pairs.
+def phrase_runs(texts: DataFrame, words: Broadcast, pairs: Broadcast) -> DataFrame:
+    """Sorted runs of all phrases made of frequent pairs, with counts.
 
-    Runs are merged by first word; as one word may start a third of all
-    phrases, each first word is dealt into parts by the second one.
+    Each task sends a run for nearly every frequent word, and both tasks and
+    frequent words grow with the texts.  So there is one trie for each core,
+    not one for each split of the input.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -321,8 +322,17 @@ def _phrase_counts(texts: DataFrame, words: Broadcast, pairs: Broadcast) -> Data
             yield from trie.add(lang, gathered)
         yield from trie.spill(0)
 
+    tries = texts.coalesce(texts.sparkSession.sparkContext.defaultParallelism)
+    return tries.mapInArrow(count, "lang string, start string, part int, rests array<string>, counts array<long>")
+
+
+def _phrase_counts(runs: DataFrame) -> DataFrame:
+    """The counts of all phrases in the runs of :func:`phrase_runs`.
+
+    Runs are merged by first word; as one word may start a third of all
+    phrases, each first word is dealt into parts by the second one.
+    """
     prefix = ["lang", "start", "part"]
-    runs = texts.mapInArrow(count, "lang string, start string, part int, rests array<string>, counts array<long>")
     entries = runs.repartition(*prefix).selectExpr(*prefix, "inline(arrays_zip(rests, counts))").groupBy(*prefix, "rests").agg(F.sum("counts").alias("n"))
     # An entry also counts for the shorter phrases that it starts with.
     ends = entries.selectExpr(*prefix, "n", "split(rests, ' ') AS later").selectExpr(
@@ -347,7 +357,7 @@ def count_phrases(docs: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
     hashes = text_column(lambda: lambda word, lang: (_signed(_word_hash(lang, word)),), "hash long", raw=True)
     words = context.broadcast(frequent_filter(found.filter("phrase IS NOT NULL").select(hashes("phrase", "lang")["hash"].alias("hash"))))
     pairs = context.broadcast(frequent_filter(_pair_counts(texts, words).filter(is_frequent)))
-    longer = keep(_phrase_counts(texts, words, pairs).filter(is_frequent), "frequent-phrases")
+    longer = keep(_phrase_counts(phrase_runs(texts, words, pairs)).filter(is_frequent), "frequent-phrases")
     for sent in (words, pairs):
         sent.unpersist()
     return found.unionAll(longer)

@@ -9,7 +9,7 @@ from fractions import Fraction
 
 import numpy as np
 
-from parity.llm.phrases import PhraseTrie, mine_phrases, score_phrases, split_words
+from parity.llm.phrases import PhraseTrie, mine_phrases, phrase_runs, score_phrases, split_words
 
 DOCS = "lang string, text string, n long"
 
@@ -85,6 +85,15 @@ def test_trie_spills_and_bursts_without_losing_counts():
     assert got == Counter({key: n for key, n in counts.items() if len(key[1]) > 1})
 
 
+def test_runs_do_not_multiply_with_the_splits_of_the_input(spark):
+    cores = spark.sparkContext.defaultParallelism
+    everything = spark.sparkContext.broadcast(np.full(1 << 24, 255, np.uint8))  # lets all phrases through
+    texts = spark.range(0, 60 * cores, 1, 6 * cores).selectExpr("'en' AS lang", "'one two. three four five' AS text")
+    runs = phrase_runs(texts, everything, everything).collect()
+    assert len(runs) <= 3 * cores  # phrases start with three words
+    assert sum(n for run in runs for n in run["counts"]) == 3 * 60 * cores
+
+
 def test_scores_of_very_large_counts_are_exact(spark):
     a, l, r = 9 * 10**17 + 1, 10**18 + 3, 9 * 10**18
     rows = [("en", "x y", a), ("en", "x", l), ("en", "y", r), ("en", None, r)]
